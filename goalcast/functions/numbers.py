@@ -15,12 +15,10 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(as_column(value).cast("double")) < math.inf
 
 
-def all_finite(*values: Column | str) -> Column:
-    """True if every value is a finite number; never null."""
-    finite = F.lit(True)
-    for value in values:
-        finite &= is_finite(value)
-    return F.coalesce(finite, F.lit(False))
+def all_finite(*names: str) -> Column:
+    """True if every named column holds a finite number; never null."""
+    checks = [f"abs(double(`{name}`)) < double('infinity')" for name in names]
+    return F.expr(f"({' AND '.join(checks)}) IS TRUE")
 
 
 def finite_or_null(value: Column | str) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.columns import FEATURES, MATCH, SIDES, TEAM_SEASON
+from goalcast.columns import FEATURES, GOALS, MATCH, SIDES, TEAM_SEASON
+from goalcast.functions.football import has_score
 from goalcast.functions.numbers import finite_or_null
 from goalcast.operators.history import MEASURES, RECENT_MATCHES, SCOPES, with_history
 from goalcast.operators.promotion import promoted_teams, with_promoted
@@ -19,9 +20,9 @@ AUDIT_TOLERANCE = 0.005
 
 def by_match(team_rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("match_id",)) -> DataFrame:
     """Fold the appearances of each match into one row, with a `home_` and an `away_` column per measure."""
-    is_side = {"home": F.col("at_home"), "away": ~F.col("at_home")}
-    columns = [F.max(F.when(is_side[side], F.col(name))).alias(f"{side}_{name}") for side in SIDES for name in measures]
-    return team_rows.groupBy(*keys).agg(*columns)
+    is_side = {"home": "at_home", "away": "NOT at_home"}
+    columns = [f"max(CASE WHEN {is_side[side]} THEN {name} END) AS {side}_{name}" for side in SIDES for name in measures]
+    return team_rows.groupBy(*keys).agg(*map(F.expr, columns))
 
 
 def _own(measure: str) -> Column:
@@ -31,7 +32,7 @@ def _own(measure: str) -> Column:
 
 def match_history(results: DataFrame, *measures: str, recent: int = RECENT_MATCHES) -> DataFrame:
     """`match_id` and the chosen history measures of both teams, for each played match."""
-    return by_match(with_history(appearances(played(results)), recent), measures)
+    return by_match(with_history(appearances(played(results)), recent, counted=appearances(results)), measures)
 
 
 def promoted_flags(results: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -41,12 +42,11 @@ def promoted_flags(results: DataFrame, overrides: DataFrame | None = None) -> Da
 
 
 def _team_features(results: DataFrame, fixtures: DataFrame | None, overrides: DataFrame | None) -> DataFrame:
-    matches = played(results)
+    rows = results.select(*MATCH).where(has_score())
     if fixtures is not None:
-        unscored = [name for name in MATCH if name not in ("fthg", "ftag")]
-        matches = union_all([matches, scheduled(fixtures.select(*unscored))])
-    team_rows = appearances(matches)
-    return with_promoted(with_history(team_rows), promoted_teams(team_rows, overrides))
+        rows = union_all([rows, fixtures.select(*[name for name in MATCH if name not in GOALS.values()])])
+    team_rows = appearances(scheduled(rows))
+    return with_promoted(with_history(team_rows, counted=appearances(rows)), promoted_teams(team_rows, overrides))
 
 
 def match_features(
@@ -79,6 +79,7 @@ def feature_changes(stored: DataFrame, results: DataFrame, changed_ids: DataFram
     recomputed only for the team-seasons that a changed match belongs or belonged to, or whose promotion
     flag has flipped. The other team in their matches keeps its stored values.
     """
+    changed_ids = changed_ids.select("match_id").distinct()
     team_rows = appearances(played(results))
     promoted = checkpointed(promoted_teams(team_rows))
     stored_rows = appearances(stored)
@@ -92,7 +93,7 @@ def feature_changes(stored: DataFrame, results: DataFrame, changed_ids: DataFram
     row = F.struct(*MATCH, *FEATURES)
     candidates = (
         fresh.select("match_id", row.alias("fresh"))
-        .join(changed_ids.select("match_id").distinct(), "match_id", "full")
+        .join(changed_ids, "match_id", "full")
         .join(stored.select("match_id", row.alias("before")), "match_id", "left")
     )
 

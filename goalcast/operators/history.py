@@ -3,17 +3,17 @@
 A team's *history* is its played matches in the same division and season that come earlier by date and
 then by `match_id`. A fixture, which has no score, looks back on strictly earlier dates and is never part
 of a history itself. No value depends on the score of the row it is attached to.
-"""
 
-from collections.abc import Callable
+All measures follow from a small *state* per row: the team's totals so far at home and away, and its
+latest scores at home, away and at any venue.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from goalcast.columns import TEAM_SEASON
 from goalcast.functions.football import WIN_POINTS, points
 from goalcast.functions.numbers import rounded_ratio
-from goalcast.operators.ordering import SLICE, in_slices, oversized_groups
+from goalcast.operators.ordering import SLICE, groups_fit_tasks, in_slices
 from goalcast.sources.tables import union_all
 
 RECENT_MATCHES = 3
@@ -24,13 +24,16 @@ MEASURES = (
     *(f"{measure}_{scope}_l3" for measure in ("scored", "conceded") for scope in SCOPES),
 )
 
+# The team leads because Spark's sort settles most comparisons on a prefix of its first key.
+_TEAM = ("team", "division", "season")
 # `_matches` is 1 for a played match and 0 for a fixture, which puts a day's fixtures before its results.
 _ORDER = ("match_date", "_matches", "match_id")
 _AMOUNTS = {"matches": "_matches", "scored": "scored", "conceded": "conceded"}
-_VENUES = {"any": "true", "home": "at_home", "away": "NOT at_home"}
+_VENUES = {"home": "at_home", "away": "NOT at_home"}
+_LATEST = {**_VENUES, "any": "true"}
 
 
-def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES) -> DataFrame:
+def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted: DataFrame | None = None) -> DataFrame:
     """Add the `MEASURES` to each distinct appearance.
 
     `prior` counts the history, `scored` and `conceded` are its mean goals, and `form` is the share of
@@ -38,62 +41,54 @@ def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES) -> DataFr
     the `_l3` means cover only the last `recent` matches. Means are null without a history.
 
     This takes one shuffle and one sort. Team-seasons are counted first, and if one is too large for a
-    task, as under a placeholder team name, the rows are worked in slices instead.
+    task, as under a placeholder team name, the rows are worked in slices instead. `counted` may give a
+    superset of the appearances that is cheaper to count, such as the rows before their dates are parsed.
     """
-    is_played = F.col("scored").isNotNull()
-    rows = appearances.withColumns(
-        {"_matches": is_played.cast("int"), "_score": F.when(is_played, F.struct("scored", "conceded"))}
+    # Both goal counts travel in one number, which a window copies much faster than a struct.
+    rows = appearances.selectExpr(
+        "*", "int(scored IS NOT NULL) AS _matches", "shiftleft(bigint(scored), 32) + conceded AS _score"
     )
-    fits_tasks = oversized_groups(appearances, TEAM_SEASON).isEmpty()
+    fits_tasks = groups_fit_tasks(appearances if counted is None else counted, _TEAM)
     states = _states_by_team(rows, recent) if fits_tasks else _states_by_slice(rows, recent)
-
-    def overall(name: str) -> Column:
-        return F.col(f"_any_{name}")
-
-    def venue(name: str) -> Column:
-        return F.when(F.col("at_home"), F.col(f"_home_{name}")).otherwise(F.col(f"_away_{name}"))
-
-    measures = _measures(overall, "overall", recent) + _measures(venue, "venue", recent)
-    return states.select(*appearances.columns, *measures)
+    return states.select(*appearances.columns, *_measures("overall", recent), *_measures("venue", recent))
 
 
 def _state(timeline: WindowSpec, recent: int) -> dict[str, Column]:
-    """Totals and the latest scores before each row, at any venue, at home and away. Rows without a score are skipped."""
+    """The state before each row of a timeline. Rows without a score are skipped."""
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    state = {}
-    for venue, condition in _VENUES.items():
-        for name, amount in _AMOUNTS.items():
-            total = F.expr(f"sum(CASE WHEN {condition} THEN {amount} END)").over(earlier)
-            state[f"_{venue}_{name}"] = F.coalesce(total, F.lit(0))
-        for back in range(1, recent + 1):
-            score = F.expr(f"lag(CASE WHEN {condition} THEN _score END, {back}) IGNORE NULLS")
-            state[f"_{venue}_back_{back}"] = score.over(timeline)
-    return state
+    totals = {
+        f"_{venue}_{name}": F.coalesce(F.expr(f"sum(CASE WHEN {there} THEN {amount} END)").over(earlier), F.lit(0))
+        for venue, there in _VENUES.items()
+        for name, amount in _AMOUNTS.items()
+    }
+    latest = {
+        f"_{venue}_back_{back}": F.expr(f"lag(CASE WHEN {there} THEN _score END, {back}) IGNORE NULLS").over(timeline)
+        for venue, there in _LATEST.items()
+        for back in range(1, recent + 1)
+    }
+    return totals | latest
 
 
 def _states_by_team(rows: DataFrame, recent: int) -> DataFrame:
-    timeline = Window.partitionBy(*TEAM_SEASON).orderBy(*_ORDER)
+    timeline = Window.partitionBy(*_TEAM).orderBy(*_ORDER)
     # Copies of a row are neighbours in the timeline, so dropping them needs no shuffle of its own.
-    place = F.struct(*_ORDER)
-    distinct = rows.withColumn("_is_copy", F.lag(place).over(timeline).eqNullSafe(place)).where(~F.col("_is_copy"))
+    same_id, same_kind = (F.lag(name).over(timeline).eqNullSafe(F.col(name)) for name in ("match_id", "_matches"))
+    distinct = rows.withColumn("_is_copy", same_id & same_kind).where("NOT _is_copy")
     return distinct.withColumns(_state(timeline, recent))
 
 
 def _states_by_slice(rows: DataFrame, recent: int) -> DataFrame:
     """The state within each slice, continued from the state in which the team entered the slice."""
-    part = [*TEAM_SEASON, SLICE]
-    sliced = in_slices(rows.distinct(), TEAM_SEASON, _ORDER)
+    part = [*_TEAM, SLICE]
+    sliced = in_slices(rows.distinct(), _TEAM, _ORDER)
     states = sliced.withColumns(_state(Window.partitionBy(*part).orderBy(*_ORDER), recent))
-    entry = F.col("_entry")
-    continued = {}
-    for venue in _VENUES:
-        for name in (f"_{venue}_{amount}" for amount in _AMOUNTS):
-            continued[name] = F.col(name) + F.coalesce(entry[name], F.lit(0))
+    totals = [f"_{venue}_{amount}" for venue in _VENUES for amount in _AMOUNTS]
+    continued = {name: F.expr(f"{name} + coalesce(_entry.{name}, 0)") for name in totals}
+    for venue in _LATEST:
         names = [f"_{venue}_back_{back}" for back in range(1, recent + 1)]
-        entry_scores = F.array(*[entry[name] for name in names])
-        seen = F.least(F.col(f"_{venue}_matches"), F.lit(recent)).cast("int")
-        for position, name in enumerate(names):
-            continued[name] = F.coalesce(name, F.get(entry_scores, position - seen))
+        found_in_slice = sum(F.col(name).isNotNull().cast("int") for name in names)
+        from_before = F.array(*[f"_entry.{name}" for name in names])
+        continued |= {name: F.coalesce(name, F.get(from_before, n - found_in_slice)) for n, name in enumerate(names)}
     return states.join(F.broadcast(_entry_states(sliced, recent)), part, "left").withColumns(continued)
 
 
@@ -103,11 +98,11 @@ def _entry_states(sliced: DataFrame, recent: int) -> DataFrame:
     Each such slice is boiled down to an empty opening row, its totals per venue and its last few matches
     per venue. The state of the opening rows in that short timeline is what the full one would give.
     """
-    part = [*TEAM_SEASON, SLICE]
+    part = [*_TEAM, SLICE]
     openings = (
         sliced.select(*part)
         .distinct()
-        .withColumn("_slices", F.count("*").over(Window.partitionBy(*TEAM_SEASON)))
+        .withColumn("_slices", F.count("*").over(Window.partitionBy(*_TEAM)))
         .where(F.col("_slices") > 1)
         .select(*part)
     )
@@ -119,23 +114,29 @@ def _entry_states(sliced: DataFrame, recent: int) -> DataFrame:
         .where(F.col("_age") <= recent)
         .select(*part, "at_home", "match_date", "match_id", "_score")
     )
-    timeline = Window.partitionBy(*TEAM_SEASON).orderBy(SLICE, F.col("at_home").isNotNull(), "match_date", "match_id")
+    timeline = Window.partitionBy(*_TEAM).orderBy(SLICE, F.col("at_home").isNotNull(), "match_date", "match_id")
     state = _state(timeline, recent)
     digest = union_all([openings, totals, latest]).withColumns(state)
     return digest.where(F.col("at_home").isNull()).select(*part, F.struct(*state).alias("_entry"))
 
 
-def _measures(state: Callable[[str], Column], scope: str, recent: int) -> list[Column]:
-    matches = state("matches")
-    scores = [state(f"back_{back}") for back in range(1, recent + 1)]
-    recent_matches = F.least(matches, F.lit(recent))
-    won = sum(points(score["scored"], score["conceded"]) for score in scores)
+def _measures(scope: str, recent: int) -> list[Column]:
+    def state(name: str, overall: str) -> Column:
+        return F.expr(overall if scope == "overall" else f"if(at_home, _home_{name}, _away_{name})")
+
+    totals = {name: state(name, f"_home_{name} + _away_{name}") for name in _AMOUNTS}
+    scores = [state(f"back_{back}", f"_any_back_{back}") for back in range(1, recent + 1)]
+    latest = {
+        "scored": [F.shiftright(score, 32) for score in scores],
+        "conceded": [score.bitwiseAND(2**32 - 1) for score in scores],
+    }
+    recent_matches = sum(score.isNotNull().cast("int") for score in scores)
+    won = sum(map(points, latest["scored"], latest["conceded"]))
     measures = [
-        matches.alias(f"prior_{scope}"),
+        totals["matches"].alias(f"prior_{scope}"),
         rounded_ratio(won, WIN_POINTS * recent_matches).alias(f"form_{scope}"),
     ]
-    for goals in ("scored", "conceded"):
-        recent_goals = sum(F.coalesce(score[goals].cast("bigint"), F.lit(0)) for score in scores)
-        measures.append(rounded_ratio(state(goals), matches).alias(f"{goals}_{scope}"))
-        measures.append(rounded_ratio(recent_goals, recent_matches).alias(f"{goals}_{scope}_l3"))
+    for name, goals in latest.items():
+        measures.append(rounded_ratio(totals[name], totals["matches"]).alias(f"{name}_{scope}"))
+        measures.append(rounded_ratio(sum(map(F.zeroifnull, goals)), recent_matches).alias(f"{name}_{scope}_l3"))
     return measures

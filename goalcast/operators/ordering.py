@@ -27,6 +27,11 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).drop("count")
 
 
+def groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no group is oversized. Counting by the keys' hash is cheaper, and can only err towards no."""
+    return oversized_groups(rows.select(F.xxhash64(*keys).alias("key")), ["key"]).isEmpty()
+
+
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `SLICE`, a number that never falls along `order` within a group.
 

@@ -84,5 +84,5 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 
 def apply_updates(results: DataFrame, updates: DataFrame) -> DataFrame:
     """The match columns after each deciding update has deleted, replaced or inserted its match."""
-    untouched = results.select(*MATCH).join(updates, "match_id", "left_anti")
+    untouched = results.select(*MATCH).join(updates.select("match_id").distinct(), "match_id", "left_anti")
     return untouched.unionByName(deciding_updates(updates).where(~F.col("voided")).select(*MATCH))

@@ -17,6 +17,7 @@ _BOTH_LABELLED = f"""{sql.LABELLED},
 matches AS (
     SELECT h.*, h.prediction AS home_mean, a.prediction AS away_mean
     FROM labelled h JOIN labelled a USING (model_version, match_id) WHERE h.side = 'home' AND a.side = 'away')"""
+_PLAUSIBLE = " AND ".join(f"isfinite({mean}) AND {mean} BETWEEN 0 AND 20" for mean in ("home_mean", "away_mean"))
 _OUTCOMES = {"home": "{h} > {a}", "draw": "{h} = {a}", "away": "{h} < {a}"}
 
 
@@ -100,7 +101,7 @@ WITH {_SIDE_SCORES}
 SELECT batch_id, match_id, {_CHANCES}
 FROM (SELECT batch_id, match_id, h.prediction AS home_mean, a.prediction AS away_mean
       FROM h JOIN a USING (batch_id, match_id))
-WHERE home_mean BETWEEN 0 AND 20 AND away_mean BETWEEN 0 AND 20"""
+WHERE {_PLAUSIBLE}"""
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,5 +217,5 @@ BRIER_SCORES_SQL = f"""
 WITH {_BOTH_LABELLED}
 SELECT model_version, division, count(*) AS match_count, avg({_brier_sql(_MODEL_CHANCES)}) AS model_brier,
        avg({_brier_sql(_MARKET_CHANCES)}) AS market_brier
-FROM matches WHERE home_mean BETWEEN 0 AND 20 AND away_mean BETWEEN 0 AND 20 AND {sql.PRICED}
+FROM matches WHERE {_PLAUSIBLE} AND {sql.PRICED}
 GROUP BY model_version, division"""

@@ -82,7 +82,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_TYPES_SQL = f"""
 WITH {sql.LEAGUE_RECORDS},
 cells AS (
-    SELECT file_path, line_no > 0 AS is_record, (generate_subscripts(header, 1) - 1)::INT AS column_no,
+    SELECT file_path, is_record, (generate_subscripts(header, 1) - 1)::INT AS column_no,
            unnest(header) AS column_name, unnest(fields) AS cell
     FROM split_lines JOIN headers USING (file_path) WHERE len(fields) = len(header))
 SELECT file_path, column_no, column_name,

@@ -146,14 +146,15 @@ _NUMBERS_PARSE = " AND ".join(
 )
 
 LEAGUE_RECORDS = rf"""file_lines AS (
-    SELECT file_path, list_filter(string_split_regex(csv_text, '\r?\n'), lambda line: line <> '') AS lines
-    FROM league_files),
+    SELECT file_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+    FROM (SELECT file_path, string_split_regex(csv_text, '\r?\n') AS lines FROM league_files)),
 split_lines AS (
-    SELECT *, list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1), lambda f: trim(f, '"')) AS fields
-    FROM (SELECT file_path, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM file_lines)),
+    SELECT *, line_no > min(line_no) OVER (PARTITION BY file_path) AS is_record,
+           list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1), lambda f: trim(f, '"')) AS fields
+    FROM file_lines WHERE line <> ''),
 headers AS (
     SELECT file_path, fields AS header, list_transform(fields, lambda name: lower(name)) AS names
-    FROM split_lines WHERE line_no = 0),
+    FROM split_lines WHERE NOT is_record),
 layouts AS (
     SELECT file_path, bool_and(mentions = 1) AS complete, count(*) FILTER (mentions = 0) AS missing_columns
     FROM (SELECT file_path, len(list_filter(names, lambda name: name = wanted)) AS mentions
@@ -164,7 +165,7 @@ records AS (
            CASE WHEN len(fields) < len(names) THEN 'too_few_fields'
                 WHEN len(fields) > len(names) THEN 'too_many_fields'
                 WHEN NOT ({_NUMBERS_PARSE}) THEN 'bad_number' END AS reason
-    FROM split_lines JOIN headers USING (file_path) JOIN layouts USING (file_path) WHERE complete AND line_no > 0),
+    FROM split_lines JOIN headers USING (file_path) JOIN layouts USING (file_path) WHERE complete AND is_record),
 loaded AS (
     SELECT file_path, try_cast(regexp_extract(file_path, '^([0-9]{{6}})/', 1) AS INT) AS season,
            {", ".join(f"try_cast(nullif({_cell(c.header)}, '') AS {c.type}) AS {c.name}" for c in FILE_COLUMNS)}

@@ -13,6 +13,7 @@ earlier run at once, a stopped run changes nothing, and no job ever deletes a fi
 A location has one writer at a time and any number of readers.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from pyspark.sql import SparkSession
 
 from goalcast.sources import folders
 
+logger = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _NAME = re.compile(r"v([0-9]{8,})(?:-(.+))?")
 
@@ -65,3 +68,4 @@ def publishing(spark: SparkSession, location: str, tag: str = "") -> Iterator[st
     folders.create_marker(spark, f"{location}/{name}/_STARTED")
     yield f"{location}/{name}"
     folders.create_marker(spark, f"{location}/{_MARKERS}/{name}")
+    logger.info("published %s/%s", location, name)
