@@ -22,6 +22,7 @@ from goalcast.streaming.runner import drain
 
 JOBS: dict[str, Callable] = {
     "ingest": ingest.load_league_files,
+    "find-malformed": ingest.quarantine_malformed,
     "clean-results": results.clean_results,
     "upsert-results": results.upsert_results,
     "build-features": features.build_feature_files,
@@ -30,10 +31,13 @@ JOBS: dict[str, Callable] = {
     "build-vocabularies": encode.build_vocabularies,
     "index": encode.index_archive,
     "assemble": encode.assemble_archive,
+    "assemble-extended": encode.assemble_extended,
+    "assemble-odds": encode.assemble_odds,
     "train": train.build_model,
     "train-on-archive": train.train_on_archive,
     "tune": train.tune_model,
     "export-forest": train.export_forest,
+    "import-model": train.import_model,
     "predict": predict.predict,
     "export-responses": predict.export_responses,
     "forecast": forecast.forecast,

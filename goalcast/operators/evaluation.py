@@ -65,7 +65,8 @@ def error_by_division_season(labelled: DataFrame) -> DataFrame:
         (F.sum("scored") / pairs).alias("mean_goals"),
         F.sqrt(F.sum("squared") / pairs).alias("rmse"),
     )
-    return totals.select(*MODEL_SIDE, "grain", "division", "season", "match_count", "mean_prediction", "mean_goals", "rmse")
+    keys = [*MODEL_SIDE, "grain", "division", "season"]
+    return totals.select(*keys, "match_count", "mean_prediction", "mean_goals", "rmse")
 
 
 def compare_versions(labelled: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def error_quantiles(labelled: DataFrame, percent_points: Sequence[int] = (50, 80
     """Approximate quantiles of the absolute error, from a sketch that tasks build apart and merge."""
     quantiles = F.percentile_approx(F.abs(_error()), [point / 100 for point in percent_points], QUANTILE_ACCURACY)
     sketched = labelled.groupBy(*MODEL_SIDE).agg(_match_count(), quantiles.alias("quantiles"))
-    by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "quantiles")).alias("percent_point", "abs_error")
+    by_percent = F.map_from_arrays(F.lit(list(percent_points)), "quantiles")
+    by_point = F.explode(by_percent).alias("percent_point", "abs_error")
     return sketched.select("*", by_point).select(*MODEL_SIDE, "percent_point", "match_count", "abs_error")
 
 

@@ -10,8 +10,8 @@ from goalcast.functions.football import has_score
 from goalcast.functions.numbers import finite_or_null
 from goalcast.operators.history import MEASURES, RECENT_MATCHES, SCOPES, with_history
 from goalcast.operators.promotion import promoted_teams, with_promoted
-from goalcast.operators.results import appearances, played, scheduled
-from goalcast.sources.scratch import checkpointed
+from goalcast.operators.results import appearances, deciding_updates, played, scheduled
+from goalcast.sources.scratch import stored
 from goalcast.sources.tables import union_all
 
 # Supplied features have two decimals, so anything further off than half a step is a different value.
@@ -21,7 +21,7 @@ AUDIT_TOLERANCE = 0.005
 def by_match(team_rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("match_id",)) -> DataFrame:
     """Fold the appearances of each match into one row, with a `home_` and an `away_` column per measure."""
     is_side = {"home": "at_home", "away": "NOT at_home"}
-    columns = [f"max(CASE WHEN {is_side[side]} THEN {name} END) AS {side}_{name}" for side in SIDES for name in measures]
+    columns = [f"max(if({is_side[side]}, {name}, NULL)) AS {side}_{name}" for side in SIDES for name in measures]
     return team_rows.groupBy(*keys).agg(*map(F.expr, columns))
 
 
@@ -72,36 +72,35 @@ def warmed_up(features: DataFrame, min_prior: int = 3, min_venue_prior: int = 1)
     return features.where((overall >= min_prior) & (venue >= min_venue_prior))
 
 
-def feature_changes(stored: DataFrame, results: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """How a stored feature table must change to agree with `results`, where only `changed_ids` differ.
+def feature_changes(features: DataFrame, updates: DataFrame) -> DataFrame:
+    """How a table of all played matches and their features must change when `updates` are applied.
 
     Returns `match_id` with the row `before` and `after`, either of which may be null. Histories are
-    recomputed only for the team-seasons that a changed match belongs or belonged to, or whose promotion
+    recomputed only for the team-seasons that an updated match belongs or belonged to, or whose promotion
     flag has flipped. The other team in their matches keeps its stored values.
     """
-    changed_ids = changed_ids.select("match_id").distinct()
-    team_rows = appearances(played(results))
-    promoted = checkpointed(promoted_teams(team_rows))
-    stored_rows = appearances(stored)
-    was_promoted = stored_rows.where(_own("promoted") == 1).select(*TEAM_SEASON).distinct()
+    deciding = stored(deciding_updates(updates))
+    incoming = played(deciding.where("NOT voided"))
+    outgoing = features.join(deciding, "match_id", "left_semi")
+    team_rows = appearances(features.select(*MATCH).join(deciding, "match_id", "left_anti").unionByName(incoming))
+
+    promoted = stored(promoted_teams(team_rows))
+    was_promoted = appearances(features).where(_own("promoted") == 1).select(*TEAM_SEASON).distinct()
     flipped = promoted.unionByName(was_promoted).groupBy(*TEAM_SEASON).count().where(F.col("count") == 1)
-    touched = [rows.join(changed_ids, "match_id", "left_semi") for rows in (stored_rows, team_rows)]
-    affected = checkpointed(union_all(rows.select(*TEAM_SEASON) for rows in (*touched, flipped)).distinct())
+    touched = [appearances(outgoing), appearances(incoming), flipped]
+    affected = stored(union_all(rows.select(*TEAM_SEASON) for rows in touched).distinct())
 
-    affected_rows = checkpointed(team_rows.join(affected, list(TEAM_SEASON), "left_semi"))
-    fresh = by_match(with_promoted(with_history(affected_rows), promoted), (*MEASURES, "promoted"), MATCH)
+    histories = with_history(team_rows.join(affected, list(TEAM_SEASON), "left_semi"), counted=team_rows)
+    fresh = by_match(with_promoted(histories, promoted), (*MEASURES, "promoted"), MATCH)
+    gone = deciding.select("match_id").join(incoming, "match_id", "left_anti")
     row = F.struct(*MATCH, *FEATURES)
-    candidates = (
-        fresh.select("match_id", row.alias("fresh"))
-        .join(changed_ids, "match_id", "full")
-        .join(stored.select("match_id", row.alias("before")), "match_id", "left")
-    )
-
-    def value_after(name: str) -> Column:
-        was_recomputed = F.col(f"fresh.{name.partition('_')[0]}_promoted").isNotNull()
-        return F.when(was_recomputed, F.col(f"fresh.{name}")).otherwise(F.col(f"before.{name}")).alias(name)
+    recomputed = union_all([fresh.select("match_id", row.alias("fresh")), gone])
+    candidates = stored(recomputed.join(features.select("match_id", row.alias("before")), "match_id", "left"))
 
-    after = F.struct(*[F.col(f"fresh.{name}").alias(name) for name in MATCH], *map(value_after, FEATURES))
+    # A side that wasn't recomputed has no fresh values, not even its promotion flag.
+    is_kept = {name: f"fresh.{name.partition('_')[0]}_promoted IS NULL" for name in FEATURES}
+    values = [f"if({is_kept[name]}, before.{name}, fresh.{name}) AS {name}" for name in FEATURES]
+    after = F.struct(*[f"fresh.{name}" for name in MATCH], *map(F.expr, values))
     changes = candidates.select("match_id", "before", F.when(F.col("fresh").isNotNull(), after).alias("after"))
     return changes.where(~F.col("before").eqNullSafe(F.col("after")))
 

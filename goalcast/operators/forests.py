@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -42,6 +43,7 @@ class Recipe:
     categories: Mapping[str, int] = field(default_factory=dict)
     settings: ForestSettings = ForestSettings()
 
+    @cached_property
     def vector(self) -> Column:
         return feature_vector(self.columns, self.categories)
 
@@ -53,6 +55,10 @@ class Recipe:
             "minInstancesPerNode": self.settings.min_leaf_rows or math.isqrt(row_count),
             "featureSubsetStrategy": "onethird",
             "seed": self.settings.seed,
+            # Remembering each row's place spares a walk from the root at every level. The lineage of those
+            # places is cut in the shared folder only when a fit takes more passes than a tree has levels.
+            "cacheNodeIds": True,
+            "checkpointInterval": self.settings.max_depth + 2,
         }
 
     def examples(self, rows: DataFrame, label: Column, row_count: int) -> DataFrame:
@@ -64,7 +70,7 @@ class Recipe:
         """
         partitions = max(math.ceil(math.sqrt(row_count) / 64), math.ceil(row_count / MAX_PARTITION_ROWS))
         laid_out = rows.repartition(partitions, "match_id").sortWithinPartitions("match_id")
-        return laid_out.select(self.vector(), label)
+        return laid_out.select(self.vector, label)
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ class GoalForest:
         """Add the expected goals as a column."""
         if self.model is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        scored = self.model.transform(rows.select("*", self.recipe.vector()))
+        scored = self.model.transform(rows.select("*", self.recipe.vector))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
@@ -134,6 +140,14 @@ class Outcome:
     rmse: float | None
     baseline_rmse: float | None
 
+    @property
+    def train_rows(self) -> int:
+        return self.forest.train_rows
+
+    @property
+    def all_rows(self) -> int:
+        return self.train_rows + self.test_rows
+
 
 def run_trial(trial: Trial) -> Outcome:
     forest = fit_goal_forest(trial.train, trial.side, trial.recipe)

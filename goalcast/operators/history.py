@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from goalcast.functions.football import WIN_POINTS, points
 from goalcast.functions.numbers import rounded_ratio
-from goalcast.operators.ordering import SLICE, groups_fit_tasks, in_slices
+from goalcast.operators.ordering import SLICE, group_limit, in_oversized_group, in_slices
 from goalcast.sources.tables import union_all
 
 RECENT_MATCHES = 3
@@ -40,16 +40,20 @@ def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted:
     points won. `overall` covers all of it and `venue` the part played at the row's own venue. Form and
     the `_l3` means cover only the last `recent` matches. Means are null without a history.
 
-    This takes one shuffle and one sort. Team-seasons are counted first, and if one is too large for a
-    task, as under a placeholder team name, the rows are worked in slices instead. `counted` may give a
+    This takes one shuffle and one sort. Team-seasons are counted first, and any that is too large for a
+    task, as under a placeholder team name, is worked in slices instead. `counted` may give a
     superset of the appearances that is cheaper to count, such as the rows before their dates are parsed.
     """
     # Both goal counts travel in one number, which a window copies much faster than a struct.
     rows = appearances.selectExpr(
         "*", "int(scored IS NOT NULL) AS _matches", "shiftleft(bigint(scored), 32) + conceded AS _score"
     )
-    fits_tasks = groups_fit_tasks(appearances if counted is None else counted, _TEAM)
-    states = _states_by_team(rows, recent) if fits_tasks else _states_by_slice(rows, recent)
+    is_crowded = in_oversized_group(appearances if counted is None else counted, _TEAM, group_limit(rows.sparkSession))
+    if is_crowded is None:
+        states = _states_by_team(rows, recent)
+    else:
+        ordinary, crowded = rows.where(~is_crowded), rows.where(is_crowded)
+        states = union_all([_states_by_team(ordinary, recent), _states_by_slice(crowded, recent)])
     return states.select(*appearances.columns, *_measures("overall", recent), *_measures("venue", recent))
 
 

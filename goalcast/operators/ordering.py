@@ -16,20 +16,25 @@ SLICE = "_slice"
 GROUP_LIMIT_SETTING = "spark.goalcast.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
+_MAX_LISTED_GROUPS = 1_000
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than `group_limit`. Only counts are shuffled."""
-    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).drop("count")
-
+def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
+    """A condition that holds for the rows of every group with over `limit` rows; None if there is no such group.
 
-def groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no group is oversized. Counting by the keys' hash is cheaper, and can only err towards no."""
-    return oversized_groups(rows.select(F.xxhash64(*keys).alias("key")), ["key"]).isEmpty()
+    Only counts per key hash are shuffled to find them. The condition may hold for smaller groups as well:
+    for those that share a hash, and for all if the large ones are too many to list.
+    """
+    key = F.xxhash64(*keys)
+    found = rows.groupBy(key).count().where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
+    if not found:
+        return None
+    return key.isin([row[0] for row in found]) if len(found) <= _MAX_LISTED_GROUPS else F.lit(True)
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -71,7 +71,8 @@ def feature_drift(training: DataFrame, requested: DataFrame, features: Sequence[
         .groupBy("feature_name", "value")
         .agg(*[F.count_if(F.col("source") == name).alias(name) for name in sources])
     )
-    running = with_running_totals(counts, ["feature_name"], ["value"], {f"{name}_so_far": F.col(name) for name in sources})
+    so_far = {f"{name}_so_far": F.col(name) for name in sources}
+    running = with_running_totals(counts, ["feature_name"], ["value"], so_far)
     totals = running.groupBy("feature_name").agg(
         *[F.sum(name).alias(f"{name}_count") for name in sources],
         *[F.try_divide(F.sum(F.col("value") * F.col(name)), F.sum(name)).alias(f"{name}_mean") for name in sources],

@@ -13,15 +13,15 @@ each one starts from the blend of recent sweeps whose errors cancel best (Anders
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.columns import LEAGUE, TEAM_SEASON
-from goalcast.operators.ordering import oversized_groups
+from goalcast.columns import LEAGUE, TEAM_SEASON, TEAMS
+from goalcast.operators.ordering import group_limit, in_oversized_group
 from goalcast.operators.results import appearances, played
-from goalcast.sources.scratch import checkpointed, stored
+from goalcast.sources.scratch import stored
 
 PRIOR_GOALS = 5.0
 TOLERANCE = 0.001
@@ -29,6 +29,8 @@ REMEMBERED_SWEEPS = 10
 MAX_TASK_SWEEPS = 50_000
 MAX_JOIN_SWEEPS = 500
 
+# A match costs a task far less here than in a window, so a league may be this many times the group limit.
+_GROUP_LIMITS_PER_TASK = 4
 _MAX_LOG_RATING = 50.0
 _RATINGS = "division string, season int, team string, match_count bigint, attack double, defence double"
 
@@ -41,14 +43,11 @@ def team_ratings(results: DataFrame) -> DataFrame:
 
     A league that is small enough for a task is solved there. Larger ones are solved together by joins.
     """
-    games = checkpointed(
-        appearances(played(results).distinct()).select(*TEAM_SEASON, "opponent", "at_home", "scored", "conceded")
-    )
-    large = oversized_groups(games, LEAGUE)
-    if large.isEmpty():
-        return _rate_in_tasks(games)
-    small_ratings = _rate_in_tasks(games.join(large, list(LEAGUE), "left_anti"))
-    return small_ratings.unionByName(_rate_by_joins(games.join(large, list(LEAGUE), "left_semi")))
+    matches = played(results)
+    is_large = in_oversized_group(results, LEAGUE, _GROUP_LIMITS_PER_TASK * group_limit(results.sparkSession))
+    if is_large is None:
+        return _rate_in_tasks(matches)
+    return _rate_in_tasks(matches.where(~is_large)).unionByName(_rate_by_joins(matches.where(is_large)))
 
 
 def _blend(products: np.ndarray) -> np.ndarray:
@@ -65,18 +64,21 @@ def _remember(products: np.ndarray, latest: np.ndarray) -> np.ndarray:
     return np.block([[products, latest[:-1, None]], [latest]])[-REMEMBERED_SWEEPS:, -REMEMBERED_SWEEPS:]
 
 
-def _rate_league(games: pd.DataFrame) -> pd.DataFrame:
-    team, names = pd.factorize(games["team"])
-    opponent = names.get_indexer(games["opponent"])
-    base = games.groupby("at_home")["scored"].transform("mean").to_numpy()
-    scored, conceded = (PRIOR_GOALS + np.bincount(team, games[goals]) for goals in ("scored", "conceded"))
+def _rate_league(league: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    matches = rows.take(np.unique(rows["match_id"], return_index=True)[1])
+    teams = pa.concat_arrays([matches[column].combine_chunks() for column in TEAMS]).dictionary_encode()
+    names, team = teams.dictionary, teams.indices.to_numpy()
+    opponent = np.roll(team, len(matches))
+    goals = np.array([matches["fthg"], matches["ftag"]], dtype=float)
+    base = np.repeat(goals.mean(axis=1), len(matches))
+    scored, conceded = (PRIOR_GOALS + np.bincount(side, goals.ravel()) for side in (team, opponent))
     guess, products, errors, outcomes = np.zeros(len(names)), np.empty((0, 0)), [], []
     for _ in range(MAX_TASK_SWEEPS):
         attack = scored / (PRIOR_GOALS + np.bincount(team, base * np.exp(guess)[opponent]))
         defence = conceded / (PRIOR_GOALS + np.bincount(opponent, base * attack[team]))
         if np.max(conceded * np.abs(1 / defence - np.exp(-guess))) / PRIOR_GOALS <= TOLERANCE:
-            league = games[list(LEAGUE)].iloc[0].to_dict()
-            return pd.DataFrame(dict(league, team=names, match_count=np.bincount(team), attack=attack, defence=defence))
+            keys = {name: pa.repeat(value, len(names)) for name, value in zip(LEAGUE, league)}
+            return pa.table(dict(keys, team=names, match_count=np.bincount(team), attack=attack, defence=defence))
         errors.append((np.log(defence) - guess) * np.sqrt(conceded))
         outcomes.append(np.log(defence))
         products = _remember(products, np.array(errors) @ errors[-1])
@@ -85,27 +87,28 @@ def _rate_league(games: pd.DataFrame) -> pd.DataFrame:
     raise ArithmeticError("the team ratings did not settle")
 
 
-def _rate_in_tasks(games: DataFrame) -> DataFrame:
-    return games.groupBy(*LEAGUE).applyInPandas(_rate_league, _RATINGS)
+def _rate_in_tasks(matches: DataFrame) -> DataFrame:
+    return matches.drop("match_date").groupBy(*LEAGUE).applyInArrow(_rate_league, _RATINGS)
 
 
-def _rate_by_joins(games: DataFrame) -> DataFrame:
+def _rate_by_joins(matches: DataFrame) -> DataFrame:
     """The same sweeps as `_rate_league`, with each sum over opponents as a join and a map-side aggregation."""
     keys = list(TEAM_SEASON)
+    games = appearances(stored(matches.distinct()))
     bases = stored(games.groupBy(*LEAGUE, "at_home").agg(F.avg("scored").alias("base")))
-    meetings = games.join(bases, [*LEAGUE, "at_home"]).groupBy(*keys, "opponent").agg(F.sum("base").alias("base"))
+    based = games.join(bases, [*LEAGUE, "at_home"])
+    meetings = stored(based.groupBy(*keys, "opponent").agg(F.sum("base").alias("base")))
     goals = [(PRIOR_GOALS + F.sum(name)).alias(name) for name in ("scored", "conceded")]
     none_yet = F.array().cast("array<double>")
-    teams = games.groupBy(*keys).agg(F.count("*").alias("match_count"), *goals)
-    teams = stored(teams.withColumns({"guess": F.lit(0.0), "errors": none_yet, "outcomes": none_yet}))
+    start = {"guess": F.lit(0.0), "errors": none_yet, "outcomes": none_yet}
+    teams = stored(games.groupBy(*keys).agg(F.count("*").alias("match_count"), *goals).withColumns(start))
     products = np.empty((0, 0))
-    meetings = stored(meetings)
     for _ in range(MAX_JOIN_SWEEPS):
         teams = stored(_sweep(teams, meetings))
         gap = F.col("conceded") * F.abs(1 / F.col("defence") - F.exp(-F.col("guess"))) / PRIOR_GOALS
         dots = [F.sum(F.col("errors")[n] * F.element_at("errors", -1)) for n in range(len(products) + 1)]
         worst_gap, *latest = teams.agg(F.max(gap), *dots).first()
-        if worst_gap <= TOLERANCE:
+        if worst_gap is None or worst_gap <= TOLERANCE:
             return teams.select(*keys, "match_count", "attack", "defence")
         products = _remember(products, np.array(latest))
         kept = len(products)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from goalcast.columns import SIDES, TEAMS
 from goalcast.functions.numbers import round_score
-from goalcast.operators.scoring import EFFECTS, Scorer, division_index
+from goalcast.operators.scoring import EFFECTS, Scorer
 from goalcast.operators.vectors import with_placeholder_labels
-from goalcast.operators.vocabulary import with_team_indexes
+from goalcast.operators.vocabulary import division_index, with_team_indexes
 from goalcast.sources.model_store import SavedModel
 from goalcast.sources.request_json import is_json, with_fixtures
 
@@ -43,7 +43,7 @@ def check_requests(requests: DataFrame, divisions: Sequence[str]) -> DataFrame:
     verdict = F.struct(
         status.alias("status"),
         F.array_size(fixtures).alias("fixture_count"),
-        F.array_size(F.filter(fixtures, lambda fixture: bad_division(fixture) | bad_input(fixture))).alias("bad_fixtures"),
+        F.array_size(F.filter(fixtures, lambda one: bad_division(one) | bad_input(one))).alias("bad_fixtures"),
     )
     checked = with_fixtures(requests).select("*", F.inline(F.array(verdict)))
     is_accepted = F.col("status") == ACCEPTED
@@ -89,7 +89,7 @@ def explanations(checked: DataFrame, scorer: Scorer) -> DataFrame:
     parts = ["base_score", *EFFECTS]
     walked = scorer.base_and_effects(scorer.features(F.col("division"), F.col("inputs")))
     sides = [
-        F.struct(F.lit(side).alias("side"), *[F.col("walked")[side][slot].alias(name) for slot, name in enumerate(parts)])
+        F.struct(F.lit(side).alias("side"), *[F.col("walked")[side][n].alias(name) for n, name in enumerate(parts)])
         for side in SIDES
     ]
     return (
@@ -103,4 +103,5 @@ def explanations(checked: DataFrame, scorer: Scorer) -> DataFrame:
 def encoded_fixtures(checked: DataFrame, model: SavedModel) -> DataFrame:
     """Accepted fixtures in the shape of training rows: indexed with the model's vocabularies, with zero labels."""
     indexed = with_team_indexes(accepted_fixtures(checked), model.vocabulary("team"))
-    return with_placeholder_labels(indexed.withColumn("division_index", division_index(F.col("division"), model.divisions)))
+    division = division_index(F.col("division"), model.divisions)
+    return with_placeholder_labels(indexed.withColumn("division_index", division))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.columns import GOALS, MATCH, OPPONENT, SIDES
+from goalcast.columns import GOALS, LEAGUE, MATCH, OPPONENT, SIDES, TEAM_SEASON
 from goalcast.functions.dates import parse_match_date
 from goalcast.functions.football import has_score, has_two_teams, result_of
 from goalcast.functions.reuse import computed_once
+from goalcast.sources.scratch import stored
 
 
 def classify_results(results: DataFrame) -> DataFrame:
@@ -61,18 +62,19 @@ def appearances(matches: DataFrame) -> DataFrame:
 
 def schedule_conflicts(results: DataFrame) -> DataFrame:
     """Teams with more than one played match on a day. `same_fixture` suggests one match entered twice."""
-    fixtures = (
-        appearances(played(results).distinct())
-        .groupBy("team", "match_date", "division", "at_home", "opponent")
-        .agg(F.count("*").alias("matches"), F.min("match_id").alias("first_id"), F.max("match_id").alias("last_id"))
+    team_rows, day = appearances(played(results)), ["team", "match_date"]
+    # The smallest and largest id tell a conflict from a repeated row, so only conflicts need deduplicating.
+    spans = team_rows.groupBy(*day).agg(
+        F.min("match_id").alias("first_match_id"), F.max("match_id").alias("last_match_id")
     )
-    days = fixtures.groupBy("team", "match_date").agg(
-        F.sum("matches").alias("match_count"),
-        F.min("first_id").alias("first_match_id"),
-        F.max("last_id").alias("last_match_id"),
-        (F.count("*") == 1).alias("same_fixture"),
+    conflicts = stored(spans.where("first_match_id < last_match_id"))
+    fixture = ["division", "at_home", "opponent"]
+    counted = (
+        team_rows.join(conflicts, day)
+        .groupBy(*conflicts.columns)
+        .agg(F.count_distinct("match_id").alias("match_count"), (F.count_distinct(*fixture) == 1).alias("same_fixture"))
     )
-    return days.where(F.col("match_count") > 1)
+    return counted.select(*day, "match_count", "first_match_id", "last_match_id", "same_fixture")
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
@@ -82,7 +84,21 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("match_id").agg(latest.alias("latest")).select("latest.*")
 
 
-def apply_updates(results: DataFrame, updates: DataFrame) -> DataFrame:
-    """The match columns after each deciding update has deleted, replaced or inserted its match."""
-    untouched = results.select(*MATCH).join(updates.select("match_id").distinct(), "match_id", "left_anti")
-    return untouched.unionByName(deciding_updates(updates).where(~F.col("voided")).select(*MATCH))
+def team_name_variants(results: DataFrame) -> DataFrame:
+    """Names that differ from a commoner one in the same league only by letter case or white space.
+
+    Names are compared exactly everywhere else, so each variant takes matches out of its team's history.
+    """
+    plain = F.lower(F.trim(F.regexp_replace("team", "[ \\t\\r\\n\u00a0]+", " ")))
+    spellings = stored(
+        appearances(played(results).distinct())
+        .groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("match_count"))
+        .withColumn("plain", plain)
+    )
+    commonest = F.min_by("team", F.struct(-F.col("match_count"), "team"))
+    usual = spellings.groupBy(*LEAGUE, "plain").agg(
+        commonest.alias("usual_name"), F.max("match_count").alias("usual_count")
+    )
+    variants = spellings.join(usual, [*LEAGUE, "plain"]).where(F.col("team") != F.col("usual_name"))
+    return variants.select(*TEAM_SEASON, "match_count", "usual_name", "usual_count")

@@ -14,6 +14,7 @@ from goalcast.functions.football import has_score
 from goalcast.functions.numbers import all_finite, root_mean_square
 from goalcast.functions.splits import DEFAULT_SEED, draw
 from goalcast.operators.tree_walk import feature_effects, lists, matrix, pack, swapped_scores, tree_predictions
+from goalcast.operators.vocabulary import division_index
 from goalcast.sources.model_store import SavedModel
 
 # Two forests of 18 full trees of depth 18 have just under this many nodes.
@@ -37,7 +38,9 @@ class Scorer:
 
     def __init__(self, model: SavedModel):
         self.divisions = model.divisions
-        nodes = model.nodes.select("side", "tree_no", "node_no", "prediction", "left_child", "right_child", "split_rule.*")
+        nodes = model.nodes.select(
+            "side", "tree_no", "node_no", "prediction", "left_child", "right_child", "split_rule.*"
+        )
         if nodes.count() > MAX_NODES:
             raise ValueError(f"the model has more than {MAX_NODES} nodes, which is too many to broadcast")
         table = nodes.toArrow()
@@ -100,11 +103,6 @@ class Scorer:
         return self._apply(swapped_scores, features, donor)
 
 
-def division_index(division: Column, divisions: list[str]) -> Column:
-    """A division's position in a model's list of divisions; -1 if it isn't there."""
-    return (F.array_position(F.lit(divisions).cast("array<string>"), division) - 1).cast("int")
-
-
 def _scorable(matches: DataFrame, scorer: Scorer, *keep: str) -> DataFrame:
     """The distinct matches with a known division and finite inputs, with their `features`."""
     known = matches.where(F.col("division").isin(scorer.divisions) & all_finite(*INPUTS))
@@ -125,7 +123,9 @@ def score_matches(matches: DataFrame, scorer: Scorer) -> DataFrame:
     """Both sides' unrounded scores for each scorable match, with the trees' disagreement as `spread`."""
     walked = _scorable(matches, scorer).select("match_id", scorer.score_and_spread(F.col("features")).alias("walked"))
     columns = [
-        F.col("walked")[side][slot].alias(f"{side}_{name}") for slot, name in enumerate(["score", "spread"]) for side in SIDES
+        F.col("walked")[side][slot].alias(f"{side}_{name}")
+        for slot, name in enumerate(["score", "spread"])
+        for side in SIDES
     ]
     return walked.select("match_id", *columns)
 
@@ -133,7 +133,8 @@ def score_matches(matches: DataFrame, scorer: Scorer) -> DataFrame:
 def forest_size_curve(matches: DataFrame, scorer: Scorer) -> DataFrame:
     """The error of each side's forest when only its first `tree_count` trees are used."""
     rows = _scorable(matches.where(has_score()), scorer, *GOALS.values())
-    scores = _by_side(rows, scorer.scores_by_size(F.col("features"))).select("*", F.posexplode("scores").alias("n", "score"))
+    sides = _by_side(rows, scorer.scores_by_size(F.col("features")))
+    scores = sides.select("side", "goals", F.posexplode("scores").alias("n", "score"))
     error = F.col("score") - F.col("goals")
     return scores.groupBy("side", (F.col("n") + 1).alias("tree_count")).agg(
         F.count("*").alias("match_count"), root_mean_square(error).alias("rmse"), F.avg(F.abs(error)).alias("mae")

@@ -1,31 +1,46 @@
 """Encoded training rows, stored once for all the forests that are fitted on them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from statistics import fmean
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalcast.functions.splits import fold_no, is_held_out
 from goalcast.operators.forests import ForestSettings, Outcome, Recipe, Trial
 from goalcast.operators.vectors import BASE_VECTOR
-from goalcast.operators.vocabulary import MODEL_VOCABULARIES, fit_vocabularies, named, with_index, with_team_indexes
-from goalcast.sources.scratch import cached, stored
+from goalcast.operators.vocabulary import division_index, fit_vocabularies, with_team_indexes
+from goalcast.sources.model_store import MAX_DIVISIONS
+from goalcast.sources.scratch import stored
+from goalcast.sources.tables import collect_at_most
 
 DEFAULT_FOLDS = 3
 TEST_STAGE = "test"
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Usable matches with their indexes, and the vocabularies behind those."""
+    """Usable matches, one per `match_id`, kept in the shared folder and given their `division_index`.
 
-    rows: DataFrame
-    vocabularies: DataFrame
-    division_count: int
+    Vocabularies are fitted before any split. They say nothing about goals, and a rare division then
+    cannot be unknown to the model just because all its matches were held out.
+    """
+
+    def __init__(self, matches: DataFrame, index_teams: bool = False, partition_by: Sequence[str] = ()):
+        rows = stored(matches.hint("rebalance", *partition_by) if partition_by else matches, partition_by)
+        by_frequency = rows.groupBy("division").count().orderBy(F.desc("count"), "division")
+        self.divisions = [row.division for row in collect_at_most(by_frequency, MAX_DIVISIONS, "divisions")]
+        if index_teams:
+            rows = stored(with_team_indexes(rows, fit_vocabularies(rows, {"team": "home_team"})), partition_by)
+        self.rows = rows.withColumn("division_index", division_index(F.col("division"), self.divisions))
+
+    @cached_property
+    def vocabularies(self) -> DataFrame:
+        """The team, result and division vocabularies to save with a model."""
+        return fit_vocabularies(self.rows)
 
     def recipe(self, settings: ForestSettings, columns: Sequence[str] = BASE_VECTOR) -> Recipe:
-        categories = {"division_index": self.division_count} if "division_index" in columns else {}
+        categories = {"division_index": len(self.divisions)} if "division_index" in columns else {}
         return Recipe(columns, categories, settings)
 
     def split(self, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -43,25 +58,7 @@ class TrainingSet:
         return {f"fold_{n}": Trial(side, recipe, train.where(fold != n), train.where(fold == n)) for n in range(folds)}
 
 
-def prepare_training_set(matches: DataFrame, index_teams: bool = False, partition_by: Sequence[str] = ()) -> TrainingSet:
-    """Fit the vocabularies on usable matches, one per `match_id`, and store the encoded rows in the shared folder.
-
-    Vocabularies are fitted before any split. They say nothing about goals, and a rare division then
-    cannot be unknown to the model just because all its matches were held out.
-    """
-    columns = {name: column for name, column in MODEL_VOCABULARIES.items() if column in matches.columns}
-    with cached(matches):
-        vocabularies = fit_vocabularies(matches, columns)
-        divisions = named(vocabularies, "division")
-        encoded = with_index(matches, "division", divisions)
-        if index_teams:
-            encoded = with_team_indexes(encoded, named(vocabularies, "team"))
-        if partition_by:
-            encoded = encoded.hint("rebalance", *partition_by)
-        return TrainingSet(stored(encoded, partition_by), vocabularies, divisions.count())
-
-
-def mean_rmse(outcomes: Sequence[Outcome]) -> float | None:
+def mean_rmse(outcomes: Iterable[Outcome]) -> float | None:
     """The mean error of the trials that had rows to fit and to test on."""
     errors = [outcome.rmse for outcome in outcomes if outcome.rmse is not None]
     return fmean(errors) if errors else None

@@ -54,37 +54,41 @@ def lists(rows: np.ndarray, like: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), rows.ravel(), mask=like.is_null())
 
 
-def _steps(forest: SimpleNamespace, features: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Level by level: the rows that are still at a split of one tree, those splits, and the children they go to."""
-    flat, width = features.ravel(), features.shape[1]
-    division = features[:, 0].astype(np.intp)
-    rows = np.arange(len(features) if forest.is_split[root] else 0)
-    at = np.full(len(rows), root)
-    while len(rows):
-        goes_left = flat.take(rows * width + forest.feature.take(at)) <= forest.threshold.take(at)
-        rule_no = forest.rule_no.take(at)
-        ruled = np.flatnonzero(rule_no)
-        goes_left[ruled] = forest.left_divisions[rule_no[ruled], division[rows[ruled]]]
-        child = forest.children.take(2 * at + goes_left)
-        yield rows, at, child
-        going_on = np.flatnonzero(forest.is_split.take(child))
-        rows, at = rows.take(going_on), child.take(going_on)
+def _child(forest: SimpleNamespace, features: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where each of the rows goes from the split it is at."""
+    goes_left = features.take(rows * features.shape[1] + forest.feature.take(at)) <= forest.threshold.take(at)
+    rule_no = forest.rule_no.take(at)
+    ruled = np.flatnonzero(rule_no > 0)
+    goes_left[ruled] = forest.left_divisions[rule_no[ruled], features[rows[ruled], 0].astype(np.intp)]
+    return forest.children.take(2 * at + goes_left)
+
+
+def _steps(forest: SimpleNamespace, features: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level from each row's start: the rows still at a split, those splits, and the children they go to."""
+    rows, at = np.arange(len(features)), starts
+    while len(going_on := np.flatnonzero(forest.is_split.take(at))):
+        rows, parent = rows.take(going_on), at.take(going_on)
+        at = _child(forest, features, rows, parent)
+        yield rows, parent, at
+
+
+def _leaf_predictions(forest: SimpleNamespace, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    reached = starts.copy()
+    for rows, _, child in _steps(forest, features, starts):
+        reached[rows] = child
+    return forest.prediction[reached]
 
 
 def tree_predictions(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray:
     """The prediction of the leaf that each row reaches in each tree, as a matrix of trees by rows."""
-    leaves = np.repeat(forest.roots[:, None], len(features), axis=1)
-    for reached, root in zip(leaves, forest.roots):
-        for rows, _, child in _steps(forest, features, root):
-            reached[rows] = child
-    return forest.prediction[leaves]
+    return np.array([_leaf_predictions(forest, features, np.full(len(features), root)) for root in forest.roots])
 
 
 def feature_effects(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray:
     """How far each feature's splits move each row's score from the roots' mean, as a matrix of rows by features."""
     effects = np.zeros(features.shape)
     for root in forest.roots:
-        for rows, at, child in _steps(forest, features, root):
+        for rows, at, child in _steps(forest, features, np.full(len(features), root)):
             effects[rows, forest.feature[at]] += forest.prediction[child] - forest.prediction[at]
     return effects / len(forest.roots)
 
@@ -92,18 +96,24 @@ def feature_effects(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray
 def swapped_scores(forest: SimpleNamespace, features: np.ndarray, donors: np.ndarray) -> np.ndarray:
     """Each row's score, followed by its score with each single feature taken from its donor row instead.
 
-    A swap can only matter in a tree whose path tests that feature, so only those rows are walked again.
+    A swap matters only from the first split at which the donor's value goes the other way, so only that
+    part of the path is walked again.
     """
     scores, shifts = np.zeros(len(features)), np.zeros(features.shape)
     for root in forest.roots:
-        leaves, tested = np.full(len(features), root), np.zeros(features.shape, dtype=bool)
-        for rows, at, child in _steps(forest, features, root):
-            leaves[rows], tested[rows, forest.feature[at]] = child, True
-        row, feature = np.nonzero(tested & (features != donors))
-        variants, moved = features[row], leaves[row]
-        variants[np.arange(len(row)), feature] = donors[row, feature]
-        for rows, _, child in _steps(forest, variants, root):
-            moved[rows] = child
-        scores += forest.prediction[leaves]
-        shifts[row, feature] += forest.prediction[moved] - forest.prediction[leaves[row]]
+        leaves, detours = np.full(len(features), root), []
+        for rows, at, child in _steps(forest, features, leaves.copy()):
+            leaves[rows] = child
+            donor_child = _child(forest, donors, rows, at)
+            turning = np.flatnonzero(donor_child != child)
+            detours.append((rows[turning], forest.feature[at[turning]], donor_child[turning]))
+        first_detour = np.full(features.shape, -1)
+        for rows, feature, start in reversed(detours):
+            first_detour[rows, feature] = start
+        rows, feature = np.nonzero(first_detour >= 0)
+        variants = features[rows]
+        variants[np.arange(len(rows)), feature] = donors[rows, feature]
+        unswapped = forest.prediction[leaves]
+        scores += unswapped
+        shifts[rows, feature] += _leaf_predictions(forest, variants, first_detour[rows, feature]) - unswapped[rows]
     return np.column_stack([scores, scores[:, None] + shifts]) / len(forest.roots)

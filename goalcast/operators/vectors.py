@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.columns import FEATURES, GOALS, INPUTS, MARKET_ODDS, ODDS, TEAMS
+from goalcast.columns import FEATURES, GOALS, INPUTS, MARKET_ODDS, MODEL_FEATURES, ODDS, SIDES, TEAMS
 from goalcast.functions.football import has_score
 from goalcast.functions.numbers import all_finite
 from goalcast.functions.odds import odds_bucket
@@ -57,7 +57,8 @@ def feature_vector(columns: Sequence[str], categories: Mapping[str, int] | None
             attributes["numeric"].append({"idx": index, "name": name})
     described = {kind: listed for kind, listed in attributes.items() if listed}
     values = F.array(*columns).cast("array<double>")
-    return array_to_vector(values).alias("features", metadata={"ml_attr": {"attrs": described, "num_attrs": len(columns)}})
+    metadata = {"ml_attr": {"attrs": described, "num_attrs": len(columns)}}
+    return array_to_vector(values).alias("features", metadata=metadata)
 
 
 def vector_slots(columns: Sequence[str]) -> list[Column]:
@@ -82,6 +83,13 @@ def with_odds_buckets(matches: DataFrame) -> DataFrame:
     return matches.withColumns({**buckets, "invalid_odds": invalid})
 
 
+def base_examples(matches: DataFrame, divisions: DataFrame) -> DataFrame:
+    """The distinct usable matches with both goal labels, the `BASE_VECTOR` and its columns."""
+    rows = usable(matches).select("match_id", *GOALS.values(), *MODEL_FEATURES).distinct()
+    vector = feature_vector(BASE_VECTOR, {"division_index": divisions.count()})
+    return with_index(rows, "division", divisions).select("match_id", *map(goal_label, SIDES), *BASE_VECTOR, vector)
+
+
 def extended_examples(matches: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """The distinct matches with a division and 22 finite features, with the `EXTENDED_VECTOR` and its columns."""
     divisions = named(vocabularies, "division")

@@ -4,9 +4,9 @@ They are kept as tables and applied by joins. MLlib's `StringIndexer` numbers la
 gathers them all in one process, which a team vocabulary that grows with the data would not survive.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.columns import TEAMS
@@ -56,6 +56,11 @@ def with_index(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame
     return rows.join(lookup, F.col(column).cast("string") == F.col("_label"), "left").drop("_label")
 
 
+def division_index(division: Column, divisions: Sequence[str]) -> Column:
+    """A division's position in a model's short list of divisions, without a join; -1 if it isn't there."""
+    return (F.array_position(F.lit(list(divisions)).cast("array<string>"), division) - 1).cast("int")
+
+
 def with_team_indexes(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add `home_team_index` and `away_team_index`. Null and unseen teams share the index after the last."""
     for column in TEAMS:

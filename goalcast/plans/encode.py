@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalcast.columns import GOALS, MODEL_FEATURES, SIDES, TEAMS
-from goalcast.operators.vectors import BASE_VECTOR, TEAM_INDEXES, feature_vector, goal_label, unusable, usable
-from goalcast.operators.vocabulary import index_matches, vocabularies_of, with_index
+from goalcast.columns import TEAMS
+from goalcast.operators.vectors import TEAM_INDEXES, base_examples, extended_examples, odds_examples, unusable
+from goalcast.operators.vocabulary import index_matches, vocabularies_of
 from goalcast.sources.model_store import save_vocabularies
 from goalcast.sources.tables import read_as, write_table
 from goalcast.sources.versions import publishing
@@ -41,7 +41,25 @@ def assemble_archive(spark: SparkSession, archive: str, output: str) -> DataFram
     with publishing(spark, output) as folder:
         divisions = save_vocabularies(vocabularies_of(matches, "division"), folder)
         unusable(matches).distinct().write.parquet(f"{folder}/quarantine")
-        rows = usable(matches).select("match_id", *GOALS.values(), *MODEL_FEATURES).distinct()
-        vector = feature_vector(BASE_VECTOR, {"division_index": divisions.count()})
-        examples = with_index(rows, "division", divisions).select("match_id", *map(goal_label, SIDES), *BASE_VECTOR, vector)
-        return write_table(examples, f"{folder}/examples")
+        return write_table(base_examples(matches, divisions), f"{folder}/examples")
+
+
+def assemble_extended(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Give each match the 25 features that include team indexes and form, as columns and as one vector.
+
+    The output holds `examples` and the team and division vocabularies.
+    """
+    matches = read_as(spark, archive, "training_matches")
+    with publishing(spark, output) as folder:
+        vocabularies = save_vocabularies(vocabularies_of(matches, "team", "division"), folder)
+        return write_table(extended_examples(matches, vocabularies), f"{folder}/examples")
+
+
+def assemble_odds(spark: SparkSession, results: str, fixtures: str, output: str) -> DataFrame:
+    """Give each fixture its two team indexes and three odds, as columns and as one vector.
+
+    The output holds `examples` and the team vocabulary, which is fitted on the results.
+    """
+    with publishing(spark, output) as folder:
+        teams = save_vocabularies(vocabularies_of(read_as(spark, results, "match_results"), "team"), folder)
+        return write_table(odds_examples(read_as(spark, fixtures, "upcoming_fixtures"), teams), f"{folder}/examples")

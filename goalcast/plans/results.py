@@ -43,7 +43,7 @@ def open_results_table(spark: SparkSession, results: str, location: str) -> Keye
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
-    """Apply each match's latest update unless the table holds that or a later one, so order and repeats don't matter."""
+    """Apply each match's latest update unless the table holds that or a later one. Order and repeats don't matter."""
     stamp = F.struct("issued_at", "update_id")
     applied = table.read().where(F.col("update_id").isNotNull()).select("match_id", stamp.alias("applied"))
     candidates = deciding_updates(updates).join(applied, "match_id", "left")

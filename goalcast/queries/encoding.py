@@ -118,8 +118,7 @@ FROM usable JOIN divisions ON label = division"""
 
 def assemble_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 values of the vector that also holds both team indexes and the four forms."""
-    matches = read_table(spark, data_dir, "training_matches")
-    examples = vectors.extended_examples(matches, vocabulary.vocabularies_of(matches, "team", "division"))
+    examples = encode.assemble_extended(spark, table_path(data_dir, "training_matches"), new_folder(spark, "examples"))
     return examples.select("match_id", *vectors.vector_slots(vectors.EXTENDED_VECTOR))
 
 
@@ -130,8 +129,8 @@ FROM archive WHERE division IS NOT NULL AND {sql.all_finite(FEATURES)}"""
 
 def assemble_odds_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five values of the vector of two team indexes and three odds, for each upcoming fixture."""
-    teams = vocabulary.vocabularies_of(read_table(spark, data_dir, "match_results"), "team")
-    examples = vectors.odds_examples(read_table(spark, data_dir, "upcoming_fixtures"), teams)
+    results, fixtures = table_path(data_dir, "match_results"), table_path(data_dir, "upcoming_fixtures")
+    examples = encode.assemble_odds(spark, results, fixtures, new_folder(spark, "examples"))
     return examples.select("match_id", *vectors.vector_slots(vectors.ODDS_VECTOR))
 
 
@@ -147,7 +146,8 @@ def bucketize_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ODDS_BUCKETS_SQL = f"""
-SELECT DISTINCT match_id, {", ".join(f"{sql.bucket(odds)} AS {name}_odds_bucket" for name, odds in MARKET_ODDS.items())},
+SELECT DISTINCT match_id,
+       {", ".join(f"{sql.bucket(odds)} AS {name}_odds_bucket" for name, odds in MARKET_ODDS.items())},
        ({" OR ".join(f"isnan({odds}) OR {odds} < 1" for odds in ODDS)}) IS TRUE AS invalid_odds
 FROM match_results"""
 

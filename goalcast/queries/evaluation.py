@@ -43,7 +43,8 @@ def score_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.side_scores(_log(spark, data_dir), "home")
 
 
-HOME_SCORES_SQL = f"WITH {_SIDE_SCORES} SELECT batch_id, match_id, home_team, away_team, score AS home_team_score FROM h"
+HOME_SCORES_SQL = f"""
+WITH {_SIDE_SCORES} SELECT batch_id, match_id, home_team, away_team, score AS home_team_score FROM h"""
 
 
 def join_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def prediction_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_RESPONSES_SQL = f"""
 WITH {_SIDE_SCORES},
 answered AS (
-    SELECT batch_id, list({{homeTeam: h.home_team, awayTeam: h.away_team, homeTeamScore: h.score, awayTeamScore: a.score}}
+    SELECT batch_id, list({{homeTeam: h.home_team, awayTeam: h.away_team,
+                           homeTeamScore: h.score, awayTeamScore: a.score}}
                           ORDER BY match_id) AS predictions
     FROM h JOIN a USING (batch_id, match_id) WHERE h.score IS NOT NULL AND a.score IS NOT NULL GROUP BY ALL)
 SELECT batch_id, coalesce(len(predictions), 0) AS prediction_count,
@@ -111,7 +113,8 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADLINE_ERROR_SQL = f"""
-WITH {sql.LABELLED} SELECT model_version, count(*) AS match_count, sqrt(avg(miss * miss)) AS rmse FROM labelled GROUP BY ALL"""
+WITH {sql.LABELLED}
+SELECT model_version, count(*) AS match_count, sqrt(avg(miss * miss)) AS rmse FROM labelled GROUP BY ALL"""
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +193,8 @@ def worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 WORST_MISSES_SQL = f"""
 WITH {sql.LABELLED}
 SELECT model_version, division,
-       (row_number() OVER (PARTITION BY model_version, division ORDER BY abs(miss) DESC, match_id, side))::INT AS miss_rank,
+       (row_number() OVER (PARTITION BY model_version, division
+                           ORDER BY abs(miss) DESC, match_id, side))::INT AS miss_rank,
        match_id, side, home_team, away_team, goals, prediction, abs(miss) AS abs_error
 FROM labelled QUALIFY miss_rank <= 20"""
 
@@ -210,7 +214,7 @@ def _brier_sql(chances: dict[str, str]) -> str:
     return " + ".join(f"({chance} - ({happened[name]})::INT) ** 2" for name, chance in chances.items())
 
 
-_MODEL_CHANCES = {name: sql.poisson_chance(condition, "home_mean", "away_mean") for name, condition in _OUTCOMES.items()}
+_MODEL_CHANCES = {name: sql.poisson_chance(outcome, "home_mean", "away_mean") for name, outcome in _OUTCOMES.items()}
 _MARKET_CHANCES = {name: f"1 / {odds} / list_sum([{sql.listed('1 / {}', ODDS)}])" for name, odds in MARKET_ODDS.items()}
 
 BRIER_SCORES_SQL = f"""

@@ -88,8 +88,8 @@ FROM played_described WHERE {_WARMED_UP}"""
 
 def promoted_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each side is new to the division this season, with the hand-kept overrides applied."""
-    results, overrides = read_table(spark, data_dir, "match_results"), read_table(spark, data_dir, "promotion_overrides")
-    return features.promoted_flags(results, overrides)
+    overrides = read_table(spark, data_dir, "promotion_overrides")
+    return features.promoted_flags(read_table(spark, data_dir, "match_results"), overrides)
 
 
 _OVERRIDDEN_FLAG = """coalesce(
@@ -136,7 +136,8 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGED_AVERAGES_SQL = f"""{_DESCRIBED},
 {sql.CORRECTED}, {sql.played("corrected", "standing")}, {sql.described("standing", "standing")}
 SELECT coalesce(b.match_id, a.match_id) AS match_id,
-       CASE WHEN b.match_id IS NULL THEN 'added' WHEN a.match_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       CASE WHEN b.match_id IS NULL THEN 'added' WHEN a.match_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
        {sql.listed("a.{}", jobs.SEASON_AVERAGES)}
 FROM played_described b FULL JOIN standing_described a ON a.match_id = b.match_id
 WHERE {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in ["match_id", *jobs.SEASON_AVERAGES])}"""

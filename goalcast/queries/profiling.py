@@ -41,7 +41,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CORRELATIONS = ", ".join(
-    f"nullif(corr(x, {goals}) FILTER ({goals} >= 0), 'NaN'::DOUBLE) AS {side}_goals_corr" for side, goals in GOALS.items()
+    f"nullif(corr(x, {goals}) FILTER ({goals} >= 0), 'NaN'::DOUBLE) AS {side}_goals_corr"
+    for side, goals in GOALS.items()
 )
 
 FEATURE_PROFILE_SQL = f"""
@@ -129,7 +130,7 @@ FROM ({" UNION ALL ".join(map(_guesses_sql, SIDES))}) GROUP BY ALL"""
 
 
 def odds_bucket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each odds bucket says about results and goals, to judge the buckets as features."""
+    """What each odds bucket says about results and goals, and so what it is worth as a feature."""
     return profiling.odds_bucket_outcomes(read_table(spark, data_dir, "match_results"))
 
 

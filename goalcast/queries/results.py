@@ -35,7 +35,8 @@ def match_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MATCH_DATES_SQL = f"""
-SELECT DISTINCT match_id, r.match_date AS date_text, {sql.real_date("r.match_date")} AS match_date FROM match_results r"""
+SELECT DISTINCT match_id, r.match_date AS date_text, {sql.real_date("r.match_date")} AS match_date
+FROM match_results r"""
 
 
 def match_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,21 @@ SELECT team, match_date, count(*) AS match_count, min(match_id) AS first_match_i
 FROM (SELECT *, unnest([home_team, away_team]) AS team FROM played) GROUP BY ALL HAVING count(*) > 1"""
 
 
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt team names, which split a team's history, each with the name that was probably meant."""
+    return results.team_name_variants(read_table(spark, data_dir, "match_results"))
+
+
+NAME_VARIANTS_SQL = rf"""
+WITH {sql.played()}
+SELECT division, season, team, match_count, first(team) OVER alike AS usual_name,
+       first(match_count) OVER alike AS usual_count
+FROM (SELECT division, season, team, count(*) AS match_count FROM played_sides GROUP BY ALL)
+WINDOW alike AS (PARTITION BY division, season, lower(trim(regexp_replace(team, '[ \t\r\n\xa0]+', ' ', 'g'), ' '))
+                 ORDER BY match_count DESC, team)
+QUALIFY team <> usual_name"""
+
+
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results table after all corrections, late results and voids were merged into it."""
     raw, updates = table_path(data_dir, "match_results"), table_path(data_dir, "result_updates")

@@ -14,7 +14,8 @@ from goalcast.sources.scratch import new_folder
 from goalcast.sources.tables import read_table, table_path
 
 _FEATURE_NAMES = list(MODEL_FEATURES)
-_REQUEST_PATHS = f"WITH RECURSIVE {sql.ACCEPTED}, {sql.paths('accepted', 'request_id, fixture_no, home_team, away_team')}"
+_REQUEST_PATHS = f"""
+WITH RECURSIVE {sql.ACCEPTED}, {sql.paths("accepted", "request_id, fixture_no, home_team, away_team")}"""
 _ARCHIVE_PATHS = f"""
 WITH RECURSIVE {sql.STORED_LABELS},
 scorable AS (
@@ -101,7 +102,8 @@ _EFFECTS = ", ".join(
 SCORE_BREAKDOWN_SQL = f"""{_REQUEST_PATHS}
 SELECT request_id, fixture_no, side, avg(prediction) FILTER (node_no = 0) AS base_score, {_EFFECTS},
        avg(prediction) FILTER (is_leaf) AS score
-FROM (SELECT *, {_FEATURE_NAMES}[credited_feature + 1] AS feature_name FROM paths) GROUP BY request_id, fixture_no, side"""
+FROM (SELECT *, {_FEATURE_NAMES}[credited_feature + 1] AS feature_name FROM paths)
+GROUP BY request_id, fixture_no, side"""
 
 
 def score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,8 @@ FROM paths WHERE is_leaf GROUP BY ALL"""
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model's error on the archive falls as trees are added."""
-    return scoring.forest_size_curve(read_table(spark, data_dir, "training_matches"), Scorer(load_model(spark, data_dir)))
+    scorer = Scorer(load_model(spark, data_dir))
+    return scoring.forest_size_curve(read_table(spark, data_dir, "training_matches"), scorer)
 
 
 SIZE_CURVE_SQL = f"""{_ARCHIVE_PATHS},

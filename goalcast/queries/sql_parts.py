@@ -186,7 +186,8 @@ def _json_number(name: str) -> str:
 
 FIXTURES = f"""bodies AS (
     SELECT request_id, caller_id, received_at,
-           CASE WHEN json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]') WHEN doc IS NOT NULL THEN [doc] END AS items
+           CASE WHEN json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]')
+                WHEN doc IS NOT NULL THEN [doc] END AS items
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN json(body) END AS doc FROM prediction_requests)),
 readable AS (
     SELECT * FROM bodies WHERE len(list_filter(items, lambda item: json_type(item) = 'OBJECT')) = len(items)),
@@ -227,7 +228,8 @@ def poisson_chance(comparison: str, home_mean: str, away_mean: str) -> str:
     """The chance that the home goals `h` and the away goals `a` meet a condition, summed over all scorelines."""
 
     def chances(mean: str) -> str:
-        return f"list_transform(range((4 * least({mean}, 20))::INT + 18), lambda k: exp(-{mean}) * pow({mean}, k) / gamma(k + 1))"
+        counts = f"range((4 * least({mean}, 20))::INT + 18)"
+        return f"list_transform({counts}, lambda k: exp(-{mean}) * pow({mean}, k) / gamma(k + 1))"
 
     condition = comparison.format(h="(h - 1)", a="(a - 1)")
     inner = f"list_sum(list_transform({chances(away_mean)}, lambda q, a: if({condition}, p * q, 0)))"

@@ -18,7 +18,8 @@ def _output_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of the streaming predict job, which equal those of the batch job."""
     output, checkpoint = _output_and_checkpoint(spark)
-    drain(predictions.start_predictions(spark, table_path(data_dir, "prediction_requests"), data_dir, output, checkpoint))
+    requests = table_path(data_dir, "prediction_requests")
+    drain(predictions.start_predictions(spark, requests, data_dir, output, checkpoint))
     return predictions.read_predictions(spark, output)
 
 

@@ -30,6 +30,11 @@ def _usable(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return matches.select("match_id", *GOALS.values(), *MODEL_FEATURES, *extra).distinct()
 
 
+def _usable_with_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = usable(read_table(spark, data_dir, "training_matches"), FEATURES)
+    return matches.select("match_id", "division", *TEAMS, *GOALS.values(), *FEATURES).distinct()
+
+
 def _trained_model(spark: SparkSession, data_dir: str) -> str:
     location = new_folder(spark, "model")
     train.train_on_archive(spark, table_path(data_dir, "training_matches"), location)
@@ -88,9 +93,8 @@ def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether team indexes and form lower the forests' test error."""
-    matches = usable(read_table(spark, data_dir, "training_matches"), FEATURES)
-    rows = matches.select("match_id", "division", *TEAMS, *GOALS.values(), *FEATURES).distinct()
-    return experiments.compare_feature_sets(rows, {"base": BASE_VECTOR, "extended": EXTENDED_VECTOR})
+    feature_sets = {"base": BASE_VECTOR, "extended": EXTENDED_VECTOR}
+    return experiments.compare_feature_sets(_usable_with_form(spark, data_dir), feature_sets)
 
 
 def bucketed_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +123,7 @@ def result_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of eliminating the 25 candidate features, and the smallest set that predicts as well."""
-    matches = usable(read_table(spark, data_dir, "training_matches"), FEATURES)
-    return experiments.select_features(matches.select("match_id", "division", *TEAMS, *GOALS.values(), *FEATURES).distinct())
+    return experiments.select_features(_usable_with_form(spark, data_dir))
 
 
 def forecast_upcoming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from goalcast.session import side_by_side
 from goalcast.sources import folders, versions
-from goalcast.sources.tables import read_table, table_path, union_all
+from goalcast.sources.tables import collect_at_most, read_table, table_path, union_all
 
 # A forest needs one bin per division, which keeps any trainable division vocabulary far below this.
 MAX_DIVISIONS = 10_000
@@ -21,7 +21,7 @@ _MLLIB_NODES = (
     "leftChild: int, rightChild: int, "
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
 )
-_VOCABULARIES = "vocabulary string, label string, label_index int, label_count bigint"
+VOCABULARY_FIELDS = "vocabulary string, label string, label_index int, label_count bigint"
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,8 @@ class SavedModel:
     @cached_property
     def divisions(self) -> list[str]:
         """The divisions in index order."""
-        rows = self.vocabulary("division").orderBy("label_index").limit(MAX_DIVISIONS + 1).collect()
-        if len(rows) > MAX_DIVISIONS:
-            raise ValueError(f"the model has more than {MAX_DIVISIONS} divisions")
-        return [row.label for row in rows]
+        in_order = self.vocabulary("division").orderBy("label_index")
+        return [row.label for row in collect_at_most(in_order, MAX_DIVISIONS, "divisions")]
 
 
 def save_vocabularies(vocabularies: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +52,7 @@ def save_vocabularies(vocabularies: DataFrame, folder: str) -> DataFrame:
 
 
 def load_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_VOCABULARIES).parquet(f"{folder}/vocabularies")
+    return spark.read.schema(VOCABULARY_FIELDS).parquet(f"{folder}/vocabularies")
 
 
 def save_forests(spark: SparkSession, forests: Mapping[str, RandomForestRegressionModel], folder: str) -> None:

@@ -4,11 +4,13 @@ A request body is *readable* if it is strict JSON and either one fixture object
 fixture objects. A response is `{"predictions": [...]}`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalcast.columns import HEADERS, INPUTS
-from goalcast.functions.numbers import is_finite
+from goalcast.functions.numbers import finite_or_null
 from goalcast.functions.reuse import computed_once
 from goalcast.sources.tables import read_as
 
@@ -23,11 +25,12 @@ PREDICTION_FIELDS = {
 }
 REQUEST_ID_FIELD = "requestId"
 
+_WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def _parse_strictly(text: Column, sql_type: str) -> Column:
-    """A struct of `valid`, whether the text is exactly one JSON value of the type, and that `value`.
+def _parse_strictly(text: Column, sql_type: str, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to the parsed text, if that is exactly one JSON value of the type; else null.
 
     On its own `from_json` ignores whatever follows the first value. Inside an array, with a null after it,
     such trailing text is either a syntax error or one element too many.
@@ -36,44 +39,52 @@ def _parse_strictly(text: Column, sql_type: str) -> Column:
     parsed = F.from_json(framed, f"items array<{sql_type}>, error string", _STRICT)
 
     def unframe(frame: Column) -> Column:
-        valid = F.coalesce(frame["error"].isNull() & (F.array_size(frame["items"]) == 2), F.lit(False))
-        return F.struct(valid.alias("valid"), F.get(frame["items"], 0).alias("value"))
+        return F.when(frame["error"].isNull() & (F.array_size(frame["items"]) == 2), use(frame["items"][0]))
 
+    # Passing the parse through a lambda lets `unframe` mention it several times at the cost of one.
     return F.transform(F.array(parsed), unframe)[0]
 
 
 def is_json(body: Column) -> Column:
     """Whether a body is strict JSON of any shape."""
-    return _parse_strictly(body, "string")["valid"]
+    return _parse_strictly(body, "string", lambda _: F.lit(True)).isNotNull()
 
 
-def _with_objects(requests: DataFrame, field_types: dict[str, str]) -> DataFrame:
-    """Add `objects`: the body's fixtures with the declared fields, or null if the body isn't readable."""
-    body = F.col("body")
-    is_array = body.rlike(r"\A\s*\[")
+def _read_objects(body: Column, field_types: dict[str, str], convert: Callable[[Column], Column]) -> Column:
+    """The body's objects, each converted; null if the body isn't readable or a field isn't of its declared type."""
+    is_array = F.ltrim(body, F.lit(_WHITE_SPACE)).startswith("[")
     as_array = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     fields = ", ".join(f"`{field}`: {sql_type}" for field, sql_type in field_types.items())
-    parsed = requests.withColumn("parsed", computed_once(_parse_strictly(as_array, f"array<struct<{fields}>>")))
-    objects = F.col("parsed.value")
-    readable = F.col("parsed.valid") & (is_array | (F.size(objects) == 1)) & F.forall(objects, F.isnotnull)
-    return parsed.withColumn("objects", F.when(readable, objects)).drop("parsed")
+
+    def converted(objects: Column) -> Column:
+        readable = ((F.size(objects) == 1) | is_array) & F.forall(objects, F.isnotnull)
+        return F.when(readable, F.transform(objects, convert))
+
+    return _parse_strictly(as_array, f"array<struct<{fields}>>", converted)
 
 
 def with_fixtures(requests: DataFrame) -> DataFrame:
     """Add `fixtures`: an array of `division`, `home_team`, `away_team` and `inputs`; null if not readable.
 
     `inputs` holds the 18 model inputs, each null unless it is a finite JSON number. They are read as
-    variants, which keeps a bad value from spoiling its neighbours and tells 1.5 from "1.5".
+    doubles. The few bodies where that fails are read again with variants, which are slower but keep a bad
+    value from spoiling its neighbours.
     """
-    types = dict.fromkeys(LABEL_FIELDS.values(), "string") | dict.fromkeys(INPUT_FIELDS.values(), "variant")
 
-    def typed(fixture: Column) -> Column:
-        numbers = F.array(*[F.to_json(fixture[field]).try_cast("double") for field in INPUT_FIELDS.values()])
-        inputs = F.transform(numbers, lambda number: F.when(is_finite(number), number))
-        return F.struct(*[fixture[field].alias(name) for name, field in LABEL_FIELDS.items()], inputs.alias("inputs"))
+    def read(input_type: str, as_double: Callable[[Column], Column]) -> Column:
+        def typed(fixture: Column) -> Column:
+            labels = [fixture[field].alias(name) for name, field in LABEL_FIELDS.items()]
+            values = F.array(*[fixture[field] for field in INPUT_FIELDS.values()])
+            inputs = F.transform(values, lambda value: finite_or_null(as_double(value)))
+            return F.struct(*labels, inputs.alias("inputs"))
 
-    fixtures = computed_once(F.transform("objects", typed))
-    return _with_objects(requests, types).withColumn("fixtures", fixtures).drop("objects")
+        types = dict.fromkeys(LABEL_FIELDS.values(), "string") | dict.fromkeys(INPUT_FIELDS.values(), input_type)
+        return _read_objects(F.col("body"), types, typed)
+
+    # As JSON text a string keeps its quotes, so "1.5" doesn't pass for a number.
+    carefully = read("variant", lambda value: F.to_json(value).try_cast("double"))
+    fixtures = F.coalesce(read("double", lambda value: value), carefully)
+    return requests.withColumn("fixtures", computed_once(fixtures))
 
 
 def fixture_table(requests: DataFrame) -> DataFrame:
@@ -86,14 +97,16 @@ def fixture_table(requests: DataFrame) -> DataFrame:
 
 def fixture_names(requests: DataFrame) -> DataFrame:
     """Each fixture's division and teams where they are JSON strings, else null. Repeated requests count once."""
-    objects = _with_objects(requests, dict.fromkeys(LABEL_FIELDS.values(), "variant"))
-    fixtures = objects.select("request_id", F.posexplode("objects").alias("fixture_no", "fixture"))
 
     def text(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    names = [text(F.col("fixture")[field]).alias(name) for name, field in LABEL_FIELDS.items()]
-    return fixtures.select("request_id", "fixture_no", *names).distinct()
+    def names(fixture: Column) -> Column:
+        return F.struct(*[text(fixture[field]).alias(name) for name, field in LABEL_FIELDS.items()])
+
+    fixtures = _read_objects(F.col("body"), dict.fromkeys(LABEL_FIELDS.values(), "variant"), names)
+    rows = requests.select("request_id", F.posexplode(fixtures).alias("fixture_no", "names"))
+    return rows.select("request_id", "fixture_no", "names.*").distinct()
 
 
 def read_requests(spark: SparkSession, location: str) -> DataFrame:

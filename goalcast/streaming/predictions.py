@@ -63,7 +63,8 @@ def start_traffic_counts(
     counts = (
         checked.select("request_id", "caller_id", "received_at", "status", "fixture_count")
         .dropDuplicates(["request_id"])
-        .groupBy(F.to_date("received_at").alias("request_day"), F.hour("received_at").alias("request_hour"), "caller_id")
+        .withColumns({"request_day": F.to_date("received_at"), "request_hour": F.hour("received_at")})
+        .groupBy(*_HOUR, "caller_id")
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(~is_accepted).alias("rejected_count"),

@@ -63,7 +63,9 @@ def _extended_summaries(summaries: DataFrame, matches: DataFrame) -> DataFrame:
     return totals.join(latest, list(TEAM_SEASON))
 
 
-def start_team_form(spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_team_form(
+    spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep a summary of each team's season up to date as results arrive, in whatever order."""
     table = _summary_table(spark, output)
 

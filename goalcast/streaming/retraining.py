@@ -53,7 +53,8 @@ def start_retraining(
         _append_once(delivered_records(delivery), records, tag)
         if versions.has_tag(spark, model, tag):
             return
-        matches = usable(with_record_ids(_all_appended(spark, records, RECORD_FIELDS).where(F.col("verdict") == "match")))
+        loaded = _all_appended(spark, records, RECORD_FIELDS).where(F.col("verdict") == "match")
+        matches = usable(with_record_ids(loaded))
         if matches.where(~is_held_out(settings.seed)).join(delivery, "file_path", "left_semi").isEmpty():
             logger.warning("a delivery held nothing new to train on, so the model stays as it is")
             return

@@ -9,8 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from goalcast.sources.scratch import cached
 from goalcast.sources.tables import small_table, stream_as
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late for these jobs, so their state only grows and must not live on the heap.
+# A session's own choice of these settings goes first.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,14 +38,15 @@ class Pace:
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    # No row is ever too late for these jobs, so their state only grows and must not live on the heap.
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_to_table(

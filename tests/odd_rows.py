@@ -9,7 +9,7 @@ from goalcast.columns import FEATURES, FLAGS, GOAL_AVERAGES, HEADERS, INPUTS, OD
 
 NOON = datetime(2020, 3, 1, 12)
 NAMES = ["Alpha", "alpha", "Alpha ", "Béta, Reserves", "Miners' Club", "", " Żur", "\U0001f600", "Ａ", "x" * 300]
-BAD_DATES = [None, "", "TBC", "31/02/2020", "1/8/2019", "2019-08-01", " 01/08/19", "01/08/19\n", "01/08/019", "00/00/00"]
+BAD_DATES = [None, "", "TBC", "31/02/20", "1/8/2019", "2019-08-01", " 01/08/19", "01/08/19\n", "01/08/019", "00/00/00"]
 
 
 def result(match_id: int, day: int, home: str | None, away: str | None, fthg=None, ftag=None, **changes) -> dict:
@@ -38,7 +38,8 @@ def fixture(**changes) -> dict:
 
 
 def request(request_id: int, body: str | None, minute: int = 0, caller_id: int | None = None) -> dict:
-    return {"request_id": request_id, "caller_id": caller_id, "received_at": NOON + timedelta(minutes=minute), "body": body}
+    received_at = NOON + timedelta(minutes=minute)
+    return {"request_id": request_id, "caller_id": caller_id, "received_at": received_at, "body": body}
 
 
 def csv_line(columns=tuple(HEADERS), **changes) -> str:
@@ -116,13 +117,15 @@ def _requests() -> list[dict]:
 
 def _league_files() -> list[dict]:
     whole_numbers = ["+3", "007", "-1", "2147483647", "2147483648", "1.0", "1e1", " 1", "1L", "+", "٣", ""]
-    decimals = [".5", "5.", "-1.5E-3", "1e999", "NaN", "Infinity", "1f", "0x10", "1.5 ", '"1,5"', '"1.5"', ".", "1e", '""']
+    decimals = [".5", "5.", "-1.5E-3", "1e999", "NaN", "Infinity", "1f", "0x10", "1.5 ", ".", "1e"]
+    decimals += ['"1,5"', '"1.5"', '""']
     awkward = [csv_line(fthg=text) for text in whole_numbers] + [csv_line(home_scored_venue=text) for text in decimals]
     names = [csv_line(home_team='"Béta, Reserves"', away_team=" Alpha "), csv_line(home_team='""', division="")]
     shuffled = ("Referee", *reversed(HEADERS), "Referee")
+    shapes = ["", csv_line(), csv_line(), "," * 28, " ", csv_line() + ",", csv_header()]
     return [
         league_file("201920/numbers.csv", csv_header(), *awkward, *names, ""),
-        league_file("201920/shapes.csv", "", csv_header(), "", csv_line(), csv_line(), "," * 28, " ", csv_line() + ",", csv_header()),
+        league_file("201920/shapes.csv", "", csv_header(), *shapes),
         league_file("archive/201819/any case.csv", csv_header(shuffled).upper(), csv_line(shuffled), end="\n"),
         league_file("2019201/lone header.csv", csv_header()),
         league_file("201920/twice.csv", csv_header([*HEADERS, "DIV"]), csv_line([*HEADERS, "DIV"])),
@@ -137,16 +140,19 @@ def odd_rows() -> dict[str, list[dict]]:
     rng = random.Random(7)
     files, archive = _league_files(), _matches(rng, 0, 300)
     archive[0]["division"] = None
+    kinds = ["upsert", "upsert", "void", "VOID"]
     updates = [
-        update(n, rng.randrange(4), row | {"match_id": rng.randrange(-10, 60)}, rng.choice(["upsert", "upsert", "void", "VOID"]))
+        update(n, rng.randrange(4), row | {"match_id": rng.randrange(-10, 60)}, rng.choice(kinds))
         for n, row in enumerate(_matches(rng, 0, 90))
     ]
+    seasons = [201819, 201920, None]
     overrides = [
-        {"team": rng.choice([*NAMES, None]), "division": "VR3", "season": rng.choice([201819, 201920, None]), "promoted": flag}
+        {"team": rng.choice([*NAMES, None]), "division": "VR3", "season": rng.choice(seasons), "promoted": flag}
         for flag in rng.choices([0, 1, 2, None], k=40)
     ]
+    listed = [file["file_path"] for file in files[:-1]] + ["201920/Numbers.csv"]
     repeatable = {
-        "file_manifest": [{"file_path": file["file_path"]} for file in files[:-1]] + [{"file_path": "201920/Numbers.csv"}],
+        "file_manifest": [{"file_path": path} for path in listed],
         "training_matches": archive,
         "prediction_requests": _requests(),
         "match_results": _matches(rng, 0, 400),

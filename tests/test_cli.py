@@ -23,7 +23,8 @@ def test_from_raw_results_to_answers(spark, tmp_path):
 
     data, model = data_dir("sf0.001"), tmp_path / "model"
     results, fixtures = table_path(data, "match_results"), table_path(data, "upcoming_fixtures")
-    run("build-features", results=results, output=tmp_path / "features", overrides=table_path(data, "promotion_overrides"))
+    overrides = table_path(data, "promotion_overrides")
+    run("build-features", results=results, output=tmp_path / "features", overrides=overrides)
     run("train", files=f"{current('features')}/league_files", model=model, trees=2, max_depth=3, folds=0)
     run("build-requests", results=results, fixtures=fixtures, output=tmp_path / "upcoming")
     run("predict", requests=f"{current('upcoming')}/requests", model=model, output=tmp_path / "answers")
@@ -31,13 +32,15 @@ def test_from_raw_results_to_answers(spark, tmp_path):
     ready = spark.read.parquet(f"{current('upcoming')}/fixtures").dropna()
     answered = spark.read.parquet(f"{current('answers')}/predictions").dropna()
     assert answered.count() > 100
-    assert sorted(answered.select("request_id", "home_team").collect()) == sorted(ready.select("match_id", "home_team").collect())
+    asked = ready.select("match_id", "home_team").collect()
+    assert sorted(answered.select("request_id", "home_team").collect()) == sorted(asked)
 
 
 def test_streams_and_queries_run_by_name(spark, tmp_path):
     data, output = data_dir("sf0.001"), str(tmp_path / "stream")
     requests, checkpoint = table_path(data, "prediction_requests"), str(tmp_path / "checkpoint")
-    cli.main(["stream-predictions", "--requests", requests, "--model", data, "--output", output, "--checkpoint", checkpoint])
+    locations = ["--requests", requests, "--model", data, "--output", output, "--checkpoint", checkpoint]
+    cli.main(["stream-predictions", *locations])
     cli.main(["query", "--name", "predict", "--data", data, "--output", str(tmp_path / "query")])
     saved = spark.read.parquet(f"{versions.current(spark, str(tmp_path / 'query')).folder}/result")
     assert read_predictions(spark, output).count() == saved.count() > 0

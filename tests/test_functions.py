@@ -5,7 +5,6 @@ from fractions import Fraction
 
 import pytest
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import functions as F
 
 from goalcast.functions.dates import parse_match_date
 from goalcast.functions.numbers import round_score, rounded_ratio
@@ -51,7 +50,8 @@ def test_scores_round_their_shortest_decimal_form_half_up(spark):
 def test_odds_buckets_agree_with_mllib(spark):
     odds = [*BUCKET_STARTS, *(math.nextafter(start, 0) for start in BUCKET_STARTS[1:]), 1000.0, math.inf]
     bucketizer = Bucketizer(splits=[*BUCKET_STARTS, math.inf], inputCol="x", outputCol="expected")
-    rows = bucketizer.transform(small_table(spark, [(x,) for x in odds], "x double")).select(odds_bucket("x"), "expected")
+    table = small_table(spark, [(x,) for x in odds], "x double")
+    rows = bucketizer.transform(table).select(odds_bucket("x"), "expected")
     assert all(bucket == expected for bucket, expected in rows.collect())
     assert evaluate(spark, [0.99, math.nan, -math.inf, None], "double", odds_bucket("x")) == [None] * 4
 
@@ -91,6 +91,7 @@ def test_folds_are_even_within_the_training_rows(spark):
 
 def test_the_archive_splits_seventy_thirty_in_every_season_and_division(spark):
     rows = train_test_split(spark, data_dir("sf0.01")).toPandas()
-    assert sorted(rows.match_id) == sorted({row["match_id"] for row in read_rows(data_dir("sf0.01"), "training_matches")})
+    archive = read_rows(data_dir("sf0.01"), "training_matches")
+    assert sorted(rows.match_id) == sorted({row["match_id"] for row in archive})
     for group in [rows, *(group for key in ("season", "division") for _, group in rows.groupby(key))]:
         assert abs((group.split_name == "train").sum() - 0.7 * len(group)) <= 2.5 * math.sqrt(len(group)) + 1

@@ -9,10 +9,9 @@ from goalcast.columns import FEATURES, GOALS, MATCH, OPPONENT, SIDES, both_sides
 from goalcast.operators.features import match_features, match_history
 from goalcast.operators.history import MEASURES
 from goalcast.operators.ordering import GROUP_LIMIT_SETTING
-from goalcast.operators.results import apply_updates
 from goalcast.plans.features import feature_table, refresh_features
+from goalcast.plans.results import upsert_results
 from goalcast.sources import folders
-from goalcast.sources.tables import read_as
 from tests.odd_rows import result, update
 from tests.support import assert_same_rows, frame, write_rows
 
@@ -22,7 +21,8 @@ def replay_season(rows: list[dict], recent: int = 3) -> list[dict]:
 
     def position(row: dict) -> tuple:
         text = row["match_date"]
-        return datetime.strptime(text, "%d/%m/%y" if len(text) == 8 else "%d/%m/%Y"), row["fthg"] is not None, row["match_id"]
+        day = datetime.strptime(text, "%d/%m/%y" if len(text) == 8 else "%d/%m/%Y")
+        return day, row["fthg"] is not None, row["match_id"]
 
     def ratio(total: int, count: int) -> float | None:
         return float(round(Fraction(total, count), 2)) if count else None
@@ -35,7 +35,8 @@ def replay_season(rows: list[dict], recent: int = 3) -> list[dict]:
                 history = histories[row[f"{side}_team"], venue]
                 latest = list(zip(history["scored"][-recent:], history["conceded"][-recent:]))
                 measures[f"{side}_prior_{scope}"] = len(history["scored"])
-                measures[f"{side}_form_{scope}"] = ratio(sum(3 * (a > b) + (a == b) for a, b in latest), 3 * len(latest))
+                won = sum(3 * (scored > conceded) + (scored == conceded) for scored, conceded in latest)
+                measures[f"{side}_form_{scope}"] = ratio(won, 3 * len(latest))
                 for name, goals in history.items():
                     measures[f"{side}_{name}_{scope}"] = ratio(sum(goals), len(goals))
                     measures[f"{side}_{name}_{scope}_l3"] = ratio(sum(goals[-recent:]), len(latest))
@@ -60,8 +61,8 @@ def crowded_season(count: int) -> list[dict]:
 def test_one_teams_season_worked_by_hand(spark):
     scores = [(2, 0), (1, 1), (0, 1), (3, 2), (1, 1), (0, 2), (2, 1), (0, 3), (1, 0)]
     rows = [
-        result(n, n, f"Rival {n}", "Alpha", conceded, scored) if n % 2 else result(n, n, "Alpha", f"Rival {n}", scored, conceded)
-        for n, (scored, conceded) in enumerate(scores)
+        result(n, n, f"Rival {n}", "Alpha", *score[::-1]) if n % 2 else result(n, n, "Alpha", f"Rival {n}", *score)
+        for n, score in enumerate(scores)
     ]
     described = {row.match_id: row for row in match_features(frame(spark, "match_results", rows)).collect()}
 
@@ -99,7 +100,8 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypat
     rng = random.Random(11)
     leagues = [("VR3", 201819, "ABCD"), ("VR3", 201920, "ABCEFL"), ("KL1", 201920, "PQRS"), ("OM1", 201920, "WXYZ")]
     rows = [
-        result(100 * league + n, n, *rng.sample(teams, 2), rng.randrange(4), rng.randrange(4), division=division, season=season)
+        result(100 * league + n, n, *rng.sample(teams, 2), rng.randrange(4), rng.randrange(4))
+        | {"division": division, "season": season}
         for league, (division, season, teams) in enumerate(leagues)
         for n in range(30)
     ] + [result(900, 40, "L", "D", 1, 0, season=201819)]
@@ -128,7 +130,7 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypat
 
     kinds = dict(refresh_features(spark, raw, updates, output).select("match_id", "change_kind").collect())
     assert (kinds[110], kinds[900], kinds[901]) == ("removed", "removed", "added")
-    corrected = apply_updates(read_as(spark, raw, "match_results"), read_as(spark, updates, "result_updates"))
+    corrected = upsert_results(spark, raw, updates, str(tmp_path / "corrected"))
     assert_same_rows(feature_table(spark, output).read(), match_features(corrected).select(*MATCH, *FEATURES))
     written = spark.read.parquet(f"{output}/v00000003-merge/changes")
     assert written.where("division = 'OM1'").isEmpty()

@@ -14,7 +14,8 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sq
 
 def lopsided_rows() -> list[tuple[str, int, int]]:
     rng = random.Random(1)
-    return [(rng.choices("abcde", [1, 70, 1, 25, 3])[0], n, rng.randrange(-5, 50)) for n in rng.sample(range(9999), 2000)]
+    numbers = rng.sample(range(9999), 2000)
+    return [(rng.choices("abcde", [1, 70, 1, 25, 3])[0], n, rng.randrange(-5, 50)) for n in numbers]
 
 
 def test_a_large_group_is_spread_evenly(spark, configure):

@@ -32,7 +32,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_compaction(s
     assert not table.exists() and table.read().isEmpty()
     rng, expected = random.Random(6), {}
     for step in range(5):
-        changes = [(key, rng.choice([1, 2, None]), step, rng.random() < 0.3) for key in rng.sample([None, *range(7)], 5)]
+        keys = rng.sample([None, *range(7)], 5)
+        changes = [(key, rng.choice([1, 2, None]), step, rng.random() < 0.3) for key in keys]
         table.merge(small_table(spark, changes, f"{table.schema}, deleted boolean"), f"batch{step}")
         expected |= {key: None if deleted else (key, season, value) for key, season, value, deleted in changes}
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(filter(None, expected.values()), key=repr)

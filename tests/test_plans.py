@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from goalcast.operators.features import match_features, promoted_flags
 from goalcast.operators.ordering import GROUP_LIMIT_SETTING
-from goalcast.operators.results import apply_updates
+from goalcast.operators.results import deciding_updates
 from goalcast.operators.vocabulary import index_column
 from goalcast.queries import evaluation, features, ingest, scoring
 from goalcast.sources import league_csv
@@ -74,8 +74,7 @@ def test_joins_on_a_team_that_is_in_most_matches_are_split(spark, as_if_large, c
         assert "SortMergeJoin(skew=true)" in final_plan(rows)
 
 
-def test_a_match_with_a_flood_of_updates_is_reduced_before_any_join(spark, as_if_large):
-    results, updates = (read_table(spark, data_dir("sf0.001"), table) for table in ("match_results", "result_updates"))
-    shuffles = final_plan(apply_updates(results, updates)).split("Exchange hashpartitioning")[1:]
-    of_updates = [below for below in shuffles if "result_updates" in below]
-    assert of_updates and all("Aggregate" in below.splitlines()[1] for below in of_updates)
+def test_a_match_with_a_flood_of_updates_is_reduced_before_the_shuffle(spark, as_if_large):
+    plan = final_plan(deciding_updates(read_table(spark, data_dir("sf0.001"), "result_updates")))
+    (below_shuffle,) = plan.split("Exchange hashpartitioning")[1:]
+    assert "partial_max_by" in below_shuffle.splitlines()[1]

@@ -22,7 +22,8 @@ def solve_league(matches: list) -> dict[str, tuple]:
     for match in matches:
         home, away = teams.index(match.home_team), teams.index(match.away_team)
         counts[[home, away]] += 1
-        for attack, defence, base, scored in ((home, size + away, bases[0], match.fthg), (away, size + home, bases[1], match.ftag)):
+        for attack, defence, base, scored in zip((home, away), (away, home), bases, (match.fthg, match.ftag)):
+            defence += size
             goals[[attack, defence]] += scored
             weights[[attack, defence], [defence, attack]] += base
     ratings = np.ones(2 * size)
@@ -38,7 +39,9 @@ def assert_solved(ratings, results) -> None:
     leagues = defaultdict(list)
     for match in played(results).distinct().collect():
         leagues[match.division, match.season].append(match)
-    expected = {(*league, team): values for league, matches in leagues.items() for team, values in solve_league(matches).items()}
+    expected = {
+        (*league, team): values for league, matches in leagues.items() for team, values in solve_league(matches).items()
+    }
     rows = ratings.collect()
     assert sorted(row[:3] for row in rows) == sorted(expected)
     for row in rows:
@@ -60,9 +63,12 @@ def test_ratings_settle_when_one_pairing_dwarfs_the_league(spark):
 
 
 def test_a_league_too_large_for_a_task_is_solved_by_joins(spark, configure):
-    configure({GROUP_LIMIT_SETTING: 50})
+    configure({GROUP_LIMIT_SETTING: 5})
     rng = random.Random(4)
     groups = ["ABCDEF"] * 40 + ["GHIJ"] * 20
-    rows = [result(n, 1, *rng.sample(group, 2), rng.randrange(len(group)), rng.randrange(3)) for n, group in enumerate(groups)]
+    rows = [
+        result(n, 1, *rng.sample(group, 2), rng.randrange(len(group)), rng.randrange(3))
+        for n, group in enumerate(groups)
+    ]
     results = frame(spark, "match_results", [*rows, *rows[:5], result(99, 1, "A", "B", 3, 1, division="small")])
     assert_solved(team_ratings(results), results)

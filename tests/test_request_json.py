@@ -15,7 +15,8 @@ TRICKY = [
     *(GOOD + tail for tail in (" x", ",", "}", "]", ",{}", "],[{}", "]]}", ',"a":1', "\x00")),
     *(f"[{GOOD}]{tail}" for tail in (",null", "]", "]}", ",[]", "\r\n")),
     *(GOOD.replace("1.25", value, 1) for value in ("NaN", "-Infinity", "1e999", "01", "+1", "1.", ".5", "1E2", "-0.0")),
-    *(GOOD.replace("1.25", value, 1) for value in ("1" + "0" * 50, "0.1234567890123456789012", '"NaN"', '{"a":1,"a":2}')),
+    *(GOOD.replace("1.25", value, 1) for value in ("1" + "0" * 50, "0.1234567890123456789012")),
+    *(GOOD.replace("1.25", value, 1) for value in ('"NaN"', '"1.5"', '""', "true", '{"a":1,"a":2}')),
     *(GOOD[:-1] + f',"HomeTeamPromoted":{value}}}' for value in ("1", '"1"', "null")),
     *(GOOD[:-1] + f',"div":{value}}}' for value in ('"\\u0056R3"', "null", "3", "[1, 2]", '{"b": 1, "a": true}')),
     GOOD.replace('"div"', '"\\u0064iv"'),

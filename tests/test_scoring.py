@@ -37,18 +37,21 @@ def node(node_no: int, prediction: float, children=(-1, -1), feature=-1, values=
 def tiny_model(tmp_path_factory) -> str:
     """Home goals from a two-split tree and a lone leaf; away goals from a lone leaf."""
     folder = tmp_path_factory.mktemp("tiny")
-    split_tree = [node(0, 2, (1, 2), 0, [0, 2], 3), node(1, 1.25), node(2, 4, (3, 4), 3, [1.25]), node(3, 3), node(4, 5)]
+    splits = [node(0, 2, (1, 2), feature=0, values=[0, 2], categories=3), node(2, 4, (3, 4), feature=3, values=[1.25])]
+    split_tree = [*splits, node(1, 1.25), node(3, 3), node(4, 5)]
     rows = [row | {"side": "home", "tree_no": 0} for row in split_tree]
     rows += [node(0, 1) | {"side": "home", "tree_no": 1}, node(0, 1.005) | {"side": "away", "tree_no": 0}]
     write_rows(folder / "stored_trees.parquet", "stored_trees", rows[::-1])
-    write_rows(folder / "stored_labels.parquet", "stored_labels", [{"vocabulary": "division", "label_list": ["A", "B", "3"]}])
+    divisions = {"vocabulary": "division", "label_list": ["A", "B", "3"]}
+    write_rows(folder / "stored_labels.parquet", "stored_labels", [divisions])
     return str(folder)
 
 
 def test_the_predict_job_answers_and_quarantines(spark, tiny_model, tmp_path):
     on_threshold, above = fixture(div="B"), fixture(div="B", HomeTeamAvgGoalsScoredOverall=1.2500001, awayTeam=None)
-    bodies = [json.dumps([above, on_threshold, fixture(div="A")]), json.dumps(fixture(div=3)), json.dumps(fixture()), "{"]
-    requests = write_rows(tmp_path / "in.parquet", "prediction_requests", [request(*item) for item in enumerate(bodies)] * 2)
+    bodies = [*map(json.dumps, ([above, on_threshold, fixture(div="A")], fixture(div=3), fixture())), "{"]
+    rows = [request(request_id, body) for request_id, body in enumerate(bodies)]
+    requests = write_rows(tmp_path / "in.parquet", "prediction_requests", rows * 2)
     assert predict(spark, requests, tiny_model, str(tmp_path / "out")).count() == 4
 
     def answer(home_score: float, away_team: str | None = "Béta") -> dict:
@@ -67,7 +70,8 @@ def test_the_predict_job_answers_and_quarantines(spark, tiny_model, tmp_path):
 def test_unused_features_and_unsplit_trees_have_no_importance(spark, tiny_model):
     model = load_model(spark, tiny_model)
     importance = {row[:2]: row.importance for row in trees.feature_importance(model.nodes).collect()}
-    assert len(importance) == 38 and {key: v for key, v in importance.items() if v} == {("home", 0): 0.5, ("home", 3): 0.5}
+    assert len(importance) == 38
+    assert {key: share for key, share in importance.items() if share} == {("home", 0): 0.5, ("home", 3): 0.5}
     rows = [result(n, 1, "X", "Y", n % 3, 1, division="AB"[n % 2], **dict.fromkeys(INPUTS, n % 3)) for n in range(60)]
     shuffled = scoring.permutation_importance(frame(spark, "training_matches", rows), Scorer(model)).collect()
     assert {row[:2] for row in shuffled if row.shuffled_mse != row.base_mse} == {("home", 0), ("home", 3)}
@@ -89,7 +93,8 @@ def forest_scores(nodes: dict, side: str, features: np.ndarray) -> np.ndarray:
             return
         rule = here["split_rule"]
         values = features[rows, rule["feature_index"]]
-        left = values <= rule["left_values"][0] if rule["num_categories"] == -1 else np.isin(values, rule["left_values"])
+        listed = rule["left_values"]
+        left = values <= listed[0] if rule["num_categories"] == -1 else np.isin(values, listed)
         descend(tree_no, here["left_child"], rows[left])
         descend(tree_no, here["right_child"], rows[~left])
 

@@ -27,11 +27,14 @@ def test_bin_edges(spark, odd_dir):
 
 
 def test_error_quantiles(spark, odd_dir):
-    exact = f"WITH {sql_parts.LABELLED} SELECT model_version, side, list(abs(miss)) AS misses FROM labelled GROUP BY ALL"
+    exact = f"""
+        WITH {sql_parts.LABELLED}
+        SELECT model_version, side, list_sort(list(abs(miss))) AS misses FROM labelled GROUP BY ALL"""
     for folder in (odd_dir, data_dir("sf0.1")):
-        misses = {(row["model_version"], row["side"]): sorted(row["misses"]) for row in run_sql(folder, exact).to_pylist()}
+        misses = {(row["model_version"], row["side"]): row["misses"] for row in run_sql(folder, exact).to_pylist()}
         rows = evaluation.error_quantiles(spark, folder).collect()
-        assert sorted(row[:3] for row in rows) == sorted((*key, point) for key in misses for point in (50, 80, 90, 95, 99))
+        points = (50, 80, 90, 95, 99)
+        assert sorted(row[:3] for row in rows) == sorted((*key, point) for key in misses for point in points)
         for row in rows:
             assert row.match_count == len(misses[row[:2]])
             assert_near_quantile(row.abs_error, misses[row[:2]], row.percent_point / 100)

@@ -20,6 +20,7 @@ DEFINITIONS = {
     results.match_result: results.MATCH_RESULTS_SQL,
     results.results_preview: results.RESULTS_PREVIEW_SQL,
     results.schedule_conflicts: results.SCHEDULE_CONFLICTS_SQL,
+    results.team_name_variants: results.NAME_VARIANTS_SQL,
     results.upsert_results: results.CORRECTED_RESULTS_SQL,
     results.league_table: results.LEAGUE_TABLE_SQL,
     features.form_overall: features.FORM_OVERALL_SQL,

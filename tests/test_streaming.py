@@ -55,7 +55,10 @@ def replay(odd_dir, tmp_path, configure) -> Replay:
 
 
 def test_predictions(spark, odd_dir, replay):
-    replay.run(lambda source, *places: predictions.start_predictions(spark, source, odd_dir, *places), "prediction_requests")
+    def start(requests: str, output: str, checkpoint: str) -> StreamingQuery:
+        return predictions.start_predictions(spark, requests, odd_dir, output, checkpoint)
+
+    replay.run(start, "prediction_requests")
     assert_matches_sql(predictions.read_predictions(spark, replay.output), odd_dir, scoring.PREDICTIONS_SQL)
     refused = f"""SELECT DISTINCT request_id, status AS reason, body
         FROM ({scoring.REQUEST_STATUS_SQL}) JOIN prediction_requests USING (request_id) WHERE status <> 'accepted'"""
@@ -63,7 +66,10 @@ def test_predictions(spark, odd_dir, replay):
 
 
 def test_traffic(spark, odd_dir, replay):
-    replay.run(lambda source, *places: predictions.start_traffic_counts(spark, source, odd_dir, *places), "prediction_requests")
+    def start(requests: str, output: str, checkpoint: str) -> StreamingQuery:
+        return predictions.start_traffic_counts(spark, requests, odd_dir, output, checkpoint)
+
+    replay.run(start, "prediction_requests")
     assert_matches_sql(predictions.read_traffic(spark, replay.output), odd_dir, streams.HOURLY_TRAFFIC_SQL)
 
 
@@ -112,7 +118,8 @@ def test_a_running_stream_switches_to_each_retrained_model(spark, configure, tmp
 
     def ask(*request_ids: int) -> None:
         bodies = [json.dumps([fixture(), fixture(div=division)]) for division in ("VR3", "KL1")]
-        staged = write_rows(tmp_path / "staged.parquet", "prediction_requests", [request(n, bodies[n % 2]) for n in request_ids])
+        rows = [request(request_id, bodies[request_id % 2]) for request_id in request_ids]
+        staged = write_rows(tmp_path / "staged.parquet", "prediction_requests", rows)
         Path(requests).mkdir(exist_ok=True)
         Path(staged).rename(Path(requests, f"{request_ids[-1]}.parquet"))
 

@@ -7,13 +7,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from goalcast.columns import GOALS, INPUTS, OPPONENT, SIDES
 from goalcast.operators import experiments
 from goalcast.operators.forests import ForestSettings
-from goalcast.operators.training_set import prepare_training_set
-from goalcast.operators.trees import tree_summary
+from goalcast.operators.scoring import Scorer, score_matches
+from goalcast.operators.training_set import TrainingSet
+from goalcast.operators.trees import feature_importance, tree_summary
 from goalcast.operators.vectors import BASE_VECTOR, EXTENDED_VECTOR
 from goalcast.plans import train
 from goalcast.plans.encode import assemble_archive
@@ -60,7 +63,8 @@ def sample() -> str:
 def built(spark, sample, tmp_path_factory):
     """The location of a model built from the sample's league files, and its metrics."""
     location = str(tmp_path_factory.mktemp("model"))
-    metrics = train.build_model(spark, table_path(sample, "league_files"), location, table_path(sample, "file_manifest"))
+    files, file_list = table_path(sample, "league_files"), table_path(sample, "file_manifest")
+    metrics = train.build_model(spark, files, location, file_list)
     return location, metrics.toPandas().set_index("side")
 
 
@@ -94,7 +98,8 @@ def test_the_saved_model_has_its_forests_and_vocabularies(spark, built):
 
 def test_walking_the_exported_nodes_by_hand_gives_the_forests_score(spark, built):
     folder = versions.current(spark, built[0]).folder
-    nodes = {(row.tree_no, row.node_no): row for row in spark.read.parquet(f"{folder}/nodes").where("side = 'home'").collect()}
+    exported = spark.read.parquet(f"{folder}/nodes").where("side = 'home'")
+    nodes = {(row.tree_no, row.node_no): row for row in exported.collect()}
     assert any(node.left_divisions for node in nodes.values())
     for match in spark.read.parquet(f"{folder}/holdout").collect():
         leaves = []
@@ -102,7 +107,8 @@ def test_walking_the_exported_nodes_by_hand_gives_the_forests_score(spark, built
             node = nodes[tree_no, 0]
             while node.feature_name is not None:
                 value, depth = match[node.feature_name], node.node_depth
-                goes_left = value in node.left_divisions.split(",") if node.threshold is None else value <= node.threshold
+                by_division = node.threshold is None
+                goes_left = value in node.left_divisions.split(",") if by_division else value <= node.threshold
                 node = nodes[tree_no, node.left_child if goes_left else node.right_child]
                 assert node.node_depth == depth + 1
             leaves.append(node.prediction)
@@ -161,6 +167,25 @@ def test_forests_reloaded_by_mllib_predict_the_same(spark, odd_dir):
     assert all((rows[f"{side}_prediction"] == rows[f"{side}_reloaded"]).all() for side in SIDES)
 
 
+def test_a_model_made_with_plain_mllib_can_be_imported(spark, odd_dir, tmp_path):
+    rows = train.read_usable(spark, table_path(odd_dir, "training_matches"))
+    for column in ("division", "home_team"):
+        indexer = StringIndexer(inputCol=column, outputCol=f"{column}_index", handleInvalid="keep").fit(rows)
+        indexer.save(str(tmp_path / column))
+        rows = indexer.transform(rows)
+    rows = VectorAssembler(inputCols=list(BASE_VECTOR), outputCol="features").transform(rows)
+    for side, goals in GOALS.items():
+        forest = RandomForestRegressor(labelCol=goals, predictionCol=f"{side}_score", numTrees=4, seed=1).fit(rows)
+        forest.save(str(tmp_path / side))
+        rows = forest.transform(rows)
+
+    train.import_model(spark, *(str(tmp_path / name) for name in (*SIDES, "division", "home_team", "model")))
+    model, scores = load_model(spark, str(tmp_path / "model")), ["match_id", "home_score", "away_score"]
+    assert_same_rows(score_matches(rows, Scorer(model)).select(scores), rows.select(scores))
+    importances = feature_importance(model.nodes).where("side = 'away'").orderBy("feature_index").collect()
+    assert [row.importance for row in importances] == pytest.approx(list(forest.featureImportances.toArray()))
+
+
 def test_holdout_report(spark, sample):
     rows = training.holdout_report(spark, sample).toPandas()
     assert sorted(rows.match_id) == sorted(usable_rows(sample).match_id) and 0.27 <= rows.held_out.mean() <= 0.33
@@ -190,7 +215,7 @@ def test_tuning_publishes_the_candidate_with_the_least_error(spark, sample, tmp_
 
 
 def test_tuning_breaks_ties_towards_the_smaller_forest(spark):
-    data = prepare_training_set(frame(spark, "training_matches", invented_matches(60, fthg=2)))
+    data = TrainingSet(frame(spark, "training_matches", invented_matches(60, fthg=2)))
     search, _ = experiments.search_forest_size(data, "home", (3, 2), (2, 1), SMALL)
     assert [row[:2] for row in search.where("chosen").collect()] == [(2, 1)]
 
@@ -203,7 +228,8 @@ def test_extended_features_work_with_more_teams_than_bins(spark, sample):
 
 def test_bucketed_odds_improve_the_forests(spark, sample):
     rows = training.bucketed_odds_model(spark, sample).toPandas()
-    priced = f"FROM ({features.FEATURE_ROWS_SQL}) SEMI JOIN (FROM match_results WHERE {sql_parts.PRICED}) USING (match_id)"
+    priced = f"""
+        FROM ({features.FEATURE_ROWS_SQL}) SEMI JOIN (FROM match_results WHERE {sql_parts.PRICED}) USING (match_id)"""
     assert (rows.usable_rows == len(run_sql(sample, priced))).all()
     assert_beats_baseline(rows.test_rmse, rows.baseline_rmse)
     errors = rows.pivot(index="side", columns="feature_set", values="test_rmse")
@@ -215,15 +241,18 @@ def test_a_backtest_learns_from_earlier_seasons_only(spark):
     rows = [row | {"fthg": 50, "division": "new"} if row["season"] == 201920 else row for row in rows]
     tested = experiments.season_backtest(frame(spark, "training_matches", rows), ForestSettings(max_depth=4))
     home = {row.season: row for row in tested.collect() if row.side == "home"}
-    assert {season: (row.train_rows, row.test_rows) for season, row in home.items()} == {201819: (300, 300), 201920: (600, 300)}
+    sizes = {season: (row.train_rows, row.test_rows) for season, row in home.items()}
+    assert sizes == {201819: (300, 300), 201920: (600, 300)}
     assert home[201819].test_rmse < 0.8 * home[201819].baseline_rmse < 1
     assert home[201920].test_rmse >= 47
 
 
 def test_each_large_enough_division_gets_a_forest_of_its_own(spark):
-    rows = [row | {"division": ["up", "down"][n % 2] if n >= 29 else "tiny"} for n, row in enumerate(invented_matches(829))]
+    divisions = ["tiny"] * 29 + ["down", "up"] * 400
+    rows = [row | {"division": division} for row, division in zip(invented_matches(829), divisions)]
     rows = [row | {"fthg": 3 - row["fthg"]} if row["division"] == "down" else row for row in rows]
-    compared = experiments.division_models(frame(spark, "training_matches", rows), ForestSettings(max_depth=3)).toPandas()
+    matches = frame(spark, "training_matches", rows)
+    compared = experiments.division_models(matches, ForestSettings(max_depth=3)).toPandas()
     assert sorted(zip(compared.division, compared.usable_rows)) == [("down", 400)] * 2 + [("up", 400)] * 2
     home = compared[compared.side == "home"]
     assert home.test_rows.between(90, 150).all()
@@ -235,7 +264,8 @@ def test_the_classifier_beats_the_commonest_result(spark, sample):
     test, commonest = rows[rows.held_out], rows[~rows.held_out].actual_result.mode()[0]
     chances = test[["home_chance", "draw_chance", "away_chance"]].to_numpy()
     assert len(rows) == len(usable_rows(sample)) and (rows.predicted_result.notna() == rows.held_out).all()
-    assert np.allclose(chances.sum(axis=1), 1) and list(test.predicted_result) == ["HDA"[n] for n in chances.argmax(axis=1)]
+    assert np.allclose(chances.sum(axis=1), 1)
+    assert list(test.predicted_result) == ["HDA"[n] for n in chances.argmax(axis=1)]
     assert (test.actual_result == commonest).mean() < (test.actual_result == test.predicted_result).mean() < 0.75
     assert test.home_chance.corr(test.actual_result == "H") > 0.15
 
@@ -251,7 +281,8 @@ def test_feature_selection_keeps_the_one_feature_that_matters(spark):
 
 
 def assert_follows_the_market(forecasts: pd.DataFrame, folder: str, at_least: float) -> None:
-    rows = forecasts.merge(expected(folder, f"SELECT DISTINCT * FROM upcoming_fixtures WHERE {sql_parts.PRICED}"), on="match_id")
+    priced = expected(folder, f"SELECT DISTINCT * FROM upcoming_fixtures WHERE {sql_parts.PRICED}")
+    rows = forecasts.merge(priced, on="match_id")
     margin = rows.home_team_score - rows.away_team_score
     assert margin.corr(1 / rows.home_win_odds - 1 / rows.away_win_odds) > at_least
 
@@ -259,7 +290,8 @@ def assert_follows_the_market(forecasts: pd.DataFrame, folder: str, at_least: fl
 def test_forecasts_cover_the_warmed_up_fixtures_and_follow_the_market(spark, sample):
     forecasts = training.forecast_upcoming(spark, sample).toPandas()
     warmed_up = "least(home_prior_overall, away_prior_overall) >= 3 AND least(home_prior_venue, away_prior_venue) >= 1"
-    assert sorted(forecasts.match_id) == sorted(expected(sample, f"{features.FIXTURE_FEATURES_SQL} WHERE {warmed_up}").match_id)
+    ready = expected(sample, f"{features.FIXTURE_FEATURES_SQL} WHERE {warmed_up}")
+    assert sorted(forecasts.match_id) == sorted(ready.match_id)
     assert_follows_the_market(forecasts, sample, 0.5)
 
 
