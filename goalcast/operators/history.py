@@ -8,12 +8,13 @@ All measures follow from a small *state* per row: the team's totals so far at ho
 latest scores at home, away and at any venue.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalcast.functions.football import WIN_POINTS, points
 from goalcast.functions.numbers import rounded_ratio
 from goalcast.operators.ordering import SLICE, group_limit, in_oversized_group, in_slices
+from goalcast.sources.scratch import checkpointed
 from goalcast.sources.tables import union_all
 
 RECENT_MATCHES = 3
@@ -30,7 +31,6 @@ _TEAM = ("team", "division", "season")
 _ORDER = ("match_date", "_matches", "match_id")
 _AMOUNTS = {"matches": "_matches", "scored": "scored", "conceded": "conceded"}
 _VENUES = {"home": "at_home", "away": "NOT at_home"}
-_LATEST = {**_VENUES, "any": "true"}
 
 
 def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted: DataFrame | None = None) -> DataFrame:
@@ -50,78 +50,68 @@ def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted:
     )
     is_crowded = in_oversized_group(appearances if counted is None else counted, _TEAM, group_limit(rows.sparkSession))
     if is_crowded is None:
-        states = _states_by_team(rows, recent)
+        states = _with_states(rows, _TEAM, recent)
     else:
-        ordinary, crowded = rows.where(~is_crowded), rows.where(is_crowded)
-        states = union_all([_states_by_team(ordinary, recent), _states_by_slice(crowded, recent)])
+        sliced = in_slices(rows.where(is_crowded).distinct(), _TEAM, _ORDER)
+        recaps = _recaps(sliced, recent).withColumn("_is_recap", F.lit(True))
+        timelines = union_all([rows.where(~is_crowded), sliced, recaps])
+        states = _with_states(timelines, (*_TEAM, SLICE), recent).where("_is_recap IS NULL")
     return states.select(*appearances.columns, *_measures("overall", recent), *_measures("venue", recent))
 
 
-def _state(timeline: WindowSpec, recent: int) -> dict[str, Column]:
-    """The state before each row of a timeline. Rows without a score are skipped."""
+def _with_states(rows: DataFrame, timeline_keys: tuple[str, ...], recent: int) -> DataFrame:
+    """The distinct rows, each with the state before it. Rows without a score add nothing to later states."""
+    timeline = Window.partitionBy(*timeline_keys).orderBy(*_ORDER)
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     totals = {
-        f"_{venue}_{name}": F.coalesce(F.expr(f"sum(CASE WHEN {there} THEN {amount} END)").over(earlier), F.lit(0))
+        f"_{venue}_{name}": F.zeroifnull(_sum_where(there, amount).over(earlier))
         for venue, there in _VENUES.items()
         for name, amount in _AMOUNTS.items()
     }
     latest = {
-        f"_{venue}_back_{back}": F.expr(f"lag(CASE WHEN {there} THEN _score END, {back}) IGNORE NULLS").over(timeline)
-        for venue, there in _LATEST.items()
+        f"_{venue}_back_{back}": F.expr(f"lag(if({there}, _score, NULL), {back}) IGNORE NULLS").over(timeline)
+        for venue, there in {**_VENUES, "any": "true"}.items()
         for back in range(1, recent + 1)
     }
-    return totals | latest
+    # Copies of a row are neighbours in the timeline, so dropping them needs no shuffle of its own.
+    same_id, same_kind = (F.lag(name).over(timeline) == F.col(name) for name in ("match_id", "_matches"))
+    return rows.withColumn("_is_copy", same_id & same_kind).where("_is_copy IS NOT TRUE").withColumns(totals | latest)
 
 
-def _states_by_team(rows: DataFrame, recent: int) -> DataFrame:
-    timeline = Window.partitionBy(*_TEAM).orderBy(*_ORDER)
-    # Copies of a row are neighbours in the timeline, so dropping them needs no shuffle of its own.
-    same_id, same_kind = (F.lag(name).over(timeline).eqNullSafe(F.col(name)) for name in ("match_id", "_matches"))
-    distinct = rows.withColumn("_is_copy", same_id & same_kind).where("NOT _is_copy")
-    return distinct.withColumns(_state(timeline, recent))
-
-
-def _states_by_slice(rows: DataFrame, recent: int) -> DataFrame:
-    """The state within each slice, continued from the state in which the team entered the slice."""
-    part = [*_TEAM, SLICE]
-    sliced = in_slices(rows.distinct(), _TEAM, _ORDER)
-    states = sliced.withColumns(_state(Window.partitionBy(*part).orderBy(*_ORDER), recent))
-    totals = [f"_{venue}_{amount}" for venue in _VENUES for amount in _AMOUNTS]
-    continued = {name: F.expr(f"{name} + coalesce(_entry.{name}, 0)") for name in totals}
-    for venue in _LATEST:
-        names = [f"_{venue}_back_{back}" for back in range(1, recent + 1)]
-        found_in_slice = sum(F.col(name).isNotNull().cast("int") for name in names)
-        from_before = F.array(*[f"_entry.{name}" for name in names])
-        continued |= {name: F.coalesce(name, F.get(from_before, n - found_in_slice)) for n, name in enumerate(names)}
-    return states.join(F.broadcast(_entry_states(sliced, recent)), part, "left").withColumns(continued)
-
-
-def _entry_states(sliced: DataFrame, recent: int) -> DataFrame:
-    """The state at the start of each slice, for teams that span several: at most two rows per slice.
-
-    Each such slice is boiled down to an empty opening row, its totals per venue and its last few matches
-    per venue. The state of the opening rows in that short timeline is what the full one would give.
+def _recaps(sliced: DataFrame, recent: int) -> DataFrame:
+    """For each slice of a team and each venue, a few rows that stand in for all the team's earlier slices.
+
+    One row holds the totals but no score or date, and the others hold the latest scores but no amounts.
+    They all sort before the slice's own rows, which then get the state that the whole timeline would give.
     """
-    part = [*_TEAM, SLICE]
-    openings = (
-        sliced.select(*part)
-        .distinct()
-        .withColumn("_slices", F.count("*").over(Window.partitionBy(*_TEAM)))
-        .where(F.col("_slices") > 1)
-        .select(*part)
-    )
-    matches = sliced.join(F.broadcast(openings), part, "left_semi").where(F.col("_matches") == 1)
-    totals = matches.groupBy(*part, "at_home").agg(*[F.sum(amount).alias(amount) for amount in _AMOUNTS.values()])
-    newest_first = Window.partitionBy(*part, "at_home").orderBy(F.desc("match_date"), F.desc("match_id"))
-    latest = (
-        matches.withColumn("_age", F.row_number().over(newest_first))
+    part = [*_TEAM, SLICE, "at_home"]
+    newest_first = Window.partitionBy(*part).orderBy(F.desc("match_date"), F.desc("match_id"))
+    last_games = (
+        sliced.where("_matches = 1")
+        .withColumn("_age", F.row_number().over(newest_first))
         .where(F.col("_age") <= recent)
-        .select(*part, "at_home", "match_date", "match_id", "_score")
+        .select(*part, F.struct("match_date", "match_id", "_score").alias("_game"))
     )
-    timeline = Window.partitionBy(*_TEAM).orderBy(SLICE, F.col("at_home").isNotNull(), "match_date", "match_id")
-    state = _state(timeline, recent)
-    digest = union_all([openings, totals, latest]).withColumns(state)
-    return digest.where(F.col("at_home").isNull()).select(*part, F.struct(*state).alias("_entry"))
+    # A slice needs its recap of a venue even if it has no match there itself.
+    by_venue = [
+        F.struct(
+            F.lit(venue == "home").alias("at_home"),
+            *[_sum_where(there, name).alias(name) for name in _AMOUNTS.values()],
+        )
+        for venue, there in _VENUES.items()
+    ]
+    totals = sliced.groupBy(*_TEAM, SLICE).agg(F.inline(F.array(*by_venue)))
+
+    digest = Window.partitionBy(*_TEAM, "at_home").orderBy(SLICE, "_game")
+    earlier = digest.rowsBetween(Window.unboundedPreceding, -1)
+    games = [F.expr(f"lag(_game, {back}) IGNORE NULLS").over(digest) for back in range(1, recent + 1)]
+    so_far = {name: F.sum(name).over(earlier) for name in _AMOUNTS.values()} | {"_games": F.array(*games)}
+    entries = checkpointed(union_all([totals, last_games]).withColumns(so_far).where("_game IS NULL"))
+    return union_all([entries.select(*part, *_AMOUNTS.values()), entries.select(*part, F.inline("_games"))])
+
+
+def _sum_where(condition: str, amount: str) -> Column:
+    return F.expr(f"sum(if({condition}, {amount}, NULL))")
 
 
 def _measures(scope: str, recent: int) -> list[Column]:

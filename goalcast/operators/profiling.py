@@ -11,7 +11,7 @@ from goalcast.functions.numbers import finite_or_null, varies
 from goalcast.functions.odds import is_price, odds_bucket
 from goalcast.operators.evaluation import QUANTILE_ACCURACY
 from goalcast.operators.ordering import with_running_totals
-from goalcast.sources.tables import small_table
+from goalcast.sources.tables import small_table, union_all
 
 # A sketch of 2 ** 14 registers has a standard error below 1%.
 SKETCH_BITS = 14
@@ -113,14 +113,14 @@ def team_counts(results: DataFrame) -> DataFrame:
         F.hll_union(sketch("home_team"), sketch("away_team")).alias("teams"),
         sketch(*TEAMS).alias("pairings"),
     )
-    counts = divisions.rollup("division").agg(
-        F.when(F.grouping("division") == 1, "all").otherwise("division").alias("grain"),
+    merged = [
         F.min("first_season").alias("first_season"),
         F.max("last_season").alias("last_season"),
         F.hll_sketch_estimate(F.hll_union_agg("teams")).alias("team_count"),
         F.hll_sketch_estimate(F.hll_union_agg("pairings")).alias("pairing_count"),
-    )
-    return counts.select("grain", "division", "first_season", "last_season", "team_count", "pairing_count")
+    ]
+    grains = {"division": divisions.groupBy("division").agg(*merged), "all": divisions.agg(*merged)}
+    return union_all(counts.select(F.lit(grain).alias("grain"), "*") for grain, counts in grains.items())
 
 
 def baseline_errors(matches: DataFrame) -> DataFrame:

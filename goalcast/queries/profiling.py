@@ -19,7 +19,8 @@ def _archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _values_sql(rows: str, features: tuple[str, ...]) -> str:
     return f"""(SELECT *, CASE WHEN isfinite(raw) THEN raw END AS x
     FROM (SELECT *, unnest({list(features)}) AS feature_name, unnest([{", ".join(features)}]::DOUBLE[]) AS raw
-          FROM {rows}))"""
+          FROM {rows})
+    RIGHT JOIN (SELECT unnest({list(features)}) AS feature_name) USING (feature_name))"""
 
 
 def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ _CORRELATIONS = ", ".join(
 )
 
 FEATURE_PROFILE_SQL = f"""
-SELECT feature_name, count(x) AS value_count, count(*) - count(x) AS missing_count, min(x) AS min_value,
+SELECT feature_name, count(x) AS value_count, count(match_id) - count(x) AS missing_count, min(x) AS min_value,
        max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS std_value, {_CORRELATIONS}
 FROM {_values_sql("(SELECT DISTINCT * FROM training_matches)", FEATURES)} GROUP BY ALL"""
 

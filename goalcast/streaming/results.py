@@ -37,30 +37,33 @@ def _summary_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, output, _SUMMARY_FIELDS, keys=TEAM_SEASON, partition_by=("season",))
 
 
-def _extended_summaries(summaries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The summaries of the teams in `matches`, with those matches added.
-
-    A summary is a team's totals and its latest few matches. Two summaries combine into one in any order,
-    which is why a late result needs no look at the rest of the season.
-    """
-    new = appearances(matches).select(
-        *TEAM_SEASON,
-        F.lit(1).alias("match_count"),
-        F.col("scored").alias("goals_for"),
-        F.col("conceded").alias("goals_against"),
-        F.array(F.struct(*_GAME)).alias("latest"),
-    )
-    parts = summaries.join(new.select(*TEAM_SEASON).distinct(), list(TEAM_SEASON), "left_semi").unionByName(new)
-    totals = parts.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+def _summaries(matches: DataFrame) -> DataFrame:
+    """Per team and season, the totals of the matches and the latest few. Both are cut down before the shuffle."""
+    games = appearances(matches)
+    totals = games.groupBy(*TEAM_SEASON).agg(F.count("*"), F.sum("scored"), F.sum("conceded"))
     newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_date"), F.desc("match_id"))
     latest = (
-        parts.select(*TEAM_SEASON, F.inline("latest"))
-        .withColumn("age", F.row_number().over(newest_first))
+        games.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= RECENT_MATCHES)
         .groupBy(*TEAM_SEASON)
-        .agg(F.sort_array(F.collect_list(F.struct(*_GAME)), asc=False).alias("latest"))
+        .agg(F.collect_list(F.struct(*_GAME)).alias("latest"))
+    )
+    return totals.toDF(*TEAM_SEASON, *_TOTALS).join(latest, list(TEAM_SEASON))
+
+
+def _combined(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The new summaries with the known ones added in.
+
+    Two summaries combine into one whichever matches came first, which is why a late result needs no look
+    at the rest of the season.
+    """
+    earlier = known.select(*TEAM_SEASON, F.struct(*_TOTALS, "latest").alias("known"))
+    games = F.concat("latest", F.coalesce("known.latest", F.array()))
+    return new.join(earlier, list(TEAM_SEASON), "left").select(
+        *TEAM_SEASON,
+        *[(F.col(name) + F.zeroifnull(f"known.{name}")).alias(name) for name in _TOTALS],
+        F.slice(F.sort_array(games, asc=False), 1, RECENT_MATCHES).alias("latest"),
     )
-    return totals.join(latest, list(TEAM_SEASON))
 
 
 def start_team_form(
@@ -71,7 +74,7 @@ def start_team_form(
 
     def add_matches(matches: DataFrame, tag: str) -> None:
         if not table.has_merged(tag):
-            table.merge(_extended_summaries(table.read(), matches), tag)
+            table.merge(_combined(_summaries(matches), table.read()), tag)
 
     arriving = played(pace.read(spark, results, "match_results")).dropDuplicates(["match_id"])
     return for_each_batch(arriving, add_matches, checkpoint, pace)
