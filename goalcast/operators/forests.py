@@ -16,6 +16,7 @@ from goalcast.functions.splits import DEFAULT_SEED
 from goalcast.operators.vectors import BASE_VECTOR, feature_vector
 from goalcast.session import side_by_side
 
+MIN_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -68,7 +69,7 @@ class Recipe:
         for any input order, cluster size or task retry. Every partition sends a histogram for every open
         node, so their number grows only with the root of the rows until they reach their full size.
         """
-        partitions = max(math.ceil(math.sqrt(row_count) / 64), math.ceil(row_count / MAX_PARTITION_ROWS))
+        partitions = math.ceil(max(math.sqrt(row_count / MIN_PARTITION_ROWS), row_count / MAX_PARTITION_ROWS))
         laid_out = rows.repartition(partitions, "match_id").sortWithinPartitions("match_id")
         return laid_out.select(self.vector, label)
 

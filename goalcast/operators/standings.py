@@ -1,12 +1,15 @@
-"""League tables."""
+"""League tables, as they stand and as a model expects them to end."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.columns import LEAGUE, TEAM_SEASON
-from goalcast.functions.football import points
+from goalcast.functions.football import DRAW_POINTS, WIN_POINTS, points
+from goalcast.functions.poisson import MAX_EXPECTED_GOALS, result_chances
+from goalcast.functions.reuse import computed_once
 from goalcast.operators.ordering import numbered
 from goalcast.operators.results import appearances, played
+from goalcast.sources.tables import union_all
 
 
 def league_table(results: DataFrame) -> DataFrame:
@@ -27,3 +30,30 @@ def league_table(results: DataFrame) -> DataFrame:
     )
     order = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), "team"]
     return numbered(records, LEAGUE, order, "place", start=1)
+
+
+def projected_points(results: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For each team with fixtures left, its points so far and those it can expect to end on.
+
+    `forecasts` has one row per fixture with the expected goals `home_score` and `away_score`. A fixture
+    without them is counted in `fixtures_left` but not in `fixtures_forecast`, and adds no points.
+    """
+    home, away = F.col("home_score"), F.col("away_score")
+    is_plausible = home.between(0, MAX_EXPECTED_GOALS) & away.between(0, MAX_EXPECTED_GOALS)
+    chances = computed_once(F.when(is_plausible, result_chances(home, away)))
+    to_come = appearances(forecasts.withColumn("chances", chances))
+    win_chance = F.when(F.col("at_home"), F.col("chances.home_chance")).otherwise(F.col("chances.away_chance"))
+    expected = WIN_POINTS * win_chance + DRAW_POINTS * F.col("chances.draw_chance")
+    won = F.sum(points(F.col("scored"), F.col("conceded")))
+    return (
+        union_all([appearances(played(results).distinct()), to_come])
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.count("scored").alias("played"),
+            won.alias("points"),
+            F.count_if(F.col("scored").isNull()).alias("fixtures_left"),
+            F.count(expected).alias("fixtures_forecast"),
+            (won + F.zeroifnull(F.sum(expected))).alias("projected_points"),
+        )
+        .where(F.col("fixtures_left") > 0)
+    )

@@ -118,13 +118,7 @@ def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIXTURE_FEATURES_SQL = f"""
-WITH {sql.played()},
-upcoming AS (
-    SELECT *, NULL::INT AS fthg, NULL::INT AS ftag
-    FROM (SELECT DISTINCT * REPLACE ({sql.real_date("match_date")} AS match_date) FROM upcoming_fixtures)
-    WHERE home_team <> away_team AND match_date IS NOT NULL),
-{sql.sides("upcoming")}, {sql.described("upcoming")}
-SELECT match_id, {", ".join(INPUTS)} FROM upcoming_described"""
+WITH {sql.played()}, {sql.UPCOMING} SELECT match_id, {", ".join(INPUTS)} FROM upcoming_described"""
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:

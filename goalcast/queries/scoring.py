@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalcast.columns import INPUTS, MODEL_FEATURES, SIDES
-from goalcast.operators import requests, scoring, trees, vocabulary
+from goalcast.columns import INPUTS, MATCH, MODEL_FEATURES, SIDES
+from goalcast.operators import requests, scoring, standings, trees, vocabulary
+from goalcast.operators.features import fixture_features
 from goalcast.operators.scoring import Scorer
 from goalcast.operators.vectors import TEAM_INDEXES
 from goalcast.plans import predict as jobs
 from goalcast.queries import sql_parts as sql
 from goalcast.sources.model_store import load_model
 from goalcast.sources.request_json import fixture_names
-from goalcast.sources.scratch import new_folder
+from goalcast.sources.scratch import new_folder, stored
 from goalcast.sources.tables import read_table, table_path
 
 _FEATURE_NAMES = list(MODEL_FEATURES)
@@ -117,6 +118,33 @@ SELECT match_id, {sql.listed("avg(prediction) FILTER (side = '{0}') AS {0}_score
 FROM paths WHERE is_leaf GROUP BY ALL"""
 
 
+def projected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each team can expect to end its season on, if its remaining fixtures go as the model expects."""
+    results = read_table(spark, data_dir, "match_results")
+    described = fixture_features(results, read_table(spark, data_dir, "upcoming_fixtures"))
+    fixtures = stored(described.select(*MATCH, *INPUTS))
+    scores = scoring.score_matches(fixtures, Scorer(load_model(spark, data_dir)))
+    return standings.projected_points(results, fixtures.join(scores, "match_id", "left"))
+
+
+PROJECTED_POINTS_SQL = f"""
+WITH RECURSIVE {sql.STORED_LABELS}, {sql.played()}, {sql.UPCOMING},
+scorable AS (
+    SELECT *, label_index AS division_index FROM upcoming_described JOIN divisions ON label = division
+    WHERE {sql.all_finite(INPUTS)}),
+{sql.paths("scorable", "match_id")},
+means AS (SELECT match_id, side, avg(prediction) AS goals FROM paths WHERE is_leaf GROUP BY ALL),
+gains AS (
+    SELECT match_id, own.side, 3 * {sql.poisson_chance("{h} > {a}", "own.goals", "rival.goals")}
+           + {sql.poisson_chance("{h} = {a}", "own.goals", "rival.goals")} AS gain
+    FROM means own JOIN means rival USING (match_id) WHERE own.side <> rival.side)
+SELECT division, season, team, count(scored) AS played, sum(s.points)::BIGINT AS points,
+       count(*) - count(scored) AS fixtures_left, count(gain) AS fixtures_forecast,
+       sum(s.points) + coalesce(sum(gain), 0) AS projected_points
+FROM (FROM played_sides UNION ALL BY NAME FROM upcoming_sides LEFT JOIN gains USING (match_id, side)) s
+GROUP BY division, season, team HAVING fixtures_left > 0"""
+
+
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model's error on the archive falls as trees are added."""
     scorer = Scorer(load_model(spark, data_dir))

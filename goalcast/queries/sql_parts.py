@@ -111,6 +111,12 @@ USABLE = f"""usable AS (
     SELECT DISTINCT * FROM training_matches
     WHERE division IS NOT NULL AND fthg >= 0 AND ftag >= 0 AND {all_finite(INPUTS)})"""
 
+UPCOMING = f"""upcoming AS (
+    SELECT *, NULL::INT AS fthg, NULL::INT AS ftag
+    FROM (SELECT DISTINCT * REPLACE ({real_date("match_date")} AS match_date) FROM upcoming_fixtures)
+    WHERE home_team <> away_team AND match_date IS NOT NULL),
+{sides("upcoming")}, {described("upcoming")}"""
+
 CORRECTED = """deciding AS (
     SELECT * FROM result_updates
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY issued_at DESC, update_id DESC) = 1),
@@ -208,20 +214,25 @@ accepted AS (
 
 def paths(rows: str, keys: str) -> str:
     """`paths`, for a recursive query: each node that a row visits in the stored trees, and what the step added."""
-    return f"""paths AS (
-    SELECT {keys}, [division_index, {", ".join(INPUTS)}]::DOUBLE[] AS features, side, tree_no, node_no, prediction,
-           left_child < 0 AS is_leaf, NULL::INT AS credited_feature, 0::DOUBLE AS credit
-    FROM (SELECT *, unnest((SELECT list(stored_trees) FROM stored_trees WHERE node_no = 0), max_depth := 2) FROM {rows})
+    features = ("division_index", *INPUTS)
+    inputs, value = ", ".join(features), " ".join(f"WHEN {n} THEN {name}" for n, name in enumerate(features))
+    return f"""nodes AS MATERIALIZED (
+    SELECT side, tree_no, node_no, prediction, left_child, right_child, split_rule.feature_index AS feature,
+           CASE WHEN split_rule.num_categories = -1 THEN split_rule.left_values[1] END AS threshold,
+           CASE WHEN split_rule.num_categories <> -1 THEN split_rule.left_values END AS categories
+    FROM stored_trees),
+paths AS (
+    SELECT {keys}, {inputs}, side, tree_no, node_no, prediction, left_child < 0 AS is_leaf,
+           NULL::INT AS credited_feature, 0::DOUBLE AS credit
+    FROM (SELECT *, unnest((SELECT list(nodes) FROM nodes WHERE node_no = 0), max_depth := 2) FROM {rows})
     UNION ALL
-    SELECT {keys}, features, p.side, p.tree_no, child.node_no, child.prediction, child.left_child < 0,
-           n.split_rule.feature_index, child.prediction - n.prediction
-    FROM paths p
-    JOIN stored_trees n ON (n.side, n.tree_no, n.node_no) = (p.side, p.tree_no, p.node_no) AND NOT is_leaf
-    JOIN stored_trees child ON child.side = n.side AND child.tree_no = n.tree_no AND child.node_no = if(
-        if(n.split_rule.num_categories = -1,
-           features[n.split_rule.feature_index + 1] <= n.split_rule.left_values[1],
-           list_contains(n.split_rule.left_values, features[1])),
-        n.left_child, n.right_child))"""
+    SELECT {keys}, {inputs}, side, tree_no, node_no, child.prediction, child.left_child < 0, step.feature,
+           child.prediction - step.prediction
+    FROM (SELECT p.* EXCLUDE (node_no), feature,
+                 if(coalesce(CASE feature {value} END <= threshold, list_contains(categories, division_index)),
+                    left_child, right_child) AS node_no
+          FROM paths p JOIN nodes USING (side, tree_no, node_no) WHERE NOT is_leaf) step
+    JOIN nodes child USING (side, tree_no, node_no))"""
 
 
 def poisson_chance(comparison: str, home_mean: str, away_mean: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -14,7 +14,7 @@ CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. The master, memory and shuffle sizes are left to `spark-submit` unless given."""
+    """A session for the jobs. On a cluster, memory and shuffle sizes are left to `spark-submit`."""
     builder = (
         SparkSession.builder.appName("goalcast")
         .config("spark.ui.enabled", "false")
@@ -26,7 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark.sparkContext) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return context.master.partition("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -53,6 +53,7 @@ DEFINITIONS = {
     scoring.unseen_labels: scoring.UNSEEN_LABELS_SQL,
     scoring.explain_predictions: scoring.SCORE_BREAKDOWN_SQL,
     scoring.score_matches: scoring.ARCHIVE_SCORES_SQL,
+    scoring.projected_points: scoring.PROJECTED_POINTS_SQL,
     scoring.forest_size_curve: scoring.SIZE_CURVE_SQL,
     scoring.tree_outline: scoring.TREE_OUTLINE_SQL,
     scoring.feature_importance: scoring.FEATURE_IMPORTANCE_SQL,
