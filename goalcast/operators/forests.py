@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,6 +16,7 @@ from goalcast.functions.splits import DEFAULT_SEED
 from goalcast.operators.vectors import BASE_VECTOR, feature_vector
 from goalcast.session import side_by_side
 
+MIN_BOOTSTRAP_ROWS = 20
 MIN_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 2_000_000
 
@@ -48,6 +49,11 @@ class Recipe:
     def vector(self) -> Column:
         return feature_vector(self.columns, self.categories)
 
+    def suited_to(self, row_count: int) -> "Recipe":
+        """MLlib refuses a category with more values than there are rows, so that few rows take it as a number."""
+        fitting = {name: size for name, size in self.categories.items() if size < row_count}
+        return self if fitting == self.categories else replace(self, categories=fitting)
+
     def parameters(self, row_count: int) -> dict:
         return {
             "numTrees": self.settings.trees,
@@ -55,6 +61,8 @@ class Recipe:
             "maxBins": max([self.settings.bins, *self.categories.values()]),
             "minInstancesPerNode": self.settings.min_leaf_rows or math.isqrt(row_count),
             "featureSubsetStrategy": "onethird",
+            # From very few rows a tree may draw none at all, and would then predict no goals.
+            "bootstrap": row_count >= MIN_BOOTSTRAP_ROWS,
             "seed": self.settings.seed,
             # Remembering each row's place spares a walk from the root at every level. The lineage of those
             # places is cut in the shared folder only when a fit takes more passes than a tree has levels.
@@ -97,6 +105,7 @@ def fit_goal_forest(rows: DataFrame, side: str, recipe: Recipe) -> GoalForest:
     row_count, mean_goals = rows.agg(F.count("*"), F.avg(GOALS[side])).first()
     if row_count == 0:
         return GoalForest(side, recipe, None, 0, None)
+    recipe = recipe.suited_to(row_count)
     examples = recipe.examples(rows, F.col(GOALS[side]).cast("double").alias("label"), row_count)
     model = RandomForestRegressor(impurity="variance", **recipe.parameters(row_count)).fit(examples)
     return GoalForest(side, recipe, model, row_count, mean_goals)
@@ -118,6 +127,7 @@ def fit_classifier(rows: DataFrame, label: Column, classes: int, recipe: Recipe)
     row_count = rows.count()
     if row_count == 0:
         raise ValueError("there are no usable matches to train on")
+    recipe = recipe.suited_to(row_count)
     nominal = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
     return RandomForestClassifier(**recipe.parameters(row_count)).fit(recipe.examples(rows, nominal, row_count))
 

@@ -5,12 +5,12 @@ Within a division and season, a side's *base* is the league's mean home or away
     attack  = (prior + goals scored)   / (prior + sum over matches of own base * opponent's defence)
     defence = (prior + goals conceded) / (prior + sum over matches of opponent's base * opponent's attack)
 
-for all teams at once. 1 is average, and the prior pulls teams with few matches towards it. A *sweep*
-computes attacks from defences and then new defences from those attacks. Plain sweeps converge slowly, so
-each one starts from the blend of recent sweeps whose errors cancel best (Anderson acceleration).
+for all teams at once. 1 is average, and the prior pulls teams with few matches towards it. When no equation
+is off by more than `TOLERANCE` times its prior term, no rating is off by more than about that share.
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,8 @@ from goalcast.sources.scratch import stored
 
 PRIOR_GOALS = 5.0
 TOLERANCE = 0.001
+MAX_ITERATIONS = 1_000
 REMEMBERED_SWEEPS = 10
-MAX_TASK_SWEEPS = 50_000
-MAX_JOIN_SWEEPS = 500
 
 # A match costs a task far less here than in a window, so a league may be this many times the group limit.
 _GROUP_LIMITS_PER_TASK = 4
@@ -39,60 +38,77 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def team_ratings(results: DataFrame) -> DataFrame:
-    """Each team's `attack` and `defence` per division and season, within about `TOLERANCE` of the exact values.
+    """Each team's `attack` and `defence` per division and season. A high defence means many goals conceded.
 
     A league that is small enough for a task is solved there. Larger ones are solved together by joins.
     """
-    matches = played(results)
+    matches = played(results).drop("match_date")
     is_large = in_oversized_group(results, LEAGUE, _GROUP_LIMITS_PER_TASK * group_limit(results.sparkSession))
     if is_large is None:
         return _rate_in_tasks(matches)
     return _rate_in_tasks(matches.where(~is_large)).unionByName(_rate_by_joins(matches.where(is_large)))
 
 
-def _blend(products: np.ndarray) -> np.ndarray:
-    """Weights, adding up to 1, for the mix of recent sweeps with the least error, given the errors' dot products."""
-    scale = 1 / np.sqrt(np.diag(products))
-    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale)), scale)
-    return weights / weights.sum()
-
-
-def _remember(products: np.ndarray, latest: np.ndarray) -> np.ndarray:
-    """Extend the dot products by those of the latest error. If the error has doubled, forget the earlier sweeps."""
-    if len(products) == 0 or latest[-1] > 4 * products[-1, -1]:
-        return latest[-1:, None]
-    return np.block([[products, latest[:-1, None]], [latest]])[-REMEMBERED_SWEEPS:, -REMEMBERED_SWEEPS:]
+def _rate_in_tasks(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*LEAGUE).applyInArrow(_rate_league, _RATINGS)
 
 
 def _rate_league(league: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     matches = rows.take(np.unique(rows["match_id"], return_index=True)[1])
     teams = pa.concat_arrays([matches[column].combine_chunks() for column in TEAMS]).dictionary_encode()
-    names, team = teams.dictionary, teams.indices.to_numpy()
-    opponent = np.roll(team, len(matches))
+    names, team = teams.dictionary, teams.indices.to_numpy().astype(np.intp)
     goals = np.array([matches["fthg"], matches["ftag"]], dtype=float)
     base = np.repeat(goals.mean(axis=1), len(matches))
-    scored, conceded = (PRIOR_GOALS + np.bincount(side, goals.ravel()) for side in (team, opponent))
-    guess, products, errors, outcomes = np.zeros(len(names)), np.empty((0, 0)), [], []
-    for _ in range(MAX_TASK_SWEEPS):
-        attack = scored / (PRIOR_GOALS + np.bincount(team, base * np.exp(guess)[opponent]))
-        defence = conceded / (PRIOR_GOALS + np.bincount(opponent, base * attack[team]))
-        if np.max(conceded * np.abs(1 / defence - np.exp(-guess))) / PRIOR_GOALS <= TOLERANCE:
-            keys = {name: pa.repeat(value, len(names)) for name, value in zip(LEAGUE, league)}
-            return pa.table(dict(keys, team=names, match_count=np.bincount(team), attack=attack, defence=defence))
-        errors.append((np.log(defence) - guess) * np.sqrt(conceded))
-        outcomes.append(np.log(defence))
-        products = _remember(products, np.array(errors) @ errors[-1])
-        errors, outcomes = errors[-len(products) :], outcomes[-len(products) :]
-        guess = np.clip(_blend(products) @ np.array(outcomes), -_MAX_LOG_RATING, _MAX_LOG_RATING)
+    attack, defence = np.split(_newton(team, len(names) + np.roll(team, len(matches)), base, goals.ravel()), 2)
+    keys = {name: pa.repeat(value, len(names)) for name, value in zip(LEAGUE, league)}
+    return pa.table(dict(keys, team=names, match_count=np.bincount(team), attack=attack, defence=defence))
+
+
+def _newton(attack: np.ndarray, defence: np.ndarray, base: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """All ratings of a league, given for each side of each match which two of them met, its base and its goals."""
+    size = defence.max() + 1
+
+    def per_rating(of_attack: np.ndarray, of_defence: np.ndarray) -> np.ndarray:
+        return np.bincount(attack, of_attack, size) + np.bincount(defence, of_defence, size)
+
+    ratings, actual = np.ones(size), PRIOR_GOALS + per_rating(goals, goals)
+    for _ in range(MAX_ITERATIONS):
+        per_side = base * ratings[attack] * ratings[defence]
+        expected = PRIOR_GOALS * ratings + per_rating(per_side, per_side)
+        # The second term allows for rounding, which only shows with absurd goal counts.
+        if np.all(np.abs(actual - expected) <= TOLERANCE * PRIOR_GOALS * ratings + 1e-14 * actual):
+            return ratings
+
+        def effect(log_change: np.ndarray) -> np.ndarray:
+            return expected * log_change + per_rating(per_side * log_change[defence], per_side * log_change[attack])
+
+        step = _conjugate_gradients(effect, actual - expected, diagonal=expected)
+        ratings = ratings * np.exp(step / max(1.0, np.abs(step).max()))
     raise ArithmeticError("the team ratings did not settle")
 
 
-def _rate_in_tasks(matches: DataFrame) -> DataFrame:
-    return matches.drop("match_date").groupBy(*LEAGUE).applyInArrow(_rate_league, _RATINGS)
+def _conjugate_gradients(times: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """The vector that `times` maps to `target`, to about three digits."""
+    solution, left = np.zeros(len(target)), target
+    direction = left / diagonal
+    initial = size = left @ direction
+    for _ in range(MAX_ITERATIONS):
+        image = times(direction)
+        length = size / (direction @ image)
+        solution, left = solution + length * direction, left - length * image
+        size, earlier = left @ (left / diagonal), size
+        if size <= 1e-6 * initial:
+            break
+        direction = left / diagonal + size / earlier * direction
+    return solution
 
 
 def _rate_by_joins(matches: DataFrame) -> DataFrame:
-    """The same sweeps as `_rate_league`, with each sum over opponents as a join and a map-side aggregation."""
+    """Solve leagues of any size in *sweeps*: attacks from defences, then new defences from those attacks.
+
+    Plain sweeps converge slowly, and each costs shuffles. So each starts from the blend of recent sweeps
+    whose errors cancel best (Anderson acceleration). Only the errors' dot products leave the cluster.
+    """
     keys = list(TEAM_SEASON)
     games = appearances(stored(matches.distinct()))
     bases = stored(games.groupBy(*LEAGUE, "at_home").agg(F.avg("scored").alias("base")))
@@ -103,7 +119,7 @@ def _rate_by_joins(matches: DataFrame) -> DataFrame:
     start = {"guess": F.lit(0.0), "errors": none_yet, "outcomes": none_yet}
     teams = stored(games.groupBy(*keys).agg(F.count("*").alias("match_count"), *goals).withColumns(start))
     products = np.empty((0, 0))
-    for _ in range(MAX_JOIN_SWEEPS):
+    for _ in range(MAX_ITERATIONS):
         teams = stored(_sweep(teams, meetings))
         gap = F.col("conceded") * F.abs(1 / F.col("defence") - F.exp(-F.col("guess"))) / PRIOR_GOALS
         dots = [F.sum(F.col("errors")[n] * F.element_at("errors", -1)) for n in range(len(products) + 1)]
@@ -113,24 +129,39 @@ def _rate_by_joins(matches: DataFrame) -> DataFrame:
         products = _remember(products, np.array(latest))
         kept = len(products)
         guess = sum(float(weight) * F.col("outcomes")[n] for n, weight in enumerate(_blend(products)))
-        teams = teams.withColumns({name: F.slice(name, -kept, kept) for name in ("errors", "outcomes")}).withColumn(
-            "guess", F.greatest(F.lit(-_MAX_LOG_RATING), F.least(guess, F.lit(_MAX_LOG_RATING)))
-        )
+        teams = teams.withColumns({name: F.slice(name, -kept, kept) for name in ("errors", "outcomes")})
+        teams = teams.withColumn("guess", F.greatest(F.lit(-_MAX_LOG_RATING), F.least(guess, F.lit(_MAX_LOG_RATING))))
     raise ArithmeticError("the team ratings did not settle")
 
 
 def _sweep(teams: DataFrame, meetings: DataFrame) -> DataFrame:
+    """New ratings from each team's `guess` of its log defence, with the outcome and its error added to its lists."""
     keys = list(TEAM_SEASON)
-    defences = teams.select(*LEAGUE, F.col("team").alias("opponent"), F.exp("guess").alias("rating"))
-    faced = meetings.join(defences, [*LEAGUE, "opponent"]).groupBy(*keys)
     expected = (PRIOR_GOALS + F.sum(F.col("base") * F.col("rating"))).alias("expected")
-    attacked = stored(
-        teams.join(faced.agg(expected), keys).withColumn("attack", F.col("scored") / F.col("expected")).drop("expected")
-    )
+
+    defences = teams.select(*LEAGUE, F.col("team").alias("opponent"), F.exp("guess").alias("rating"))
+    faced = meetings.join(defences, [*LEAGUE, "opponent"]).groupBy(*keys).agg(expected)
+    attacked = stored(teams.join(faced, keys).withColumn("attack", F.expr("scored / expected")).drop("expected"))
+
     attacks = attacked.select(*keys, F.col("attack").alias("rating"))
-    withstood = meetings.join(attacks, keys).groupBy(*LEAGUE, F.col("opponent").alias("team"))
-    defended = attacked.join(withstood.agg(expected), keys).withColumn("defence", F.col("conceded") / F.col("expected"))
-    error = (F.log("defence") - F.col("guess")) * F.sqrt("conceded")
-    return defended.drop("expected").withColumns(
-        {"errors": F.array_append("errors", error), "outcomes": F.array_append("outcomes", F.log("defence"))}
-    )
+    withstood = meetings.join(attacks, keys).groupBy(*LEAGUE, F.col("opponent").alias("team")).agg(expected)
+    defended = attacked.join(withstood, keys).withColumn("defence", F.expr("conceded / expected")).drop("expected")
+
+    outcome = F.log("defence")
+    error = (outcome - F.col("guess")) * F.sqrt("conceded")
+    lists = {"errors": F.array_append("errors", error), "outcomes": F.array_append("outcomes", outcome)}
+    return defended.withColumns(lists)
+
+
+def _remember(products: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    """Extend the dot products by those of the latest error. If the error has doubled, forget the earlier sweeps."""
+    if len(products) == 0 or latest[-1] > 4 * products[-1, -1]:
+        return latest[-1:, None]
+    return np.block([[products, latest[:-1, None]], [latest]])[-REMEMBERED_SWEEPS:, -REMEMBERED_SWEEPS:]
+
+
+def _blend(products: np.ndarray) -> np.ndarray:
+    """Weights, adding up to 1, for the mix of recent sweeps with the least error, given the errors' dot products."""
+    scale = 1 / np.sqrt(np.diag(products))
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale)), scale)
+    return weights / weights.sum()

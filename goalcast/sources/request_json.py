@@ -52,7 +52,7 @@ def is_json(body: Column) -> Column:
 
 def _read_objects(body: Column, field_types: dict[str, str], convert: Callable[[Column], Column]) -> Column:
     """The body's objects, each converted; null if the body isn't readable or a field isn't of its declared type."""
-    is_array = F.ltrim(body, F.lit(_WHITE_SPACE)).startswith("[")
+    is_array = F.btrim(body, F.lit(_WHITE_SPACE)).startswith("[")
     as_array = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     fields = ", ".join(f"`{field}`: {sql_type}" for field, sql_type in field_types.items())
 

@@ -41,7 +41,7 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     """The smallest sample tables with hand-made odd rows added."""
     folder, extra = tmp_path_factory.mktemp("odd"), odd_rows()
     for table in SCHEMAS:

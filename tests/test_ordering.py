@@ -36,6 +36,15 @@ def test_numbers_and_totals_carry_across_slices(spark, configure):
     assert_same_rows(numbered(summed, ["key"], [F.desc("n")], "place", start=1), expected)
 
 
+def test_numbers_are_the_same_after_all_shuffle_output_is_lost(spark, configure):
+    configure(MANY_SLICES)
+    rows = numbered(small_table(spark, lopsided_rows(), "key string, n int, amount int"), ["key"], ["n"], "place", 1)
+    before = sorted(rows.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows.collect()) == before
+
+
 def test_vocabularies_number_labels_as_mllib_does(spark, configure):
     configure(MANY_SLICES)
     teams = spark.range(3000).selectExpr("concat('team ', int(sqrt(id * 37 % 2001) * 9)) AS team")

@@ -62,6 +62,14 @@ def test_ratings_settle_when_one_pairing_dwarfs_the_league(spark):
     assert_solved(team_ratings(results), results)
 
 
+def test_ratings_settle_despite_absurd_goal_counts(spark):
+    rng = random.Random(3)
+    goals = [0, 1, 2, 3] * 15 + [999, 2**31 - 1]
+    rows = [result(n, 1, *rng.sample("ABCDEFGH", 2), *rng.choices(goals, k=2), season=n % 5) for n in range(400)]
+    results = frame(spark, "match_results", rows)
+    assert_solved(team_ratings(results), results)
+
+
 def test_a_league_too_large_for_a_task_is_solved_by_joins(spark, configure):
     configure({GROUP_LIMIT_SETTING: 5})
     rng = random.Random(4)

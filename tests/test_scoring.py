@@ -34,7 +34,7 @@ def node(node_no: int, prediction: float, children=(-1, -1), feature=-1, values=
 
 
 @pytest.fixture(scope="module")
-def tiny_model(tmp_path_factory) -> str:
+def tiny_model(spark, tmp_path_factory) -> str:
     """Home goals from a two-split tree and a lone leaf; away goals from a lone leaf."""
     folder = tmp_path_factory.mktemp("tiny")
     splits = [node(0, 2, (1, 2), feature=0, values=[0, 2], categories=3), node(2, 4, (3, 4), feature=3, values=[1.25])]

@@ -247,6 +247,14 @@ def test_a_backtest_learns_from_earlier_seasons_only(spark):
     assert home[201920].test_rmse >= 47
 
 
+def test_a_forest_can_be_fitted_on_fewer_matches_than_there_are_divisions(spark):
+    seasons = [201617] + [201718] * 8 + [201819] * 40
+    rows = [row | {"season": seasons[n], "division": f"D{n}"} for n, row in enumerate(invented_matches(49))]
+    tested = experiments.season_backtest(frame(spark, "training_matches", rows), SMALL).toPandas()
+    assert sorted(tested.train_rows) == [1, 1, 9, 9] and (tested.test_rmse <= 3).all()
+    assert (tested[tested.side == "away"].test_rmse == 0).all()
+
+
 def test_each_large_enough_division_gets_a_forest_of_its_own(spark):
     divisions = ["tiny"] * 29 + ["down", "up"] * 400
     rows = [row | {"division": division} for row, division in zip(invented_matches(829), divisions)]
