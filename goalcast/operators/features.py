@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.columns import FEATURES, GOALS, MATCH, SIDES, TEAM_SEASON
-from goalcast.functions.football import has_score
 from goalcast.functions.numbers import finite_or_null
 from goalcast.operators.history import MEASURES, RECENT_MATCHES, SCOPES, with_history
 from goalcast.operators.promotion import promoted_teams, with_promoted
@@ -32,7 +31,7 @@ def _own(measure: str) -> Column:
 
 def match_history(results: DataFrame, *measures: str, recent: int = RECENT_MATCHES) -> DataFrame:
     """`match_id` and the chosen history measures of both teams, for each played match."""
-    return by_match(with_history(appearances(played(results)), recent, counted=appearances(results)), measures)
+    return by_match(with_history(appearances(played(results)), results, recent), measures)
 
 
 def promoted_flags(results: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -42,11 +41,12 @@ def promoted_flags(results: DataFrame, overrides: DataFrame | None = None) -> Da
 
 
 def _team_features(results: DataFrame, fixtures: DataFrame | None, overrides: DataFrame | None) -> DataFrame:
-    rows = results.select(*MATCH).where(has_score())
+    matches, raw = played(results), results
     if fixtures is not None:
-        rows = union_all([rows, fixtures.select(*[name for name in MATCH if name not in GOALS.values()])])
-    team_rows = appearances(scheduled(rows))
-    return with_promoted(with_history(team_rows, counted=appearances(rows)), promoted_teams(team_rows, overrides))
+        unscored = fixtures.select(*[name for name in MATCH if name not in GOALS.values()])
+        matches, raw = union_all([matches, scheduled(unscored)]), union_all([raw, unscored])
+    team_rows = appearances(matches)
+    return with_promoted(with_history(team_rows, raw), promoted_teams(team_rows, overrides))
 
 
 def match_features(
@@ -90,7 +90,8 @@ def feature_changes(features: DataFrame, updates: DataFrame) -> DataFrame:
     touched = [appearances(outgoing), appearances(incoming), flipped]
     affected = stored(union_all(rows.select(*TEAM_SEASON) for rows in touched).distinct())
 
-    histories = with_history(team_rows.join(affected, list(TEAM_SEASON), "left_semi"), counted=team_rows)
+    affected_rows = team_rows.join(affected, list(TEAM_SEASON), "left_semi")
+    histories = with_history(affected_rows, union_all([features, incoming]))
     fresh = by_match(with_promoted(histories, promoted), (*MEASURES, "promoted"), MATCH)
     gone = deciding.select("match_id").join(incoming, "match_id", "left_anti")
     row = F.struct(*MATCH, *FEATURES)
@@ -128,7 +129,7 @@ def audit_supplied_features(archive: DataFrame) -> DataFrame:
     ]
     gap = F.abs(F.col("supplied_value") - F.col("expected_value"))
     return (
-        with_history(team_rows)
+        with_history(team_rows, archive)
         .select("match_id", F.inline(F.array(*cells)))
         .where(F.col("expected_value").isNotNull() & (gap.isNull() | (gap > AUDIT_TOLERANCE)))
     )

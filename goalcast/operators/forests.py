@@ -16,6 +16,7 @@ from goalcast.functions.splits import DEFAULT_SEED
 from goalcast.operators.vectors import BASE_VECTOR, feature_vector
 from goalcast.session import side_by_side
 
+MAX_DEFAULT_LEAVES = 4_096
 MIN_BOOTSTRAP_ROWS = 20
 MIN_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 2_000_000
@@ -27,7 +28,9 @@ class ForestSettings:
 
     Goals are mostly noise, and a deep tree that may end in single matches learns that noise: it can
     predict worse than the plain mean. So unless `min_leaf_rows` says otherwise, a leaf holds at least
-    the square root of the number of training rows. Set it to 1 for unpruned trees.
+    the square root of the number of training rows. On very large inputs it holds more, so that a tree
+    stays within `MAX_DEFAULT_LEAVES`: that bounds the model, and keeps a fit to one pass per level.
+    Set `min_leaf_rows` to 1 for unpruned trees.
     """
 
     trees: int = 18
@@ -36,6 +39,9 @@ class ForestSettings:
     min_leaf_rows: int | None = None
     seed: int = DEFAULT_SEED
 
+    def leaf_rows(self, row_count: int) -> int:
+        return self.min_leaf_rows or max(math.isqrt(row_count), row_count // MAX_DEFAULT_LEAVES)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -59,7 +65,7 @@ class Recipe:
             "numTrees": self.settings.trees,
             "maxDepth": self.settings.max_depth,
             "maxBins": max([self.settings.bins, *self.categories.values()]),
-            "minInstancesPerNode": self.settings.min_leaf_rows or math.isqrt(row_count),
+            "minInstancesPerNode": self.settings.leaf_rows(row_count),
             "featureSubsetStrategy": "onethird",
             # From very few rows a tree may draw none at all, and would then predict no goals.
             "bootstrap": row_count >= MIN_BOOTSTRAP_ROWS,

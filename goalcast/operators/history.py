@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from goalcast.functions.football import WIN_POINTS, points
 from goalcast.functions.numbers import rounded_ratio
 from goalcast.operators.ordering import SLICE, group_limit, in_oversized_group, in_slices
+from goalcast.operators.results import appearances
 from goalcast.sources.scratch import checkpointed
 from goalcast.sources.tables import union_all
 
@@ -33,22 +34,23 @@ _AMOUNTS = {"matches": "_matches", "scored": "scored", "conceded": "conceded"}
 _VENUES = {"home": "at_home", "away": "NOT at_home"}
 
 
-def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted: DataFrame | None = None) -> DataFrame:
-    """Add the `MEASURES` to each distinct appearance.
+def with_history(team_rows: DataFrame, drawn_from: DataFrame, recent: int = RECENT_MATCHES) -> DataFrame:
+    """Add the `MEASURES` to each distinct one of the `appearances` in `team_rows`.
 
     `prior` counts the history, `scored` and `conceded` are its mean goals, and `form` is the share of
     points won. `overall` covers all of it and `venue` the part played at the row's own venue. Form and
     the `_l3` means cover only the last `recent` matches. Means are null without a history.
 
-    This takes one shuffle and one sort. Team-seasons are counted first, and any that is too large for a
-    task, as under a placeholder team name, is worked in slices instead. `counted` may give a
-    superset of the appearances that is cheaper to count, such as the rows before their dates are parsed.
+    This takes one shuffle and one sort. A team-season that is too large for a task, as under a placeholder
+    team name, is cut into slices first. Those are looked for in `drawn_from`: any table of matches that
+    includes the rows' own and is cheap to count, such as the raw results.
     """
     # Both goal counts travel in one number, which a window copies much faster than a struct.
-    rows = appearances.selectExpr(
+    rows = team_rows.selectExpr(
         "*", "int(scored IS NOT NULL) AS _matches", "shiftleft(bigint(scored), 32) + conceded AS _score"
     )
-    is_crowded = in_oversized_group(appearances if counted is None else counted, _TEAM, group_limit(rows.sparkSession))
+    limit = group_limit(rows.sparkSession)
+    is_crowded = in_oversized_group(appearances(drawn_from), _TEAM, limit) if drawn_from.count() > limit else None
     if is_crowded is None:
         states = _with_states(rows, _TEAM, recent)
     else:
@@ -56,7 +58,7 @@ def with_history(appearances: DataFrame, recent: int = RECENT_MATCHES, counted:
         recaps = _recaps(sliced, recent).withColumn("_is_recap", F.lit(True))
         timelines = union_all([rows.where(~is_crowded), sliced, recaps])
         states = _with_states(timelines, (*_TEAM, SLICE), recent).where("_is_recap IS NULL")
-    return states.select(*appearances.columns, *_measures("overall", recent), *_measures("venue", recent))
+    return states.select(*team_rows.columns, *_measures("overall", recent), *_measures("venue", recent))
 
 
 def _with_states(rows: DataFrame, timeline_keys: tuple[str, ...], recent: int) -> DataFrame:

@@ -1,3 +1,5 @@
+"""The command line, and the hand-over from one job's output to the next job's input."""
+
 import pytest
 
 from goalcast import cli

@@ -1,3 +1,5 @@
+"""The column expressions against exact arithmetic and MLlib."""
+
 import math
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal

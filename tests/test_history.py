@@ -1,3 +1,5 @@
+"""Team histories against a match-by-match replay, and the incremental refresh against a rebuild."""
+
 import random
 from collections import defaultdict
 from datetime import datetime

@@ -1,3 +1,5 @@
+"""Numbering and running totals over groups that span many tasks."""
+
 import random
 from itertools import accumulate
 

@@ -41,6 +41,13 @@ def test_history_takes_two_shuffles_one_sort_and_only_the_columns_it_needs(spark
     assert "GreaterThanOrEqual(fthg,0)" in plan and "odds" not in plan and "sum(" not in plan
 
 
+def test_promotion_flags_come_from_a_stored_summary_and_join_without_another_shuffle(spark, as_if_large):
+    plan = final_plan(match_features(read_table(spark, data_dir("sf0.001"), "match_results")))
+    assert plan.count("match_results.parquet") == 1
+    window_to_join = plan[plan.index("SortMergeJoin") : plan.index("Window")]
+    assert "Exchange" not in window_to_join
+
+
 @pytest.mark.parametrize("query", [ingest.csv_scan, ingest.json_fixture_scan, scoring.request_validation])
 def test_parsing_stays_in_the_jvm_and_shuffles_once(spark, as_if_large, query):
     plan = final_plan(query(spark, data_dir("sf0.001")))

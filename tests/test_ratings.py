@@ -1,3 +1,5 @@
+"""Team ratings against a dense solution of their equations."""
+
 import random
 from collections import defaultdict
 

@@ -1,3 +1,5 @@
+"""Spark's reading of request bodies against Python's strict JSON parser."""
+
 import json
 import math
 import random

@@ -1,3 +1,5 @@
+"""Applying and inspecting saved models. The tiny model and its requests are made up for the tests."""
+
 import json
 import math
 from collections import Counter
