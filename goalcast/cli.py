@@ -9,7 +9,6 @@ import contextlib
 import dataclasses
 import inspect
 import logging
-import signal
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
 
@@ -109,8 +108,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     result = job(build_session(options.master), **_arguments(job, options))
     if isinstance(result, StreamingQuery):
-        # PySpark's own interrupt handler would call into the JVM on the connection that is busy waiting.
-        signal.signal(signal.SIGINT, signal.default_int_handler)
         with contextlib.suppress(KeyboardInterrupt):
             drain(result)
     else:

@@ -1,5 +1,6 @@
 """What the streaming jobs share: pacing, sinks that survive a replayed micro-batch, and draining a stream."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -75,8 +76,11 @@ def for_each_batch(
 
 
 def drain(query: StreamingQuery) -> None:
-    """Wait for a stream to end, and don't leave it running if the wait is interrupted."""
+    """Wait for a stream to end and raise its error, if any. An interrupted wait stops the stream."""
     try:
+        # Waiting in Python lets an interrupt through without breaking a call into the JVM.
+        while query.isActive:
+            time.sleep(0.1)
         query.awaitTermination()
     finally:
         query.stop()

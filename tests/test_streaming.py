@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from goalcast.operators.forests import ForestSettings
@@ -15,7 +16,7 @@ from goalcast.queries.results import CORRECTED_RESULTS_SQL
 from goalcast.sources import versions
 from goalcast.sources.tables import table_path
 from goalcast.streaming import error_monitor, league_files, predictions, results, retraining
-from goalcast.streaming.runner import Pace, drain
+from goalcast.streaming.runner import Pace, drain, for_each_batch
 from tests.odd_rows import csv_header, csv_line, fixture, league_file, request
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, write_rows
 
@@ -103,6 +104,21 @@ def test_error_monitor(spark, odd_dir, replay):
     assert_matches_sql(error_monitor.read_daily_errors(spark, replay.output), odd_dir, streams.DAILY_ERRORS_SQL)
 
 
+def test_a_failed_batch_is_reported_and_comes_again_under_the_same_tag(spark, odd_dir, replay):
+    seen = []
+
+    def fail_once(batch, tag: str) -> None:
+        seen.append((tag, batch.count()))
+        if len(seen) == 1:
+            raise OSError("the disk is full")
+
+    updates = Pace().read(spark, table_path(odd_dir, "result_updates"), "result_updates")
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
+        drain(for_each_batch(updates, fail_once, replay.checkpoint, Pace()))
+    drain(for_each_batch(updates, fail_once, replay.checkpoint, Pace()))
+    assert seen == [("batch0", len(read_rows(odd_dir, "result_updates")))] * 2
+
+
 def test_a_running_stream_switches_to_each_retrained_model(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": 2})
     files, requests, records, model, output, learning, serving = (
