@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalcast.llm.expressions import record
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import table_path
 
@@ -14,7 +15,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_IDS = 500_000
 _ROWS_PER_TASK = 1_000_000
 
 
@@ -39,12 +40,40 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*columns_except(rows, names), F.inline(F.array(result)))
 
 
-def stored_narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
-    """Store a table of ids in as many files as its size calls for, however many partitions the texts need."""
+def text_key() -> Column:
+    """A short stand-in for a document in joins. It is never null, and tells apart texts that share a doc_id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document as its `key` and a struct `row`, in which no column can clash with an operator's own."""
+    return docs.select(text_key(), F.struct(*columns_except(docs, [])).alias("row"))
+
+
+def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
+    """The fields of `row` as columns again, followed by the added ones, which replace those of the same name."""
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    both = rows.select("row", record(**added).alias("added"))
+    return both.select(*[both["row"].getField(name).alias(name) for name in names], "added.*")
+
+
+def join_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join `keyed_rows(docs)` to a table of (key, spans). While that table is small, the texts stay where they are."""
+    spans = stored(spans)
+    entries = spans.agg(F.sum(1 + F.size("spans"))).first()[0] or 0
+    return keyed_rows(docs).join(broadcast_if_few(spans, entries), "key", how)
+
+
+def narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Work a table of ids in as many tasks as its size calls for, however many partitions the texts need."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return stored(rows.coalesce(max(cores, expected_rows // _ROWS_PER_TASK)))
+    return rows.coalesce(max(cores, expected_rows // _ROWS_PER_TASK))
+
+
+def stored_narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
+    return stored(narrow(rows, expected_rows))
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """Mark a table of ids, known to have `at_most` rows, for broadcast if that is few. Otherwise joins shuffle it."""
-    return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(narrow(ids, at_most)) if at_most <= MAX_BROADCAST_IDS else ids

@@ -7,9 +7,10 @@ that read it, a hit is verified word by word, and only verified hits and one row
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.llm.corpus import columns_except, whole_text
+from goalcast.llm.corpus import join_spans, whole_text
 from goalcast.llm.expressions import (
     ASCII_SEPARATORS,
+    gaps,
     indexes,
     let,
     matches,
@@ -118,21 +119,13 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 def _with_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Each document as a struct `row`, beside its `spans`, which are null if it is clean."""
     found = find_contamination(docs, benchmark, window).where("contaminated")
-    hit = stored(found.select(F.struct("doc_id", "text_hash").alias("key"), "spans").distinct())
-    size = hit.agg(F.sum(_ROW_OVERHEAD_BYTES * (1 + F.size("spans")))).first()[0] or 0
-    key = record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    rows = docs.select(key.alias("key"), F.struct(*columns_except(docs, [])).alias("row"))
-    return rows.join(F.broadcast(hit) if size <= MAX_BROADCAST_BYTES else hit, "key", "left")
+    return join_spans(docs, found.select(F.struct("doc_id", "text_hash").alias("key"), "spans").distinct(), "left")
 
 
 def _without_words(text: Column, spans: Column) -> Column:
-    def gap(pieces: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
-        end = F.coalesce(F.get(spans, i)["start"], F.size(pieces))
-        return part(pieces, start, end - start)
-
-    kept = let(
-        matches(text, f"[^{ASCII_SEPARATORS}]+[{ASCII_SEPARATORS}]*"),
-        lambda pieces: F.flatten(F.transform(indexes(F.size(spans) + 1), lambda i: gap(pieces, i))),
-    )
+    def outside_spans(pieces: Column) -> Column:
+        between = gaps(spans, F.size(pieces))
+        return F.flatten(F.transform(between, lambda gap: part(pieces, gap["start"], gap["end"] - gap["start"])))
+
+    kept = let(matches(text, f"[^{ASCII_SEPARATORS}]+[{ASCII_SEPARATORS}]*"), outside_spans)
     return F.concat(F.regexp_extract(text, f"^[{ASCII_SEPARATORS}]*", 0), F.array_join(kept, ""))

@@ -86,5 +86,11 @@ def merged_spans(spans: Column) -> Column:
     )
 
 
+def gaps(spans: Column, length: Column) -> Column:
+    """What lies before, between and after ordered spans, from 0 to `length`: one more gap than spans."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
+    return F.zip_with(starts, ends, lambda start, end: record(start=start, end=F.greatest(start, end)))
+
+
 def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

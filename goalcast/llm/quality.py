@@ -115,7 +115,11 @@ def judge_quality(
     are used to order the rules. Every row is judged by its text alone, so repeated rows and null ids pass through.
     A null text counts as empty, which is too short. Columns named like the added ones are replaced.
     """
-    ordered = [profile.rule for profile in profile_rules(docs, rules, report, sample_rows)]
+    return run_cascade(docs, [profile.rule for profile in profile_rules(docs, rules, report, sample_rows)], report)
+
+
+def run_cascade(docs: DataFrame, ordered: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
+    """`judge_quality` with the rules in the given order, such as one that was measured earlier."""
 
     def verdict(known: Column) -> Column:
         reported = {name: known[name] for name in report}

@@ -3,18 +3,62 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalcast.llm.corpus import read_corpus
+from goalcast.llm.corpus import read_corpus, whole_text
 from goalcast.llm.decontamination import find_contamination
 from goalcast.llm.language_id import fit_language_model, identify_languages
 from goalcast.llm.license_templates import BASE_TEMPLATES
 from goalcast.llm.licenses import scan_licenses
+from goalcast.llm.minhash import Similarity
+from goalcast.llm.near_duplicates import near_duplicate_groups
+from goalcast.llm.packing import cut_pieces, pack_pieces
+from goalcast.llm.pii import default_span_model, find_personal_data
+from goalcast.llm.pii_patterns import KINDS
 from goalcast.llm.quality import BASE_RULES, judge_quality
+from goalcast.llm.repeats import remove_repeats
+from goalcast.llm.sharding import assign_shards
+
+SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
 
 
 def _digest(items: Column) -> Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of what the strict patterns found."""
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
+
+    strict = F.filter("spans", lambda span: span["strict"])
+    return find_personal_data(read_corpus(spark, data_dir), default_span_model(spark)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        _digest(spelled(strict)).alias("base_sha256"),
+        F.array_join(spelled(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of equal row counts that keep equal texts together.
+
+    `law` names what is balanced. `grown_shard` is null, because one more shard would mean a new layout.
+    """
+    return assign_shards(read_corpus(spark, data_dir), SHARDS).select(
+        "doc_id",
+        (F.col("text_bytes") + RECORD_OVERHEAD_BYTES).alias("size"),
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the ids is held out of training, to measure accuracy on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -23,6 +67,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked by 85% of their five-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or too repetitive, and whether all rules keep it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -59,3 +119,53 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
         "contaminated",
     )
+
+
+def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of at most 1,024 tokens."""
+    return pack_pieces(cut_pieces(read_corpus(spark, data_dir)).drop("ids"))
+
+
+_LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_NORMALISED_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), sets AS (
+    SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE
+        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
+    END AS shingles FROM worded
+), postings AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, l.other FROM reachable r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reachable USING (doc_id) GROUP BY doc_id
+"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH worded AS MATERIALIZED (
+    SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents
+), windows AS (
+    SELECT item_id, least(len(words), 10) AS length,
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS wording
+    FROM (SELECT item_id, {_NORMALISED_WORDS} AS words FROM benchmark) WHERE len(words) > 0
+), places AS (
+    SELECT doc_id, unnest(range(1, len(words) + 1)) AS start,
+        unnest([array_to_string(words[i:i + length - 1], ' ') FOR i IN range(1, len(words) + 1)]) AS wording
+    FROM (SELECT doc_id, words, unnest((SELECT list(DISTINCT length) FROM windows)) AS length FROM worded)
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + length)) AS word FROM places JOIN windows USING (wording))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id)
+"""
