@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalcast.llm.expressions import record
+from goalcast.operators.sizing import broadcast_if_few
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import table_path
 
@@ -15,9 +16,6 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-MAX_BROADCAST_IDS = 500_000
-_ROWS_PER_TASK = 1_000_000
-
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
@@ -62,18 +60,3 @@ def join_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     spans = stored(spans)
     entries = spans.agg(F.sum(1 + F.size("spans"))).first()[0] or 0
     return keyed_rows(docs).join(broadcast_if_few(spans, entries), "key", how)
-
-
-def narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
-    """Work a table of ids in as many tasks as its size calls for, however many partitions the texts need."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(cores, expected_rows // _ROWS_PER_TASK))
-
-
-def stored_narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
-    return stored(narrow(rows, expected_rows))
-
-
-def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
-    """Mark a table of ids, known to have `at_most` rows, for broadcast if that is few. Otherwise joins shuffle it."""
-    return F.broadcast(narrow(ids, at_most)) if at_most <= MAX_BROADCAST_IDS else ids

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalcast.llm.batches import slices
-from goalcast.llm.components import connected_components
-from goalcast.llm.corpus import broadcast_if_few, keyed_rows, narrow, stored_narrow, text_key, whole_text
+from goalcast.llm.corpus import keyed_rows, text_key, whole_text
 from goalcast.llm.minhash import PARITY_WORDS, Similarity, parity
+from goalcast.operators.components import connected_components
+from goalcast.operators.sizing import broadcast_if_few, narrow, stored_narrow
 from goalcast.sources.scratch import stored
 
 CROWDED_BUCKET = 64

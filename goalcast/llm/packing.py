@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.llm.batches import slices
-from goalcast.llm.corpus import broadcast_if_few, whole_text
+from goalcast.llm.corpus import whole_text
 from goalcast.llm.tokens import ID_BYTES, encoder, shared_vocabulary
 from goalcast.operators.ordering import with_running_totals
+from goalcast.operators.sizing import broadcast_if_few
 from goalcast.sources.scratch import stored
 
 SEQUENCE_TOKENS = 1024

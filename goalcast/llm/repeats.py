@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from goalcast.llm.batches import slices
 from goalcast.llm.collection_bwt import repeated_starts
-from goalcast.llm.corpus import broadcast_if_few, join_spans, stored_narrow, text_key, unpacked
+from goalcast.llm.corpus import join_spans, text_key, unpacked
 from goalcast.llm.expressions import gaps, let, merged_spans, total_length
+from goalcast.operators.sizing import broadcast_if_few, stored_narrow
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import union_all
 

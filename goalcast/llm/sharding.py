@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.llm.corpus import broadcast_if_few, keyed_rows, narrow, stored_narrow, text_key, unpacked, whole_text
+from goalcast.llm.corpus import keyed_rows, text_key, unpacked, whole_text
 from goalcast.llm.expressions import constant
 from goalcast.operators.ordering import with_running_totals
+from goalcast.operators.sizing import broadcast_if_few, narrow, stored_narrow
 from goalcast.sources.scratch import stored
 
 MAX_ROUNDS = 12

@@ -5,11 +5,9 @@ from collections import Counter
 
 import pytest
 
-from goalcast.llm.components import connected_components
 from goalcast.llm.minhash import Similarity
 from goalcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from goalcast.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
-from goalcast.sources.tables import small_table
 from tests.llm.corpora import ascii_lower, corpus_sql, documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_dir
 
@@ -80,10 +78,3 @@ def test_pairs_at_the_threshold_share_a_table_key_with_few_minhashes():
         one, other = (similarity.sketch(similarity.shingle_hashes(b" ".join(words[:n]))) for n in (104, 89))
         agreeing.append((one == other).sum())
     assert min(agreeing) >= 2 and sum(agreeing) / 300 / 16 == pytest.approx(0.85**3, abs=0.03)
-
-
-def test_components_of_a_shuffled_chain_and_a_star(spark):
-    chain = random.Random(0).sample(range(60), 60)
-    links = [*itertools.pairwise(chain), *[(200, leaf) for leaf in range(100, 150)]]
-    found = connected_components(small_table(spark, links, "node long, other long")).collect()
-    assert sorted(found) == [(n, 0) for n in range(1, 60)] + [(n, 100) for n in [*range(101, 150), 200]]
