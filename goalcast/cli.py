@@ -66,7 +66,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, required=True)
         else:

@@ -1,99 +1,98 @@
 """Fitting MLlib random forests repeatably, several at a time, and measuring their errors."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from goalcast.columns import GOALS, SIDES
 from goalcast.functions.numbers import root_mean_square
 from goalcast.functions.splits import DEFAULT_SEED
 from goalcast.operators.vectors import BASE_VECTOR, feature_vector
-from goalcast.session import side_by_side
+from goalcast.session import is_local, side_by_side
+from goalcast.sources.scratch import checkpointed
 
-MAX_DEFAULT_LEAVES = 4_096
-MIN_BOOTSTRAP_ROWS = 20
-MIN_PARTITION_ROWS = 16_000
-MAX_PARTITION_ROWS = 2_000_000
+DIVISION_INDEX = "division_index"
+LOCAL_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Each split picks from a third of the features.
+    """The shape of a forest, which is the same for any number of rows. Each split picks from a third of the features.
 
-    Goals are mostly noise, and a deep tree that may end in single matches learns that noise: it can
-    predict worse than the plain mean. So unless `min_leaf_rows` says otherwise, a leaf holds at least
-    the square root of the number of training rows. On very large inputs it holds more, so that a tree
-    stays within `MAX_DEFAULT_LEAVES`: that bounds the model, and keeps a fit to one pass per level.
-    Set `min_leaf_rows` to 1 for unpruned trees.
+    Goals are mostly noise, and trees that may end in single matches can predict worse than the plain mean; hence
+    `min_leaf_rows`. With `bootstrap`, each tree learns from its own draw of the rows; turn it off for a handful of
+    rows, of which a tree might draw none. `partitions` is the number of tasks of a fit: by default
+    `spark.sql.shuffle.partitions` on a cluster, and `LOCAL_PARTITIONS` on one machine, where fits run side by side.
+    The same rows, seed and partitions always give the same forest.
     """
 
     trees: int = 18
     max_depth: int = 18
     bins: int = 32
-    min_leaf_rows: int | None = None
+    min_leaf_rows: int = 10
+    bootstrap: bool = True
+    partitions: int | None = None
     seed: int = DEFAULT_SEED
 
-    def leaf_rows(self, row_count: int) -> int:
-        return self.min_leaf_rows or max(math.isqrt(row_count), row_count // MAX_DEFAULT_LEAVES)
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """What a forest learns from, and how: its columns, the size of those that are categories, and its settings."""
+    """What a forest learns from, and how. `division_index` is split as a category, and all else as a number."""
 
     columns: Sequence[str] = BASE_VECTOR
-    categories: Mapping[str, int] = field(default_factory=dict)
     settings: ForestSettings = ForestSettings()
 
-    @cached_property
-    def vector(self) -> Column:
-        return feature_vector(self.columns, self.categories)
 
-    def suited_to(self, row_count: int) -> "Recipe":
-        """MLlib refuses a category with more values than there are rows, so that few rows take it as a number."""
-        fitting = {name: size for name, size in self.categories.items() if size < row_count}
-        return self if fitting == self.categories else replace(self, categories=fitting)
+@dataclass(frozen=True)
+class Encoding:
+    """A recipe as applied to one set of training rows.
+
+    MLlib refuses a category with more values than there are rows, so a forest knows only the divisions that its
+    rows hold, by their position in `divisions`. It takes any other for the first, which is the commonest.
+    """
+
+    recipe: Recipe
+    divisions: Sequence[int]
 
-    def parameters(self, row_count: int) -> dict:
+    @cached_property
+    def _vector(self) -> Column:
+        columns = ["division_code" if name == DIVISION_INDEX else name for name in self.recipe.columns]
+        return feature_vector(columns, {"division_code": len(self.divisions)})
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        if DIVISION_INDEX in self.recipe.columns:
+            position = F.array_position(F.lit(list(self.divisions)), F.col(DIVISION_INDEX))
+            rows = rows.withColumn("division_code", F.greatest(position - 1, F.lit(0)))
+        return rows.select("*", self._vector).drop("division_code")
+
+    def parameters(self) -> dict:
+        settings = self.recipe.settings
         return {
-            "numTrees": self.settings.trees,
-            "maxDepth": self.settings.max_depth,
-            "maxBins": max([self.settings.bins, *self.categories.values()]),
-            "minInstancesPerNode": self.settings.leaf_rows(row_count),
+            "numTrees": settings.trees,
+            "maxDepth": settings.max_depth,
+            "maxBins": max(settings.bins, len(self.divisions)),
+            "minInstancesPerNode": settings.min_leaf_rows,
             "featureSubsetStrategy": "onethird",
-            # From very few rows a tree may draw none at all, and would then predict no goals.
-            "bootstrap": row_count >= MIN_BOOTSTRAP_ROWS,
-            "seed": self.settings.seed,
+            "bootstrap": settings.bootstrap,
+            "seed": settings.seed,
             # Remembering each row's place spares a walk from the root at every level. The lineage of those
             # places is cut in the shared folder only when a fit takes more passes than a tree has levels.
             "cacheNodeIds": True,
-            "checkpointInterval": self.settings.max_depth + 2,
+            "checkpointInterval": settings.max_depth + 2,
         }
 
-    def examples(self, rows: DataFrame, label: Column, row_count: int) -> DataFrame:
-        """Labelled vectors in an order that depends only on which rows there are.
-
-        MLlib draws its bootstrap samples partition by partition. A fixed layout makes the forest the same
-        for any input order, cluster size or task retry. Every partition sends a histogram for every open
-        node, so their number grows only with the root of the rows until they reach their full size.
-        """
-        partitions = math.ceil(max(math.sqrt(row_count / MIN_PARTITION_ROWS), row_count / MAX_PARTITION_ROWS))
-        laid_out = rows.repartition(partitions, "match_id").sortWithinPartitions("match_id")
-        return laid_out.select(self.vector, label)
-
 
 @dataclass(frozen=True)
 class GoalForest:
     """One side's fitted forest. Without training rows there is no `model`, and predictions are null."""
 
     side: str
-    recipe: Recipe
+    encoding: Encoding
     model: RandomForestRegressionModel | None
     train_rows: int
     mean_goals: float | None
@@ -102,84 +101,113 @@ class GoalForest:
         """Add the expected goals as a column."""
         if self.model is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        scored = self.model.transform(rows.select("*", self.recipe.vector))
+        scored = self.model.transform(self.encoding.with_features(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
+    def errors(self, prediction: str) -> list[Column]:
+        """Aggregates: the rows, the error of a prediction column, and that of always predicting the training mean."""
+        goals, mean = F.col(GOALS[self.side]), F.lit(self.mean_goals).cast("double")
+        return [F.count("*"), root_mean_square(F.col(prediction) - goals), root_mean_square(mean - goals)]
 
-def fit_goal_forest(rows: DataFrame, side: str, recipe: Recipe) -> GoalForest:
-    """Fit a regression forest of one side's goals. `rows` is read more than once, so it should be stored."""
-    row_count, mean_goals = rows.agg(F.count("*"), F.avg(GOALS[side])).first()
-    if row_count == 0:
-        return GoalForest(side, recipe, None, 0, None)
-    recipe = recipe.suited_to(row_count)
-    examples = recipe.examples(rows, F.col(GOALS[side]).cast("double").alias("label"), row_count)
-    model = RandomForestRegressor(impurity="variance", **recipe.parameters(row_count)).fit(examples)
-    return GoalForest(side, recipe, model, row_count, mean_goals)
-
-
-def fit_goal_forests(rows: DataFrame, recipe: Recipe, sides: Sequence[str] = SIDES) -> list[GoalForest]:
-    return side_by_side(rows.sparkSession, lambda side: fit_goal_forest(rows, side, recipe), sides)
 
-
-def with_predictions(rows: DataFrame, forests: Sequence[GoalForest]) -> DataFrame:
-    """Add `home_prediction` and `away_prediction`. Both are made on the same row, so no join can mix them up."""
-    for forest in forests:
-        rows = forest.predict(rows, f"{forest.side}_prediction")
-    return rows
-
-
-def fit_classifier(rows: DataFrame, label: Column, classes: int, recipe: Recipe) -> RandomForestClassificationModel:
-    """Fit a classification forest of a label from 0 to `classes` - 1, whether or not every class occurs."""
-    row_count = rows.count()
-    if row_count == 0:
-        raise ValueError("there are no usable matches to train on")
-    recipe = recipe.suited_to(row_count)
-    nominal = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-    return RandomForestClassifier(**recipe.parameters(row_count)).fit(recipe.examples(rows, nominal, row_count))
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Trial:
-    """A forest to fit on some rows and to test on others."""
+    """A forest to fit on those of the `laid_out` rows that meet `train`, and to test on those that meet `test`."""
 
     side: str
     recipe: Recipe
-    train: DataFrame
-    test: DataFrame
+    rows: DataFrame
+    train: Column
+    test: Column | None = None
+    keep_forest: bool = False
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A trial's forest and its test error, beside the error of always predicting the training mean."""
+    """A trial's test error beside that of the training mean, and its forest if the trial asked to keep it."""
 
-    forest: GoalForest
-    test_rows: int
-    rmse: float | None
-    baseline_rmse: float | None
-
-    @property
-    def train_rows(self) -> int:
-        return self.forest.train_rows
+    forest: GoalForest | None
+    train_rows: int
+    test_rows: int = 0
+    rmse: float | None = None
+    baseline_rmse: float | None = None
 
     @property
     def all_rows(self) -> int:
         return self.train_rows + self.test_rows
 
 
-def run_trial(trial: Trial) -> Outcome:
-    forest = fit_goal_forest(trial.train, trial.side, trial.recipe)
-    goals = F.col(GOALS[trial.side])
-    errors = forest.predict(trial.test, "expected").agg(
-        F.count("*"),
-        root_mean_square(F.col("expected") - goals),
-        root_mean_square(F.lit(forest.mean_goals).cast("double") - goals),
-    )
-    return Outcome(forest, *errors.first())
+def laid_out(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The rows, kept in an order that depends only on which rows there are. Filters preserve that order.
+
+    MLlib draws its bootstrap samples partition by partition, so this makes a forest the same for any input order
+    or task retry. All sides and folds of a job share the one shuffle.
+    """
+    spark = rows.sparkSession
+    default = LOCAL_PARTITIONS if is_local(spark.sparkContext) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(rows.repartition(settings.partitions or default, "match_id").sortWithinPartitions("match_id"))
 
 
 def run_trials(trials: Mapping) -> dict:
     """Run a mapping of trials side by side, and return each `Outcome` under its trial's key."""
     if not trials:
         return {}
-    spark = next(iter(trials.values())).train.sparkSession
-    return dict(zip(trials, side_by_side(spark, run_trial, trials.values())))
+    spark = next(iter(trials.values())).rows.sparkSession
+
+    def summarise(rows: DataFrame) -> dict:
+        sharing = [trial for trial in trials.values() if trial.rows is rows]
+        summaries = [_summary(trial.recipe, trial.train, F.col(GOALS[trial.side])) for trial in sharing]
+        return dict(zip(sharing, rows.agg(*summaries).first()))
+
+    tables = {id(trial.rows): trial.rows for trial in trials.values()}.values()
+    summaries = {trial: row for found in side_by_side(spark, summarise, tables) for trial, row in found.items()}
+    return dict(zip(trials, side_by_side(spark, lambda trial: _run(trial, summaries[trial]), trials.values())))
+
+
+def fit_goal_forests(rows: DataFrame, recipe: Recipe, sides: Sequence[str] = SIDES) -> list[GoalForest]:
+    """Fit a regression forest of each side's goals on all of the `laid_out` rows."""
+    outcomes = run_trials({side: Trial(side, recipe, rows, F.lit(True), keep_forest=True) for side in sides})
+    return [outcome.forest for outcome in outcomes.values()]
+
+
+def with_predictions(rows: DataFrame, forests: Sequence[GoalForest]) -> DataFrame:
+    """Add `home_prediction` and `away_prediction`. Both are made on the same row, so no join can mix them up."""
+    for forest in forests:
+        rows = forest.predict(rows, f"{forest.side}_prediction")
+    return rows
+
+
+def fit_classifier(
+    rows: DataFrame, label: Column, classes: int, recipe: Recipe
+) -> tuple[Encoding, RandomForestClassificationModel]:
+    """Fit a forest on `laid_out` rows, of a label from 0 to `classes` - 1, whether or not every class occurs."""
+    (summary,) = rows.agg(_summary(recipe, F.lit(True), label)).first()
+    if summary.rows == 0:
+        raise ValueError("there are no usable matches to train on")
+    encoding = Encoding(recipe, summary.divisions)
+    nominal = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    examples = encoding.with_features(rows).select("features", nominal)
+    return encoding, RandomForestClassifier(**encoding.parameters()).fit(examples)
+
+
+def _summary(recipe: Recipe, train: Column, label: Column) -> Column:
+    """Aggregate: the training rows' number, mean label and division indexes."""
+    division = F.col(DIVISION_INDEX) if DIVISION_INDEX in recipe.columns else F.lit(0)
+    return F.struct(
+        F.count_if(train).alias("rows"),
+        F.avg(F.when(train, label)).alias("mean"),
+        F.sort_array(F.collect_set(F.when(train, division))).alias("divisions"),
+    )
+
+
+def _run(trial: Trial, summary: Row) -> Outcome:
+    encoding, model = Encoding(trial.recipe, summary.divisions), None
+    if summary.rows:
+        label = F.col(GOALS[trial.side]).cast("double").alias("label")
+        examples = encoding.with_features(trial.rows.where(trial.train)).select("features", label)
+        model = RandomForestRegressor(impurity="variance", **encoding.parameters()).fit(examples)
+    forest = GoalForest(trial.side, encoding, model, summary.rows, summary.mean)
+    errors = ()
+    if trial.test is not None:
+        errors = forest.predict(trial.rows.where(trial.test), "expected").agg(*forest.errors("expected")).first()
+    return Outcome(forest if trial.keep_forest else None, summary.rows, *errors)

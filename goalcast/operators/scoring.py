@@ -13,12 +13,20 @@ from goalcast.columns import GOALS, INPUTS, MODEL_FEATURES, SIDES
 from goalcast.functions.football import has_score
 from goalcast.functions.numbers import all_finite, root_mean_square
 from goalcast.functions.splits import DEFAULT_SEED, draw
-from goalcast.operators.tree_walk import feature_effects, lists, matrix, pack, swapped_scores, tree_predictions
+from goalcast.operators.tree_walk import (
+    NODE_BYTES,
+    feature_effects,
+    lists,
+    matrix,
+    pack,
+    swapped_scores,
+    tree_predictions,
+)
 from goalcast.operators.vocabulary import division_index
 from goalcast.sources.model_store import SavedModel
 
-# Two forests of 18 full trees of depth 18 have just under this many nodes.
-MAX_NODES = 2 * 18 * 2**19
+# What each Python worker may have to hold. Two forests of 18 full trees of depth 18 take about 600 MB.
+MAX_MODEL_BYTES = 640 << 20
 
 # The mean size of the random groups within which rows trade feature values.
 DONOR_GROUP_ROWS = 2_000
@@ -41,8 +49,10 @@ class Scorer:
         nodes = model.nodes.select(
             "side", "tree_no", "node_no", "prediction", "left_child", "right_child", "split_rule.*"
         )
-        if nodes.count() > MAX_NODES:
-            raise ValueError(f"the model has more than {MAX_NODES} nodes, which is too many to broadcast")
+        node_count, division_splits = nodes.agg(F.count("*"), F.count_if(F.col("num_categories") != -1)).first()
+        size = NODE_BYTES * node_count + len(self.divisions) * division_splits
+        if size > MAX_MODEL_BYTES:
+            raise ValueError(f"the model takes {size} bytes, which is too many to broadcast; use larger leaves")
         table = nodes.toArrow()
         by_side = {side: table.filter(pc.field("side") == side) for side in SIDES}
         if not all(map(len, by_side.values())):

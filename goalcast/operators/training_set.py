@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.functions.splits import fold_no, is_held_out
-from goalcast.operators.forests import ForestSettings, Outcome, Recipe, Trial
+from goalcast.operators.forests import DIVISION_INDEX, ForestSettings, Outcome, Recipe, Trial, laid_out
 from goalcast.operators.vectors import BASE_VECTOR
 from goalcast.operators.vocabulary import division_index, fit_vocabularies, with_team_indexes
 from goalcast.sources.model_store import MAX_DIVISIONS
-from goalcast.sources.scratch import stored
 from goalcast.sources.tables import collect_at_most
 
 DEFAULT_FOLDS = 3
@@ -20,42 +19,45 @@ TEST_STAGE = "test"
 
 
 class TrainingSet:
-    """Usable matches, one per `match_id`, kept in the shared folder and given their `division_index`.
+    """Usable matches, one per `match_id`, laid out for fitting and given their `division_index`.
 
     Vocabularies are fitted before any split. They say nothing about goals, and a rare division then
     cannot be unknown to the model just because all its matches were held out.
     """
 
-    def __init__(self, matches: DataFrame, index_teams: bool = False, partition_by: Sequence[str] = ()):
-        rows = stored(matches.hint("rebalance", *partition_by) if partition_by else matches, partition_by)
+    def __init__(self, matches: DataFrame, settings: ForestSettings = ForestSettings(), index_teams: bool = False):
+        self.settings = settings
+        rows = laid_out(matches, settings)
         by_frequency = rows.groupBy("division").count().orderBy(F.desc("count"), "division")
         self.divisions = [row.division for row in collect_at_most(by_frequency, MAX_DIVISIONS, "divisions")]
         if index_teams:
-            rows = stored(with_team_indexes(rows, fit_vocabularies(rows, {"team": "home_team"})), partition_by)
-        self.rows = rows.withColumn("division_index", division_index(F.col("division"), self.divisions))
+            rows = laid_out(with_team_indexes(rows, fit_vocabularies(rows, {"team": "home_team"})), settings)
+        self.rows = self.indexed(rows)
+        self.held_out = is_held_out(settings.seed)
+
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add `division_index` by this set's vocabulary."""
+        return rows.withColumn(DIVISION_INDEX, division_index(F.col("division"), self.divisions))
 
     @cached_property
     def vocabularies(self) -> DataFrame:
         """The team, result and division vocabularies to save with a model."""
         return fit_vocabularies(self.rows)
 
-    def recipe(self, settings: ForestSettings, columns: Sequence[str] = BASE_VECTOR) -> Recipe:
-        categories = {"division_index": len(self.divisions)} if "division_index" in columns else {}
-        return Recipe(columns, categories, settings)
+    def recipe(self, columns: Sequence[str] = BASE_VECTOR) -> Recipe:
+        return Recipe(columns, self.settings)
 
-    def split(self, seed: int) -> tuple[DataFrame, DataFrame]:
+    def split(self) -> tuple[DataFrame, DataFrame]:
         """The training and the test rows, 70/30."""
-        held_out = is_held_out(seed)
-        return self.rows.where(~held_out), self.rows.where(held_out)
+        return self.rows.where(~self.held_out), self.rows.where(self.held_out)
 
-    def holdout_trial(self, side: str, recipe: Recipe) -> Trial:
-        return Trial(side, recipe, *self.split(recipe.settings.seed))
+    def holdout_trial(self, side: str, recipe: Recipe, keep_forest: bool = False) -> Trial:
+        return Trial(side, recipe, self.rows, ~self.held_out, self.held_out, keep_forest)
 
     def fold_trials(self, side: str, recipe: Recipe, folds: int = DEFAULT_FOLDS) -> dict[str, Trial]:
         """One trial per fold of the training rows, named `fold_0` and so on. The test rows take no part."""
-        train, _ = self.split(recipe.settings.seed)
-        fold = fold_no(recipe.settings.seed, folds)
-        return {f"fold_{n}": Trial(side, recipe, train.where(fold != n), train.where(fold == n)) for n in range(folds)}
+        fold = F.when(~self.held_out, fold_no(self.settings.seed, folds))
+        return {f"fold_{n}": Trial(side, recipe, self.rows, fold != n, fold == n) for n in range(folds)}
 
 
 def mean_rmse(outcomes: Iterable[Outcome]) -> float | None:

@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 # Executors get this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What a node takes in the arrays of `pack`. A split on the division takes one more byte per division.
+NODE_BYTES = 30
+
 
 def pack(nodes: pa.Table, division_count: int) -> SimpleNamespace:
     """One side's nodes as flat arrays, with node numbers replaced by positions in those arrays."""
@@ -34,11 +37,11 @@ def pack(nodes: pa.Table, division_count: int) -> SimpleNamespace:
     return SimpleNamespace(
         roots=np.flatnonzero(nodes["node_no"].to_numpy() == 0),
         prediction=nodes["prediction"].to_numpy(),
-        feature=nodes["feature_index"].to_numpy(),
-        children=np.column_stack(children).ravel(),
+        feature=nodes["feature_index"].to_numpy().astype(np.int8),
+        children=np.column_stack(children).ravel().astype(np.int32),
         is_split=is_split,
         threshold=threshold,
-        rule_no=rule_no,
+        rule_no=rule_no.astype(np.int32),
         left_divisions=left_divisions,
     )
 

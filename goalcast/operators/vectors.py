@@ -52,7 +52,7 @@ def feature_vector(columns: Sequence[str], categories: Mapping[str, int] | None
     attributes = {"nominal": [], "numeric": []}
     for index, name in enumerate(columns):
         if name in categories:
-            attributes["nominal"].append({"idx": index, "name": name, "num_vals": max(categories[name], 2)})
+            attributes["nominal"].append({"idx": index, "name": name, "num_vals": categories[name]})
         else:
             attributes["numeric"].append({"idx": index, "name": name})
     described = {kind: listed for kind, listed in attributes.items() if listed}

@@ -6,13 +6,13 @@ from goalcast.columns import FEATURES, GOALS, MODEL_FEATURES, SIDES, TEAMS, both
 from goalcast.functions.odds import is_priced
 from goalcast.operators import experiments
 from goalcast.operators.features import match_features, warmed_up
+from goalcast.operators.forests import Encoding, Recipe
 from goalcast.operators.trees import tree_summary
 from goalcast.operators.vectors import (
     BASE_VECTOR,
     BUCKETED_ODDS_VECTOR,
     EXTENDED_VECTOR,
     ODDS_BUCKETS,
-    feature_vector,
     usable,
     with_odds_buckets,
 )
@@ -20,7 +20,7 @@ from goalcast.operators.vocabulary import with_index
 from goalcast.plans import forecast, train
 from goalcast.plans.predict import predict
 from goalcast.sources import versions
-from goalcast.sources.model_store import load_forest, load_model
+from goalcast.sources.model_store import forest_divisions, load_forest, load_model
 from goalcast.sources.scratch import new_folder
 from goalcast.sources.tables import read_table, table_path
 
@@ -63,11 +63,11 @@ def forest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     location = _trained_model(spark, data_dir)
     folder = versions.current(spark, location).folder
     holdout = spark.read.parquet(f"{folder}/holdout")
-    indexed = with_index(holdout, "division", load_model(spark, location).vocabulary("division"))
-    rows = indexed.select("match_id", *both_sides("prediction"), feature_vector(BASE_VECTOR))
+    rows = with_index(holdout, "division", load_model(spark, location).vocabulary("division"))
     for side in SIDES:
-        rows = load_forest(folder, side).setPredictionCol(f"{side}_reloaded").transform(rows)
-    return rows.drop("features")
+        encoded = Encoding(Recipe(), forest_divisions(spark, folder, side)).with_features(rows)
+        rows = load_forest(folder, side).setPredictionCol(f"{side}_reloaded").transform(encoded).drop("features")
+    return rows.select("match_id", *both_sides("prediction"), *both_sides("reloaded"))
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:

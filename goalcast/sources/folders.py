@@ -1,5 +1,8 @@
 """The few file system calls that Spark's readers and writers don't cover, on any Hadoop file system."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +39,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is there already."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def write_json(spark: SparkSession, path: str, value: dict | list) -> None:
+    """Create a small JSON file, and fail if it is there already."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as file:
+        file.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return json.loads(file.readAllBytes())

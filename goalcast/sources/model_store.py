@@ -1,6 +1,6 @@
 """Saving and loading models: two goal forests and the vocabularies they were trained with."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +21,7 @@ _MLLIB_NODES = (
     "leftChild: int, rightChild: int, "
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
 )
+_FOREST_DIVISIONS = "forest_divisions.json"
 VOCABULARY_FIELDS = "vocabulary string, label string, label_index int, label_count bigint"
 
 
@@ -55,9 +56,21 @@ def load_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(VOCABULARY_FIELDS).parquet(f"{folder}/vocabularies")
 
 
-def save_forests(spark: SparkSession, forests: Mapping[str, RandomForestRegressionModel], folder: str) -> None:
-    """Save each side's forest in a model folder, in MLlib's own format."""
+def save_forests(
+    spark: SparkSession,
+    forests: Mapping[str, RandomForestRegressionModel],
+    divisions: Mapping[str, Sequence[int]],
+    folder: str,
+) -> None:
+    """Save each side's forest in MLlib's own format, with the division index that each of its categories stands for."""
     side_by_side(spark, lambda side: forests[side].write().save(f"{folder}/forests/{side}"), forests)
+    folders.write_json(spark, f"{folder}/{_FOREST_DIVISIONS}", {side: list(divisions[side]) for side in divisions})
+
+
+def forest_divisions(spark: SparkSession, folder: str, side: str) -> list[int] | None:
+    """The division index of each of a forest's categories; None if the categories are the indexes themselves."""
+    path = f"{folder}/{_FOREST_DIVISIONS}"
+    return folders.read_json(spark, path).get(side) if folders.exists(spark, path) else None
 
 
 def load_forest(folder: str, side: str) -> RandomForestRegressionModel:
@@ -66,9 +79,13 @@ def load_forest(folder: str, side: str) -> RandomForestRegressionModel:
 
 def _read_nodes(spark: SparkSession, folder: str, side: str) -> DataFrame:
     node = F.col("nodeData")
+    left_values = node["split"]["leftCategoriesOrThreshold"]
+    if divisions := forest_divisions(spark, folder, side):
+        indexes = F.transform(left_values, lambda category: F.lit(divisions)[category.cast("int")].cast("double"))
+        left_values = F.when(node["split"]["numCategories"] == -1, left_values).otherwise(indexes)
     rule = F.struct(
         node["split"]["featureIndex"].alias("feature_index"),
-        node["split"]["leftCategoriesOrThreshold"].alias("left_values"),
+        left_values.alias("left_values"),
         node["split"]["numCategories"].alias("num_categories"),
     )
     stored = spark.read.schema(_MLLIB_NODES).parquet(f"{folder}/forests/{side}/data")
@@ -93,8 +110,8 @@ def read_model_folder(spark: SparkSession, folder: str) -> SavedModel:
 
 
 def load_model(spark: SparkSession, location: str) -> SavedModel:
-    """The model at a location: the current version of a training job, or `stored_trees` and `stored_labels`."""
-    if not folders.exists(spark, table_path(location, "stored_labels")):
+    """The model at a location: the version last published there, or else `stored_trees` and `stored_labels`."""
+    if versions.published(spark, location) or not folders.exists(spark, table_path(location, "stored_labels")):
         return read_model_folder(spark, versions.current(spark, location).folder)
     labels = read_table(spark, location, "stored_labels")
     vocabularies = labels.select("vocabulary", F.posexplode("label_list").alias("label_index", "label"))

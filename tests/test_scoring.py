@@ -80,7 +80,7 @@ def test_unused_features_and_unsplit_trees_have_no_importance(spark, tiny_model)
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, tiny_model, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_NODES", 6)
+    monkeypatch.setattr(scoring, "MAX_MODEL_BYTES", 6 * scoring.NODE_BYTES)
     with pytest.raises(ValueError, match="too many to broadcast"):
         Scorer(load_model(spark, tiny_model))
 

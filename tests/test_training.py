@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +19,14 @@ from goalcast.operators.scoring import Scorer, score_matches
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.trees import feature_importance, tree_summary
 from goalcast.operators.vectors import BASE_VECTOR, EXTENDED_VECTOR
-from goalcast.plans import train
+from goalcast.plans import forecast, train
 from goalcast.plans.encode import assemble_archive
 from goalcast.queries import features, sql_parts, training
 from goalcast.sources import versions
 from goalcast.sources.model_store import load_forest, load_model
 from goalcast.sources.tables import table_path
 from tests.odd_rows import result
-from tests.support import assert_same_rows, data_dir, frame, run_sql, write_rows
+from tests.support import assert_same_rows, data_dir, frame, read_rows, run_sql, write_rows
 
 SMALL = ForestSettings(trees=3, max_depth=3)
 
@@ -215,8 +216,8 @@ def test_tuning_publishes_the_candidate_with_the_least_error(spark, sample, tmp_
 
 
 def test_tuning_breaks_ties_towards_the_smaller_forest(spark):
-    data = TrainingSet(frame(spark, "training_matches", invented_matches(60, fthg=2)))
-    search, _ = experiments.search_forest_size(data, "home", (3, 2), (2, 1), SMALL)
+    data = TrainingSet(frame(spark, "training_matches", invented_matches(60, fthg=2)), SMALL)
+    search, _ = experiments.search_forest_size(data, "home", (3, 2), (2, 1))
     assert [row[:2] for row in search.where("chosen").collect()] == [(2, 1)]
 
 
@@ -250,7 +251,8 @@ def test_a_backtest_learns_from_earlier_seasons_only(spark):
 def test_a_forest_can_be_fitted_on_fewer_matches_than_there_are_divisions(spark):
     seasons = [201617] + [201718] * 8 + [201819] * 40
     rows = [row | {"season": seasons[n], "division": f"D{n}"} for n, row in enumerate(invented_matches(49))]
-    tested = experiments.season_backtest(frame(spark, "training_matches", rows), SMALL).toPandas()
+    settings = replace(SMALL, bootstrap=False)
+    tested = experiments.season_backtest(frame(spark, "training_matches", rows), settings).toPandas()
     assert sorted(tested.train_rows) == [1, 1, 9, 9] and (tested.test_rmse <= 3).all()
     assert (tested[tested.side == "away"].test_rmse == 0).all()
 
@@ -319,3 +321,79 @@ def test_assembled_vectors_hold_the_columns_and_mark_the_division_as_a_category(
     quarantined = spark.read.parquet(str(Path(versions.current(spark, str(tmp_path)).folder, "quarantine")))
     assert len(rows) + quarantined.count() == len(run_sql(odd_dir, "SELECT DISTINCT match_id FROM training_matches"))
     assert set(quarantined.agg(F.collect_set("reason")).first()[0]) == {"no_division", "bad_goals", "bad_input"}
+
+
+def test_default_trees_reach_the_depth_limit_with_the_same_leaf_size_on_any_input(spark, sample):
+    trees = training.fit_goal_forests(spark, sample).toPandas()
+    assert len(trees) == 36 and trees.tree_depth.max() == 18 and trees.smallest_leaf_rows.min() == 10
+    assert (trees.node_count == 2 * trees.leaf_count - 1).all()
+
+
+def test_exported_nodes_form_whole_trees(spark, sample):
+    nodes = {(row.tree_no, row.node_no): row for row in training.forest_nodes(spark, sample).collect()}
+    children = []
+    for (tree_no, _), node in nodes.items():
+        if node.feature_name is not None:
+            left, right = nodes[tree_no, node.left_child], nodes[tree_no, node.right_child]
+            children += [left[:2], right[:2]]
+            assert min(left.prediction, right.prediction) <= node.prediction <= max(left.prediction, right.prediction)
+            assert (node.feature_name == "division") == (node.threshold is None) == (node.left_divisions is not None)
+    assert sorted(children + [(tree_no, 0) for tree_no in range(18)]) == sorted(nodes)
+
+
+def test_the_division_stays_a_category_with_as_many_divisions_as_matches(spark, tmp_path):
+    rows = [row | {"division": f"D{n}"} for n, row in enumerate(invented_matches(30))]
+    archive, model = write_rows(tmp_path / "archive.parquet", "training_matches", rows), str(tmp_path / "model")
+    train.train_on_archive(spark, archive, model, ForestSettings(min_leaf_rows=3))
+    nodes = spark.read.parquet(f"{versions.current(spark, model).folder}/nodes")
+    splits = nodes.where("feature_name = 'division'").collect()
+    assert splits and all(split.left_divisions and split.threshold is None for split in splits)
+
+
+def test_a_fit_has_as_many_tasks_as_its_settings_say(spark):
+    data = TrainingSet(frame(spark, "training_matches", invented_matches(200)), ForestSettings(partitions=5))
+    assert data.split()[0].select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_the_default_backtest_is_accurate_in_every_season(spark, sample):
+    rows = training.season_backtest(spark, sample).toPandas()
+    assert len(rows) == 8 and min(rows.train_rows.min(), rows.test_rows.min()) >= 300
+    assert_beats_baseline(rows.test_rmse, rows.baseline_rmse, at_most=1.15)
+    assert_beats_baseline(rows.test_rmse.mean(), rows.baseline_rmse.mean())
+
+
+def test_the_default_search_tries_six_sizes_and_picks_a_good_one(spark, sample):
+    search = training.tune_forest(spark, sample).toPandas()
+    (chosen,) = search[search.chosen].itertuples()
+    assert search.cv_rmse.nunique() == 6 and chosen.cv_rmse == search.cv_rmse.min()
+    assert_beats_baseline(chosen.test_rmse, chosen.baseline_rmse)
+
+
+def test_the_default_feature_selection_keeps_its_accuracy(spark, sample):
+    steps = training.select_features(spark, sample).toPandas().sort_values("step_no")
+    (chosen,) = steps[steps.chosen].itertuples()
+    assert list(steps.feature_count) == [25, 17, 11, 7, 4]
+    assert chosen.validation_rmse <= 1.005 * steps.validation_rmse.min()
+    assert_beats_baseline(chosen.validation_rmse, chosen.baseline_rmse)
+
+
+def test_forests_per_division_beat_the_mean_on_the_largest_sample(spark):
+    rows = training.division_models(spark, data_dir("sf0.1")).toPandas()
+    for errors in (rows.own_rmse, rows.pooled_rmse):
+        assert 0.7 <= (errors / rows.baseline_rmse).mean() <= 1
+
+
+def test_more_fixtures_leave_the_other_forecasts_as_they_are(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    results, fixtures = table_path(folder, "match_results"), read_rows(folder, "upcoming_fixtures")
+
+    def forecasts(name: str, rows: list[dict]):
+        path = write_rows(tmp_path / f"{name}.parquet", "upcoming_fixtures", rows)
+        return forecast.forecast(spark, results, path, str(tmp_path / name), settings=SMALL)
+
+    before = forecasts("before", fixtures)
+    divisions = load_model(spark, str(tmp_path / "before")).divisions
+    rarer = [row for row in fixtures if row["division"] != divisions[0]]
+    more = [row | {"match_id": -n} for n, row in enumerate(rarer * 40, 1)]
+    assert_same_rows(forecasts("after", fixtures + more).where("match_id >= 0"), before)
+    assert load_model(spark, str(tmp_path / "after")).divisions == divisions
