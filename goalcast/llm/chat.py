@@ -13,6 +13,7 @@ from operator import add, itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from goalcast.llm.batches import slices
@@ -119,8 +120,7 @@ def read_back_digests(segments: DataFrame) -> DataFrame:
             yield pa.record_batch(list(zip(*some)), _DIGESTS)
 
     ordered = segments.select("conv_id", "segment", "formatted", "loss_spans").repartition("conv_id")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return ordered.sortWithinPartitions("conv_id", "segment").mapInArrow(digest_all, schema)
+    return ordered.sortWithinPartitions("conv_id", "segment").mapInArrow(digest_all, from_arrow_schema(_DIGESTS))
 
 
 def _piece(text: Column, loss: Column | bool = False) -> Column:

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARTS_TYPE = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS_TYPE = (
+    "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+)
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
 # Every control string starts in one of these ways. Escaping puts one more backslash after the first character.

@@ -227,7 +227,8 @@ def _plausible_pairs(members: DataFrame, partners: DataFrame, differing: str, si
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         bitmap = [F.col("parity")[word].alias(f"parity{word}") for word in range(PARITY_WORDS)]
-        return rows.select("bucket", "node", "n_shingles", "reach", F.col(differing).alias("group"), *bitmap).alias(name)
+        group = F.col(differing).alias("group")
+        return rows.select("bucket", "node", "n_shingles", "reach", group, *bitmap).alias(name)
 
     differences = sum(F.expr(f"bit_count(a.parity{word} ^ b.parity{word})") for word in range(PARITY_WORDS))
     allowed = (100 - similarity.percent) * F.expr("a.n_shingles + b.n_shingles")

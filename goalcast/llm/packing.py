@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from goalcast.llm.batches import slices
 from goalcast.llm.corpus import whole_text
@@ -53,7 +54,7 @@ def cut_pieces(
             yield pa.record_batch(list(zip(*(piece for row in rows for piece in pieces_of(*row)))), _PIECES)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    pieces = texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = texts.mapInArrow(cut, from_arrow_schema(_PIECES))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

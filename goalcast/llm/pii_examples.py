@@ -61,7 +61,8 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0)
         alphabets = {"#": "0123456789", "%": "0123456789abcdef", "~": "aeilnorstu"}
         options = constant({mark: list(letters) for mark, letters in alphabets.items()}, "map<string, array<string>>")
         marks = F.split(draw(purpose, formats), "")
-        return F.array_join(F.transform(marks, lambda mark, i: F.coalesce(draw(purpose, options[mark], i + 1), mark)), "")
+        characters = F.transform(marks, lambda mark, i: F.coalesce(draw(purpose, options[mark], i + 1), mark))
+        return F.array_join(characters, "")
 
     families = [{"kind": kind, "formats": formats, "openings": openings} for kind, formats, openings in _FAMILIES]
     family_type = "array<struct<kind: string, formats: array<string>, openings: array<string>>>"

@@ -104,7 +104,7 @@ def labelled_candidates(annotated: DataFrame) -> DataFrame:
         same_place = (span["start"] == candidate["start"]) & (span["end"] == candidate["end"])
         return same_place & (span["kind"] == F.lit(list(KINDS))[candidate["kind"]])
 
-    return annotated.select("text", "spans", F.explode(found_by_any(whole_text(), GENERATORS)).alias("candidate")).select(
+    return annotated.withColumn("candidate", F.explode(found_by_any(whole_text(), GENERATORS))).select(
         candidate["kind"].alias("kind"),
         features(candidate).alias("values"),
         F.exists("spans", is_candidate).eqNullSafe(True).cast("double").alias("label"),

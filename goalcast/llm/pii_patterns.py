@@ -56,10 +56,12 @@ STRICT_PATTERNS = (
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(8, 15)),
 )
 
+_MAILBOX = r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+"
+_LABEL = r"[\w-]{1,63}+"
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 GENERATORS = (
-    Pattern("email", rf"(?<![\p{{L}}\w.%+-])[\p{{L}}\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}+"),
+    Pattern("email", f"{_MAILBOX}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}+"),
     Pattern("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     Pattern("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"),
     Pattern("card", r"(?<![0-9])[0-9]{12,19}(?![0-9])"),

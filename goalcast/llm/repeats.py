@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.llm.batches import slices
@@ -130,7 +130,8 @@ def _with_bytes(docs: DataFrame, segments: DataFrame) -> DataFrame:
     """The segments as (key, start, anchor, data), once each even if their document is a repeated row."""
     spans = segments.groupBy("key").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans"))
     cut = let(
-        _bytes(F.col("row.text")), lambda data: F.transform("spans", lambda span: span.withField("data", _cut(data, span)))
+        _bytes(F.col("row.text")),
+        lambda data: F.transform("spans", lambda span: span.withField("data", _cut(data, span))),
     )
     return join_spans(docs, spans, "inner").select("key", F.inline(cut)).drop("end").distinct()
 

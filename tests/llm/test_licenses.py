@@ -61,7 +61,8 @@ def test_key_phrases_must_all_stand_near_their_relative_positions(spark):
 
 
 def test_a_phrase_is_posted_under_its_rarest_words():
-    postings = rare_word_postings([KeyPhrase(0, 0, ("under", "the", "mit", "license"))], {"the": 9, "under": 5, "mit": 1})
+    phrase = KeyPhrase(0, 0, ("under", "the", "mit", "license"))
+    postings = rare_word_postings([phrase], {"the": 9, "under": 5, "mit": 1})
     assert postings == {"license": [{"phrase": 0, "offset": 3}], "mit": [{"phrase": 0, "offset": 2}]}
 
 
