@@ -153,7 +153,8 @@ _NUMBERS_PARSE = " AND ".join(
 
 LEAGUE_RECORDS = rf"""file_lines AS (
     SELECT file_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
-    FROM (SELECT file_path, string_split_regex(csv_text, '\r?\n') AS lines FROM league_files)),
+    FROM (SELECT file_path, string_split_regex(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+          FROM league_files)),
 split_lines AS (
     SELECT *, line_no > min(line_no) OVER (PARTITION BY file_path) AS is_record,
            list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1), lambda f: trim(f, '"')) AS fields

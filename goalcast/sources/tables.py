@@ -43,6 +43,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def is_table(location: str) -> bool:
+    """Where a job takes either a table or text files, a location that ends in `.parquet` is the table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder with the schema of the named table."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)

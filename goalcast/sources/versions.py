@@ -55,8 +55,13 @@ def current(spark: SparkSession, location: str) -> Version:
     return versions[-1]
 
 
+def tagged(spark: SparkSession, location: str, tag: str) -> Version | None:
+    """The newest published version with the tag, if any."""
+    return next((version for version in reversed(published(spark, location)) if version.tag == tag), None)
+
+
 def has_tag(spark: SparkSession, location: str, tag: str) -> bool:
-    return any(version.tag == tag for version in published(spark, location))
+    return tagged(spark, location, tag) is not None
 
 
 @contextmanager

@@ -17,6 +17,8 @@ from goalcast.sources.tables import SCHEMAS, table_path
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -42,7 +44,7 @@ def read_rows(folder: str, table: str) -> list[dict]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in [*SCHEMAS, "file_revisions"]:
             if os.path.exists(table_path(folder, table)):
                 connection.read_parquet(table_path(folder, table)).create_view(table)
         return pa.table(connection.sql(sql))
