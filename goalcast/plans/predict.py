@@ -12,15 +12,16 @@ from goalcast.sources.tables import read_as, write_table
 from goalcast.sources.versions import publishing
 
 
-def predict(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+def predict(spark: SparkSession, requests: str, model: str, output: str, body_per_file: bool = False) -> DataFrame:
     """Answer each request with both sides' expected goals, and return one row per accepted fixture.
 
-    `requests` is a Parquet table of requests or text files with one JSON body per line. `model` is where a
-    training job published, or a folder with `stored_trees` and `stored_labels` tables. The output holds
-    `predictions`, one JSON line per accepted request under `responses`, and a `quarantine` of the rest.
+    `requests` is a Parquet table of requests, or text files with one JSON body per line or, with `body_per_file`,
+    per file. `model` is where a training job published, or a folder with `stored_trees` and `stored_labels` tables.
+    The output holds `predictions`, one JSON line per accepted request under `responses`, and a `quarantine`.
     """
     scorer = Scorer(load_model(spark, model))
-    checked = check_requests(read_requests(spark, requests).select("request_id", "body"), scorer.divisions)
+    bodies = read_requests(spark, requests, body_per_file).select("request_id", "body")
+    checked = check_requests(bodies, scorer.divisions)
     with publishing(spark, output) as folder, cached(checked):
         predicted = write_table(predictions(checked, scorer), f"{folder}/predictions")
         rejected(checked).write.parquet(f"{folder}/quarantine")

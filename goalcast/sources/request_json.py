@@ -4,15 +4,18 @@ A request body is *readable* if it is strict JSON and either one fixture object
 fixture objects. A response is `{"predictions": [...]}`.
 """
 
+import math
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goalcast.columns import HEADERS, INPUTS
 from goalcast.functions.numbers import finite_or_null
 from goalcast.functions.reuse import computed_once
-from goalcast.sources.tables import read_as
+from goalcast.sources.tables import is_table, read_as
+from goalcast.sources.text_files import WHOLE_FILE_BYTES, lines_of, read_text_files, without_mark
 
 # The JSON field that carries each column, in a fixture and in a prediction.
 LABEL_FIELDS = {"division": "div", "home_team": "homeTeam", "away_team": "awayTeam"}
@@ -24,25 +27,38 @@ PREDICTION_FIELDS = {
     "away_team_score": "awayTeamScore",
 }
 REQUEST_ID_FIELD = "requestId"
+MATCH_ID_FIELD = "matchId"
 
 _WHITE_SPACE = " \t\r\n"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# A word that no caller can know, and so no body can hold. It marks what this module puts around and into a body.
+_MARK = f"m{uuid.uuid4().hex}"
+_ERROR = f"error_{_MARK}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:[^-"0-9]++|"{_STRING_REST})*+)([-+.0-9eE]++)'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a parse through a lambda lets `use` mention it several times at the cost of one."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _parse_strictly(text: Column, sql_type: str, use: Callable[[Column], Column]) -> Column:
     """`use` applied to the parsed text, if that is exactly one JSON value of the type; else null.
 
-    On its own `from_json` ignores whatever follows the first value. Inside an array, with a null after it,
-    such trailing text is either a syntax error or one element too many.
+    On its own `from_json` ignores whatever follows the first value. So the text is put into an array before a
+    marked element, which has to come out second and last. Text that closes the array itself leaves that out.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{sql_type}>, error string", _STRICT)
+    last = f'[{{"{LABEL_FIELDS["division"]}":"{_MARK}"}}]'
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{last}]}}"))
 
     def unframe(frame: Column) -> Column:
-        return F.when(frame["error"].isNull() & (F.array_size(frame["items"]) == 2), use(frame["items"][0]))
+        items = frame[_MARK]
+        is_whole = (F.array_size(items) == 2) & F.get(items, 1).cast("string").contains(_MARK)
+        return F.when(frame[_ERROR].isNull() & is_whole, use(items[0]))
 
-    # Passing the parse through a lambda lets `unframe` mention it several times at the cost of one.
-    return F.transform(F.array(parsed), unframe)[0]
+    return _bound(F.from_json(framed, f"{_MARK} array<{sql_type}>, {_ERROR} string", _STRICT), unframe)
 
 
 def is_json(body: Column) -> Column:
@@ -63,27 +79,51 @@ def _read_objects(body: Column, field_types: dict[str, str], convert: Callable[[
     return _parse_strictly(as_array, f"array<struct<{fields}>>", converted)
 
 
+def _quickly_or_marked(quickly: Column, pattern: str, marked: str, read: Callable[[Column], Column]) -> Column:
+    """The quick reading of `body` where it leaves no doubt, and else `read` of the body with marks put in.
+
+    A quick reading fails as a whole on one value of the wrong type, and spells any other value given for a name
+    in its own way. Only few bodies need the second reading.
+    """
+
+    def in_doubt(fixture: Column) -> Column:
+        names = F.concat_ws("\n", *[fixture[name] for name in LABEL_FIELDS])
+        return names.rlike(r'(?m)^(?:[-0-9"{\[]|true$|false$)')
+
+    body = F.col("body")
+    again = F.when(is_json(body), _bound(F.regexp_replace(body, pattern, marked), read))
+    return _bound(quickly, lambda fixtures: F.when(~F.exists(fixtures, in_doubt), fixtures).otherwise(again))
+
+
 def with_fixtures(requests: DataFrame) -> DataFrame:
-    """Add `fixtures`: an array of `division`, `home_team`, `away_team` and `inputs`; null if not readable.
+    """Add `fixtures`: an array of `division`, `home_team`, `away_team`, `match_id` and `inputs`; null if not readable.
 
-    `inputs` holds the 18 model inputs, each null unless it is a finite JSON number. They are read as
-    doubles. The few bodies where that fails are read again with variants, which are slower but keep a bad
-    value from spoiling its neighbours.
+    `inputs` holds the 18 model inputs, each null unless it is a finite JSON number. A name that is no string stands
+    for its JSON text without white space. `match_id` is the optional `matchId`.
     """
 
-    def read(input_type: str, as_double: Callable[[Column], Column]) -> Column:
+    def read(body: Column, input_type: str, as_double: Callable, as_text: Callable) -> Column:
         def typed(fixture: Column) -> Column:
-            labels = [fixture[field].alias(name) for name, field in LABEL_FIELDS.items()]
+            labels = [as_text(fixture[field]).alias(name) for name, field in LABEL_FIELDS.items()]
+            match_id = as_text(fixture[MATCH_ID_FIELD]).try_cast("bigint")
             values = F.array(*[fixture[field] for field in INPUT_FIELDS.values()])
             inputs = F.transform(values, lambda value: finite_or_null(as_double(value)))
-            return F.struct(*labels, inputs.alias("inputs"))
+            return F.struct(*labels, match_id.alias("match_id"), inputs.alias("inputs"))
+
+        texts = dict.fromkeys([*LABEL_FIELDS.values(), MATCH_ID_FIELD], "string")
+        return _read_objects(body, texts | dict.fromkeys(INPUT_FIELDS.values(), input_type), typed)
 
-        types = dict.fromkeys(LABEL_FIELDS.values(), "string") | dict.fromkeys(INPUT_FIELDS.values(), input_type)
-        return _read_objects(F.col("body"), types, typed)
+    # For the second reading every number becomes a marked string, so no field can fail and spellings survive.
+    def number(value: Column) -> Column:
+        return F.when(value.startswith(_MARK), F.replace(value, F.lit(_MARK)).try_cast("double"))
 
-    # As JSON text a string keeps its quotes, so "1.5" doesn't pass for a number.
-    carefully = read("variant", lambda value: F.to_json(value).try_cast("double"))
-    fixtures = F.coalesce(read("double", lambda value: value), carefully)
+    def as_written(value: Column) -> Column:
+        return F.regexp_replace(value, f'"?{_MARK}"?', "")
+
+    quickly = read(F.col("body"), "double", lambda value: value, lambda value: value)
+    fixtures = _quickly_or_marked(
+        quickly, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"', lambda body: read(body, "string", number, as_written)
+    )
     return requests.withColumn("fixtures", computed_once(fixtures))
 
 
@@ -98,27 +138,42 @@ def fixture_table(requests: DataFrame) -> DataFrame:
 def fixture_names(requests: DataFrame) -> DataFrame:
     """Each fixture's division and teams where they are JSON strings, else null. Repeated requests count once."""
 
-    def text(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    def read(body: Column, text: Callable[[Column], Column]) -> Column:
+        def names(fixture: Column) -> Column:
+            return F.struct(*[text(fixture[field]).alias(name) for name, field in LABEL_FIELDS.items()])
 
-    def names(fixture: Column) -> Column:
-        return F.struct(*[text(fixture[field]).alias(name) for name, field in LABEL_FIELDS.items()])
+        return _read_objects(body, dict.fromkeys(LABEL_FIELDS.values(), "string"), names)
 
-    fixtures = _read_objects(F.col("body"), dict.fromkeys(LABEL_FIELDS.values(), "variant"), names)
+    def unmarked(value: Column) -> Column:
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+
+    quickly = read(F.col("body"), lambda value: value)
+    fixtures = _quickly_or_marked(quickly, _NEXT_STRING_VALUE, f"$1{_MARK}$2", lambda body: read(body, unmarked))
     rows = requests.select("request_id", F.posexplode(fixtures).alias("fixture_no", "names"))
     return rows.select("request_id", "fixture_no", "names.*").distinct()
 
 
-def read_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Requests from a `.parquet` table, or else from text files with one body per line.
-
-    A line is identified by its `requestId` field if it has one, and by the hash of its text otherwise.
-    """
-    if location.rstrip("/").endswith(".parquet"):
+def read_requests(spark: SparkSession, location: str, body_per_file: bool = False) -> DataFrame:
+    """Requests from a `.parquet` table, or else from text files with one body per line or per file."""
+    if is_table(location):
         return read_as(spark, location, "prediction_requests")
-    bodies = spark.read.text(location).toDF("body").where(F.col("body") != "")
-    stated_id = F.get_json_object("body", f"$.{REQUEST_ID_FIELD}").try_cast("bigint")
-    return bodies.select(F.coalesce(stated_id, F.xxhash64("body")).alias("request_id"), "body")
+    whole, split = read_text_files(spark, location, whole_file_bytes=math.inf if body_per_file else WHOLE_FILE_BYTES)
+    requests = file_requests(whole, body_per_file)
+    return requests if split is None else requests.unionByName(_identified(split))
+
+
+def file_requests(files: DataFrame, body_per_file: bool) -> DataFrame:
+    """The requests in a batch or stream of (file_path, text), with any other columns of the files."""
+    text = F.col("text")
+    bodies = F.posexplode(F.array(without_mark(text)) if body_per_file else lines_of(text)).alias("line_no", "line")
+    return _identified(files.select("*", bodies).drop("text").withColumn("line_no", F.col("line_no").cast("long") + 1))
+
+
+def _identified(lines: DataFrame) -> DataFrame:
+    """A request is known by its `requestId` field if it has one, and otherwise by its file, line and text."""
+    stated_id = F.get_json_object("line", f"$.{REQUEST_ID_FIELD}").try_cast("bigint")
+    identity = {"request_id": F.coalesce(stated_id, F.xxhash64("file_path", "line_no", "line")), "body": F.col("line")}
+    return lines.where(F.col("line") != "").withColumns(identity).drop("file_path", "line_no", "line")
 
 
 def write_requests(fixtures: DataFrame, folder: str) -> None:
@@ -128,6 +183,21 @@ def write_requests(fixtures: DataFrame, folder: str) -> None:
     renamed.write.json(folder, ignoreNullFields=False)
 
 
+def write_matchday_requests(fixtures: DataFrame, folder: str) -> None:
+    """Write the fixtures of each division and day as one request file: an indented array, with each `matchId`.
+
+    Brackets and commas go out with the fixtures' own lines, so no request is ever gathered in memory.
+    """
+    fields = {"match_id": MATCH_ID_FIELD} | LABEL_FIELDS | INPUT_FIELDS
+    element = F.to_json(F.struct(*[F.col(name).alias(field) for name, field in fields.items()]))
+    in_request = Window.partitionBy("request").orderBy("match_id")
+    opening = F.when(F.lag("match_id").over(in_request).isNull(), "[\n  ").otherwise("  ")
+    closing = F.when(F.lead("match_id").over(in_request).isNull(), "\n]").otherwise(",")
+    named = fixtures.withColumn("request", F.concat_ws("-", "match_date", F.md5("division")))
+    lines = named.select("request", F.concat(opening, element, closing))
+    lines.write.partitionBy("request").option("maxRecordsPerFile", 0).text(folder)
+
+
 def responses(predictions: DataFrame, key: str, order: str) -> DataFrame:
     """One `response` per `key`, listing by `order` its rows that have both scores, and their count.
 

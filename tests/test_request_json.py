@@ -6,7 +6,7 @@ import random
 
 from goalcast.columns import INPUTS
 from goalcast.operators.requests import check_requests
-from goalcast.sources.request_json import INPUT_FIELDS, LABEL_FIELDS, fixture_table
+from goalcast.sources.request_json import INPUT_FIELDS, LABEL_FIELDS, fixture_names, fixture_table
 from tests.odd_rows import fixture, request
 from tests.support import assert_same_rows, frame
 
@@ -16,6 +16,7 @@ GOOD = json.dumps(fixture(note={"list": [1, "a\\b", None]}))
 TRICKY = [
     *(GOOD + tail for tail in (" x", ",", "}", "]", ",{}", "],[{}", "]]}", ',"a":1', "\x00")),
     *(f"[{GOOD}]{tail}" for tail in (",null", "]", "]}", ",[]", "\r\n")),
+    *(f"[{GOOD}]{tail}" for tail in (",null]} garbage", ',null],"x":[1', ',[{"div":"x"}]]}', f'],"items":[[{GOOD}]')),
     *(GOOD.replace("1.25", value, 1) for value in ("NaN", "-Infinity", "1e999", "01", "+1", "1.", ".5", "1E2", "-0.0")),
     *(GOOD.replace("1.25", value, 1) for value in ("1" + "0" * 50, "0.1234567890123456789012")),
     *(GOOD.replace("1.25", value, 1) for value in ('"NaN"', '"1.5"', '""', "true", '{"a":1,"a":2}')),
@@ -90,3 +91,17 @@ def test_bodies_are_read_exactly_as_a_strict_parser_reads_them(spark):
             for fixture_no, row in enumerate(fixtures)
         ],
     )
+
+
+def test_a_bad_field_spoils_nothing_else_and_names_keep_their_spelling(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    others = ["1.50", "1e2", "1e999", "-0", "true", '{"a":1,"a":2.0}', '[1E+2,"3\\"4"]']
+    strings = ['"1.50"', '"true"', '"1860 \\"Reds\\": 2"']
+    bodies = [GOOD.replace('"Alpha"', name) for name in others + strings]
+    bodies.append(f"""[{GOOD}, {GOOD.replace("1.25", '{"a":1,"a":2}', 1)}]""")
+    requests = frame(spark, "prediction_requests", [request(n, body) for n, body in enumerate(bodies)])
+    texts = [*map(json.loads, strings), "Alpha", "Alpha"]
+    assert [row.home_team for row in sorted(fixture_table(requests).collect())] == others + texts
+    assert [row.home_team for row in sorted(fixture_names(requests).collect())] == [None] * len(others) + texts
+    statuses = [row.status for row in check_requests(requests, ["VR3"]).orderBy("request_id").collect()]
+    assert statuses == ["accepted"] * (len(bodies) - 1) + ["bad_input"]
