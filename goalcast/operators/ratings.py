@@ -14,24 +14,25 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from goalcast.columns import LEAGUE, TEAM_SEASON, TEAMS
-from goalcast.operators.ordering import group_limit, in_oversized_group
+from goalcast.columns import LEAGUE, TEAM_SEASON
+from goalcast.operators.groups import between_named_teams, team_groups
+from goalcast.operators.ordering import group_limit
 from goalcast.operators.results import appearances, played
-from goalcast.sources.scratch import stored
+from goalcast.sources.scratch import cached, stored
 
 PRIOR_GOALS = 5.0
 TOLERANCE = 0.001
 MAX_ITERATIONS = 1_000
 REMEMBERED_SWEEPS = 10
 
-# A match costs a task far less here than in a window, so a league may be this many times the group limit.
-_GROUP_LIMITS_PER_TASK = 4
-_MAX_LOG_RATING = 50.0
-_RATINGS = "division string, season int, team string, match_count bigint, attack double, defence double"
+_MAX_LOG_GOALS = 50.0
+_KEYS = list(TEAM_SEASON)
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,43 +41,88 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def team_ratings(results: DataFrame) -> DataFrame:
     """Each team's `attack` and `defence` per division and season. A high defence means many goals conceded.
 
-    A league that is small enough for a task is solved there. Larger ones are solved together by joins.
+    Teams are dealt into *blocks* of bounded size, along their competition groups. In a *sweep*, tasks solve each
+    block's equations exactly, given a guess at the part of each denominator that lies `outside` the block, and one
+    join then works out what that part has become. The next guess is the blend of recent sweeps whose errors cancel
+    best (Anderson acceleration). Only the errors' dot products leave the cluster.
     """
-    matches = played(results).drop("match_date")
-    is_large = in_oversized_group(results, LEAGUE, _GROUP_LIMITS_PER_TASK * group_limit(results.sparkSession))
-    if is_large is None:
-        return _rate_in_tasks(matches)
-    return _rate_in_tasks(matches.where(~is_large)).unionByName(_rate_by_joins(matches.where(is_large)))
-
-
-def _rate_in_tasks(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*LEAGUE).applyInArrow(_rate_league, _RATINGS)
-
+    teams, crossings = _blocks(stored(played(results).drop("match_date").distinct()))
+    none_yet = F.array().cast("array<array<double>>")
+    state = teams.withColumns({"outside": F.lit([PRIOR_GOALS] * 2), "errors": none_yet, "outcomes": none_yet})
+    products = np.empty((0, 0))
+    with cached(crossings):
+        for _ in range(MAX_ITERATIONS):
+            rated_schema = state.withColumn("ratings", F.col("outside")).schema.toNullable()
+            rated = stored(state.groupBy("block").applyInArrow(_rate_block, rated_schema))
+            state = _with_outcome(rated, crossings)
+            newest = F.element_at("errors", -1)
+            dots = [F.sum(sum(F.col("errors")[n][k] * newest[k] for k in (0, 1))) for n in range(len(products) + 1)]
+            worst_gap, *latest = state.agg(F.max("gap"), *dots).first()
+            if worst_gap is None or worst_gap <= TOLERANCE * PRIOR_GOALS:
+                return rated.selectExpr(*_KEYS, "match_count", "ratings[0] AS attack", "ratings[1] AS defence")
+            products = _remember(products, np.array(latest))
+            state = _with_next_guess(state.drop("gap", "ratings"), _blend(products))
+    raise ArithmeticError("the team ratings did not settle")
 
-def _rate_league(league: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    matches = rows.take(np.unique(rows["match_id"], return_index=True)[1])
-    teams = pa.concat_arrays([matches[column].combine_chunks() for column in TEAMS]).dictionary_encode()
-    names, team = teams.dictionary, teams.indices.to_numpy().astype(np.intp)
-    goals = np.array([matches["fthg"], matches["ftag"]], dtype=float)
-    base = np.repeat(goals.mean(axis=1), len(matches))
-    attack, defence = np.split(_newton(team, len(names) + np.roll(team, len(matches)), base, goals.ravel()), 2)
-    keys = {name: pa.repeat(value, len(names)) for name, value in zip(LEAGUE, league)}
-    return pa.table(dict(keys, team=names, match_count=np.bincount(team), attack=attack, defence=defence))
 
+def _blocks(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each team with its `block`, its `goals` and its `meetings` within the block; and the meetings across blocks.
 
-def _newton(attack: np.ndarray, defence: np.ndarray, base: np.ndarray, goals: np.ndarray) -> np.ndarray:
-    """All ratings of a league, given for each side of each match which two of them met, its base and its goals."""
-    size = defence.max() + 1
+    Here and below, a pair of values holds the attack's first and the defence's second.
+    """
+    means = stored(matches.groupBy(*LEAGUE).agg(F.array(F.avg("fthg"), F.avg("ftag")).alias("means")))
+    games = appearances(matches.join(means, list(LEAGUE)))
+    bases = F.when(F.col("at_home"), F.col("means")).otherwise(F.reverse("means"))
+    meetings = games.groupBy(*_KEYS, "opponent").agg(F.array(F.sum(bases[0]), F.sum(bases[1])).alias("bases"))
+    goals = F.array(*[PRIOR_GOALS + F.sum(name) for name in ("scored", "conceded")])
+    totals = games.groupBy(*_KEYS).agg(F.count("*").alias("match_count"), goals.alias("goals"))
+    teams = stored(totals.join(team_groups(between_named_teams(matches)), _KEYS, "left"))
+
+    limit = group_limit(matches.sparkSession)
+    parts = stored(teams.groupBy("group_id").agg(F.ceil(F.sum("match_count") / limit).alias("parts")))
+    part = F.xxhash64(*LEAGUE, "group_id", F.pmod(F.xxhash64("team"), "parts"))
+    # Small groups share a block, which spares tasks many tiny calls.
+    blocks = max(matches.sparkSession.sparkContext.defaultParallelism, 8 * matches.count() // limit)
+    block = F.pmod(part, F.lit(blocks)).alias("block")
+    teams = stored(teams.join(parts, "group_id", "left").select(*totals.columns, block))
+
+    places = teams.select(*_KEYS, "block")
+    placed = meetings.join(places, _KEYS).join(places.toDF(*LEAGUE, "opponent", "their_block"), [*LEAGUE, "opponent"])
+    placed = stored(placed.select(*meetings.columns, F.expr("block = their_block AS inside")))
+    inner = placed.where("inside").groupBy(*_KEYS).agg(F.collect_list(F.struct("opponent", "bases")).alias("meetings"))
+    return teams.join(inner, _KEYS, "left"), placed.where("NOT inside").drop("inside")
+
+
+def _rate_block(teams: pa.Table) -> pa.Table:
+    def pairs(column: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(column).to_numpy()
+
+    owner, meetings = pc.list_parent_indices(teams["meetings"]), pc.list_flatten(teams["meetings"])
+    opponents, bases = meetings.flatten()
+    met = teams.select(LEAGUE).take(owner).append_column("team", opponents).append_column("owner", owner)
+    numbers = teams.select(_KEYS).append_column("number", pa.array(np.arange(len(teams))))
+    met = met.append_column("base", pa.array(pairs(bases)[::2])).join(numbers, _KEYS, use_threads=False)
+    attack, defence = 2 * met["owner"].to_numpy(), 2 * met["number"].to_numpy() + 1
+    ratings = _newton(attack, defence, met["base"].to_numpy(), pairs(teams["goals"]), pairs(teams["outside"]))
+    rated = teams.append_column("ratings", pa.array(list(ratings.reshape(-1, 2))))
+    return rated.cast(to_arrow_schema(from_arrow_schema(rated.schema).toNullable()))
+
+
+def _newton(
+    attack: np.ndarray, defence: np.ndarray, base: np.ndarray, actual: np.ndarray, outside: np.ndarray
+) -> np.ndarray:
+    """All ratings of a block, given which attack met which defence at which base, and each rating's two constants."""
+    size = len(actual)
 
     def per_rating(of_attack: np.ndarray, of_defence: np.ndarray) -> np.ndarray:
         return np.bincount(attack, of_attack, size) + np.bincount(defence, of_defence, size)
 
-    ratings, actual = np.ones(size), PRIOR_GOALS + per_rating(goals, goals)
+    ratings = np.ones(size)
     for _ in range(MAX_ITERATIONS):
         per_side = base * ratings[attack] * ratings[defence]
-        expected = PRIOR_GOALS * ratings + per_rating(per_side, per_side)
+        expected = outside * ratings + per_rating(per_side, per_side)
         # The second term allows for rounding, which only shows with absurd goal counts.
-        if np.all(np.abs(actual - expected) <= TOLERANCE * PRIOR_GOALS * ratings + 1e-14 * actual):
+        if np.all(np.abs(actual - expected) <= TOLERANCE**2 * ratings + 1e-14 * actual):
             return ratings
 
         def effect(log_change: np.ndarray) -> np.ndarray:
@@ -103,54 +149,26 @@ def _conjugate_gradients(times: Callable, target: np.ndarray, diagonal: np.ndarr
     return solution
 
 
-def _rate_by_joins(matches: DataFrame) -> DataFrame:
-    """Solve leagues of any size in *sweeps*: attacks from defences, then new defences from those attacks.
-
-    Plain sweeps converge slowly, and each costs shuffles. So each starts from the blend of recent sweeps
-    whose errors cancel best (Anderson acceleration). Only the errors' dot products leave the cluster.
-    """
-    keys = list(TEAM_SEASON)
-    games = appearances(stored(matches.distinct()))
-    bases = stored(games.groupBy(*LEAGUE, "at_home").agg(F.avg("scored").alias("base")))
-    based = games.join(bases, [*LEAGUE, "at_home"])
-    meetings = stored(based.groupBy(*keys, "opponent").agg(F.sum("base").alias("base")))
-    goals = [(PRIOR_GOALS + F.sum(name)).alias(name) for name in ("scored", "conceded")]
-    none_yet = F.array().cast("array<double>")
-    start = {"guess": F.lit(0.0), "errors": none_yet, "outcomes": none_yet}
-    teams = stored(games.groupBy(*keys).agg(F.count("*").alias("match_count"), *goals).withColumns(start))
-    products = np.empty((0, 0))
-    for _ in range(MAX_ITERATIONS):
-        teams = stored(_sweep(teams, meetings))
-        gap = F.col("conceded") * F.abs(1 / F.col("defence") - F.exp(-F.col("guess"))) / PRIOR_GOALS
-        dots = [F.sum(F.col("errors")[n] * F.element_at("errors", -1)) for n in range(len(products) + 1)]
-        worst_gap, *latest = teams.agg(F.max(gap), *dots).first()
-        if worst_gap is None or worst_gap <= TOLERANCE:
-            return teams.select(*keys, "match_count", "attack", "defence")
-        products = _remember(products, np.array(latest))
-        kept = len(products)
-        guess = sum(float(weight) * F.col("outcomes")[n] for n, weight in enumerate(_blend(products)))
-        teams = teams.withColumns({name: F.slice(name, -kept, kept) for name in ("errors", "outcomes")})
-        teams = teams.withColumn("guess", F.greatest(F.lit(-_MAX_LOG_RATING), F.least(guess, F.lit(_MAX_LOG_RATING))))
-    raise ArithmeticError("the team ratings did not settle")
-
-
-def _sweep(teams: DataFrame, meetings: DataFrame) -> DataFrame:
-    """New ratings from each team's `guess` of its log defence, with the outcome and its error added to its lists."""
-    keys = list(TEAM_SEASON)
-    expected = (PRIOR_GOALS + F.sum(F.col("base") * F.col("rating"))).alias("expected")
-
-    defences = teams.select(*LEAGUE, F.col("team").alias("opponent"), F.exp("guess").alias("rating"))
-    faced = meetings.join(defences, [*LEAGUE, "opponent"]).groupBy(*keys).agg(expected)
-    attacked = stored(teams.join(faced, keys).withColumn("attack", F.expr("scored / expected")).drop("expected"))
-
-    attacks = attacked.select(*keys, F.col("attack").alias("rating"))
-    withstood = meetings.join(attacks, keys).groupBy(*LEAGUE, F.col("opponent").alias("team")).agg(expected)
-    defended = attacked.join(withstood, keys).withColumn("defence", F.expr("conceded / expected")).drop("expected")
-
-    outcome = F.log("defence")
-    error = (outcome - F.col("guess")) * F.sqrt("conceded")
-    lists = {"errors": F.array_append("errors", error), "outcomes": F.array_append("outcomes", outcome)}
-    return defended.withColumns(lists)
+def _with_outcome(rated: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Add to each team's lists what `outside` comes to under these ratings and its error, both in logarithms."""
+    theirs = rated.select(*LEAGUE, F.col("team").alias("opponent"), F.reverse("ratings").alias("against"))
+    sums = [PRIOR_GOALS + F.sum(F.col("bases")[k] * F.col("against")[k]) for k in (0, 1)]
+    found = crossings.join(theirs, [*LEAGUE, "opponent"]).groupBy(*_KEYS).agg(F.array(*sums).alias("found"))
+    outcome, guess = F.coalesce("found", "outside"), F.col("outside")
+    errors = [F.log(outcome[k] / guess[k]) * F.sqrt(F.col("goals")[k]) for k in (0, 1)]
+    added = {
+        "gap": F.greatest(*[F.abs(outcome[k] - guess[k]) for k in (0, 1)]),
+        "errors": F.array_append("errors", F.array(*errors)),
+        "outcomes": F.array_append("outcomes", F.array(*[F.log(outcome[k]) for k in (0, 1)])),
+    }
+    return rated.join(found, _KEYS, "left").withColumns(added).drop("found")
+
+
+def _with_next_guess(state: DataFrame, weights: np.ndarray) -> DataFrame:
+    kept = state.withColumns({name: F.slice(name, -len(weights), len(weights)) for name in ("errors", "outcomes")})
+    blends = [sum(float(weight) * F.col("outcomes")[n][k] for n, weight in enumerate(weights)) for k in (0, 1)]
+    guesses = [F.greatest(F.exp(F.least(blend, F.lit(_MAX_LOG_GOALS))), F.lit(PRIOR_GOALS)) for blend in blends]
+    return kept.withColumn("outside", F.array(*guesses))
 
 
 def _remember(products: np.ndarray, latest: np.ndarray) -> np.ndarray:

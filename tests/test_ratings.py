@@ -72,7 +72,7 @@ def test_ratings_settle_despite_absurd_goal_counts(spark):
     assert_solved(team_ratings(results), results)
 
 
-def test_a_league_too_large_for_a_task_is_solved_by_joins(spark, configure):
+def test_groups_too_large_for_a_block_are_solved_across_blocks(spark, configure):
     configure({GROUP_LIMIT_SETTING: 5})
     rng = random.Random(4)
     groups = ["ABCDEF"] * 40 + ["GHIJ"] * 20
