@@ -14,10 +14,10 @@ from typing import get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
 
-from goalcast.plans import encode, features, forecast, ingest, predict, results, train
+from goalcast.plans import encode, features, forecast, ingest, predict, promote, results, train
 from goalcast.queries.catalog import save_query
 from goalcast.session import build_session
-from goalcast.streaming import error_monitor, league_files, predictions, retraining
+from goalcast.streaming import error_monitor, league_files, league_sync, predictions, retraining
 from goalcast.streaming import results as result_streams
 from goalcast.streaming.runner import drain
 
@@ -25,27 +25,32 @@ JOBS: dict[str, Callable] = {
     "ingest": ingest.load_league_files,
     "find-malformed": ingest.quarantine_malformed,
     "clean-results": results.clean_results,
+    "repair-results": results.repair_results,
     "upsert-results": results.upsert_results,
     "build-features": features.build_feature_files,
     "refresh-features": features.refresh_features,
     "build-requests": features.build_fixture_requests,
     "build-vocabularies": encode.build_vocabularies,
     "index": encode.index_archive,
+    "index-fixtures": encode.index_fixtures,
     "assemble": encode.assemble_archive,
     "assemble-extended": encode.assemble_extended,
     "assemble-odds": encode.assemble_odds,
     "train": train.build_model,
     "train-on-archive": train.train_on_archive,
     "tune": train.tune_model,
+    "promote": promote.promote_model,
     "export-forest": train.export_forest,
     "import-model": train.import_model,
     "predict": predict.predict,
     "export-responses": predict.export_responses,
     "forecast": forecast.forecast,
     "forecast-from-odds": forecast.forecast_from_odds,
+    "simulate-season": forecast.simulate_season,
     "stream-predictions": predictions.start_predictions,
     "stream-traffic": predictions.start_traffic_counts,
     "stream-league-files": league_files.start_loading,
+    "sync-league-folder": league_sync.start_league_sync,
     "stream-upserts": result_streams.start_result_upserts,
     "stream-team-form": result_streams.start_team_form,
     "stream-errors": error_monitor.start_error_monitor,

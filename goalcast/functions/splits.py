@@ -14,7 +14,7 @@ DEFAULT_SEED = 42
 TRAIN_TEST = {"train": 0.7, "test": 0.3}
 
 
-def draw(seed: int, purpose: str, key: str = "match_id") -> Column:
+def draw(seed: int, purpose: str, key: Column | str = "match_id") -> Column:
     """A number from 0 up to 1. Draws for different purposes are independent of each other."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), 11) / float(2**53)
 

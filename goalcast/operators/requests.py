@@ -81,7 +81,8 @@ def answers(checked: DataFrame, scorer: Scorer) -> DataFrame:
     rows = checked.select("request_id", "status", "body", F.posexplode_outer("fixtures").alias("fixture_no", "fixture"))
     is_fixture = F.col("fixture_no").isNotNull()
     features = F.when(is_fixture, scorer.features(F.col("division"), F.col("inputs")))
-    return _with_scores(rows.select("*", "fixture.*"), scorer, features).select(*PREDICTION, "status", "body")
+    scored = _with_scores(rows.select("*", "fixture.*"), scorer, features)
+    return scored.select(*PREDICTION, "match_id", "division", "status", "body")
 
 
 def explanations(checked: DataFrame, scorer: Scorer) -> DataFrame:

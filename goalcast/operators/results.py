@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalcast.columns import GOALS, LEAGUE, MATCH, OPPONENT, SIDES, TEAM_SEASON
+from goalcast.columns import GOALS, LEAGUE, MATCH, OPPONENT, SIDES, TEAM_SEASON, TEAMS
 from goalcast.functions.dates import parse_match_date
 from goalcast.functions.football import has_score, has_two_teams, result_of
 from goalcast.functions.reuse import computed_once
@@ -102,3 +102,32 @@ def team_name_variants(results: DataFrame) -> DataFrame:
     )
     variants = spellings.join(usual, [*LEAGUE, "plain"]).where(F.col("team") != F.col("usual_name"))
     return variants.select(*TEAM_SEASON, "match_count", "usual_name", "usual_count")
+
+
+def repaired_entries(results: DataFrame) -> DataFrame:
+    """The distinct rows with each name variant replaced, and `respelled`, `entry_count` and a `reason` to leave out.
+
+    Rows with the same league, day and teams are entries of one match, of which the last received stands. The reason
+    is `superseded` for the others, a status of `classify_results` for invalid rows, and else null.
+    """
+    variants = stored(team_name_variants(results).select(*TEAM_SEASON, "usual_name"))
+    rows = results.distinct()
+    for column in TEAMS:
+        rows = rows.join(variants.toDF(*LEAGUE, column, f"usual_{column}"), [*LEAGUE, column], "left")
+    names = {column: F.coalesce(f"usual_{column}", column) for column in TEAMS}
+    respelled = F.coalesce(*[f"usual_{column}" for column in TEAMS]).isNotNull()
+    are_named = F.col("home_team").rlike(r"[^\s\p{Z}]") & F.col("away_team").rlike(r"[^\s\p{Z}]")
+    fault = (
+        F.when(F.col("day").isNull(), "bad_date")
+        .when(~(has_two_teams() & are_named).eqNullSafe(True), "bad_teams")
+        .when(~has_score().eqNullSafe(True), "bad_goals")
+    )
+    rows = rows.withColumns(names).withColumn("day", computed_once(parse_match_date("match_date")))
+    rows = stored(rows.select(*results.columns, "day", respelled.alias("respelled"), fault.alias("reason")))
+    standing = (
+        rows.where(F.col("reason").isNull())
+        .groupBy(*LEAGUE, "day", *TEAMS)
+        .agg(F.max(F.struct("received_at", "match_id")).alias("last"), F.count("*").alias("entry_count"))
+    )
+    judged = rows.join(standing.select("last.match_id", "entry_count"), "match_id", "left").drop("day")
+    return judged.withColumn("reason", F.coalesce("reason", F.when(F.col("entry_count").isNull(), "superseded")))

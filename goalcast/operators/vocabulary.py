@@ -15,6 +15,7 @@ from goalcast.sources.scratch import checkpointed
 
 # The column that each of a model's vocabularies is fitted on. Away teams use the home teams' vocabulary.
 MODEL_VOCABULARIES = {"team": "home_team", "result": "ftr", "division": "division"}
+UNSEEN_POLICIES = ("error", "skip", "keep")
 
 
 def fit_vocabularies(rows: DataFrame, columns: Mapping[str, str] = MODEL_VOCABULARIES) -> DataFrame:
@@ -56,6 +57,32 @@ def with_index(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame
     return rows.join(lookup, F.col(column).cast("string") == F.col("_label"), "left").drop("_label")
 
 
+class UnseenDivisionError(ValueError):
+    """A batch holds a division that the vocabulary lacks."""
+
+    def __init__(self, division: str | None):
+        super().__init__(f"the division {division!r} is not in the vocabulary")
+        self.division = division
+
+
+def with_division_index(rows: DataFrame, divisions: DataFrame, unseen: str = "error") -> DataFrame:
+    """Add `division_index`. A forest has learnt nothing about an unseen division, so by default one fails the batch.
+
+    The error names the first in code point order. With `unseen` set to `skip` such rows are left out, and with
+    `keep` they share the index after the last.
+    """
+    if unseen not in UNSEEN_POLICIES:
+        raise ValueError(f"the policy for unseen divisions must be one of {', '.join(UNSEEN_POLICIES)}")
+    indexed = with_index(rows, "division", divisions)
+    if unseen == "keep":
+        return indexed.fillna(divisions.count(), ["division_index"])
+    if unseen == "error":
+        present = with_index(rows.select("division").distinct(), "division", divisions)
+        if first := present.where(F.col("division_index").isNull()).orderBy("division").first():
+            raise UnseenDivisionError(first.division)
+    return indexed.where(F.col("division_index").isNotNull())
+
+
 def division_index(division: Column, divisions: Sequence[str]) -> Column:
     """A division's position in a model's short list of divisions, without a join; -1 if it isn't there."""
     return (F.array_position(F.lit(list(divisions)).cast("array<string>"), division) - 1).cast("int")
@@ -78,7 +105,7 @@ def index_matches(matches: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Add the indexes of both teams, of the result as `ftr_index` and of the division."""
     indexed = with_team_indexes(matches, named(vocabularies, "team"))
     indexed = with_index(indexed, "ftr", named(vocabularies, "result"))
-    return with_index(indexed, "division", named(vocabularies, "division"))
+    return with_division_index(indexed, named(vocabularies, "division"))
 
 
 def unseen_labels(names: DataFrame, vocabularies: DataFrame) -> DataFrame:

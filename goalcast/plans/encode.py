@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from goalcast.columns import TEAMS
 from goalcast.operators.vectors import TEAM_INDEXES, base_examples, extended_examples, odds_examples, unusable
-from goalcast.operators.vocabulary import index_matches, vocabularies_of
-from goalcast.sources.model_store import save_vocabularies
+from goalcast.operators.vocabulary import index_matches, vocabularies_of, with_division_index
+from goalcast.sources.model_store import load_model, save_vocabularies
 from goalcast.sources.tables import read_as, write_table
 from goalcast.sources.versions import publishing
 
@@ -32,6 +32,17 @@ def index_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
         return write_table(indexed, f"{folder}/indexed")
 
 
+def index_fixtures(spark: SparkSession, fixtures: str, model: str, output: str, unseen: str = "error") -> DataFrame:
+    """Give each fixture its division's index in a saved model, and return the table `indexed`.
+
+    An unseen division fails the job before anything is written, unless `unseen` is `skip` or `keep`.
+    """
+    rows = read_as(spark, fixtures, "upcoming_fixtures").select("match_id", "division").distinct()
+    indexed = with_division_index(rows, load_model(spark, model).vocabulary("division"), unseen)
+    with publishing(spark, output) as folder:
+        return write_table(indexed, f"{folder}/indexed")
+
+
 def assemble_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Give each usable match both goal labels and its 19 features, as columns and as one vector.
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalcast.columns import MATCH
-from goalcast.operators.results import classify_results, deciding_updates
+from goalcast.functions.dates import parse_match_date
+from goalcast.operators.results import classify_results, deciding_updates, repaired_entries
 from goalcast.sources.keyed_table import KeyedTable
+from goalcast.sources.scratch import stored
 from goalcast.sources.tables import RESULT_FIELDS, read_as, write_table
 from goalcast.sources.versions import publishing
 
@@ -23,10 +25,23 @@ def clean_results(spark: SparkSession, results: str, output: str) -> DataFrame:
     return matches.unionByName(quarantined)
 
 
+def repair_results(spark: SparkSession, results: str, output: str) -> DataFrame:
+    """Give each team one spelling and each match one row, and return the repaired matches.
+
+    The output holds `results.parquet`, which every job reads like the raw results, and a `quarantine` of invalid
+    rows and superseded entries. It replaces that of an earlier run.
+    """
+    entries = stored(repaired_entries(read_as(spark, results, "match_results")))
+    with publishing(spark, output) as folder:
+        entries.where(F.col("reason").isNotNull()).drop("entry_count").write.parquet(f"{folder}/quarantine")
+        repaired = write_table(entries.where(F.col("reason").isNull()).drop("reason"), f"{folder}/results.parquet")
+    return repaired.select(*MATCH, "respelled", "entry_count").withColumn("match_date", parse_match_date("match_date"))
+
+
 def results_table(spark: SparkSession, location: str) -> KeyedTable:
     """The stored results. A voided match keeps a row, so that an older update arriving later cannot revive it."""
     schema = f"{RESULT_FIELDS}, update_id bigint, issued_at timestamp_ntz, voided boolean"
-    return KeyedTable(spark, location, schema, keys=("match_id",), partition_by=("season",))
+    return KeyedTable(spark, location, schema, keys=("match_id",))
 
 
 def open_results_table(spark: SparkSession, results: str, location: str) -> KeyedTable:
@@ -45,7 +60,8 @@ def open_results_table(spark: SparkSession, results: str, location: str) -> Keye
 def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     """Apply each match's latest update unless the table holds that or a later one. Order and repeats don't matter."""
     stamp = F.struct("issued_at", "update_id")
-    applied = table.read().where(F.col("update_id").isNotNull()).select("match_id", stamp.alias("applied"))
+    updated = table.read(near=updates).where(F.col("update_id").isNotNull())
+    applied = updated.select("match_id", stamp.alias("applied"))
     candidates = deciding_updates(updates).join(applied, "match_id", "left")
     table.merge(candidates.where(F.col("applied").isNull() | (stamp > F.col("applied"))))
 

@@ -1,6 +1,7 @@
 """Queries that turn matches into what a forest reads: indexes, buckets, labels, vectors and splits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalcast.columns import FEATURES, GOALS, INPUTS, MARKET_ODDS, ODDS, SIDES, TEAMS, both_sides
 from goalcast.functions.splits import split_name
@@ -9,7 +10,7 @@ from goalcast.plans import encode
 from goalcast.queries import sql_parts as sql
 from goalcast.sources.request_json import fixture_table
 from goalcast.sources.scratch import new_folder
-from goalcast.sources.tables import read_table, table_path
+from goalcast.sources.tables import read_table, small_table, table_path, union_all
 
 _ARCHIVE_VOCABULARIES = f"""
 WITH {sql.vocabulary("teams", "training_matches", "home_team")}, {sql.vocabulary("results", "training_matches", "ftr")},
@@ -90,13 +91,39 @@ RESULT_INDEXES_SQL = _own_index_sql("training_matches", "ftr")
 
 
 def index_division(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The division of every archived match that has one, beside its index."""
-    return _own_index(spark, data_dir, "training_matches", "division")
+    """The division of every archived match that has one, beside its index. An unseen one would fail the query."""
+    matches = read_table(spark, data_dir, "training_matches").select("match_id", "division").dropna().distinct()
+    return vocabulary.with_division_index(matches, vocabulary.vocabularies_of(matches, "division"))
 
 
 DIVISION_INDEXES_SQL = _own_index_sql("training_matches", "division")
 
 
+def unseen_division_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upcoming fixtures indexed with the stored divisions under each policy. A failed batch is one `failed` row."""
+
+    def outcome(policy: str) -> DataFrame:
+        fixtures, output = table_path(data_dir, "upcoming_fixtures"), new_folder(spark, "fixtures")
+        try:
+            return encode.index_fixtures(spark, fixtures, data_dir, output, policy).withColumn("failed", F.lit(False))
+        except vocabulary.UnseenDivisionError as error:
+            return small_table(spark, [(error.division, True)], "division string, failed boolean")
+
+    rows = union_all(outcome(policy).withColumn("policy_name", F.lit(policy)) for policy in vocabulary.UNSEEN_POLICIES)
+    return rows.select("policy_name", "match_id", "division", "division_index", "failed")
+
+
+POLICY_OUTCOMES_SQL = f"""
+WITH {sql.STORED_LABELS},
+batch AS (
+    SELECT DISTINCT match_id, division, label_index FROM upcoming_fixtures LEFT JOIN divisions ON label = division)
+SELECT 'keep' AS policy_name, match_id, division,
+       coalesce(label_index, (SELECT count(*) FROM divisions))::INT AS division_index, false AS failed FROM batch
+UNION ALL SELECT 'skip', *, false FROM batch WHERE label_index IS NOT NULL
+UNION ALL SELECT 'error', *, false FROM batch WHERE NOT EXISTS (FROM batch WHERE label_index IS NULL)
+UNION ALL SELECT 'error', NULL, min(division), NULL, true FROM batch WHERE label_index IS NULL HAVING count(*) > 0"""
+
+
 def index_column(spark: SparkSession, data_dir: str, column: str = "away_team") -> DataFrame:
     """Any one column of the raw results beside its index in a vocabulary of its own."""
     return _own_index(spark, data_dir, "match_results", column)

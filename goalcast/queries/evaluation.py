@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalcast.columns import LEAGUE, MARKET_ODDS, ODDS, TEAMS
 from goalcast.functions.numbers import round_score
-from goalcast.operators import estimates, evaluation
+from goalcast.operators import betting, estimates, evaluation
 from goalcast.plans.predict import export_responses
 from goalcast.queries import sql_parts as sql
 from goalcast.sources.scratch import new_folder
@@ -223,3 +223,37 @@ SELECT model_version, division, count(*) AS match_count, avg({_brier_sql(_MODEL_
        avg({_brier_sql(_MARKET_CHANCES)}) AS market_brier
 FROM matches WHERE {_PLAUSIBLE} AND {sql.PRICED}
 GROUP BY model_version, division"""
+
+
+def betting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged model would have won per season by backing every edge it saw, and its worst losing run."""
+    logged, results = (read_table(spark, data_dir, table) for table in ("goal_estimates", "match_results"))
+    return betting.betting_backtest(logged, results)
+
+
+_BETS = {name: f"({_MODEL_CHANCES[name]} * {odds} > 1)::INT" for name, odds in MARKET_ODDS.items()}
+_WINS = {name: f"{name}_bet * ({outcome.format(h='fthg', a='ftag')})::INT" for name, outcome in _OUTCOMES.items()}
+
+BETTING_RETURNS_SQL = f"""
+WITH priced AS (
+    SELECT DISTINCT match_id, season, {sql.real_date("match_date")} AS day, fthg, ftag, {", ".join(ODDS)}
+    FROM match_results WHERE fthg >= 0 AND ftag >= 0 AND {sql.all_finite(ODDS)} AND least({", ".join(ODDS)}) > 1),
+latest AS (
+    SELECT model_version, side, prediction, priced.* FROM goal_estimates JOIN priced USING (match_id)
+    WHERE isfinite(prediction) AND scored_at < day
+    QUALIFY row_number() OVER (PARTITION BY model_version, match_id, side ORDER BY scored_at DESC, batch_id DESC) = 1),
+bets AS (
+    SELECT *, {", ".join(f"{bet} AS {name}_bet" for name, bet in _BETS.items())}
+    FROM (SELECT h.*, h.prediction AS home_mean, a.prediction AS away_mean
+          FROM latest h JOIN latest a USING (model_version, match_id) WHERE h.side = 'home' AND a.side = 'away')
+    WHERE {_PLAUSIBLE}),
+days AS (
+    SELECT model_version, season, day, count(*) AS matches, sum(home_bet + draw_bet + away_bet) AS stakes,
+           sum({" + ".join(_WINS.values())}) AS wins,
+           sum({" + ".join(f"{_WINS[name]} * {odds}" for name, odds in MARKET_ODDS.items())}) AS paid
+    FROM bets GROUP BY ALL),
+balances AS (SELECT *, sum(paid - stakes) OVER (PARTITION BY model_version, season ORDER BY day) AS balance FROM days)
+SELECT model_version, season, sum(matches)::BIGINT AS match_count, sum(stakes)::BIGINT AS bet_count,
+       sum(wins)::BIGINT AS won_count, sum(paid) AS payout, max(greatest(high, 0) - balance) AS max_drawdown
+FROM (SELECT *, max(balance) OVER (PARTITION BY model_version, season ORDER BY day) AS high FROM balances)
+GROUP BY ALL"""

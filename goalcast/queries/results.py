@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalcast.operators import ratings, results, standings
+from goalcast.operators import groups, ratings, results, standings
 from goalcast.operators.ordering import preview
 from goalcast.plans import results as jobs
 from goalcast.queries import sql_parts as sql
@@ -85,6 +85,50 @@ WINDOW alike AS (PARTITION BY division, season, lower(trim(regexp_replace(team,
 QUALIFY team <> usual_name"""
 
 
+def repair_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid results with one spelling per team, and one row for a match that was entered under several ids."""
+    return jobs.repair_results(spark, table_path(data_dir, "match_results"), new_folder(spark, "results"))
+
+
+REPAIRED_RESULTS_SQL = rf"""
+WITH variants AS ({NAME_VARIANTS_SQL}),
+entries AS (
+    SELECT DISTINCT match_id, m.season, m.division, {sql.real_date("match_date")} AS match_date,
+           coalesce(h.usual_name, home_team) AS home_team, coalesce(a.usual_name, away_team) AS away_team, fthg, ftag,
+           coalesce(h.usual_name, a.usual_name) IS NOT NULL AS respelled, received_at
+    FROM match_results m
+    LEFT JOIN variants h ON h.division = m.division AND h.season = m.season AND h.team = home_team
+    LEFT JOIN variants a ON a.division = m.division AND a.season = m.season AND a.team = away_team)
+SELECT * EXCLUDE (received_at), count(*) OVER same_match AS entry_count FROM entries
+WHERE home_team <> away_team AND fthg >= 0 AND ftag >= 0 AND match_date IS NOT NULL
+  AND regexp_matches(home_team, '[^\s\pZ]') AND regexp_matches(away_team, '[^\s\pZ]')
+WINDOW same_match AS (PARTITION BY division, season, match_date, home_team, away_team)
+QUALIFY row_number() OVER (same_match ORDER BY received_at DESC, match_id DESC) = 1"""
+
+
+def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each played match's regional group, recovered from who plays whom, with the group's size."""
+    return groups.competition_groups(read_table(spark, data_dir, "match_results"))
+
+
+COMPETITION_GROUPS_SQL = f"""
+WITH RECURSIVE {sql.played("(FROM match_results WHERE home_team <> '' AND away_team <> '')")},
+met AS (
+    SELECT DISTINCT a.division, a.season, a.team, b.team AS other
+    FROM played_sides a JOIN played_sides b USING (match_id)),
+linked AS (
+    FROM met UNION
+    SELECT l.division, l.season, l.team, m.other
+    FROM linked l JOIN met m ON m.division = l.division AND m.season = l.season AND m.team = l.other),
+teams AS (
+    SELECT l.division, l.season, l.team AS home_team, min(match_id) AS group_id, count(DISTINCT other) AS team_count,
+           count(DISTINCT match_id) AS match_count
+    FROM linked l JOIN played_sides s ON s.division = l.division AND s.season = l.season AND s.team = l.other
+    GROUP BY ALL)
+SELECT match_id, division, season, group_id, team_count, match_count
+FROM played JOIN teams USING (division, season, home_team)"""
+
+
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results table after all corrections, late results and voids were merged into it."""
     raw, updates = table_path(data_dir, "match_results"), table_path(data_dir, "result_updates")

@@ -7,6 +7,7 @@ from goalcast.operators import requests, scoring, standings, trees, vocabulary
 from goalcast.operators.features import fixture_features
 from goalcast.operators.scoring import Scorer
 from goalcast.operators.vectors import TEAM_INDEXES
+from goalcast.plans import forecast
 from goalcast.plans import predict as jobs
 from goalcast.queries import sql_parts as sql
 from goalcast.sources.model_store import load_model
@@ -145,6 +146,12 @@ FROM (FROM played_sides UNION ALL BY NAME FROM upcoming_sides LEFT JOIN gains US
 GROUP BY division, season, team HAVING fixtures_left > 0"""
 
 
+def simulate_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of winning its competition group this season, and of ending in its top three."""
+    results, fixtures = table_path(data_dir, "match_results"), table_path(data_dir, "upcoming_fixtures")
+    return forecast.simulate_season(spark, results, fixtures, data_dir, new_folder(spark, "season"))
+
+
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model's error on the archive falls as trees are added."""
     scorer = Scorer(load_model(spark, data_dir))

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goalcast.columns import INPUTS, SIDES, TEAMS, both_sides
+from goalcast.plans.features import build_fixture_requests
 from goalcast.plans.results import current_results, results_table
 from goalcast.queries import sql_parts as sql
+from goalcast.sources import versions
 from goalcast.sources.scratch import new_folder
 from goalcast.sources.tables import table_path
 from goalcast.streaming import error_monitor, league_files, predictions, results
-from goalcast.streaming.runner import drain
+from goalcast.streaming.runner import Pace, drain
 
 
 def _output_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
@@ -23,6 +26,29 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_predictions(spark, output)
 
 
+def stream_fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's answers to the upcoming fixtures, sent to an inbox as one JSON file per division and day."""
+    raw, upcoming = table_path(data_dir, "match_results"), table_path(data_dir, "upcoming_fixtures")
+    sent = new_folder(spark, "requests")
+    fixtures = build_fixture_requests(spark, raw, upcoming, sent, body_per_file=True).dropna(subset=list(INPUTS))
+    inbox = f"{versions.current(spark, sent).folder}/requests"
+    pace = Pace.in_halves(fixtures.select("division", "match_date").distinct().count())
+    output, checkpoint = _output_and_checkpoint(spark)
+    drain(predictions.start_predictions(spark, inbox, data_dir, output, checkpoint, pace, body_per_file=True))
+    return predictions.read_predictions(spark, output, ["match_id", "division", *TEAMS, *both_sides("team_score")])
+
+
+FIXTURE_FORECASTS_SQL = f"""
+WITH RECURSIVE {sql.STORED_LABELS}, {sql.played()}, {sql.UPCOMING},
+scorable AS (
+    SELECT *, label_index AS division_index FROM upcoming_described JOIN divisions ON label = division
+    WHERE {sql.all_finite(INPUTS)}),
+{sql.paths("scorable", "match_id, division, home_team, away_team")}
+SELECT match_id, division, home_team, away_team,
+       {sql.listed(sql.half_up("avg(prediction) FILTER (side = '{0}')") + " AS {0}_team_score", SIDES)}
+FROM paths WHERE is_leaf GROUP BY ALL"""
+
+
 def stream_request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, rejections, fixtures and distinct callers per hour."""
     output, checkpoint = _output_and_checkpoint(spark)

@@ -17,7 +17,7 @@ from goalcast.operators.vectors import (
     with_odds_buckets,
 )
 from goalcast.operators.vocabulary import with_index
-from goalcast.plans import forecast, train
+from goalcast.plans import forecast, promote, train
 from goalcast.plans.predict import predict
 from goalcast.sources import versions
 from goalcast.sources.model_store import forest_divisions, load_forest, load_model
@@ -136,3 +136,11 @@ def odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected goals for the priced upcoming fixtures, from their teams and odds alone."""
     results, fixtures = table_path(data_dir, "match_results"), table_path(data_dir, "upcoming_fixtures")
     return forecast.forecast_from_odds(spark, results, fixtures, new_folder(spark, "forecast"))
+
+
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new model's trial against a live copy of the stored one, and which of them is served afterwards."""
+    live = new_folder(spark, "model")
+    for table in ("stored_trees", "stored_labels"):
+        read_table(spark, data_dir, table).write.parquet(table_path(live, table))
+    return promote.promote_model(spark, table_path(data_dir, "training_matches"), live)

@@ -1,31 +1,40 @@
-"""A Parquet table that takes upserts and deletes without being rewritten each time."""
+"""A Parquet table that takes upserts and deletes at a cost that follows the change, not the table."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from goalcast.sources import versions
-from goalcast.sources.tables import small_table, union_all
-from goalcast.sources.versions import Version
+from goalcast.session import is_local
+from goalcast.sources import folders, versions
+from goalcast.sources.tables import small_table
+
+BUCKETS_SETTING = "spark.goalcast.tableBuckets"
+LOCAL_BUCKETS = 8
+CLUSTER_BUCKETS = 1_024
 
 _SNAPSHOT = "snapshot"
+_MANIFEST = "manifest.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a published snapshot and the merges published after it.
+    """One row per key, dealt over buckets by a hash of `bucket_by`, which is some or by default all of the keys.
 
-    A merge writes only the rows it changes, so its cost follows the change and not the table. Reading
-    lays the merges over the snapshot, and after `max_merges` of them they are folded into a new one.
+    A bucket is a snapshot and the merges published after it. A merge writes only the rows it changes, a lookup
+    reads only the buckets of its keys, and a bucket that has `max_merges` merges is folded into a new snapshot on
+    its own. Each version's manifest names every bucket's folders. `BUCKETS_SETTING` gives a new table its number of
+    buckets, which it then keeps.
     """
 
     spark: SparkSession
     location: str
     schema: str
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
     max_merges: int = 16
 
     @property
@@ -38,46 +47,76 @@ class KeyedTable:
     def has_merged(self, tag: str) -> bool:
         return versions.has_tag(self.spark, self.location, tag)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later merges don't affect the returned DataFrame."""
-        snapshot, merges = self._layers()
-        if snapshot:
-            rows = self.spark.read.schema(self.schema).parquet(f"{snapshot.folder}/rows").select(*self.columns)
-        else:
-            rows = small_table(self.spark, [], self.schema)
-        if not merges:
-            return rows
-        changes = self._last_changes(merges)
-        untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return untouched.unionByName(changes.where(~F.col("deleted")).drop("deleted"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or only those in the buckets of the rows `near`. Later merges don't affect them."""
+        manifest = self._manifest()
+        buckets = [bucket for bucket, layers in enumerate(manifest) if any(layers.values())]
+        if near is not None and buckets:
+            buckets = [bucket for (bucket,) in near.select(self._bucket(len(manifest))).distinct().collect()]
+        return self._read(manifest, buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
-        with versions.publishing(self.spark, self.location, _SNAPSHOT) as folder:
-            rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(f"{folder}/rows")
+        self._snapshot(rows, range(len(self._manifest())))
 
-    def merge(self, changes: DataFrame, tag: str = "merge") -> None:
-        """Insert or replace rows, one per key. A row whose optional `deleted` column is true removes its key."""
+    def merge(self, changes: DataFrame, tag: str = "merge", report: DataFrame | None = None) -> None:
+        """Insert or replace rows, one per key. A row whose optional `deleted` column is true removes its key.
+
+        A `report` is published together with the merge, as the table `report` in its version's folder.
+        """
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
+        with self._next_version(tag) as (name, manifest):
+            layer = changes.select(*self.columns, deleted.alias("deleted"), F.lit(name).alias("layer"))
+            for bucket in self._write(layer, name, len(manifest)):
+                manifest[bucket]["merges"].append(name)
+            if report is not None:
+                report.write.parquet(f"{self.location}/{name}/report")
+        if full := [bucket for bucket, layers in enumerate(manifest) if len(layers["merges"]) >= self.max_merges]:
+            self._snapshot(self._read(manifest, full), full)
+
+    def _snapshot(self, rows: DataFrame, buckets: Iterable[int]) -> None:
+        with self._next_version(_SNAPSHOT) as (name, manifest):
+            filled = self._write(rows.select(*self.columns), name, len(manifest))
+            for bucket in buckets:
+                manifest[bucket] = {_SNAPSHOT: [name] if bucket in filled else [], "merges": []}
+
+    @contextmanager
+    def _next_version(self, tag: str) -> Iterator[tuple[str, list[dict]]]:
+        """Yield a new version's name and a manifest to update, and publish both."""
+        manifest = self._manifest()
         with versions.publishing(self.spark, self.location, tag) as folder:
-            changes.select(*self.columns, deleted.alias("deleted")).write.parquet(f"{folder}/changes")
-        if len(self._layers()[1]) >= self.max_merges:
-            self.replace(self.read())
-
-    def _layers(self) -> tuple[Version | None, list[Version]]:
-        snapshot, merges = None, []
-        for version in versions.published(self.spark, self.location):
-            if version.tag == _SNAPSHOT:
-                snapshot, merges = version, []
-            else:
-                merges.append(version)
-        return snapshot, merges
-
-    def _last_changes(self, merges: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
-        layers = [reader.parquet(f"{merge.folder}/changes") for merge in merges]
-        if len(layers) == 1:
-            return layers[0]
-        stacked = union_all(rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(layers))
-        last = F.max_by(F.struct(*self.columns, "deleted"), "layer")
-        return stacked.groupBy(*self.keys).agg(last.alias("last")).select("last.*")
+            yield folder.rpartition("/")[2], manifest
+            folders.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+
+    def _manifest(self) -> list[dict]:
+        if published := versions.published(self.spark, self.location):
+            return folders.read_json(self.spark, f"{published[-1].folder}/{_MANIFEST}")
+        default = LOCAL_BUCKETS if is_local(self.spark.sparkContext) else CLUSTER_BUCKETS
+        return [{_SNAPSHOT: [], "merges": []} for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(default))))]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(buckets)).alias("bucket")
+
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> set[int]:
+        """Write rows into a version, and return the buckets that got any."""
+        path = f"{self.location}/{name}/rows"
+        rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        written = [entry for entry in folders.names_in(self.spark, path) if entry.startswith("bucket=")]
+        return {int(entry.removeprefix("bucket=")) for entry in written}
+
+    def _read(self, manifest: list[dict], buckets: list[int]) -> DataFrame:
+        snapshots, merges = (
+            [f"{self.location}/{name}/rows/bucket={bucket}" for bucket in buckets for name in manifest[bucket][kind]]
+            for kind in (_SNAPSHOT, "merges")
+        )
+        rows = small_table(self.spark, [], self.schema)
+        if snapshots:
+            rows = self.spark.read.schema(self.schema).parquet(*snapshots)
+        if not merges:
+            return rows
+        changes = self.spark.read.schema(f"{self.schema}, deleted boolean, layer string").parquet(*merges)
+        if any(len(manifest[bucket]["merges"]) > 1 for bucket in buckets):
+            last = F.max_by(F.struct(*self.columns, "deleted"), "layer")
+            changes = changes.groupBy(*self.keys).agg(last.alias("last")).select("last.*")
+        untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return untouched.union(changes.where(~F.col("deleted")).select(*self.columns))

@@ -1,8 +1,8 @@
 """Tracking each model's daily error as its predictions and the results arrive.
 
 Either half of a pair may come first, and any time later. A stream-stream join would have to keep both
-streams in its state for good, with all predictions of a match in one task. Here the scores are a table,
-only the predictions that still wait are kept, and they meet in a batch join that Spark can split.
+streams in its state for good, with all predictions of a match in one task. Here the scores and the predictions that
+still wait are tables, of which a micro-batch reads only its own matches' buckets, in joins that Spark can split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,38 +21,41 @@ from goalcast.streaming.runner import Pace, for_each_batch
 _DAY = ("model_version", "side", "scored_day")
 _SUMS = ("predictions", "matched", "squared_error", "absolute_error")
 _DAY_FIELDS = "model_version string, side string, scored_day date"
-_TABLES = {
-    "waiting": f"match_id bigint, {_DAY_FIELDS}, prediction double",
-    "daily": f"{_DAY_FIELDS}, predictions bigint, matched bigint, squared_error double, absolute_error double",
-}
+_DAILY = f"{_DAY_FIELDS}, predictions bigint, matched bigint, squared_error double, absolute_error double"
+_WAITING = f"batch_id bigint, match_id bigint, {_DAY_FIELDS}, prediction double"
 
 
-def _ledger(spark: SparkSession, output: str, table: str) -> DataFrame:
+def _daily_sums(spark: SparkSession, output: str) -> DataFrame:
     published = versions.published(spark, f"{output}/errors")
     if not published:
-        return small_table(spark, [], _TABLES[table])
-    return spark.read.schema(_TABLES[table]).parquet(f"{published[-1].folder}/{table}")
+        return small_table(spark, [], _DAILY)
+    return spark.read.schema(_DAILY).parquet(f"{published[-1].folder}/daily")
 
 
 def _settle(spark: SparkSession, output: str, batch: DataFrame, tag: str) -> None:
-    """Store a micro-batch's scores, then publish the new daily sums together with what still waits."""
-    if versions.has_tag(spark, f"{output}/errors", tag):
-        return
-    scores = KeyedTable(spark, f"{output}/scores", "match_id bigint, fthg int, ftag int", keys=("match_id",))
-    scores.merge(batch.where(F.col("side").isNull()).select(*scores.columns).distinct())
+    """Publish a micro-batch's new daily sums together with its changes to what waits, and then apply those."""
+    ledger = f"{output}/errors"
+    waiting = KeyedTable(spark, f"{output}/waiting", _WAITING, ("match_id", "batch_id", "side"), ("match_id",))
+    if not versions.has_tag(spark, ledger, tag):
+        scores = KeyedTable(spark, f"{output}/scores", "match_id bigint, fthg int, ftag int", keys=("match_id",))
+        error, is_new = F.col("error"), F.col("is_new").isNotNull()
+        with cached(_pairs(batch, scores, waiting)) as pairs, versions.publishing(spark, ledger, tag) as folder:
+            changes = pairs.where(is_new == error.isNull()).select(*waiting.columns, (~is_new).alias("deleted"))
+            changes.write.parquet(f"{folder}/waiting_changes")
+            added = pairs.groupBy(*_DAY).agg(F.count("is_new"), F.count(error), F.sum(error**2), F.sum(F.abs(error)))
+            sums = _daily_sums(spark, output).unionByName(added.toDF(*_DAY, *_SUMS))
+            sums.groupBy(*_DAY).agg(*[F.sum(name).alias(name) for name in _SUMS]).write.parquet(f"{folder}/daily")
+    if not waiting.has_merged(tag):
+        waiting.merge(spark.read.parquet(f"{versions.tagged(spark, ledger, tag).folder}/waiting_changes"), tag)
 
-    waiting = _ledger(spark, output, "waiting")
+
+def _pairs(batch: DataFrame, scores: KeyedTable, waiting: KeyedTable) -> DataFrame:
+    """Store the batch's scores; return its new predictions and those that waited for the scores, with any `error`."""
+    arrived = batch.where(F.col("side").isNull()).select(*scores.columns).distinct()
+    scores.merge(arrived)
     new = batch.where(F.col("side").isNotNull()).select(*waiting.columns, F.lit(True).alias("is_new"))
-    paired = union_all([waiting, new]).join(scores.read(), "match_id", "left")
-    error = F.col("error")
-    with (
-        cached(paired.withColumn("error", F.col("prediction") - side_goals())) as pairs,
-        versions.publishing(spark, f"{output}/errors", tag) as folder,
-    ):
-        pairs.where(error.isNull()).select(*waiting.columns).write.parquet(f"{folder}/waiting")
-        added = pairs.groupBy(*_DAY).agg(F.count("is_new"), F.count(error), F.sum(error * error), F.sum(F.abs(error)))
-        sums = _ledger(spark, output, "daily").unionByName(added.toDF(*_DAY, *_SUMS))
-        sums.groupBy(*_DAY).agg(*[F.sum(name).alias(name) for name in _SUMS]).write.parquet(f"{folder}/daily")
+    pairs = [new.join(scores.read(near=new), "match_id", "left"), waiting.read(near=arrived).join(arrived, "match_id")]
+    return union_all(pairs).withColumn("error", F.col("prediction") - side_goals())
 
 
 def start_error_monitor(
@@ -73,7 +76,7 @@ def start_error_monitor(
 
 def read_daily_errors(spark: SparkSession, output: str) -> DataFrame:
     """Per model, side and day of scoring: how many predictions have a result or still wait, and their errors."""
-    return _ledger(spark, output, "daily").select(
+    return _daily_sums(spark, output).select(
         *_DAY,
         F.col("matched").alias("matched_count"),
         (F.col("predictions") - F.col("matched")).alias("waiting_count"),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalcast.columns import FILE_COLUMNS
-from goalcast.sources.league_csv import MATCH_TABLE, parse_lines, table_lines
+from goalcast.sources.league_csv import MATCH_TABLE, folder_season, parse_lines, table_lines
+from goalcast.sources.tables import is_table
+from goalcast.sources.text_files import stream_text_files
 from goalcast.streaming.runner import Pace, append_to_table
 
 RECORD_FIELDS = ", ".join(
@@ -17,6 +19,14 @@ RECORD_FIELDS = ", ".join(
 )
 
 
+def arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
+    """The stream of a `.parquet` table of delivered files, or else of the CSV files in a folder of season folders."""
+    if is_table(location):
+        return pace.read(spark, location, "league_files")
+    files = stream_text_files(spark, location, pace.files_per_batch)
+    return files.select("file_path", F.col("text").alias("csv_text"), folder_season().alias("season"))
+
+
 def delivered_records(files: DataFrame) -> DataFrame:
     """Every line of the files but a good header: typed if its `verdict` is `match`, and else as it was written."""
     parsed = parse_lines(table_lines(files)).where(F.col("verdict") != "header")
@@ -30,7 +40,7 @@ def start_loading(spark: SparkSession, files: str, output: str, checkpoint: str,
     The table is partitioned by `verdict` and season: `match` holds the well-formed records, and the other
     partitions are the quarantine of malformed records and of empty and incomplete files.
     """
-    records = delivered_records(pace.read(spark, files, "league_files"))
+    records = delivered_records(arriving_files(spark, files, pace))
     return append_to_table(records, output, ["verdict", "season"], checkpoint, pace)
 
 

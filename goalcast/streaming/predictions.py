@@ -1,5 +1,7 @@
 """Answering prediction requests as they arrive, and counting the traffic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,31 +10,48 @@ from goalcast.operators.requests import ACCEPTED, PREDICTION, answers, check_req
 from goalcast.operators.scoring import Scorer
 from goalcast.sources.keyed_table import KeyedTable
 from goalcast.sources.model_store import load_model
+from goalcast.sources.request_json import file_requests
+from goalcast.sources.tables import is_table
+from goalcast.sources.text_files import stream_text_files
 from goalcast.streaming.runner import Pace, append_to_table, for_each_batch
 
 ANSWER_FIELDS = (
     "request_id bigint, fixture_no int, home_team string, away_team string, home_team_score double, "
-    "away_team_score double, status string, body string"
+    "away_team_score double, match_id bigint, division string, status string, body string"
 )
 
 
+def arriving_requests(spark: SparkSession, location: str, pace: Pace, body_per_file: bool) -> DataFrame:
+    """The stream of a `.parquet` table of requests, or else of text files with one JSON body per line or per file."""
+    if is_table(location):
+        return pace.read(spark, location, "prediction_requests")
+    requests = file_requests(stream_text_files(spark, location, pace.files_per_batch), body_per_file)
+    return requests.withColumnRenamed("modified_at", "received_at").withColumn("caller_id", F.lit(None).cast("bigint"))
+
+
 def start_predictions(
-    spark: SparkSession, requests: str, model: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    body_per_file: bool = False,
 ) -> StreamingQuery:
     """Score arriving requests with a saved model and append the answers to a table.
 
-    The table is partitioned by `status`: `accepted` holds the predictions, and the other partitions are the
-    quarantine. A request is answered once, however late its repeat comes.
+    `requests` is read as by the predict job. The table is partitioned by `status`: `accepted` holds the predictions,
+    and the other partitions are the quarantine. A request is answered once, however late its repeat comes.
     """
     scorer = Scorer(load_model(spark, model))
-    arriving = pace.read(spark, requests, "prediction_requests").select("request_id", "body")
+    arriving = arriving_requests(spark, requests, pace, body_per_file).select("request_id", "body")
     checked = check_requests(arriving, scorer.divisions).dropDuplicates(["request_id"])
     return append_to_table(answers(checked, scorer), output, ["status"], checkpoint, pace)
 
 
-def read_predictions(spark: SparkSession, output: str) -> DataFrame:
+def read_predictions(spark: SparkSession, output: str, columns: Sequence[str] = PREDICTION) -> DataFrame:
     """The predictions that the stream has committed so far."""
-    return spark.read.schema(ANSWER_FIELDS).parquet(output).where(F.col("status") == ACCEPTED).select(*PREDICTION)
+    return spark.read.schema(ANSWER_FIELDS).parquet(output).where(F.col("status") == ACCEPTED).select(*columns)
 
 
 def read_rejections(spark: SparkSession, output: str) -> DataFrame:
@@ -51,14 +70,21 @@ def _traffic_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_traffic_counts(
-    spark: SparkSession, requests: str, model: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    body_per_file: bool = False,
 ) -> StreamingQuery:
     """Count arriving requests, rejections and fixtures per hour and caller.
 
     Keeping callers apart is what makes the number of distinct callers exact. Each micro-batch writes the
     new totals of the rows it touched, so replaying it changes nothing.
     """
-    checked = check_requests(pace.read(spark, requests, "prediction_requests"), load_model(spark, model).divisions)
+    arriving = arriving_requests(spark, requests, pace, body_per_file)
+    checked = check_requests(arriving, load_model(spark, model).divisions)
     is_accepted = F.col("status") == ACCEPTED
     counts = (
         checked.select("request_id", "caller_id", "received_at", "status", "fixture_count")

@@ -34,7 +34,7 @@ def start_result_upserts(
 
 
 def _summary_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _SUMMARY_FIELDS, keys=TEAM_SEASON, partition_by=("season",))
+    return KeyedTable(spark, output, _SUMMARY_FIELDS, keys=TEAM_SEASON)
 
 
 def _summaries(matches: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def start_team_form(
 
     def add_matches(matches: DataFrame, tag: str) -> None:
         if not table.has_merged(tag):
-            table.merge(_combined(_summaries(matches), table.read()), tag)
+            table.merge(_combined(_summaries(matches), table.read(near=appearances(matches))), tag)
 
     arriving = played(pace.read(spark, results, "match_results")).dropDuplicates(["match_id"])
     return for_each_batch(arriving, add_matches, checkpoint, pace)

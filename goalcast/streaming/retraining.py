@@ -20,8 +20,8 @@ from goalcast.plans.train import train_into, with_record_ids
 from goalcast.sources import versions
 from goalcast.sources.model_store import read_model_folder
 from goalcast.sources.tables import small_table
-from goalcast.streaming.league_files import RECORD_FIELDS, delivered_records
-from goalcast.streaming.predictions import ANSWER_FIELDS
+from goalcast.streaming.league_files import RECORD_FIELDS, arriving_files, delivered_records
+from goalcast.streaming.predictions import ANSWER_FIELDS, arriving_requests
 from goalcast.streaming.runner import Pace, for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def start_retraining(
         with versions.publishing(spark, model, tag) as folder:
             train_into(folder, matches, settings, folds=0)
 
-    return for_each_batch(pace.read(spark, files, "league_files"), retrain, checkpoint, pace)
+    return for_each_batch(arriving_files(spark, files, pace), retrain, checkpoint, pace)
 
 
 class _CurrentModel:
@@ -80,7 +80,13 @@ class _CurrentModel:
 
 
 def start_serving(
-    spark: SparkSession, requests: str, model: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    body_per_file: bool = False,
 ) -> StreamingQuery:
     """Answer arriving requests with whichever model is current, and record its version with each answer."""
     current = _CurrentModel(spark, model)
@@ -90,7 +96,7 @@ def start_serving(
         answered = answers(check_requests(batch, current.scorer.divisions), current.scorer)
         _append_once(answered.withColumn("model_version", F.lit(current.version.number)), output, tag)
 
-    arriving = pace.read(spark, requests, "prediction_requests").select("request_id", "body")
+    arriving = arriving_requests(spark, requests, pace, body_per_file).select("request_id", "body")
     return for_each_batch(arriving.dropDuplicates(["request_id"]), answer, checkpoint, pace)
 
 

@@ -19,6 +19,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MAX_BACKLOG_BATCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Pace:
     interval: str | None = None
     files_per_batch: int = 1_000
 
+    @classmethod
+    def in_halves(cls, files: int) -> "Pace":
+        """Work off a known backlog in at least two micro-batches, so that a stop half way doesn't lose all progress."""
+        return cls(files_per_batch=min(max((files + 1) // 2, 1), _MAX_BACKLOG_BATCH))
+
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         return stream_as(spark, path, table, self.files_per_batch)
 

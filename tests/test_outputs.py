@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from goalcast.sources import scratch, versions
-from goalcast.sources.keyed_table import KeyedTable
+from goalcast.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from goalcast.sources.tables import small_table
 
 
@@ -28,7 +28,7 @@ def test_only_finished_runs_are_published_and_nothing_is_deleted(spark, tmp_path
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, season int, value int", ("key",), ("season",), max_merges=3)
+    table = KeyedTable(spark, str(tmp_path), "key int, season int, value int", ("key",), max_merges=3)
     assert not table.exists() and table.read().isEmpty()
     rng, expected = random.Random(6), {}
     for step in range(5):
@@ -37,10 +37,26 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_compaction(s
         table.merge(small_table(spark, changes, f"{table.schema}, deleted boolean"), f"batch{step}")
         expected |= {key: None if deleted else (key, season, value) for key, season, value, deleted in changes}
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(filter(None, expected.values()), key=repr)
-    assert [version.tag for version in versions.published(spark, str(tmp_path))].count("snapshot") == 1
+    assert "snapshot" in [version.tag for version in versions.published(spark, str(tmp_path))]
     assert table.has_merged("batch0") and not table.has_merged("batch5")
 
 
+def test_a_small_change_leaves_other_buckets_unread_and_unwritten(spark, configure, tmp_path):
+    def buckets(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ("key",), max_merges=2)
+    table.replace(spark.range(200).selectExpr("id AS key", "id AS value"))
+    before = set(tmp_path.rglob("*.parquet"))
+    configure({BUCKETS_SETTING: 3})
+    for value in (-1, -2, -3):
+        change = small_table(spark, [(7, value)], table.schema)
+        table.merge(change)
+    (touched,) = buckets(set(tmp_path.rglob("*.parquet")) - before)
+    assert buckets(table.read(near=change).inputFiles()) == {touched} and len(buckets(before)) == 8
+    assert dict(table.read().collect()) == {key: -3 if key == 7 else key for key in range(200)}
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (file,) = scratch.stored(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -21,6 +21,8 @@ DEFINITIONS = {
     results.results_preview: results.RESULTS_PREVIEW_SQL,
     results.schedule_conflicts: results.SCHEDULE_CONFLICTS_SQL,
     results.team_name_variants: results.NAME_VARIANTS_SQL,
+    results.repair_results: results.REPAIRED_RESULTS_SQL,
+    results.competition_groups: results.COMPETITION_GROUPS_SQL,
     results.upsert_results: results.CORRECTED_RESULTS_SQL,
     results.league_table: results.LEAGUE_TABLE_SQL,
     features.form_overall: features.FORM_OVERALL_SQL,
@@ -40,6 +42,7 @@ DEFINITIONS = {
     encoding.index_teams: encoding.TEAM_INDEXES_SQL,
     encoding.index_result: encoding.RESULT_INDEXES_SQL,
     encoding.index_division: encoding.DIVISION_INDEXES_SQL,
+    encoding.unseen_division_policy: encoding.POLICY_OUTCOMES_SQL,
     encoding.index_column: encoding.AWAY_TEAM_INDEXES_SQL,
     encoding.assemble_features: encoding.FEATURE_VECTORS_SQL,
     encoding.assemble_extended_features: encoding.EXTENDED_VECTORS_SQL,
@@ -71,6 +74,7 @@ DEFINITIONS = {
     evaluation.result_confusion: evaluation.RESULT_CONFUSION_SQL,
     evaluation.worst_misses: evaluation.WORST_MISSES_SQL,
     evaluation.model_versus_odds: evaluation.BRIER_SCORES_SQL,
+    evaluation.betting_backtest: evaluation.BETTING_RETURNS_SQL,
     profiling.match_preview: profiling.MATCH_PREVIEW_SQL,
     profiling.feature_profile: profiling.FEATURE_PROFILE_SQL,
     profiling.feature_drift: profiling.FEATURE_DRIFT_SQL,
@@ -83,6 +87,7 @@ DEFINITIONS = {
     streams.stream_result_upserts: results.CORRECTED_RESULTS_SQL,
     streams.stream_team_form: streams.CURRENT_FORM_SQL,
     streams.stream_error_monitor: streams.DAILY_ERRORS_SQL,
+    streams.stream_fixture_forecasts: streams.FIXTURE_FORECASTS_SQL,
 }
 
 

@@ -35,8 +35,8 @@ class Replay:
         shuffled = {table: sorted(read_rows(self.data, table), key=lambda _: rng.random()) for table in tables}
         for wave in range(WAVES):
             for table, rows in shuffled.items():
-                write_rows(self.folder / table / f"{wave}.parquet", table, rows[wave::WAVES])
-            sources = [str(self.folder / table) for table in tables]
+                write_rows(self.folder / f"{table}.parquet" / f"{wave}.parquet", table, rows[wave::WAVES])
+            sources = [table_path(str(self.folder), table) for table in tables]
             drain(start(*sources, self.output, self.checkpoint))
             if wave == 1:
                 forget_last_commit(self.checkpoint)
@@ -121,8 +121,9 @@ def test_a_failed_batch_is_reported_and_comes_again_under_the_same_tag(spark, od
 
 def test_a_running_stream_switches_to_each_retrained_model(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": 2})
-    files, requests, records, model, output, learning, serving = (
-        str(tmp_path / name) for name in ("files", "requests", "records", "model", "output", "learning", "serving")
+    files, requests = table_path(str(tmp_path), "files"), table_path(str(tmp_path), "requests")
+    records, model, output, learning, serving = (
+        str(tmp_path / name) for name in ("records", "model", "output", "learning", "serving")
     )
 
     def retrain() -> None:
