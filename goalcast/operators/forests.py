@@ -70,6 +70,11 @@ class Encoding:
             rows = rows.withColumn("division_code", F.greatest(position - 1, F.lit(0)))
         return rows.select("*", self._vector).drop("division_code")
 
+    def categories(self, division_count: int) -> list[list[int]]:
+        """The indexes, out of so many, that each of the forest's categories stands for. Its own comes first."""
+        first, *others = self.divisions
+        return [[first, *sorted(set(range(division_count)) - set(self.divisions))], *([index] for index in others)]
+
     def parameters(self) -> dict:
         settings = self.recipe.settings
         return {

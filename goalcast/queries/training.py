@@ -65,7 +65,7 @@ def forest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = spark.read.parquet(f"{folder}/holdout")
     rows = with_index(holdout, "division", load_model(spark, location).vocabulary("division"))
     for side in SIDES:
-        encoded = Encoding(Recipe(), forest_divisions(spark, folder, side)).with_features(rows)
+        encoded = Encoding(Recipe(), [own for own, *_ in forest_divisions(spark, folder, side)]).with_features(rows)
         rows = load_forest(folder, side).setPredictionCol(f"{side}_reloaded").transform(encoded).drop("features")
     return rows.select("match_id", *both_sides("prediction"), *both_sides("reloaded"))
 

@@ -1,6 +1,6 @@
 """Saving and loading models: two goal forests and the vocabularies they were trained with."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -59,16 +59,16 @@ def load_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 def save_forests(
     spark: SparkSession,
     forests: Mapping[str, RandomForestRegressionModel],
-    divisions: Mapping[str, Sequence[int]],
+    divisions: Mapping[str, list[list[int]]],
     folder: str,
 ) -> None:
-    """Save each side's forest in MLlib's own format, with the division index that each of its categories stands for."""
+    """Save each side's forest in MLlib's own format, with the division indexes that each category stands for."""
     side_by_side(spark, lambda side: forests[side].write().save(f"{folder}/forests/{side}"), forests)
-    folders.write_json(spark, f"{folder}/{_FOREST_DIVISIONS}", {side: list(divisions[side]) for side in divisions})
+    folders.write_json(spark, f"{folder}/{_FOREST_DIVISIONS}", dict(divisions))
 
 
-def forest_divisions(spark: SparkSession, folder: str, side: str) -> list[int] | None:
-    """The division index of each of a forest's categories; None if the categories are the indexes themselves."""
+def forest_divisions(spark: SparkSession, folder: str, side: str) -> list[list[int]] | None:
+    """The division indexes of each of a forest's categories; None if the categories are the indexes themselves."""
     path = f"{folder}/{_FOREST_DIVISIONS}"
     return folders.read_json(spark, path).get(side) if folders.exists(spark, path) else None
 
@@ -81,7 +81,8 @@ def _read_nodes(spark: SparkSession, folder: str, side: str) -> DataFrame:
     node = F.col("nodeData")
     left_values = node["split"]["leftCategoriesOrThreshold"]
     if divisions := forest_divisions(spark, folder, side):
-        indexes = F.transform(left_values, lambda category: F.lit(divisions)[category.cast("int")].cast("double"))
+        by_category = F.lit(divisions).cast("array<array<double>>")
+        indexes = F.flatten(F.transform(left_values, lambda category: by_category[category.cast("int")]))
         left_values = F.when(node["split"]["numCategories"] == -1, left_values).otherwise(indexes)
     rule = F.struct(
         node["split"]["featureIndex"].alias("feature_index"),
