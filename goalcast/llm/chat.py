@@ -185,8 +185,8 @@ def _written_tokens(turns: DataFrame, vocabulary: str | None) -> Column:
 
     def count(formatted: str) -> int:
         between = _CONTROLS.split(formatted)
-        texts = (text for content in between for text in _PLACEHOLDERS.split(content))
-        return len(between) - 1 + sum(len(encoder(shared.value).encode(text)) for text in texts) // ID_BYTES
+        texts = pa.array([text for content in between for text in _PLACEHOLDERS.split(content)])
+        return len(between) - 1 + encoder(shared.value).encode(texts).total_values_length // ID_BYTES
 
     @F.arrow_udf("long")
     def count_all(segments: pa.Array) -> pa.Array:

@@ -41,8 +41,8 @@ def cut_pieces(
     """
     shared = shared_vocabulary(docs.sparkSession, vocabulary)
 
-    def pieces_of(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids = encoder(shared.value).encode(text) + end_id.to_bytes(ID_BYTES, "little")
+    def pieces_of(doc_id: int | None, text_ids: bytes) -> Iterator[tuple]:
+        ids = text_ids + end_id.to_bytes(ID_BYTES, "little")
         total = len(ids) // ID_BYTES
         ends = range((total - 1) % capacity + 1, total + 1, capacity)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
@@ -50,7 +50,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+            rows = zip(batch["doc_id"].to_pylist(), encoder(shared.value).encode(batch["text"]).to_pylist())
             yield pa.record_batch(list(zip(*(piece for row in rows for piece in pieces_of(*row)))), _PIECES)
 
     texts = docs.select("doc_id", whole_text().alias("text"))

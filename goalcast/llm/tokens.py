@@ -1,12 +1,14 @@
 """Tokenizing inside a task, with a `tokenizers` vocabulary file."""
 
+import itertools
 import json
 import os
 import re
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,39 +16,92 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_CHUNKS = 400_000
-_MAX_REMEMBERED_LENGTH = 40
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A byte-level tokenizer never joins a letter to a following non-letter, nor anything else to following white space.
-_CHUNK = re.compile(f" ?[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[\0-\x7f])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_MAX_REMEMBERED_CHUNKS = 1_200_000
+_MAX_REMEMBERED_BYTES = 32
+_WORDS_PER_CALL = 256
+# The first UTF-8 bytes of all white space characters.
+_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_MAY_START_SPACE = np.isin(np.arange(256), list(_SPACE_STARTS))
+_SPACED_WORD = re.compile(b" [^" + _SPACE_STARTS + b"]+")
 
 
-class Encoder(dict):
+class Encoder:
     """Texts to token ids. Strings that spell a special token are ordinary text.
 
-    With a byte-level vocabulary, a text is cut where the tokenizer itself always cuts, and the ids of recent chunks
-    are remembered. Most words recur, so this gives the same ids several times faster.
+    With a byte-level vocabulary, texts are cut into chunks where the tokenizer itself always cuts, and only distinct
+    chunks that weren't seen lately are tokenized. Most words recur, so this gives the same ids many times faster.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        splitter = json.loads(vocabulary).get("pre_tokenizer") or {}
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        self._chunked = self._tokenizer.normalizer is None and byte_level.items() <= settings.items()
+        self._chunked = self._tokenizer.normalizer is None and byte_level.items() <= splitter.items()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text) if self._chunked else [text]))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each of a few megabytes of texts, none null, its ids as little-endian unsigned 32-bit numbers."""
+        if not self._chunked or len(texts) == 0:
+            return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.large_binary())
+        bounds, data = _parts(texts.cast(pa.large_binary()))
+        cuts = _chunk_bounds(bounds, data)
+        chunks = _binaries(cuts, data).dictionary_encode()
+        id_bounds, ids = _parts(self._of_distinct(chunks.dictionary).take(chunks.indices))
+        return _binaries(id_bounds[np.searchsorted(cuts, bounds)], ids)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        if len(self) >= _MAX_REMEMBERED_CHUNKS:
-            self.clear()
-        if len(chunk) <= _MAX_REMEMBERED_LENGTH:
-            self[chunk] = ids
-        return ids
+    def _of_distinct(self, distinct: pa.Array) -> pa.Array:
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, chunks))
+        missing = [place for place, known in enumerate(ids) if known is None]
+        fresh = self._tokenized(chunks[missing].tolist())
+        for place in missing:
+            ids[place] = fresh[chunks[place]]
+        if len(self._known) + len(fresh) > _MAX_REMEMBERED_CHUNKS:
+            self._known.clear()
+        self._known.update(entry for entry in fresh.items() if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
+        return pa.array(ids, pa.large_binary())
+
+    def _tokenized(self, chunks: list[bytes]) -> dict[bytes, bytes]:
+        """Words behind a space can't affect each other, so they share a call. Token lengths tell where each ends."""
+        words, others = [], []
+        for chunk in chunks:
+            (words if _SPACED_WORD.fullmatch(chunk) else others).append(chunk)
+        joined = map(b"".join, itertools.batched(words, _WORDS_PER_CALL))
+        ids = self._ids([text.decode() for text in (*joined, *others)])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words + others)]), "right")
+        return dict(zip(words + others, _binaries(ends * ID_BYTES, ids).to_numpy(zero_copy_only=False)))
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+
+
+def _chunk_bounds(text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """A byte-level tokenizer always cuts before the last space of a gap, and between a letter and a non-letter."""
+    cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    cut[text_bounds - 1] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    cut[text_bounds] = True
+    return np.flatnonzero(cut)
+
+
+def _parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of large binary values, from 0, and their bytes. Nothing is copied here or in `_binaries`."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _binaries(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -58,4 +113,6 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder, which keeps what it remembers from task to task."""
+    # Spark already runs one worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
-from hypothesis import given, settings
+import pyarrow as pa
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -27,15 +28,20 @@ def plain_ids(text, name=DEFAULT_VOCABULARY):
     return array("I", both_tokenizers(name)[0].encode(text or "", add_special_tokens=False).ids)
 
 
-@given(st.text(st.sampled_from("ast'é×ж1.,  \n\t\x1c\x85\xa0᠎ ́😀") | st.characters(codec="utf-8")))
+CHARACTERS = st.sampled_from("ast'é×ж1.,@[   \n\t\x1c\x85\xa0᠎ ́😀") | st.characters(codec="utf-8")
+
+
+@given(st.lists(st.lists(CHARACTERS).map("".join), max_size=4))
+@example(["a\n ", "b", "", " it's  \n\n x "])
 @settings(max_examples=1_000, deadline=None, database=None)
-def test_remembered_chunks_give_the_ids_of_the_whole_text(text):
-    assert both_tokenizers()[1].encode(text) == plain_ids(text).tobytes()
+def test_remembered_chunks_give_the_ids_of_the_whole_texts(texts):
+    found = both_tokenizers()[1].encode(pa.array(["skipped", *texts])[1:])
+    assert found.to_pylist() == [plain_ids(text).tobytes() for text in texts]
 
 
 def test_other_kinds_of_vocabulary_are_given_whole_texts():
     name, text = "word_bpe_49k.json", "It's a  Test, isn't it"
-    assert both_tokenizers(name)[1].encode(text) == plain_ids(text, name).tobytes()
+    assert both_tokenizers(name)[1].encode(pa.array([text]))[0].as_py() == plain_ids(text, name).tobytes()
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
