@@ -6,7 +6,7 @@ pieces tend to close a sequence exactly. Only lengths take part in the packing;
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 50_000
 
+_LAST_RESORT = 1e12
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -95,15 +96,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
-    """For each piece, the position of the piece that opened its sequence, and its offset. Ties take the tighter fit."""
-    openers = defaultdict(list)
+def sum_of_squares(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]]:
+    """For each piece, the position of the piece that opened its sequence, and its offset. Ties take the tighter fit.
+
+    An empty sequence is one of the choices until as many are in use as the total length needs in any case. After
+    that, one is opened only for a piece that fits nowhere else, so few are left half empty at the end.
+    """
+    openers, still_needed = defaultdict(list), sum(lengths) / capacity
     # What the sum changes by when a sequence leaves or enters a gap. Empty and full sequences don't count.
     leaving, entering = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
     leaving[capacity] = entering[0] = 0
     for position, length in enumerate(lengths):
         gap = length + int(np.argmin(leaving[length:] + entering[: capacity + 1 - length]))
-        opener = openers[gap].pop() if gap < capacity else position
+        if gap < capacity:
+            opener = openers[gap].pop()
+        else:
+            opener, still_needed = position, still_needed - 1
+            leaving[capacity] = 0 if still_needed > 0 else _LAST_RESORT
         if gap > length:
             openers[gap - length].append(opener)
         for changed in (gap, gap - length):

@@ -50,7 +50,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
 
     lengths, rooms = random.Random(0).choices(range(1, 21), k=300), {}
     for position, (length, (opener, offset)) in enumerate(zip(lengths, sum_of_squares(lengths, 20))):
-        offered = rooms | {position: 20}
+        may_open = len(rooms) < sum(lengths) / 20 or max(rooms.values()) < length
+        offered = rooms | {position: 20} if may_open else rooms
         choices = {one: rooms | {one: room - length} for one, room in offered.items() if room >= length}
         assert offset == 20 - rooms.get(opener, 20)
         rooms = choices[opener]
