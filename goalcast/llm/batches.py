@@ -1,14 +1,24 @@
-"""Keeping a Python task's working set small, whatever the size of the batches that Spark sends."""
+"""What the operators with Python tasks share: finding this package, and working in small slices."""
 
+import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 
 
+def importable_in_tasks(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the application found it. A cluster also needs `--py-files`."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The rows in non-empty slices that hold about `SLICE_BYTES` of a non-null column, or little more than one row."""
     for batch in batches:
