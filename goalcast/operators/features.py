@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from goalcast.columns import FEATURES, GOALS, MATCH, SIDES, TEAM_SEASON
 from goalcast.functions.numbers import finite_or_null
-from goalcast.operators.history import MEASURES, RECENT_MATCHES, SCOPES, with_history
-from goalcast.operators.promotion import promoted_teams, with_promoted
+from goalcast.operators.history import MEASURES, RECENT_MATCHES, SCOPES, crowded_teams, with_history
+from goalcast.operators.promotion import promoted_teams, season_entrants, with_promoted
 from goalcast.operators.results import appearances, deciding_updates, played, scheduled
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import union_all
@@ -31,22 +31,24 @@ def _own(measure: str) -> Column:
 
 def match_history(results: DataFrame, *measures: str, recent: int = RECENT_MATCHES) -> DataFrame:
     """`match_id` and the chosen history measures of both teams, for each played match."""
-    return by_match(with_history(appearances(played(results)), results, recent), measures)
+    return by_match(with_history(appearances(played(results)), crowded_teams(appearances(results)), recent), measures)
 
 
 def promoted_flags(results: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """`match_id`, `home_promoted` and `away_promoted` for each played match."""
     team_rows = appearances(played(results))
-    return by_match(with_promoted(team_rows, promoted_teams(team_rows, overrides)), ["promoted"])
+    return by_match(with_promoted(team_rows, promoted_teams(season_entrants(team_rows), overrides)), ["promoted"])
 
 
 def _team_features(results: DataFrame, fixtures: DataFrame | None, overrides: DataFrame | None) -> DataFrame:
-    matches, raw = played(results), results
+    matches = played(results)
     if fixtures is not None:
         unscored = fixtures.select(*[name for name in MATCH if name not in GOALS.values()])
-        matches, raw = union_all([matches, scheduled(unscored)]), union_all([raw, unscored])
+        matches = union_all([matches, scheduled(unscored)])
     team_rows = appearances(matches)
-    return with_promoted(with_history(team_rows, raw), promoted_teams(team_rows, overrides))
+    entrants = season_entrants(team_rows)
+    histories = with_history(team_rows, crowded_teams(entrants, F.col("appearances")))
+    return with_promoted(histories, promoted_teams(entrants, overrides))
 
 
 def match_features(
@@ -84,14 +86,15 @@ def feature_changes(features: DataFrame, updates: DataFrame) -> DataFrame:
     outgoing = features.join(deciding, "match_id", "left_semi")
     team_rows = appearances(features.select(*MATCH).join(deciding, "match_id", "left_anti").unionByName(incoming))
 
-    promoted = stored(promoted_teams(team_rows))
+    entrants = season_entrants(team_rows)
+    promoted = stored(promoted_teams(entrants))
     was_promoted = appearances(features).where(_own("promoted") == 1).select(*TEAM_SEASON).distinct()
     flipped = promoted.unionByName(was_promoted).groupBy(*TEAM_SEASON).count().where(F.col("count") == 1)
     touched = [appearances(outgoing), appearances(incoming), flipped]
     affected = stored(union_all(rows.select(*TEAM_SEASON) for rows in touched).distinct())
 
     affected_rows = team_rows.join(affected, list(TEAM_SEASON), "left_semi")
-    histories = with_history(affected_rows, union_all([features, incoming]))
+    histories = with_history(affected_rows, crowded_teams(entrants, F.col("appearances")))
     fresh = by_match(with_promoted(histories, promoted), (*MEASURES, "promoted"), MATCH)
     gone = deciding.select("match_id").join(incoming, "match_id", "left_anti")
     row = F.struct(*MATCH, *FEATURES)
@@ -129,7 +132,7 @@ def audit_supplied_features(archive: DataFrame) -> DataFrame:
     ]
     gap = F.abs(F.col("supplied_value") - F.col("expected_value"))
     return (
-        with_history(team_rows, archive)
+        with_history(team_rows, crowded_teams(appearances(archive)))
         .select("match_id", F.inline(F.array(*cells)))
         .where(F.col("expected_value").isNotNull() & (gap.isNull() | (gap > AUDIT_TOLERANCE)))
     )

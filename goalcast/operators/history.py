@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from goalcast.functions.football import WIN_POINTS, points
 from goalcast.functions.numbers import rounded_ratio
 from goalcast.operators.ordering import SLICE, group_limit, in_oversized_group, in_slices
-from goalcast.operators.results import appearances
 from goalcast.sources.scratch import checkpointed
 from goalcast.sources.tables import union_all
 
@@ -34,7 +33,12 @@ _AMOUNTS = {"matches": "_matches", "scored": "scored", "conceded": "conceded"}
 _VENUES = {"home": "at_home", "away": "NOT at_home"}
 
 
-def with_history(team_rows: DataFrame, drawn_from: DataFrame, recent: int = RECENT_MATCHES) -> DataFrame:
+def crowded_teams(team_rows: DataFrame, weight: Column | int = 1) -> Column | None:
+    """The team-seasons that are too large for a task, from any cheap table that includes their rows or counts."""
+    return in_oversized_group(team_rows, _TEAM, group_limit(team_rows.sparkSession), weight)
+
+
+def with_history(team_rows: DataFrame, is_crowded: Column | None, recent: int = RECENT_MATCHES) -> DataFrame:
     """Add the `MEASURES` to each distinct one of the `appearances` in `team_rows`.
 
     `prior` counts the history, `scored` and `conceded` are its mean goals, and `form` is the share of
@@ -42,15 +46,12 @@ def with_history(team_rows: DataFrame, drawn_from: DataFrame, recent: int = RECE
     the `_l3` means cover only the last `recent` matches. Means are null without a history.
 
     This takes one shuffle and one sort. A team-season that is too large for a task, as under a placeholder
-    team name, is cut into slices first. Those are looked for in `drawn_from`: any table of matches that
-    includes the rows' own and is cheap to count, such as the raw results.
+    team name, is cut into slices first. `is_crowded`, from `crowded_teams`, says which those are.
     """
     # Both goal counts travel in one number, which a window copies much faster than a struct.
     rows = team_rows.selectExpr(
         "*", "int(scored IS NOT NULL) AS _matches", "shiftleft(bigint(scored), 32) + conceded AS _score"
     )
-    limit = group_limit(rows.sparkSession)
-    is_crowded = in_oversized_group(appearances(drawn_from), _TEAM, limit) if drawn_from.count() > limit else None
     if is_crowded is None:
         states = _with_states(rows, _TEAM, recent)
     else:

@@ -24,14 +24,14 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
+def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | int = 1) -> Column | None:
     """A condition that holds for the rows of every group with over `limit` rows; None if there is no such group.
 
     Only counts per key hash are shuffled to find them. The condition may hold for smaller groups as well:
-    for those that share a hash, and for all if the large ones are too many to list.
+    for those that share a hash, and for all if the large ones are too many to list. A row counts as `weight` rows.
     """
     key = F.xxhash64(*keys)
-    found = rows.groupBy(key).count().where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
+    found = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("count")).where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
     if not found:
         return None
     return key.isin([row[0] for row in found]) if len(found) <= _MAX_LISTED_GROUPS else F.lit(True)

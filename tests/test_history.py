@@ -13,7 +13,7 @@ from goalcast.operators.history import MEASURES
 from goalcast.operators.ordering import GROUP_LIMIT_SETTING
 from goalcast.plans.features import feature_table, refresh_features
 from goalcast.plans.results import upsert_results
-from goalcast.sources import folders
+from goalcast.sources import folders, versions
 from tests.odd_rows import result, update
 from tests.support import assert_same_rows, frame, write_rows
 
@@ -134,6 +134,8 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypat
     assert (kinds[110], kinds[900], kinds[901]) == ("removed", "removed", "added")
     corrected = upsert_results(spark, raw, updates, str(tmp_path / "corrected"))
     assert_same_rows(feature_table(spark, output).read(), match_features(corrected).select(*MATCH, *FEATURES))
-    written = spark.read.parquet(f"{output}/v00000003-merge/changes")
+    merged = versions.current(spark, output)
+    written = spark.read.parquet(f"{merged.folder}/rows")
     assert written.where("division = 'OM1'").isEmpty()
-    assert refresh_features(spark, raw, updates, output).isEmpty()
+    assert dict(refresh_features(spark, raw, updates, output).select("match_id", "change_kind").collect()) == kinds
+    assert versions.current(spark, output) == merged
