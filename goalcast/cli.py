@@ -9,7 +9,7 @@ import contextlib
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
@@ -92,11 +92,11 @@ def _arguments(job: Callable, options: argparse.Namespace) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="goalcast", description="Football goal forecasting on Apache Spark.")
+def build_parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Runs one job on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -105,12 +105,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "goalcast") -> None:
     """Run one job. A batch job prints the first rows of its result; a stream runs until it ends or is interrupted."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("goalcast").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result = job(build_session(options.master), **_arguments(job, options))
     if isinstance(result, StreamingQuery):
         with contextlib.suppress(KeyboardInterrupt):
