@@ -17,6 +17,7 @@ from goalcast.llm.expressions import constant
 from goalcast.operators.ordering import with_running_totals
 from goalcast.operators.sizing import broadcast_if_few, narrow, stored_narrow
 from goalcast.sources.scratch import stored
+from goalcast.sources.tables import write_table
 
 MAX_ROUNDS = 12
 MAX_SHARDS = 1_024
@@ -72,12 +73,12 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
+def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> DataFrame:
     """Write the documents as Parquet with a folder per shard, in slot order. Rows equal in id and text are copies."""
     rows = keyed_rows(docs).dropDuplicates(["key"]).join(assignment.select("key", "shard", "slot"), "key")
     placed = stored(unpacked(rows, shard=F.col("shard"), slot=F.col("slot")))
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    return write_table(ordered, path, ["shard"])
 
 
 def move_quotas(wishes: Mapping[Route, int], rooms: Sequence[int]) -> dict[Route, int]:
