@@ -31,7 +31,8 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int, weight:
     for those that share a hash, and for all if the large ones are too many to list. A row counts as `weight` rows.
     """
     key = F.xxhash64(*keys)
-    found = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("count")).where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
+    counts = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("count"))
+    found = counts.where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
     if not found:
         return None
     return key.isin([row[0] for row in found]) if len(found) <= _MAX_LISTED_GROUPS else F.lit(True)
