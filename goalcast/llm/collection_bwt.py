@@ -3,9 +3,10 @@
 This is the construction of Bauer, Cox, Rosone and Sciortino (2012). After round t, the rows are the sorted suffixes
 of at most t symbols. A row holds the symbol before its suffix, and the length of the prefix that its suffix shares
 with the row above. A round inserts one row per string, reading the last round's file from start to end and writing
-the next one. The files are a task's own scratch space, like Spark's spill files: a retry simply makes new ones.
+the next one. The two files have no names and end with the task, so a retry simply makes new ones.
 """
 
+import io
 import tempfile
 from collections.abc import Sequence
 from typing import BinaryIO
@@ -15,8 +16,8 @@ import numpy as np
 END = 0
 
 
-def build_transform(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The transform and the common-prefix lengths of UTF-8 strings.
+def build_transform(strings: Sequence[bytes], folder: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The transform and the common-prefix lengths of UTF-8 strings, built in files in `folder` or else in memory.
 
     A symbol is a byte plus one, which UTF-8 leaves room for. Each string has an end marker of its own, so equal
     suffixes sort by string and no common prefix crosses an end.
@@ -24,7 +25,7 @@ def build_transform(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     columns = _columns(strings)
     owners = rows = np.arange(len(strings))
     size = len(strings)
-    with tempfile.TemporaryFile(buffering=0) as current, tempfile.TemporaryFile(buffering=0) as following:
+    with _new_file(folder) as current, _new_file(folder) as following:
         _write(current, columns[0], np.zeros(size + 1, np.uint16))
         for column in columns[1:]:
             symbols, prefixes = _read(current, size)
@@ -43,9 +44,9 @@ def build_transform(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return symbols, prefixes[:-1]
 
 
-def repeated_starts(strings: Sequence[bytes], length: int) -> np.ndarray:
+def repeated_starts(strings: Sequence[bytes], length: int, folder: str | None) -> np.ndarray:
     """Strings by positions: whether the `length` bytes from there also start anywhere else in the collection."""
-    symbols, prefixes = build_transform(strings)
+    symbols, prefixes = build_transform(strings, folder)
     shared = prefixes >= length
     shared[:-1] |= prefixes[1:] >= length
     longer = np.empty(len(symbols), np.int32)
@@ -91,13 +92,17 @@ def _extend(symbols: np.ndarray, prefixes: np.ndarray, rows: np.ndarray, strings
     return order, ranks[order] - finished + strings, above[order], below[order]
 
 
+def _new_file(folder: str | None) -> BinaryIO:
+    return tempfile.TemporaryFile(dir=folder) if folder else io.BytesIO()
+
+
 def _write(file: BinaryIO, symbols: np.ndarray, prefixes: np.ndarray) -> None:
     file.seek(0)
-    symbols.tofile(file)
-    prefixes.tofile(file)
+    file.write(symbols)
+    file.write(prefixes)
 
 
 def _read(file: BinaryIO, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The prefixes end with one extra 0, for the row below the last."""
     file.seek(0)
-    return np.fromfile(file, np.uint8, size), np.fromfile(file, np.uint16, size + 1)
+    return np.frombuffer(file.read(size), np.uint8), np.frombuffer(file.read(2 * (size + 1)), np.uint16)

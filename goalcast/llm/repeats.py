@@ -12,11 +12,13 @@ anything there to compare them with. The segments of a crowded anchor are cut ag
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalcast.llm.batches import slices
@@ -24,7 +26,8 @@ from goalcast.llm.collection_bwt import repeated_starts
 from goalcast.llm.corpus import join_spans, text_key, unpacked
 from goalcast.llm.expressions import gaps, let, merged_spans, total_length
 from goalcast.operators.sizing import broadcast_if_few, stored_narrow
-from goalcast.sources.scratch import stored
+from goalcast.sources import folders
+from goalcast.sources.scratch import shared_folder, stored
 from goalcast.sources.tables import union_all
 
 REPEAT_BYTES = 400
@@ -34,6 +37,8 @@ MAX_ANCHOR_SEGMENTS = 4_096
 _ANCHOR_SHARES = (0.64, 0.92, 1.0)
 _COLLECTION_SEGMENTS = 1_500
 _CHUNK_WINDOWS = 1 << 18
+# A byte that UTF-8 never uses, and a number.
+_CODE = b"\xfe%05x"
 _KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -89,20 +94,20 @@ def _repeats(docs: DataFrame, length: int, max_anchor_segments: int) -> DataFram
 def _shared_segments(strings: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """The segments whose anchor has others, with their number and whether any of them `differ`."""
     cut = partial(_cut_segments, length=length, anchor_bytes=anchor_bytes)
-    segments = stored(strings.mapInArrow(cut, f"{_KEY}, start int, end int, anchor long, digest long"))
+    segments = stored(strings.mapInArrow(cut, f"{_KEY}, start int, end int, anchor long, anchor_at int, digest long"))
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("segments"), (F.min("digest") != F.max("digest")).alias("differ")
     )
     count = segments.count()
     anchors = stored_narrow(anchors.where("segments > 1"), count)
-    return stored_narrow(segments.join(broadcast_if_few(anchors, anchors.count()), "anchor"), count)
+    return stored_narrow(segments.join(anchors, "anchor"), count)
 
 
 def _variants(segments: DataFrame) -> DataFrame:
     """One of each distinct segment with its `copies`, its anchor's number of `variants`, and if any is `undecided`."""
     count = segments.count()
     distinct = segments.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct("key", "start", "end", "anchor_at")).alias("first")
     )
     distinct = stored_narrow(distinct.select("anchor", "digest", "copies", "first.*"), count)
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), (F.min("copies") == 1).alias("undecided"))
@@ -110,10 +115,19 @@ def _variants(segments: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """The repeats among the segments, from one transform per collection of anchors."""
+    """The repeats among the segments, from one transform per collection of anchors.
+
+    A transform's cost grows with the square of its strings' length. Every window of a segment holds the anchor's
+    bytes, and equal windows hold them at the same place, so a short code for those bytes changes no match.
+    """
+    coded_bytes, folder = round(_ANCHOR_SHARES[0] * length), _mounted_shared_folder(docs.sparkSession)
 
     def search(collection: pa.Table) -> pa.Table:
-        repeated = repeated_starts(collection["data"].to_pylist(), length)
+        codes, strings = {}, []
+        for data, at in zip(collection["data"].to_pylist(), collection["anchor_at"].to_pylist()):
+            code = codes.setdefault(data[at : at + coded_bytes], _CODE % len(codes))
+            strings.append(data[:at] + code + data[at + coded_bytes :])
+        repeated = repeated_starts(strings, length - coded_bytes + len(_CODE % 0), folder)
         rows, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
         starts = (collection["start"].to_numpy()[rows] + edges).astype(np.int32)
         return pa.table(
@@ -126,9 +140,15 @@ def _search(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
     return grouped.applyInArrow(search, strings.selectExpr("key", "start", "start as end").schema)
 
 
+def _mounted_shared_folder(spark: SparkSession) -> str | None:
+    """The shared folder, if tasks can rewrite files in it. In an object store they can't, and use memory."""
+    location = urlsplit(folders.qualified(spark, shared_folder(spark)))
+    return location.path if location.scheme == "file" else None
+
+
 def _with_bytes(docs: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments as (key, start, anchor, data), once each even if their document is a repeated row."""
-    spans = segments.groupBy("key").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("spans"))
+    """The segments as (key, start, anchor, anchor_at, data), once each even if their document is a repeated row."""
+    spans = segments.groupBy("key").agg(F.collect_list(F.struct("start", "end", "anchor", "anchor_at")).alias("spans"))
     cut = let(
         _bytes(F.col("row.text")),
         lambda data: F.transform("spans", lambda span: span.withField("data", _cut(data, span))),
@@ -146,7 +166,7 @@ def _cut(data: Column, span: Column) -> Column:
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "data"):
-        rows, starts, ends, anchors, digests = [], [], [], [], []
+        rows, starts, ends, anchors, places, digests = [], [], [], [], [], []
         for row, (offset, data) in enumerate(zip(batch["start"].to_pylist(), batch["data"].to_pylist())):
             for first in range(0, len(data) - length + 1, _CHUNK_WINDOWS):
                 chunk = data[first : first + _CHUNK_WINDOWS + length - 1]
@@ -159,12 +179,14 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes:
                 starts.append(low + offset + first)
                 ends.append(high + offset + first)
                 anchors.append(of_window[low])
+                places.append(sliding_window_view(hashes, length - anchor_bytes + 1)[low].argmin(axis=1))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
                 "start": np.concatenate(starts).astype(np.int32),
                 "end": np.concatenate(ends).astype(np.int32),
                 "anchor": np.concatenate(anchors).view(np.int64),
+                "anchor_at": np.concatenate(places).astype(np.int32),
                 "digest": np.frombuffer(b"".join(digests), np.int64),
             }
         )

@@ -26,11 +26,11 @@ def by_counting_windows(rows, length):
         yield doc_id, data, tuple(run.span() for run in re.finditer(b"x+", covered)), kept
 
 
-@given(st.lists(st.text("ab\0é", max_size=8).map(str.encode), min_size=1, max_size=6))
+@given(st.lists(st.text("ab\0é", max_size=8).map(str.encode), min_size=1, max_size=6), st.booleans())
 @settings(deadline=None, database=None)
-def test_the_transform_equals_that_of_sorting_all_suffixes(strings):
+def test_the_transform_equals_that_of_sorting_all_suffixes(tmp_path_factory, strings, in_files):
     suffixes = sorted((string[i:], owner, i) for owner, string in enumerate(strings) for i in range(len(string) + 1))
-    symbols, prefixes = build_transform(strings)
+    symbols, prefixes = build_transform(strings, str(tmp_path_factory.getbasetemp()) if in_files else None)
     assert symbols.tolist() == [strings[owner][i - 1] + 1 if i else 0 for _, owner, i in suffixes]
     assert prefixes.tolist() == [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
 
