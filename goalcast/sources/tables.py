@@ -70,8 +70,8 @@ def stream_as(spark: SparkSession, path: str, table: str, files_per_batch: int)
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.select(*rows.columns) if partition_by else written
+    quoted = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
