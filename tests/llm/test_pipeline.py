@@ -10,6 +10,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     items = [tuple(row.values()) for row in read_rows(data_dir("sf0.001"), "benchmark")]
     english = [word for _, text, lang, *_ in sample if lang == "en" for word in text.split() if word.isalpha()]
     clean, leaky, personal = (" ".join(english[first::50][:200]) for first in range(3))
+    # These documents and the address are made up for the test.
     planted = [
         (1_000, clean),
         (1_000, clean),
