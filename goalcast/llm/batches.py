@@ -26,3 +26,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         bounds = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()

@@ -20,7 +20,7 @@ from goalcast.llm.batches import slices
 from goalcast.llm.content_parts import ATTACHMENT_TYPES, ESCAPE_POINT, PARTS_TYPE, ExpandedTokens, PromptText, escaped
 from goalcast.llm.corpus import whole_text
 from goalcast.llm.expressions import let, record, running
-from goalcast.llm.tokens import ID_BYTES, encoder, shared_vocabulary
+from goalcast.llm.tokens import ID_BYTES, Encoder, shared_vocabulary
 from goalcast.operators.ordering import in_oversized_group, with_running_totals
 
 BEGIN, TURN, CONTENT, END = "<s>", "<|turn|>", "<|content|>", "</s>"
@@ -183,13 +183,15 @@ def _written_tokens(turns: DataFrame, vocabulary: str | None) -> Column:
     """The tokens of `formatted` without its placeholders. A control string is one token."""
     shared = shared_vocabulary(turns.sparkSession, vocabulary)
 
-    def count(formatted: str) -> int:
+    def count(formatted: str, encoder: Encoder) -> int:
         between = _CONTROLS.split(formatted)
         texts = pa.array([text for content in between for text in _PLACEHOLDERS.split(content)])
-        return len(between) - 1 + encoder(shared.value).encode(texts).total_values_length // ID_BYTES
+        return len(between) - 1 + encoder.encode(texts).total_values_length // ID_BYTES
 
     @F.arrow_udf("long")
-    def count_all(segments: pa.Array) -> pa.Array:
-        return pa.array([count(segment.as_py()) for segment in segments], pa.int64())
+    def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for segments in batches:
+            yield pa.array([count(segment.as_py(), encoder) for segment in segments], pa.int64())
 
     return count_all("formatted")

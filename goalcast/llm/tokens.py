@@ -1,10 +1,8 @@
 """Tokenizing inside a task, with a `tokenizers` vocabulary file."""
 
 import itertools
-import json
 import os
 import re
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +10,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from goalcast.llm.batches import importable_in_tasks
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_CHUNKS = 1_200_000
+_MAX_REMEMBERED_CHUNKS = 500_000
 _MAX_REMEMBERED_BYTES = 32
 _WORDS_PER_CALL = 256
 # The first UTF-8 bytes of all white space characters.
@@ -32,16 +31,19 @@ class Encoder:
 
     With a byte-level vocabulary, texts are cut into chunks where the tokenizer itself always cuts, and only distinct
     chunks that weren't seen lately are tokenized. Most words recur, so this gives the same ids many times faster.
+    What it remembers takes up to 80 MB, so a task makes its own encoder and lets it go when it ends.
     """
 
     def __init__(self, vocabulary: str) -> None:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = json.loads(vocabulary).get("pre_tokenizer") or {}
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        self._chunked = self._tokenizer.normalizer is None and byte_level.items() <= splitter.items()
+        splitter = self._tokenizer.pre_tokenizer
+        is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        self._chunked = is_byte_level and self._tokenizer.normalizer is None
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
         self._known: dict[bytes, bytes] = {}
@@ -111,11 +113,3 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast
     importable_in_tasks(spark)
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-
-
-@lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Encoder:
-    """This worker's encoder, which keeps what it remembers from task to task."""
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(vocabulary)
