@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.llm.corpus import whole_text, with_fields
-from goalcast.llm.expressions import WHITE_SPACE, indexes, let, matches, record, spaced_words
+from goalcast.llm.expressions import WHITE_SPACE, indexes, let, matches, normalised_words, record, spaced_words
 from goalcast.sources.scratch import cached
 
 SAMPLE_ROWS = 2_000
@@ -69,7 +69,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_lines": lambda text, words: F.size(_worded_lines(text)),
     "n_dup_lines": lambda text, words: let(_worded_lines(text), _surplus),
     "n_repeat_words": lambda text, words: _repeated_words(words),
-    "n_insults": lambda text, words: F.size(F.array_intersect(words, F.lit(INSULTS))),
+    "n_insults": lambda text, words: F.size(F.array_intersect(normalised_words(text), F.lit(INSULTS))),
 }
 
 Measure = Callable[[str], Column]

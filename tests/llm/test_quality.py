@@ -63,6 +63,13 @@ def test_each_rule_rejects_its_junk_in_either_order(spark):
     assert drop_low_quality(docs).collect() == docs.where(F.col("doc_id") == len(JUNK)).collect()
 
 
+def test_insults_count_in_any_case_and_beside_punctuation_but_not_inside_words(spark):
+    # The abuse is made up for the test.
+    endings = ['"Idiot!" LOSER.', "stupid,pathetic", "dumbbell closer", "Trash, trash."]
+    docs = documents(spark, enumerate(f"{prose(40, 1)} {ending}" for ending in endings))
+    assert [row.rejected_by for row in sorted(run_cascade(docs, RULES).collect())] == ["insults", "insults", None, None]
+
+
 def test_later_rules_never_run_on_a_rejected_document(spark):
     unreachable = Rule("unreachable", lambda measure: F.assert_true(measure("n_words") > 99).isNull())
     assert run_cascade(documents(spark, [(1, "short")]), [RULES[0], unreachable]).first().rejected_by == "too_short"
