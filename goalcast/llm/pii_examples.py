@@ -24,6 +24,7 @@ _FAMILIES = [
         ["~~~.~~##@~~~~#.example.com", "~~~~ [at] example [dot] org", "~~~(at)~~~~.net", "~~~~ at example dot com"],
         ["mail ", "write to ", "Contact: ", *_NEUTRAL],
     ),
+    ("email", ["~~~~ at example.com", "~~~.~~~~ at ~~~~.example.org"], ["mail ", "write to ", "Contact: "]),
     (
         "ip",
         ["1##.##.#.1##", "10.1##.##.#", "1##[.]##[.]#[.]##", "2001:db8:%%%%::%%%", "fe80:%%:%%%%:%:%%%:%%%%:%%:%%%%"],

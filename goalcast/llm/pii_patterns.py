@@ -71,8 +71,8 @@ GENERATORS = (
 
 
 def may_hold_personal_data(text: Column) -> Column:
-    """A cheap test that spares plain prose all patterns."""
-    return text.rlike(r"[0-9@:\[(]") | text.contains(" dot ")
+    """A cheap test that spares plain prose all patterns. It holds for every text that one of them matches."""
+    return text.rlike(r"[0-9@:\[(]") | text.rlike(rf" at {_LABEL}{_DOT}[\w-]")
 
 
 def found_by(text: Column, pattern: Pattern) -> Column:

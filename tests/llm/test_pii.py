@@ -74,6 +74,16 @@ def test_the_trees_add_loose_spans_and_leave_look_alikes(spark, model):
     assert [row.text for row in sorted(redacted.collect())] == [*expected.values(), *unchanged]
 
 
+def test_a_spelled_out_address_is_judged_by_its_context_whatever_else_the_text_holds(spark, model):
+    expected = {
+        "write to kim at example.com": "write to [EMAIL]",
+        "write to kim at example.com before 5": "write to [EMAIL] before 5",
+        "visit shops at example.com": "visit shops at example.com",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(expected)), model)
+    assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
+
+
 def test_fresh_examples_are_found_with_high_recall_and_precision(spark, model):
     examples = made_up_examples(spark, 1_000, seed=1).withColumn("personal", F.size("spans") > 0)
     left_to_the_trees = find_personal_data(examples, model).where(~F.array_contains("spans.strict", True))
