@@ -10,7 +10,9 @@ import re
 from collections.abc import Iterator
 from operator import add, itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -183,15 +185,19 @@ def _written_tokens(turns: DataFrame, vocabulary: str | None) -> Column:
     """The tokens of `formatted` without its placeholders. A control string is one token."""
     shared = shared_vocabulary(turns.sparkSession, vocabulary)
 
-    def count(formatted: str, encoder: Encoder) -> int:
-        between = _CONTROLS.split(formatted)
-        texts = pa.array([text for content in between for text in _PLACEHOLDERS.split(content)])
-        return len(between) - 1 + encoder.encode(texts).total_values_length // ID_BYTES
+    def count(segments: list[str], encoder: Encoder) -> pa.Array:
+        texts, firsts, controls = [], [], []
+        for between in map(_CONTROLS.split, segments):
+            firsts.append(len(texts))
+            controls.append(len(between) - 1)
+            texts += [text for content in between for text in _PLACEHOLDERS.split(content)]
+        tokens = pc.binary_length(encoder.encode(pa.array(texts))).to_numpy() // ID_BYTES
+        return pa.array(np.add.reduceat(tokens, firsts) + controls, pa.int64())
 
     @F.arrow_udf("long")
     def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
-        for segments in batches:
-            yield pa.array([count(segment.as_py(), encoder) for segment in segments], pa.int64())
+        for batch in slices((pa.record_batch({"formatted": segments}) for segments in batches), "formatted"):
+            yield count(batch["formatted"].to_pylist(), encoder)
 
     return count_all("formatted")

@@ -3,10 +3,12 @@
 import itertools
 import os
 import re
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,9 +19,10 @@ from goalcast.llm.batches import importable_in_tasks
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_CHUNKS = 500_000
-_MAX_REMEMBERED_BYTES = 32
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 16 << 20
+_WORDS_PER_TEXT = 256
+_TEXTS_PER_CALL = 32
+_CHUNKS = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 # The first UTF-8 bytes of all white space characters.
 _SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _MAY_START_SPACE = np.isin(np.arange(256), list(_SPACE_STARTS))
@@ -31,10 +34,10 @@ class Encoder:
 
     With a byte-level vocabulary, texts are cut into chunks where the tokenizer itself always cuts, and only distinct
     chunks that weren't seen lately are tokenized. Most words recur, so this gives the same ids many times faster.
-    What it remembers takes up to 80 MB, so a task makes its own encoder and lets it go when it ends.
+    They are kept in an Arrow table of about `remembered_bytes`, which each call scans: encode many texts at once.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
@@ -46,7 +49,8 @@ class Encoder:
         self._chunked = is_byte_level and self._tokenizer.normalizer is None
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._known: dict[bytes, bytes] = {}
+        self._remembered_bytes = remembered_bytes
+        self._known = _CHUNKS.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each of a few megabytes of texts, none null, its ids as little-endian unsigned 32-bit numbers."""
@@ -59,29 +63,27 @@ class Encoder:
         return _binaries(id_bounds[np.searchsorted(cuts, bounds)], ids)
 
     def _of_distinct(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, chunks))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        fresh = self._tokenized(chunks[missing].tolist())
-        for place in missing:
-            ids[place] = fresh[chunks[place]]
-        if len(self._known) + len(fresh) > _MAX_REMEMBERED_CHUNKS:
-            self._known.clear()
-        self._known.update(entry for entry in fresh.items() if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
-        return pa.array(ids, pa.large_binary())
-
-    def _tokenized(self, chunks: list[bytes]) -> dict[bytes, bytes]:
-        """Words behind a space can't affect each other, so they share a call. Token lengths tell where each ends."""
+        known = self._known.filter(pc.is_in(self._known["chunk"], distinct))
+        fresh = self._tokenized(distinct.filter(pc.invert(pc.is_in(distinct, known["chunk"]))).to_pylist())
+        needed = pa.concat_tables([known, fresh]).combine_chunks()
+        is_full = self._known.nbytes + fresh.nbytes > self._remembered_bytes
+        self._known = needed if is_full else pa.concat_tables([self._known, fresh])
+        return needed["ids"].take(pc.index_in(distinct, needed["chunk"])).combine_chunks()
+
+    def _tokenized(self, chunks: list[bytes]) -> pa.Table:
+        """Words behind a space can't affect each other, so they share a text. Token lengths tell where each ends."""
         words, others = [], []
         for chunk in chunks:
             (words if _SPACED_WORD.fullmatch(chunk) else others).append(chunk)
-        joined = map(b"".join, itertools.batched(words, _WORDS_PER_CALL))
+        joined = map(b"".join, itertools.batched(words, _WORDS_PER_TEXT))
         ids = self._ids([text.decode() for text in (*joined, *others)])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words + others)]), "right")
-        return dict(zip(words + others, _binaries(ends * ID_BYTES, ids).to_numpy(zero_copy_only=False)))
+        return pa.table([words + others, _binaries(ends * ID_BYTES, ids)], schema=_CHUNKS)
 
     def _ids(self, texts: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        """An encoding takes some twenty times the memory of its ids, so only a few exist at a time."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = itertools.chain.from_iterable(map(encode, itertools.batched(texts, _TEXTS_PER_CALL)))
         return np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
 
 

@@ -39,6 +39,15 @@ def test_remembered_chunks_give_the_ids_of_the_whole_texts(texts):
     assert found.to_pylist() == [plain_ids(text).tobytes() for text in texts]
 
 
+def test_a_full_table_of_chunks_starts_afresh_without_changing_the_ids():
+    encoder = Encoder(both_tokenizers()[0].to_str(), remembered_bytes=10_000)
+    before = pa.total_allocated_bytes()
+    for seed in range(100):
+        text = f"{prose(50, 0)} {prose(50, seed)}"
+        assert encoder.encode(pa.array([text]))[0].as_py() == plain_ids(text).tobytes()
+    assert pa.total_allocated_bytes() - before < 20_000
+
+
 def test_other_kinds_of_vocabulary_are_given_whole_texts():
     name, text = "word_bpe_49k.json", "It's a  Test, isn't it"
     assert both_tokenizers(name)[1].encode(pa.array([text]))[0].as_py() == plain_ids(text, name).tobytes()
