@@ -9,20 +9,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def importable_in_tasks(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application found it. A cluster also needs `--py-files`."""
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Let Python workers find this package, and send them small batches unless the session sets their size.
+
+    Spark's own limits let a batch of documents grow to tens of megabytes, which both the JVM and the worker hold.
+    Workers look for the package where the application found it; a cluster also needs `--py-files`.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in non-empty slices that hold about `SLICE_BYTES` of a non-null column, or little more than one row."""
+    """The rows in non-empty slices that hold at most `SLICE_BYTES` of a non-null column, and one row more."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // SLICE_BYTES
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        filled = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         bounds = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)

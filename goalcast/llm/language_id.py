@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalcast.llm.batches import importable_in_tasks
+from goalcast.llm.batches import prepare_python_tasks
 from goalcast.llm.corpus import columns_except, with_fields
 from goalcast.llm.expressions import constant
 from goalcast.sources.scratch import stored
@@ -84,7 +84,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     Rows without a language or without a letter teach nothing. More than `MAX_LANGUAGES` languages is an error,
     which bounds the model at about 20 MB.
     """
-    importable_in_tasks(labelled.sparkSession)
+    prepare_python_tasks(labelled.sparkSession)
     sample = _sample(labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull()), rows_per_language)
     counts = (
         sample.mapInArrow(_count_grams, "lang string, bucket int, grams long")
@@ -175,7 +175,7 @@ def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, min_lead: float) -> Column:
-    importable_in_tasks(spark)
+    prepare_python_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
     fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 

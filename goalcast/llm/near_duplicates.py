@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalcast.llm.batches import importable_in_tasks, slices
+from goalcast.llm.batches import prepare_python_tasks, slices
 from goalcast.llm.corpus import keyed_rows, text_key, whole_text
 from goalcast.llm.minhash import PARITY_WORDS, Similarity, parity
 from goalcast.operators.components import connected_components
@@ -69,7 +69,7 @@ def drop_near_duplicates(
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, crowded: int) -> DataFrame:
     """Each document's `key` and `n_shingles`, and the key of the first document of its group as `leader`."""
-    importable_in_tasks(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     texts = docs.select(text_key(), whole_text().cast("binary").alias("text"))
     fields = "n_shingles long, set_hash binary, half_keys array<long>, parity array<long>"
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {fields}"

@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalcast.llm.batches import importable_in_tasks, slices
+from goalcast.llm.batches import prepare_python_tasks, slices
 from goalcast.llm.collection_bwt import repeated_starts
 from goalcast.llm.corpus import join_spans, text_key, unpacked
 from goalcast.llm.expressions import gaps, let, merged_spans, total_length
@@ -56,7 +56,7 @@ def remove_repeats(
     """
     if length < 16:
         raise ValueError("a repeat must be at least 16 bytes long")
-    importable_in_tasks(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     found = _repeats(docs, length, max_anchor_segments).groupBy("key")
     spans = found.agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
     removed = F.coalesce("spans", F.array())

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from goalcast.llm.batches import importable_in_tasks
+from goalcast.llm.batches import prepare_python_tasks
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -112,6 +112,6 @@ def _binaries(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file, by default the one in the folder that TOKENIZER_DIR names, to the executors."""
-    importable_in_tasks(spark)
+    prepare_python_tasks(spark)
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
