@@ -22,7 +22,7 @@ from goalcast.llm.batches import slices
 from goalcast.llm.content_parts import ATTACHMENT_TYPES, ESCAPE_POINT, PARTS_TYPE, ExpandedTokens, PromptText, escaped
 from goalcast.llm.corpus import whole_text
 from goalcast.llm.expressions import let, record, running
-from goalcast.llm.tokens import ID_BYTES, Encoder, shared_vocabulary
+from goalcast.llm.tokens import ID_BYTES, Encoder, shared_vocabulary, worker_encoder
 from goalcast.operators.ordering import in_oversized_group, with_running_totals
 
 BEGIN, TURN, CONTENT, END = "<s>", "<|turn|>", "<|content|>", "</s>"
@@ -196,7 +196,7 @@ def _written_tokens(turns: DataFrame, vocabulary: str | None) -> Column:
 
     @F.arrow_udf("long")
     def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in slices((pa.record_batch({"formatted": segments}) for segments in batches), "formatted"):
             yield count(batch["formatted"].to_pylist(), encoder)
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from goalcast.llm.batches import slices
 from goalcast.llm.corpus import whole_text
-from goalcast.llm.tokens import ID_BYTES, Encoder, shared_vocabulary
+from goalcast.llm.tokens import ID_BYTES, shared_vocabulary, worker_encoder
 from goalcast.operators.ordering import with_running_totals
 from goalcast.operators.sizing import broadcast_if_few
 from goalcast.sources.scratch import stored
@@ -50,7 +50,7 @@ def cut_pieces(
             yield doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in slices(batches, "text"):
             rows = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]).to_pylist())
             yield pa.record_batch(list(zip(*(piece for row in rows for piece in pieces_of(*row)))), _PIECES)

@@ -3,12 +3,14 @@
 import itertools
 import os
 import re
-from functools import partial
+from collections.abc import Iterable
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,22 +21,57 @@ from goalcast.llm.batches import prepare_python_tasks
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 20 << 20
+_PLACE_MASK = np.uint64((1 << 24) - 1)
 _WORDS_PER_TEXT = 256
 _TEXTS_PER_CALL = 32
-_CHUNKS = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 # The first UTF-8 bytes of all white space characters.
 _SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _MAY_START_SPACE = np.isin(np.arange(256), list(_SPACE_STARTS))
 _SPACED_WORD = re.compile(b" [^" + _SPACE_STARTS + b"]+")
 
 
+class RecentChunks:
+    """Chunks, each followed by its ids, in a buffer of fixed size that is emptied when it is full.
+
+    The index is sorted. An entry has a chunk's hash in its high bits and the chunk's place in its low ones.
+    """
+
+    def __init__(self, capacity_bytes: int) -> None:
+        self._data = np.zeros(capacity_bytes, np.uint8)
+        self._bounds = np.zeros(min(capacity_bytes // 8 + 3, int(_PLACE_MASK)), np.int64)
+        self._forget()
+
+    def find(self, chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Whether each chunk is known, and its ids, which mean nothing if it isn't."""
+        nearest = self._index.take(np.searchsorted(self._index, _hashes(chunks)), mode="clip")
+        places, values = nearest & _PLACE_MASK, _binaries(self._bounds[: self._count + 1], self._data)
+        return pc.equal(values.take(places), chunks), values.take(places + 1)
+
+    def add(self, chunks: pa.Array, ids: pa.Array) -> None:
+        in_turn = np.arange(2 * len(chunks)).reshape(2, -1).T.ravel()
+        bounds, data = _parts(pa.concat_arrays([chunks, ids]).take(in_turn))
+        first, used = self._count, self._bounds[self._count]
+        if used + len(data) > len(self._data) or first + len(bounds) > len(self._bounds):
+            self._forget()
+            return
+        self._data[used : used + len(data)] = data
+        self._bounds[first : first + len(bounds)] = used + bounds
+        self._count += len(in_turn)
+        entries = np.sort(_hashes(chunks) | np.arange(first, self._count, 2, dtype=np.uint64))
+        self._index = np.insert(self._index, np.searchsorted(self._index, entries), entries)
+
+    def _forget(self) -> None:
+        """The empty chunk and its ids stay, so that every search ends on some entry."""
+        self._index, self._count = np.zeros(1, np.uint64), 2
+
+
 class Encoder:
     """Texts to token ids. Strings that spell a special token are ordinary text.
 
     With a byte-level vocabulary, texts are cut into chunks where the tokenizer itself always cuts, and only distinct
     chunks that weren't seen lately are tokenized. Most words recur, so this gives the same ids many times faster.
-    They are kept in an Arrow table of about `remembered_bytes`, which each call scans: encode many texts at once.
+    Up to `remembered_bytes` of chunks and ids are kept, and about as much again to find them.
     """
 
     def __init__(self, vocabulary: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
@@ -49,8 +86,7 @@ class Encoder:
         self._chunked = is_byte_level and self._tokenizer.normalizer is None
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._remembered_bytes = remembered_bytes
-        self._known = _CHUNKS.empty_table()
+        self._recent = RecentChunks(remembered_bytes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each of a few megabytes of texts, none null, its ids as little-endian unsigned 32-bit numbers."""
@@ -63,22 +99,26 @@ class Encoder:
         return _binaries(id_bounds[np.searchsorted(cuts, bounds)], ids)
 
     def _of_distinct(self, distinct: pa.Array) -> pa.Array:
-        known = self._known.filter(pc.is_in(self._known["chunk"], distinct))
-        fresh = self._tokenized(distinct.filter(pc.invert(pc.is_in(distinct, known["chunk"]))).to_pylist())
-        needed = pa.concat_tables([known, fresh]).combine_chunks()
-        is_full = self._known.nbytes + fresh.nbytes > self._remembered_bytes
-        self._known = needed if is_full else pa.concat_tables([self._known, fresh])
-        return needed["ids"].take(pc.index_in(distinct, needed["chunk"])).combine_chunks()
-
-    def _tokenized(self, chunks: list[bytes]) -> pa.Table:
-        """Words behind a space can't affect each other, so they share a text. Token lengths tell where each ends."""
+        known, ids = self._recent.find(distinct)
+        missing = distinct.filter(pc.invert(known))
+        if len(missing) == 0:
+            return ids
+        fresh, fresh_ids = self._tokenized(missing.to_numpy(zero_copy_only=False))
+        self._recent.add(fresh, fresh_ids)
+        return pc.replace_with_mask(ids, pc.invert(known), fresh_ids.take(pc.index_in(missing, fresh)))
+
+    def _tokenized(self, chunks: Iterable[bytes]) -> tuple[pa.Array, pa.Array]:
+        """The chunks in a new order, and their ids.
+
+        Words behind a space can't affect each other, so they share a text. Token lengths tell where each ends.
+        """
         words, others = [], []
         for chunk in chunks:
             (words if _SPACED_WORD.fullmatch(chunk) else others).append(chunk)
         joined = map(b"".join, itertools.batched(words, _WORDS_PER_TEXT))
         ids = self._ids([text.decode() for text in (*joined, *others)])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words + others)]), "right")
-        return pa.table([words + others, _binaries(ends * ID_BYTES, ids)], schema=_CHUNKS)
+        return pa.array(words + others, pa.large_binary()), _binaries(ends * ID_BYTES, ids)
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         """An encoding takes some twenty times the memory of its ids, so only a few exist at a time."""
@@ -87,6 +127,16 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that only the first has to tokenize the common words."""
+    return Encoder(vocabulary)
+
+
+def _hashes(chunks: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks.to_numpy(zero_copy_only=False)), np.uint64) & ~_PLACE_MASK
+
+
 def _chunk_bounds(text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
     """A byte-level tokenizer always cuts before the last space of a gap, and between a letter and a non-letter."""
     cut = np.zeros(len(data) + 1, bool)

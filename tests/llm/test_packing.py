@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from goalcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
 from goalcast.llm.queries import sequence_layout
-from goalcast.llm.tokens import DEFAULT_VOCABULARY, Encoder
+from goalcast.llm.tokens import DEFAULT_VOCABULARY, Encoder, RecentChunks
 from tests.llm.corpora import documents, odd_documents, prose, sample_documents, with_clashing_columns, write_corpus
 
 
@@ -48,6 +48,18 @@ def test_a_full_table_of_chunks_starts_afresh_without_changing_the_ids():
     assert pa.total_allocated_bytes() - before < 20_000
 
 
+def test_chunks_are_remembered_until_their_buffer_is_full():
+    def binaries(*values):
+        return pa.array(values, pa.large_binary())
+
+    recent = RecentChunks(capacity_bytes=64)
+    recent.add(binaries(b"a", b"bc"), binaries(b"1111", b"22223333"))
+    known, ids = recent.find(binaries(b"bc", b"b", b"a"))
+    assert known.to_pylist() == [True, False, True] and ids.filter(known) == binaries(b"22223333", b"1111")
+    recent.add(binaries(b"d" * 60), binaries(b"4444"))
+    assert recent.find(binaries(b"a", b"bc"))[0].to_pylist() == [False, False]
+
+
 def test_other_kinds_of_vocabulary_are_given_whole_texts():
     name, text = "word_bpe_49k.json", "It's a  Test, isn't it"
     assert both_tokenizers(name)[1].encode(pa.array([text]))[0].as_py() == plain_ids(text, name).tobytes()
