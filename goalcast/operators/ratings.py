@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from goalcast.columns import LEAGUE, TEAM_SEASON
-from goalcast.operators.groups import between_named_teams, team_groups
-from goalcast.operators.ordering import group_limit
+from goalcast.columns import LEAGUE, SIDES, TEAM_SEASON, TEAMS
+from goalcast.functions.blobs import packed, unpacked
+from goalcast.operators.groups import between_named_teams, team_groups, with_team_values
+from goalcast.operators.ordering import group_limit, in_oversized_group
 from goalcast.operators.results import appearances, played
 from goalcast.sources.scratch import cached, stored
 
@@ -32,6 +33,7 @@ MAX_ITERATIONS = 1_000
 REMEMBERED_SWEEPS = 10
 
 _MAX_LOG_GOALS = 50.0
+_CROWDED_TEAM_PARTS = 4_096
 _KEYS = list(TEAM_SEASON)
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
@@ -44,67 +46,118 @@ def team_ratings(results: DataFrame) -> DataFrame:
     Teams are dealt into *blocks* of bounded size, along their competition groups. In a *sweep*, tasks solve each
     block's equations exactly, given a guess at the part of each denominator that lies `outside` the block, and one
     join then works out what that part has become. The next guess is the blend of recent sweeps whose errors cancel
-    best (Anderson acceleration). Only the errors' dot products leave the cluster.
+    best (Anderson acceleration). Only the errors' dot products leave the cluster. A sweep moves each block's
+    equations as one packed value, and a row only for the teams that have an opponent in another block.
     """
-    teams, crossings = _blocks(stored(played(results).drop("match_date").distinct()))
+    teams, equations, crossings = _blocks(stored(_pairings(played(results))))
     none_yet = F.array().cast("array<array<double>>")
-    state = teams.withColumns({"outside": F.lit([PRIOR_GOALS] * 2), "errors": none_yet, "outcomes": none_yet})
+    state = teams.join(crossings, "number", "left_semi").select("block", "number", "goals")
+    state = state.withColumns({"outside": F.lit([PRIOR_GOALS] * 2), "errors": none_yet, "outcomes": none_yet})
     products = np.empty((0, 0))
     with cached(crossings):
         for _ in range(MAX_ITERATIONS):
             rated_schema = state.withColumn("ratings", F.col("outside")).schema.toNullable()
-            rated = stored(state.groupBy("block").applyInArrow(_rate_block, rated_schema))
-            state = _with_outcome(rated, crossings)
+            by_block = equations.groupBy("block").cogroup(state.groupBy("block"))
+            rated = stored(by_block.applyInArrow(_rate_block, rated_schema))
+            state = _with_outcome(rated.where(F.col("block").isNotNull()), crossings)
             newest = F.element_at("errors", -1)
             dots = [F.sum(sum(F.col("errors")[n][k] * newest[k] for k in (0, 1))) for n in range(len(products) + 1)]
             worst_gap, *latest = state.agg(F.max("gap"), *dots).first()
             if worst_gap is None or worst_gap <= TOLERANCE * PRIOR_GOALS:
-                return rated.selectExpr(*_KEYS, "match_count", "ratings[0] AS attack", "ratings[1] AS defence")
+                named = teams.join(rated.select("number", "ratings"), "number")
+                return named.selectExpr(*_KEYS, "match_count", "ratings[0] AS attack", "ratings[1] AS defence")
             products = _remember(products, np.array(latest))
             state = _with_next_guess(state.drop("gap", "ratings"), _blend(products))
     raise ArithmeticError("the team ratings did not settle")
 
 
-def _blocks(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each team with its `block`, its `goals` and its `meetings` within the block; and the meetings across blocks.
+def _pairings(matches: DataFrame) -> DataFrame:
+    """The distinct matches of each two teams, added up to one match whose home team is the first by name.
+
+    That team `hosted` some of them and `visited` in the others. One shuffle both drops copies and adds up. A team
+    with too many matches for a task is spread over many, and its pairings then come in several rows.
+    """
+    hosted = F.col("home_team") < F.col("away_team")
+    rows = matches.select(
+        "match_id",
+        *LEAGUE,
+        F.least(*TEAMS).alias("home_team"),
+        F.greatest(*TEAMS).alias("away_team"),
+        F.when(hosted, F.col("fthg")).otherwise(F.col("ftag")).alias("fthg"),
+        F.when(hosted, F.col("ftag")).otherwise(F.col("fthg")).alias("ftag"),
+        hosted.alias("hosted"),
+    )
+    keys = [*LEAGUE, "home_team"]
+    if (is_crowded := in_oversized_group(rows, keys, group_limit(matches.sparkSession))) is not None:
+        rows = rows.withColumn("part", F.when(is_crowded, F.pmod(F.xxhash64("match_id"), F.lit(_CROWDED_TEAM_PARTS))))
+        keys.append("part")
+    sums = [F.min("match_id").alias("match_id"), F.sum("fthg").alias("fthg"), F.sum("ftag").alias("ftag")]
+    sums.append(F.expr("sum(if(hosted, fthg, ftag)) AS host_goals"))
+    counts = [F.count_if("hosted").alias("hosted"), F.count_if(~F.col("hosted")).alias("visited")]
+    return rows.repartition(*keys).distinct().groupBy(*keys, "away_team").agg(*sums, *counts).drop("part")
+
+
+def _blocks(pairings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each team with its `number`, each `block` with its packed `equations`, and the meetings across blocks.
 
     Here and below, a pair of values holds the attack's first and the defence's second.
     """
-    means = stored(matches.groupBy(*LEAGUE).agg(F.array(F.avg("fthg"), F.avg("ftag")).alias("means")))
-    games = appearances(matches.join(means, list(LEAGUE)))
-    bases = F.when(F.col("at_home"), F.col("means")).otherwise(F.reverse("means"))
-    meetings = games.groupBy(*_KEYS, "opponent").agg(F.array(F.sum(bases[0]), F.sum(bases[1])).alias("bases"))
+    spark, match_count = pairings.sparkSession, F.sum(F.col("hosted") + F.col("visited"))
+    host_goals, all_goals = F.sum("host_goals"), F.sum(F.col("fthg") + F.col("ftag"))
+    means = F.array(host_goals / match_count, (all_goals - host_goals) / match_count)
+    leagues = stored(pairings.groupBy(*LEAGUE).agg(means.alias("means"), match_count.alias("matches")))
+    bases = F.array(*[F.col("hosted") * F.col("means")[k] + F.col("visited") * F.col("means")[1 - k] for k in (0, 1)])
+    meetings = pairings.join(leagues, list(LEAGUE)).select(*LEAGUE, *TEAMS, bases.alias("bases"))
     goals = F.array(*[PRIOR_GOALS + F.sum(name) for name in ("scored", "conceded")])
-    totals = games.groupBy(*_KEYS).agg(F.count("*").alias("match_count"), goals.alias("goals"))
-    teams = stored(totals.join(team_groups(between_named_teams(matches)), _KEYS, "left"))
+    games = appearances(pairings.dropna(subset=LEAGUE))
+    totals = games.groupBy(*_KEYS).agg(match_count.alias("match_count"), goals.alias("goals"))
+    teams = stored(totals.join(team_groups(between_named_teams(pairings)), _KEYS, "left"))
 
-    limit = group_limit(matches.sparkSession)
+    limit, (matches,) = group_limit(spark), leagues.agg(F.zeroifnull(F.sum("matches"))).first()
     parts = stored(teams.groupBy("group_id").agg(F.ceil(F.sum("match_count") / limit).alias("parts")))
     part = F.xxhash64(*LEAGUE, "group_id", F.pmod(F.xxhash64("team"), "parts"))
     # Small groups share a block, which spares tasks many tiny calls.
-    blocks = max(matches.sparkSession.sparkContext.defaultParallelism, 8 * matches.count() // limit)
+    blocks = max(spark.sparkContext.defaultParallelism, 8 * matches // limit)
     block = F.pmod(part, F.lit(blocks)).alias("block")
-    teams = stored(teams.join(parts, "group_id", "left").select(*totals.columns, block))
-
-    places = teams.select(*_KEYS, "block")
-    placed = meetings.join(places, _KEYS).join(places.toDF(*LEAGUE, "opponent", "their_block"), [*LEAGUE, "opponent"])
-    placed = stored(placed.select(*meetings.columns, F.expr("block = their_block AS inside")))
-    inner = placed.where("inside").groupBy(*_KEYS).agg(F.collect_list(F.struct("opponent", "bases")).alias("meetings"))
-    return teams.join(inner, _KEYS, "left"), placed.where("NOT inside").drop("inside")
-
-
-def _rate_block(teams: pa.Table) -> pa.Table:
-    def pairs(column: pa.ChunkedArray) -> np.ndarray:
-        return pc.list_flatten(column).to_numpy()
-
-    owner, meetings = pc.list_parent_indices(teams["meetings"]), pc.list_flatten(teams["meetings"])
-    opponents, bases = meetings.flatten()
-    met = teams.select(LEAGUE).take(owner).append_column("team", opponents).append_column("owner", owner)
-    numbers = teams.select(_KEYS).append_column("number", pa.array(np.arange(len(teams))))
-    met = met.append_column("base", pa.array(pairs(bases)[::2])).join(numbers, _KEYS, use_threads=False)
-    attack, defence = 2 * met["owner"].to_numpy(), 2 * met["number"].to_numpy() + 1
-    ratings = _newton(attack, defence, met["base"].to_numpy(), pairs(teams["goals"]), pairs(teams["outside"]))
-    rated = teams.append_column("ratings", pa.array(list(ratings.reshape(-1, 2))))
+    number = F.monotonically_increasing_id().alias("number")
+    teams = stored(teams.join(parts, "group_id", "left").select(*totals.columns, block, number))
+
+    for side in SIDES:
+        meetings = with_team_values(meetings, teams.select(*_KEYS, "block", "number"), side)
+    meetings = stored(meetings.drop(*LEAGUE, *TEAMS))
+    inner = meetings.where("home_block = away_block").drop("away_block").groupBy("home_block")
+    by_block = teams.select("block", "number", "goals").groupBy("block").cogroup(inner)
+    across = meetings.where("home_block != away_block")
+    crossings = across.select("home_block", "home_number", "away_number", "bases").union(
+        across.select("away_block", "away_number", "home_number", F.reverse("bases"))
+    )
+    equations = stored(by_block.applyInArrow(_block_equations, "block bigint, equations binary"))
+    return teams, equations, crossings.toDF("block", "number", "opponent", "bases")
+
+
+def _pairs(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().reshape(-1, 2)
+
+
+def _block_equations(teams: pa.Table, meetings: pa.Table) -> pa.Table:
+    """A block's team numbers and goals, and for each pairing both teams' positions and their bases."""
+    teams, meetings = teams.sort_by("number"), meetings.sort_by([(f"{side}_number", "ascending") for side in SIDES])
+    numbers = teams["number"].to_numpy()
+    ends = np.array([np.searchsorted(numbers, meetings[f"{side}_number"].to_numpy()) for side in SIDES], np.int32)
+    equations = packed((numbers, _pairs(teams["goals"]), ends, _pairs(meetings["bases"])))
+    return pa.table({"block": teams["block"][:1], "equations": [equations]})
+
+
+def _rate_block(block: pa.Table, state: pa.Table) -> pa.Table:
+    """Each of a block's teams with its `ratings`. The other columns are null for a team that has no `state`."""
+    numbers, goals, ends, bases = unpacked(block["equations"][0].as_py())
+    outside = np.full(goals.shape, PRIOR_GOALS)
+    outside[np.searchsorted(numbers, state["number"].to_numpy())] = _pairs(state["outside"])
+    attack, defence = 2 * ends.ravel().astype(np.intp), 2 * ends[::-1].ravel().astype(np.intp) + 1
+    ratings = _newton(attack, defence, bases.T.ravel(), goals.ravel(), outside.ravel())
+    rated = state.take(pc.index_in(numbers, state["number"].combine_chunks()))
+    rated = rated.set_column(rated.column_names.index("number"), "number", pa.array(numbers))
+    rated = rated.append_column("ratings", pa.ListArray.from_arrays(2 * np.arange(len(numbers) + 1), ratings))
     return rated.cast(to_arrow_schema(from_arrow_schema(rated.schema).toNullable()))
 
 
@@ -151,9 +204,9 @@ def _conjugate_gradients(times: Callable, target: np.ndarray, diagonal: np.ndarr
 
 def _with_outcome(rated: DataFrame, crossings: DataFrame) -> DataFrame:
     """Add to each team's lists what `outside` comes to under these ratings and its error, both in logarithms."""
-    theirs = rated.select(*LEAGUE, F.col("team").alias("opponent"), F.reverse("ratings").alias("against"))
+    theirs = rated.select(F.col("number").alias("opponent"), F.reverse("ratings").alias("against"))
     sums = [PRIOR_GOALS + F.sum(F.col("bases")[k] * F.col("against")[k]) for k in (0, 1)]
-    found = crossings.join(theirs, [*LEAGUE, "opponent"]).groupBy(*_KEYS).agg(F.array(*sums).alias("found"))
+    found = crossings.join(theirs, "opponent").groupBy("number").agg(F.array(*sums).alias("found"))
     outcome, guess = F.coalesce("found", "outside"), F.col("outside")
     errors = [F.log(outcome[k] / guess[k]) * F.sqrt(F.col("goals")[k]) for k in (0, 1)]
     added = {
@@ -161,7 +214,7 @@ def _with_outcome(rated: DataFrame, crossings: DataFrame) -> DataFrame:
         "errors": F.array_append("errors", F.array(*errors)),
         "outcomes": F.array_append("outcomes", F.array(*[F.log(outcome[k]) for k in (0, 1)])),
     }
-    return rated.join(found, _KEYS, "left").withColumns(added).drop("found")
+    return rated.join(found, "number", "left").withColumns(added).drop("found")
 
 
 def _with_next_guess(state: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from goalcast.session import build_session
 from goalcast.sources.tables import SCHEMAS
@@ -40,6 +41,32 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled(configure, monkeypatch) -> list[int]:
+    """The bytes of each shuffle behind the tables that a test writes, planned as for tables too large to broadcast."""
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    sizes = []
+
+    def record(plan) -> None:
+        if plan.nodeName() == "Exchange":
+            sizes.append(plan.metrics().apply("dataSize").value())
+        for n in range(plan.children().size()):
+            record(plan.children().apply(n))
+
+    def measured(write):
+        def run(writer, *arguments, **options):
+            execution = writer._df._jdf.queryExecution()
+            execution.toRdd().count()
+            record(execution.executedPlan())
+            return write(writer, *arguments, **options)
+
+        return run
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, measured(getattr(DataFrameWriter, name)))
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """The smallest sample tables with hand-made odd rows added."""

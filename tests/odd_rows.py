@@ -27,6 +27,16 @@ def result(match_id: int, day: int, home: str | None, away: str | None, fthg=Non
     } | changes
 
 
+def round_robins(groups: int, teams: int = 12) -> list[dict]:
+    """A season in which the teams of each group meet each other at home and away."""
+    pairs = [(home, away) for home in range(teams) for away in range(teams) if home != away]
+    return [
+        result(group * len(pairs) + n, n * 37 % len(pairs), f"G{group}T{home}", f"G{group}T{away}", n % 4, n % 3)
+        for group in range(groups)
+        for n, (home, away) in enumerate(pairs)
+    ]
+
+
 def update(update_id: int, minute: int, row: dict, kind: str = "upsert") -> dict:
     return row | {"update_id": update_id, "change_kind": kind, "issued_at": NOON + timedelta(minutes=minute)}
 

@@ -11,7 +11,7 @@ from goalcast.operators.ratings import team_ratings
 from goalcast.operators.results import played
 from goalcast.queries.results import team_strength_ratings
 from goalcast.sources.tables import read_table
-from tests.odd_rows import result
+from tests.odd_rows import result, round_robins
 from tests.support import frame
 
 
@@ -82,3 +82,10 @@ def test_groups_too_large_for_a_block_are_solved_across_blocks(spark, configure)
     ]
     results = frame(spark, "match_results", [*rows, *rows[:5], result(99, 1, "A", "B", 3, 1, division="small")])
     assert_solved(team_ratings(results), results)
+
+
+def test_ratings_shuffle_few_bytes_per_match(spark, shuffled):
+    rows = round_robins(10)
+    results = frame(spark, "match_results", rows)
+    assert_solved(team_ratings(results), results)
+    assert sum(shuffled) / len(rows) < 800
