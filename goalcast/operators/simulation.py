@@ -9,6 +9,7 @@ from goalcast.functions.poisson import result_chances
 from goalcast.functions.reuse import computed_once
 from goalcast.functions.splits import DEFAULT_SEED, draw
 from goalcast.operators.groups import between_named_teams, team_groups, with_team_values
+from goalcast.operators.ordering import group_limit
 from goalcast.operators.results import appearances, played
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import union_all
@@ -16,6 +17,9 @@ from goalcast.sources.tables import union_all
 TRIALS = 1_000
 TOP_PLACES = 3
 
+# A team or fixture in one trial is one draw. So many keep a task's tables in memory.
+_DRAWS_PER_TASK = 2_000_000
+
 
 def season_chances(
     results: DataFrame, forecasts: DataFrame, trials: int = TRIALS, seed: int = DEFAULT_SEED
@@ -66,19 +70,42 @@ def _games_left(forecasts: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _placings(teams: DataFrame, games: DataFrame, trials: int, seed: int) -> DataFrame:
-    """The top places of each group in each trial. Points and places are both cut down before they are shuffled."""
-    partitions = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The top places of each group in each trial.
+
+    A group's rows are sent to one task for each *batch* of its trials, which are played out and ranked there, so no
+    trial is ever shuffled. Only a group with too many rows for a task is spread by team, and its points gathered.
+    """
+    spark, entries = teams.sparkSession, union_all([games, teams.select("group_id", "key", "points")])
+    sizes = stored(entries.groupBy("group_id").agg(F.count("*").alias("size")))
+    total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    entries, limit = entries.join(sizes, "group_id"), group_limit(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, total * trials // _DRAWS_PER_TASK)
+    batches = F.least(F.ceil(F.col("size") * trials / _DRAWS_PER_TASK), F.lit(trials)).cast("int")
+    batched = (
+        entries.where(F.col("size") <= limit)
+        .withColumn("batch", F.explode(F.sequence(F.lit(1), batches)))
+        .repartition(tasks, "group_id", "batch")
+        .withColumn("trial", F.explode(F.sequence("batch", F.lit(trials), batches)))
+    )
+    placings = [_top_places(batched, ["trial", "group_id", "batch"], seed)]
+    if largest > limit:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = entries.where(F.col("size") > limit).repartitionByRange(partitions, "group_id", "key", "match_id")
+        spread = spread.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+        placings.append(_top_places(spread, ["trial", "group_id"], seed))
+    return union_all(placings)
+
+
+def _top_places(draws: DataFrame, table_keys: list[str], seed: int) -> DataFrame:
+    """Play each team's fixtures in each `trial`, and rank the teams of each table."""
     luck = draw(seed, "result", F.struct("match_id", "trial"))
     won = F.when(F.col("at_home"), luck < F.col("home_end")).otherwise(luck >= F.col("draw_end"))
     tied = (luck >= F.col("home_end")) & (luck < F.col("draw_end"))
     gained = F.coalesce("points", F.when(won, WIN_POINTS).when(tied, DRAW_POINTS))
     lot = draw(seed, "lot", F.struct("key", "trial"))
-    table = Window.partitionBy("group_id", "trial").orderBy(F.desc("total"), lot)
+    table = Window.partitionBy(*table_keys).orderBy(F.desc("total"), lot)
     return (
-        union_all([games, teams.select("group_id", "key", "points")])
-        .repartitionByRange(partitions, "group_id", "key", "match_id")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .groupBy("group_id", "key", "trial")
+        draws.groupBy(*table_keys, "key")
         .agg(F.sum(gained).alias("total"))
         .withColumn("place", F.row_number().over(table))
         .where(F.col("place") <= TOP_PLACES)
