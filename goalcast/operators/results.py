@@ -7,7 +7,9 @@ from goalcast.columns import GOALS, LEAGUE, MATCH, OPPONENT, SIDES, TEAM_SEASON,
 from goalcast.functions.dates import parse_match_date
 from goalcast.functions.football import has_score, has_two_teams, result_of
 from goalcast.functions.reuse import computed_once
+from goalcast.operators.sizing import Sieve
 from goalcast.sources.scratch import stored
+from goalcast.sources.tables import union_all
 
 
 def classify_results(results: DataFrame) -> DataFrame:
@@ -109,9 +111,11 @@ def repaired_entries(results: DataFrame) -> DataFrame:
 
     Rows with the same league, day and teams are entries of one match, of which the last received stands. The reason
     is `superseded` for the others, a status of `classify_results` for invalid rows, and else null.
+
+    Whole rows are shuffled only if they may hold a name variant, or may share their match with another row.
     """
     variants = stored(team_name_variants(results).select(*TEAM_SEASON, "usual_name"))
-    rows = results.distinct()
+    rows, well_spelled = Sieve(variants.select(*TEAM_SEASON)).split(results, *[(*LEAGUE, team) for team in TEAMS])
     for column in TEAMS:
         rows = rows.join(variants.toDF(*LEAGUE, column, f"usual_{column}"), [*LEAGUE, column], "left")
     names = {column: F.coalesce(f"usual_{column}", column) for column in TEAMS}
@@ -122,8 +126,17 @@ def repaired_entries(results: DataFrame) -> DataFrame:
         .when(~(has_two_teams() & are_named).eqNullSafe(True), "bad_teams")
         .when(~has_score().eqNullSafe(True), "bad_goals")
     )
-    rows = rows.withColumns(names).withColumn("day", computed_once(parse_match_date("match_date")))
+    rows = union_all([rows, well_spelled]).withColumns(names)
+    rows = rows.withColumn("day", computed_once(parse_match_date("match_date")))
     rows = stored(rows.select(*results.columns, "day", respelled.alias("respelled"), fault.alias("reason")))
+    rows = rows.withColumn("key", F.xxhash64(*LEAGUE, "day", *TEAMS))
+    shared, single = Sieve(rows.groupBy("key").count().where("count > 1").select("key")).split(rows, ["key"])
+    single = single.withColumn("entry_count", F.when(F.col("reason").isNull(), F.lit(1).cast("bigint")))
+    return _judged(stored(shared.drop("key").distinct())).unionByName(single.drop("key", "day"))
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    """Give the last valid entry of each match its `entry_count`, and mark the others as superseded."""
     standing = (
         rows.where(F.col("reason").isNull())
         .groupBy(*LEAGUE, "day", *TEAMS)
