@@ -9,6 +9,7 @@ each node below the crown, and a task grows that node's whole subtree. Bins, dra
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,16 @@ from pyspark.sql import functions as F
 from goalcast.functions.blobs import packed, unpacked
 from goalcast.functions.splits import draw
 from goalcast.operators.ordering import group_limit
-from goalcast.operators.tree_splits import Level, Rules, amounts_of, choose_splits, descend, level_sums, times_drawn
+from goalcast.operators.tree_splits import (
+    Level,
+    Rules,
+    amounts_of,
+    choose_splits,
+    descend,
+    level_sums,
+    may_split,
+    times_drawn,
+)
 from goalcast.operators.tree_walk import matrix, pack
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import small_table
@@ -33,6 +43,7 @@ BLOCK_ROWS = 100_000
 MAX_DEPTH = 30
 
 _MAX_HISTOGRAM_CELLS = 1 << 16
+_LEVELS_PER_TABLE = 32
 
 
 def grow_trees(
@@ -150,10 +161,11 @@ def _next_crown_levels(blocks: DataFrame, rules: Rules, crowns: Mapping[int, lis
         for codes, labels, weights in _blocks_in(batches):
             for tree_no, crown in crowns.items():
                 *_, (rows, at) = _through_crown(crown, codes, weights[tree_no])
-                crowded = np.flatnonzero((crown[-1].child_rows > limit).take(at))
+                wanted = crown[-1].child_rows > limit
+                crowded = np.flatnonzero(wanted.take(at))
                 rows, at = rows.take(crowded), at.take(crowded)
                 amounts = amounts_of(rules, labels.take(rows), weights[tree_no].take(rows))
-                found = level_sums(rules, tree_no, crown[-1].child_ids, codes.take(rows, axis=0), amounts, at)
+                found = level_sums(rules, tree_no, crown[-1].child_ids, wanted, codes, rows, amounts, at)
                 sums[tree_no] = [more + so_far for more, so_far in zip(found, sums.get(tree_no, (0, 0)))]
         for tree_no, found in sums.items():
             yield pa.record_batch({"tree_no": pa.array([tree_no], pa.int32()), "sums": [packed(found)]})
@@ -162,7 +174,8 @@ def _next_crown_levels(blocks: DataFrame, rules: Rules, crowns: Mapping[int, lis
         tree_no, sums = parts["tree_no"][0].as_py(), (0, 0)
         for part in parts["sums"]:
             sums = [more + so_far for more, so_far in zip(unpacked(part.as_py()), sums)]
-        level = choose_splits(rules, tree_no, crowns[tree_no][-1].child_ids, *sums)
+        above = crowns[tree_no][-1]
+        level = choose_splits(rules, tree_no, above.child_ids, above.child_rows > limit, *sums)
         return pa.table({"tree_no": parts["tree_no"][:1], "level": [packed(tuple(level))]})
 
     sums = blocks.mapInArrow(add_up, "tree_no int, sums binary")
@@ -199,7 +212,8 @@ def _subtrees(blocks: DataFrame, rules: Rules, crowns: Sequence[list[Level]], li
         tree_no, root_id = roots[pieces["subtree"][0].as_py()]
         codes, labels, weights = map(np.concatenate, zip(*map(unpacked, pieces["rows"].to_pylist())))
         levels = _levels_below(rules, tree_no, root_id, codes, amounts_of(rules, labels, weights))
-        nodes = pa.concat_tables(_node_table(rules, level) for level in levels).combine_chunks()
+        joined = (Level(*map(np.concatenate, zip(*some))) for some in batched(levels, _LEVELS_PER_TABLE))
+        nodes = pa.concat_tables(_node_table(rules, level) for level in joined).combine_chunks()
         return pa.table({"tree_no": pa.array([tree_no], pa.int32()), "nodes": [packed(nodes)]})
 
     pieces = blocks.mapInArrow(deal, "subtree int, rows binary")
@@ -209,16 +223,18 @@ def _subtrees(blocks: DataFrame, rules: Rules, crowns: Sequence[list[Level]], li
 
 def _levels_below(rules: Rules, tree_no: int, root_id: int, codes: np.ndarray, amounts: np.ndarray) -> Iterator[Level]:
     """A node and all below it. Wide levels come in parts, so that their histograms stay small."""
-    pending = [(np.array([root_id]), np.arange(len(codes)), np.zeros(len(codes), np.intp))]
+    pending = [(np.array([root_id]), amounts[:1].sum(axis=1), np.arange(len(codes)), np.zeros(len(codes), np.intp))]
     while pending:
-        ids, rows, at = pending.pop()
-        if (half := len(ids) // 2) and len(ids) * rules.tried * rules.bins > _MAX_HISTOGRAM_CELLS:
+        ids, sizes, rows, at = pending.pop()
+        wanted = may_split(rules, ids, sizes)
+        if (half := len(ids) // 2) and wanted.sum() * rules.tried * rules.bins > _MAX_HISTOGRAM_CELLS:
             low, high = np.flatnonzero(at < half), np.flatnonzero(at >= half)
-            pending += [(ids[:half], rows[low], at[low]), (ids[half:], rows[high], at[high] - half)]
+            pending.append((ids[:half], sizes[:half], rows[low], at[low]))
+            pending.append((ids[half:], sizes[half:], rows[high], at[high] - half))
         elif len(ids):
-            sums = level_sums(rules, tree_no, ids, codes.take(rows, axis=0), amounts.take(rows, axis=1), at)
-            level = choose_splits(rules, tree_no, ids, *sums)
-            pending.append((level.child_ids, *descend(level, codes, rows, at)))
+            sums = level_sums(rules, tree_no, ids, wanted, codes, rows, amounts.take(rows, axis=1), at)
+            level = choose_splits(rules, tree_no, ids, wanted, *sums)
+            pending.append((level.child_ids, level.child_rows, *descend(level, codes, rows, at)))
             yield level
 
 

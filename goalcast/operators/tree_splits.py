@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+# So many rows are added up at a time, which keeps their working arrays in the processor's cache.
+_CHUNK_ROWS = 1 << 14
 
 
 class Rules(NamedTuple):
@@ -70,17 +72,50 @@ def amounts_of(rules: Rules, labels: np.ndarray, weights: np.ndarray) -> np.ndar
     return np.array([np.ones(len(labels)), *targets, sum(target * target for target in targets)]) * weights
 
 
+def may_split(rules: Rules, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether nodes with so many rows are above the depth limit and large enough for two leaves."""
+    return (sizes >= 2 * rules.min_leaf_rows) & (ids < 2**rules.max_depth)
+
+
+def _node_totals(amounts: np.ndarray, at: np.ndarray, nodes: int) -> np.ndarray:
+    """The totals of each of a level's nodes, for rows `at` positions among them."""
+    return np.column_stack([np.bincount(at, amount, nodes) for amount in amounts]).astype(float)
+
+
 def level_sums(
-    rules: Rules, tree_no: int, ids: np.ndarray, codes: np.ndarray, amounts: np.ndarray, at: np.ndarray
+    rules: Rules,
+    tree_no: int,
+    ids: np.ndarray,
+    wanted: np.ndarray,
+    codes: np.ndarray,
+    rows: np.ndarray,
+    amounts: np.ndarray,
+    at: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For rows `at` positions in `ids`: the nodes' totals, and the amounts by node, tried feature and bin."""
-    starts, first_cell = np.arange(len(at)) * codes.shape[1], at * rules.bins
-    by_bin = np.empty((len(amounts) - 1, len(ids), rules.tried, rules.bins))
-    for slot, features in enumerate(_tried_features(rules, tree_no, ids).T):
-        cells = first_cell + codes.take(starts + features.take(at))
-        for sums, amount in zip(by_bin, amounts):
-            sums[:, slot] = np.bincount(cells, amount, len(ids) * rules.bins).reshape(-1, rules.bins)
-    return np.column_stack([np.bincount(at, amount, len(ids)) for amount in amounts]).astype(float), by_bin
+    """The totals of all nodes, and the amounts by tried feature and bin of those that are `wanted`.
+
+    The `rows` of `codes` have the given `amounts` and are `at` positions in `ids`.
+    """
+    totals, tried = _node_totals(amounts, at, len(ids)), _tried_features(rules, tree_no, ids[wanted]).T.copy()
+    if not wanted.all():
+        counted = np.flatnonzero(wanted.take(at))
+        rows, amounts = rows.take(counted), amounts.take(counted, axis=1)
+        at = (np.cumsum(wanted) - 1).take(at.take(counted))
+    # As the two parts of a complex number, two amounts are added up in one pass.
+    sums = np.zeros((len(amounts) // 2, rules.tried, tried.shape[1] * rules.bins), complex)
+    for first in range(0, len(rows), _CHUNK_ROWS):
+        chunk = slice(first, first + _CHUNK_ROWS)
+        starts, first_cell = rows[chunk] * codes.shape[1], at[chunk] * rules.bins
+        pairs = np.empty((len(sums), len(starts)), complex)
+        pairs.real, pairs.imag = amounts[:-1:2, chunk], amounts[1::2, chunk]
+        for slot, features in enumerate(tried):
+            cells = first_cell + codes.take(starts + features.take(at[chunk]))
+            for of_pair, pair in zip(sums, pairs):
+                np.add.at(of_pair[slot], cells, pair)
+    sums = sums.reshape(len(sums), *tried.shape, rules.bins).swapaxes(1, 2)
+    by_bin = np.empty((2 * len(sums), *sums.shape[1:]))
+    by_bin[::2], by_bin[1::2] = sums.real, sums.imag
+    return totals, by_bin[: len(amounts) - 1]
 
 
 def _category_subsets(rules: Rules) -> np.ndarray | None:
@@ -99,10 +134,14 @@ def _category_order(rules: Rules, by_bin: np.ndarray) -> np.ndarray:
     return np.argsort(np.where(by_bin[0] > 0, rank, np.inf), axis=1, kind="stable")
 
 
-def choose_splits(rules: Rules, tree_no: int, ids: np.ndarray, totals: np.ndarray, by_bin: np.ndarray) -> Level:
-    """Give each node the split that removes the most impurity and leaves enough rows on both sides, if any does."""
-    is_open = np.flatnonzero((totals[:, 0] >= 2 * rules.min_leaf_rows) & (ids < 2**rules.max_depth))
-    tried, by_bin = _tried_features(rules, tree_no, ids[is_open]), by_bin.take(is_open, axis=1)
+def choose_splits(
+    rules: Rules, tree_no: int, ids: np.ndarray, wanted: np.ndarray, totals: np.ndarray, by_bin: np.ndarray
+) -> Level:
+    """Give each wanted node the split that removes the most impurity and leaves enough rows on both sides, if any."""
+    is_open = np.flatnonzero(wanted)
+    if not (possible := may_split(rules, ids[is_open], totals[is_open, 0])).all():
+        is_open, by_bin = is_open[possible], by_bin.compress(possible, axis=1)
+    tried = _tried_features(rules, tree_no, ids[is_open])
     left = by_bin.cumsum(axis=3)
     categories, subsets = by_bin[:, tried == rules.category], _category_subsets(rules)
     if subsets is None:
