@@ -120,3 +120,20 @@ class TableForest:
 
 
 Forest = MllibForest | TableForest
+
+
+def score_together(rows: DataFrame, features: Column, forests: Mapping[str, TableForest]) -> DataFrame:
+    """Add each named regression forest's score for the same features, which are handed to Python only once."""
+    walks = {name: forest._walks for name, forest in forests.items()}
+    (width,) = {forest.width for forest in forests.values()}
+
+    @F.arrow_udf("array<double>")
+    def means_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        by_forest = [[unpacked(walk) for walk in own.value] for own in walks.values()]
+        for batch in batches:
+            values = matrix(batch, width)
+            means = [sum(tree_predictions(tree, values)[0] for tree in trees) / len(trees) for trees in by_forest]
+            yield lists(np.column_stack(means), like=batch)
+
+    scored = rows.withColumn("_scores", means_of_trees(features))
+    return scored.withColumns({name: F.col("_scores")[slot] for slot, name in enumerate(walks)}).drop("_scores")

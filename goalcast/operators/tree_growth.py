@@ -9,6 +9,7 @@ each node below the crown, and a task grows that node's whole subtree. Bins, dra
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -44,6 +45,17 @@ MAX_DEPTH = 30
 
 _MAX_HISTOGRAM_CELLS = 1 << 16
 _LEVELS_PER_TABLE = 32
+_TREE_FIELDS = "tree_no int, importances array<double>, nodes binary, walk binary"
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """`count` training rows as stored `blocks`, from which a forest of each of their labels can be grown."""
+
+    blocks: DataFrame
+    count: int
+    rules: Rules
+    trees: int
 
 
 def grow_trees(
@@ -54,9 +66,19 @@ def grow_trees(
     `parameters` are those of an MLlib forest, and the others those of `Rules`. A tree has its `tree_no`, its
     features' `importances`, and as `packed` values its table of `nodes` and the arrays to `walk` it.
     """
+    return grow_binned(bin_examples(examples, count, parameters, category, arity, classes, ["label"]), "label")
+
+
+def _check_size(parameters: Mapping) -> None:
     if parameters["maxDepth"] > MAX_DEPTH or min(parameters["minInstancesPerNode"], parameters["numTrees"]) < 1:
         raise ValueError(f"a forest needs a tree, a row in each leaf and a depth of at most {MAX_DEPTH}")
-    spark, limit = examples.sparkSession, group_limit(examples.sparkSession)
+
+
+def bin_examples(
+    examples: DataFrame, count: int, parameters: Mapping, category: int, arity: int, classes: int, labels: Sequence[str]
+) -> BinnedRows:
+    """The first half of `grow_trees`, for several label columns at once. Bins and draws depend on none of them."""
+    _check_size(parameters)
     examples = examples.coalesce(math.ceil(count / BLOCK_ROWS))
     bins, seed = parameters["maxBins"], parameters["seed"]
     thresholds = _thresholds(examples, count, bins, seed)
@@ -64,10 +86,16 @@ def grow_trees(
     tried = math.ceil(len(thresholds) / {"all": 1, "onethird": 3}[parameters["featureSubsetStrategy"]])
     shape = parameters["maxDepth"], parameters["minInstancesPerNode"]
     rules = Rules(thresholds, bins, category, arity, classes, tried, *shape, seed)
+    blocks = _binned_blocks(examples, labels, rules, parameters["numTrees"], parameters["bootstrap"])
+    return BinnedRows(blocks, count, rules, parameters["numTrees"])
+
 
-    blocks = _binned_blocks(examples, rules, parameters["numTrees"], parameters["bootstrap"])
+def grow_binned(binned: BinnedRows, label: str) -> DataFrame:
+    """The second half of `grow_trees`: the trees of one of the rows' labels."""
+    blocks, count, rules = binned.blocks, binned.count, binned.rules._replace(label=label)
+    spark, limit = blocks.sparkSession, group_limit(blocks.sparkSession)
     above_root = Level(*[None] * 5, child_ids=np.array([1]), child_rows=np.array([count]))
-    crowns = [[above_root] for _ in range(parameters["numTrees"])]
+    crowns = [[above_root] for _ in range(binned.trees)]
     while growing := {n: crown for n, crown in enumerate(crowns) if (crown[-1].child_rows > limit).any()}:
         for tree_no, level in _next_crown_levels(blocks, rules, growing, limit).collect():
             crowns[tree_no].append(Level(*unpacked(level)))
@@ -76,18 +104,24 @@ def grow_trees(
     parts = _subtrees(blocks, rules, crowns, limit).union(small_table(spark, tops, "tree_no int, nodes binary"))
 
     def finish(parts: pa.Table) -> pa.Table:
-        nodes = _in_pre_order(pa.concat_tables(map(unpacked, parts["nodes"].to_pylist())))
-        nodes = nodes.append_column("tree_no", pa.array(np.full(len(nodes), parts["tree_no"][0].as_py())))
-        walk = pack(nodes, arity)
-        if classes:
-            walk.prediction = matrix(nodes["stats"].combine_chunks(), classes) / nodes["node_rows"].to_numpy()[:, None]
-        removed = (nodes["gain"].to_numpy() * nodes["node_rows"].to_numpy())[walk.is_split]
-        importances = np.bincount(walk.feature[walk.is_split], removed / (removed.sum() or 1), len(thresholds))
-        values = {"importances": [importances.astype(float)], "nodes": [packed(nodes)], "walk": [packed(walk)]}
-        return pa.table({"tree_no": parts["tree_no"][:1], **values})
+        nodes = pa.concat_tables(map(unpacked, parts["nodes"].to_pylist()))
+        return _tree_row(rules, parts["tree_no"][0].as_py(), nodes)
 
     trees = parts.repartitionById(_tasks(len(crowns), len(crowns) * count), "tree_no").groupBy("tree_no")
-    return stored(trees.applyInArrow(finish, "tree_no int, importances array<double>, nodes binary, walk binary"))
+    return stored(trees.applyInArrow(finish, _TREE_FIELDS))
+
+
+def _tree_row(rules: Rules, tree_no: int, nodes: pa.Table) -> pa.Table:
+    """The row that stands for the tree with these nodes."""
+    nodes = _in_pre_order(nodes)
+    nodes = nodes.append_column("tree_no", pa.array(np.full(len(nodes), tree_no)))
+    walk, rows = pack(nodes, rules.arity), nodes["node_rows"].to_numpy()
+    if rules.classes:
+        walk.prediction = matrix(nodes["stats"].combine_chunks(), rules.classes) / rows[:, None]
+    removed = (nodes["gain"].to_numpy() * rows)[walk.is_split]
+    importances = np.bincount(walk.feature[walk.is_split], removed / (removed.sum() or 1), len(rules.thresholds))
+    values = {"importances": [importances.astype(float)], "nodes": [packed(nodes)], "walk": [packed(walk)]}
+    return pa.table({"tree_no": pa.array([tree_no], pa.int32()), **values})
 
 
 def _tasks(groups: int, rows: float) -> int:
@@ -113,17 +147,18 @@ def _thresholds(examples: DataFrame, count: int, bins: int, seed: int) -> list[n
     return [np.array(edges, dtype=float) for _, edges in sorted(found)]
 
 
-def _binned_blocks(examples: DataFrame, rules: Rules, trees: int, bootstrap: bool) -> DataFrame:
+def _binned_blocks(examples: DataFrame, names: Sequence[str], rules: Rules, trees: int, bootstrap: bool) -> DataFrame:
     """The rows in stored blocks, each with its features' bins, its labels, and its rows' weights in every tree."""
 
     def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        keys, features, labels = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        keys, features, *labels = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
         values = matrix(features, len(rules.thresholds))
         codes = np.empty(values.shape, np.min_scalar_type(rules.bins))
         for feature, edges in enumerate(rules.thresholds):
             codes[:, feature] = np.searchsorted(edges, values[:, feature])
         weights = [times_drawn(keys.to_numpy(), n) if bootstrap else np.ones(len(keys), np.uint8) for n in range(trees)]
-        return pa.record_batch({"block": [packed((codes, labels.to_numpy(), weights))]})
+        labels = {name: label.to_numpy() for name, label in zip(names, labels)}
+        return pa.record_batch({"block": [packed((codes, labels, weights))]})
 
     def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -136,11 +171,12 @@ def _binned_blocks(examples: DataFrame, rules: Rules, trees: int, bootstrap: boo
             yield block(waiting)
 
     key = F.xxhash64(F.lit(f"bootstrap:{rules.seed}"), "match_id").alias("key")
-    return stored(examples.select(key, "features", "label").mapInArrow(bin_rows, "block binary"))
+    return stored(examples.select(key, "features", *names).mapInArrow(bin_rows, "block binary"))
 
 
-def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    return (unpacked(block.as_py()) for batch in batches for block in batch["block"])
+def _blocks_in(batches: Iterator[pa.RecordBatch], label: str) -> Iterator[tuple]:
+    blocks = (unpacked(block.as_py()) for batch in batches for block in batch["block"])
+    return ((codes, labels[label], weights) for codes, labels, weights in blocks)
 
 
 def _through_crown(crown: Sequence[Level], codes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
@@ -158,7 +194,7 @@ def _next_crown_levels(blocks: DataFrame, rules: Rules, crowns: Mapping[int, lis
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
-        for codes, labels, weights in _blocks_in(batches):
+        for codes, labels, weights in _blocks_in(batches, rules.label):
             for tree_no, crown in crowns.items():
                 *_, (rows, at) = _through_crown(crown, codes, weights[tree_no])
                 wanted = crown[-1].child_rows > limit
@@ -196,7 +232,7 @@ def _subtrees(blocks: DataFrame, rules: Rules, crowns: Sequence[list[Level]], li
     numbers = {root: number for number, root in enumerate(roots)}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, labels, weights in _blocks_in(batches):
+        for codes, labels, weights in _blocks_in(batches, rules.label):
             for tree_no, (crown, drawn) in enumerate(zip(crowns, weights)):
                 pieces = {}
                 for level, (rows, at) in zip(crown, _through_crown(crown, codes, drawn)):

@@ -22,7 +22,7 @@ _CHUNK_ROWS = 1 << 14
 class Rules(NamedTuple):
     """What all trees of a forest share. `category` is the feature, if not -1, that has `arity` unordered values.
 
-    Each split picks from `tried` features. Labels are numbers if `classes` is 0.
+    Each split picks from `tried` features. The trees learn the named `label`, which is a number if `classes` is 0.
     """
 
     thresholds: list[np.ndarray]
@@ -34,6 +34,7 @@ class Rules(NamedTuple):
     max_depth: int
     min_leaf_rows: int
     seed: int
+    label: str = "label"
 
 
 class Level(NamedTuple):

@@ -1,10 +1,17 @@
 """Training does each costly step once, and only where the result depends on it."""
 
+import random
+
 import numpy as np
+import pytest
 
-from goalcast.operators import tree_growth
-from goalcast.operators.forests import ForestSettings
+from goalcast.columns import FEATURES
+from goalcast.functions.blobs import unpacked
+from goalcast.operators import experiments, tree_growth
+from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
+from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
+from tests.support import write_rows
 
 QUICK = ForestSettings(trees=2, max_depth=4)
 
@@ -21,6 +28,35 @@ def recorded(monkeypatch, owner, name: str) -> list:
     return results
 
 
+def nodes_of(forest) -> list:
+    return [unpacked(tree.nodes) for tree in sorted(forest.model.trees.collect())]
+
+
+@pytest.fixture
+def binnings(configure, monkeypatch) -> list:
+    """An entry for each pass that bins training rows, with every table taken as too large for MLlib."""
+    configure({MLLIB_LIMIT_SETTING: 0})
+    return recorded(monkeypatch, tree_growth, "_thresholds")
+
+
+@pytest.fixture(scope="module")
+def archive(tmp_path_factory) -> str:
+    """Random matches, made up for these tests."""
+    rng = random.Random(3)
+    rows = [
+        {"match_id": n, "season": 201617 + 101 * (n % 3), "division": "AB"[n % 2], "ftr": "H"}
+        | {"home_team": f"team {n % 7}", "away_team": f"team {n % 9}", "fthg": rng.randrange(5), "ftag": n % 4}
+        | {name: rng.randrange(9) for name in FEATURES}
+        for n in range(900)
+    ]
+    return write_rows(tmp_path_factory.mktemp("archive") / "training_matches.parquet", "training_matches", rows)
+
+
+@pytest.fixture
+def matches(spark, archive):
+    return spark.read.parquet(archive)
+
+
 def test_nodes_that_cannot_split_get_no_histograms(monkeypatch):
     rng, sums = np.random.default_rng(1), recorded(monkeypatch, tree_growth, "level_sums")
     rules = Rules([np.arange(31) + 0.5] * 3, 32, -1, 1, 0, 1, QUICK.max_depth, 10, 1)
@@ -28,3 +64,24 @@ def test_nodes_that_cannot_split_get_no_histograms(monkeypatch):
     levels = list(tree_growth._levels_below(rules, 0, 1, codes, amounts))
     ids, sizes = np.concatenate([(level.ids, level.totals[:, 0]) for level in levels], axis=1)
     assert sum(by_bin.shape[1] for _, by_bin in sums) == ((sizes >= 20) & (ids < 16)).sum() < len(ids)
+
+
+def test_both_sides_share_their_bins_and_get_the_trees_of_separate_fits(matches, binnings):
+    data = TrainingSet(matches, QUICK)
+    together = fit_goal_forests(data.split()[0], data.recipe())
+    assert len(binnings) == 1
+    for forest in together:
+        (alone,) = run_trials({"alone": data.holdout_trial(forest.side, data.recipe(), keep_forest=True)}).values()
+        assert nodes_of(forest) == nodes_of(alone.forest)
+    assert nodes_of(together[0]) != nodes_of(together[1])
+
+
+def test_both_sides_are_scored_in_one_pass_as_they_are_one_by_one(matches, binnings, capsys):
+    report = experiments.holdout_predictions(matches, QUICK)
+    report.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    data = TrainingSet(matches, QUICK)
+    for forest in fit_goal_forests(data.split()[0], data.recipe()):
+        alone = forest.predict(data.split()[1], "alone").select("match_id", "alone")
+        together = report.where("held_out").select("match_id", f"{forest.side}_prediction")
+        assert sorted(together.collect()) == sorted(alone.collect())
