@@ -1,6 +1,7 @@
 """Training does each costly step once, and only where the result depends on it."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -85,3 +86,16 @@ def test_both_sides_are_scored_in_one_pass_as_they_are_one_by_one(matches, binni
         alone = forest.predict(data.split()[1], "alone").select("match_id", "alone")
         together = report.where("held_out").select("match_id", f"{forest.side}_prediction")
         assert sorted(together.collect()) == sorted(alone.collect())
+
+
+def test_smaller_candidates_are_cut_from_one_forest_and_equal_separate_fits(matches, binnings):
+    data, trials = TrainingSet(matches, QUICK), {}
+    for depth, trees in [(2, 3), (6, 2), (0, 1)]:
+        recipe = replace(data.recipe(), settings=replace(QUICK, max_depth=depth, trees=trees))
+        trials[depth] = data.holdout_trial("home", recipe, keep_forest=True)
+    together = run_trials(trials)
+    assert len(binnings) == 1
+    for depth, trial in trials.items():
+        alone = run_trials({depth: trial})[depth]
+        assert nodes_of(together[depth].forest) == nodes_of(alone.forest)
+        assert together[depth].rmse == pytest.approx(alone.rmse, rel=1e-12)
