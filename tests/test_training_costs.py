@@ -12,7 +12,8 @@ from goalcast.operators import experiments, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
-from tests.support import write_rows
+from goalcast.operators.trees import node_table
+from tests.support import frame, write_rows
 
 QUICK = ForestSettings(trees=2, max_depth=4)
 
@@ -99,3 +100,22 @@ def test_smaller_candidates_are_cut_from_one_forest_and_equal_separate_fits(matc
         alone = run_trials({depth: trial})[depth]
         assert nodes_of(together[depth].forest) == nodes_of(alone.forest)
         assert together[depth].rmse == pytest.approx(alone.rmse, rel=1e-12)
+
+
+@pytest.fixture
+def lopsided_tree(spark):
+    """A root with a split on its left and a leaf on its right, in reverse order."""
+    rule = {"feature_index": 1, "left_values": [0.5], "num_categories": -1}
+    rows = [
+        {"side": "home", "tree_no": 0, "node_no": n, "left_child": left, "right_child": right}
+        | {"prediction": float(n), "node_rows": 10 + n, "split_rule": rule}
+        for n, (left, right) in enumerate([(1, 4), (2, 3), (-1, -1), (-1, -1), (-1, -1)])
+    ]
+    return frame(spark, "stored_trees", reversed(rows))
+
+
+def test_exporting_nodes_sorts_them_once(lopsided_tree, capsys):
+    nodes = node_table(lopsided_tree, ["A"])
+    nodes.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert [node.node_depth for node in sorted(nodes.collect())] == [0, 1, 2, 2, 1]
