@@ -12,7 +12,7 @@ from goalcast.operators import experiments, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
-from goalcast.operators.trees import node_table
+from goalcast.operators.trees import node_table, tree_summary
 from tests.support import frame, write_rows
 
 QUICK = ForestSettings(trees=2, max_depth=4)
@@ -119,3 +119,11 @@ def test_exporting_nodes_sorts_them_once(lopsided_tree, capsys):
     nodes.explain()
     assert capsys.readouterr().out.count("Sort [") == 1
     assert [node.node_depth for node in sorted(nodes.collect())] == [0, 1, 2, 2, 1]
+
+
+def test_a_tree_summary_needs_neither_windows_nor_the_split_rules(lopsided_tree, capsys):
+    summary = tree_summary(lopsided_tree)
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "split_rule" not in plan
+    assert summary.collect() == [("home", 0, 5, 3, 2, 12, 2.0, 4.0)]
