@@ -1,6 +1,7 @@
 """Training does each costly step once, and only where the result depends on it."""
 
 import random
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -13,6 +14,7 @@ from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
+from goalcast.plans import train
 from tests.support import frame, write_rows
 
 QUICK = ForestSettings(trees=2, max_depth=4)
@@ -30,6 +32,21 @@ def recorded(monkeypatch, owner, name: str) -> list:
     return results
 
 
+def must_overlap(monkeypatch, owner, *names: str) -> None:
+    """Make each call of the named functions wait for a second one, and fail if none comes."""
+    meeting = threading.Barrier(2, timeout=60)
+
+    def waiting(original):
+        def call(*arguments):
+            meeting.wait()
+            return original(*arguments)
+
+        return call
+
+    for name in names:
+        monkeypatch.setattr(owner, name, waiting(getattr(owner, name)))
+
+
 def nodes_of(forest) -> list:
     return [unpacked(tree.nodes) for tree in sorted(forest.model.trees.collect())]
 
@@ -127,3 +144,10 @@ def test_a_tree_summary_needs_neither_windows_nor_the_split_rules(lopsided_tree,
     plan = capsys.readouterr().out
     assert "Window" not in plan and "split_rule" not in plan
     assert summary.collect() == [("home", 0, 5, 3, 2, 12, 2.0, 4.0)]
+
+
+def test_the_train_job_bins_each_fold_once_and_scores_while_it_saves(matches, binnings, monkeypatch, tmp_path):
+    must_overlap(monkeypatch, train, "save_model", "with_predictions")
+    metrics = train.train_into(str(tmp_path), matches, QUICK, folds=2).collect()
+    assert len(binnings) == 3
+    assert [row.usable_rows for row in metrics] == [900, 900] and all(row.cv_rmse > 0 for row in metrics)
