@@ -151,3 +151,10 @@ def test_the_train_job_bins_each_fold_once_and_scores_while_it_saves(matches, bi
     metrics = train.train_into(str(tmp_path), matches, QUICK, folds=2).collect()
     assert len(binnings) == 3
     assert [row.usable_rows for row in metrics] == [900, 900] and all(row.cv_rmse > 0 for row in metrics)
+
+
+def test_the_divisions_of_a_large_table_are_fitted_where_they_lie(matches, binnings, monkeypatch):
+    copies = recorded(monkeypatch, experiments, "laid_out")
+    report = experiments.division_models(matches, QUICK).collect()
+    assert not copies and len(binnings) == 3
+    assert sorted((row.division, row.usable_rows) for row in report) == [("A", 450)] * 2 + [("B", 450)] * 2
