@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from goalcast.functions.splits import fold_no, is_held_out
 from goalcast.operators.forests import DIVISION_INDEX, ForestSettings, Outcome, Recipe, Trial, laid_out
+from goalcast.operators.sizing import broadcast_if_few
 from goalcast.operators.vectors import BASE_VECTOR
 from goalcast.operators.vocabulary import division_index, fit_vocabularies, with_team_indexes
 from goalcast.sources.model_store import MAX_DIVISIONS
@@ -31,7 +32,8 @@ class TrainingSet:
         by_frequency = rows.groupBy("division").count().orderBy(F.desc("count"), "division")
         self.divisions = [row.division for row in collect_at_most(by_frequency, MAX_DIVISIONS, "divisions")]
         if index_teams:
-            rows = laid_out(with_team_indexes(rows, fit_vocabularies(rows, {"team": "home_team"})), settings)
+            teams = fit_vocabularies(rows, {"team": "home_team"})
+            rows = laid_out(with_team_indexes(rows, broadcast_if_few(teams, teams.count())), settings)
         self.rows = self.indexed(rows)
         self.held_out = is_held_out(settings.seed)
 

@@ -158,3 +158,9 @@ def test_the_divisions_of_a_large_table_are_fitted_where_they_lie(matches, binni
     report = experiments.division_models(matches, QUICK).collect()
     assert not copies and len(binnings) == 3
     assert sorted((row.division, row.usable_rows) for row in report) == [("A", 450)] * 2 + [("B", 450)] * 2
+
+
+def test_indexing_a_few_teams_shuffles_no_matches(matches, binnings, shuffled):
+    rows = TrainingSet(matches, QUICK, index_teams=True).rows.collect()
+    assert not shuffled
+    assert sorted((row.match_id, row.away_team_index) for row in rows) == [(n, min(n % 9, 7)) for n in range(900)]
