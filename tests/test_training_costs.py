@@ -7,14 +7,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from goalcast.columns import FEATURES
+from goalcast.columns import FEATURES, ODDS
 from goalcast.functions.blobs import unpacked
 from goalcast.operators import experiments, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
-from goalcast.plans import train
+from goalcast.plans import forecast, train
+from tests.odd_rows import round_robins
 from tests.support import frame, write_rows
 
 QUICK = ForestSettings(trees=2, max_depth=4)
@@ -164,3 +165,27 @@ def test_indexing_a_few_teams_shuffles_no_matches(matches, binnings, shuffled):
     rows = TrainingSet(matches, QUICK, index_teams=True).rows.collect()
     assert not shuffled
     assert sorted((row.match_id, row.away_team_index) for row in rows) == [(n, min(n % 9, 7)) for n in range(900)]
+
+
+@pytest.fixture
+def season(tmp_path) -> tuple[str, str]:
+    """The results of a made-up season with odds, and one fixture after it."""
+    odds = dict(zip(ODDS, (2.0, 3.0, 4.0)))
+    results = [row | odds for row in round_robins(2)]
+    fixture = results[0] | {"match_id": -1, "match_date": "01/01/2099"}
+    played = write_rows(tmp_path / "results.parquet", "match_results", results)
+    return played, write_rows(tmp_path / "fixtures.parquet", "upcoming_fixtures", [fixture])
+
+
+def test_the_odds_model_shuffles_its_matches_only_to_drop_copies(
+    spark, season, binnings, shuffled, monkeypatch, tmp_path
+):
+    before_the_fit = []
+
+    def fit(*arguments):
+        before_the_fit.extend(shuffled)
+        return fit_goal_forests(*arguments)
+
+    monkeypatch.setattr(forecast, "fit_goal_forests", fit)
+    assert forecast.forecast_from_odds(spark, *season, str(tmp_path / "forecast"), QUICK).count() == 1
+    assert len(before_the_fit) == 1 and len(binnings) == 1
