@@ -15,6 +15,7 @@ from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
 from goalcast.plans import forecast, train
+from goalcast.sources import scratch
 from tests.odd_rows import round_robins
 from tests.support import frame, write_rows
 
@@ -189,3 +190,9 @@ def test_the_odds_model_shuffles_its_matches_only_to_drop_copies(
     monkeypatch.setattr(forecast, "fit_goal_forests", fit)
     assert forecast.forecast_from_odds(spark, *season, str(tmp_path / "forecast"), QUICK).count() == 1
     assert len(before_the_fit) == 1 and len(binnings) == 1
+
+
+def test_a_forecast_stores_its_features_once(spark, season, binnings, monkeypatch, tmp_path):
+    tables = recorded(monkeypatch, scratch, "write_table")
+    assert forecast.forecast(spark, *season, str(tmp_path / "forecast"), settings=QUICK).count() == 1
+    assert [tuple(table.columns) for table in tables].count(train.TRAINING_COLUMNS) == 1 and len(binnings) == 1
