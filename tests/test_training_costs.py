@@ -1,5 +1,6 @@
 """Training does each costly step once, and only where the result depends on it."""
 
+import os
 import random
 import threading
 from dataclasses import replace
@@ -15,6 +16,7 @@ from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
 from goalcast.plans import forecast, train
+from goalcast.queries import training
 from goalcast.sources import scratch
 from tests.odd_rows import round_robins
 from tests.support import frame, write_rows
@@ -196,3 +198,10 @@ def test_a_forecast_stores_its_features_once(spark, season, binnings, monkeypatc
     tables = recorded(monkeypatch, scratch, "write_table")
     assert forecast.forecast(spark, *season, str(tmp_path / "forecast"), settings=QUICK).count() == 1
     assert [tuple(table.columns) for table in tables].count(train.TRAINING_COLUMNS) == 1 and len(binnings) == 1
+
+
+def test_both_saved_forests_are_reloaded_at_the_same_time(spark, archive, binnings, monkeypatch):
+    must_overlap(monkeypatch, training, "load_forest")
+    rows = training.forest_roundtrip(spark, os.path.dirname(archive)).toPandas()
+    assert len(rows) > 200
+    assert (rows.home_prediction == rows.home_reloaded).all() and (rows.away_prediction == rows.away_reloaded).all()
