@@ -205,3 +205,9 @@ def test_both_saved_forests_are_reloaded_at_the_same_time(spark, archive, binnin
     rows = training.forest_roundtrip(spark, os.path.dirname(archive)).toPandas()
     assert len(rows) > 200
     assert (rows.home_prediction == rows.home_reloaded).all() and (rows.away_prediction == rows.away_reloaded).all()
+
+
+def test_a_backtest_bins_the_earlier_seasons_once_for_both_sides(matches, binnings):
+    report = experiments.season_backtest(matches, QUICK).collect()
+    assert len(binnings) == 2
+    assert sorted((row.season, row.train_rows) for row in report) == [(201718, 300)] * 2 + [(201819, 600)] * 2
