@@ -211,3 +211,8 @@ def test_a_backtest_bins_the_earlier_seasons_once_for_both_sides(matches, binnin
     report = experiments.season_backtest(matches, QUICK).collect()
     assert len(binnings) == 2
     assert sorted((row.season, row.train_rows) for row in report) == [(201718, 300)] * 2 + [(201819, 600)] * 2
+
+
+def test_feature_selection_bins_once_per_step_and_once_for_the_refit(matches, binnings):
+    steps = experiments.select_features(matches, QUICK, FEATURES[:5]).collect()
+    assert [step.feature_count for step in steps] == [5, 4] and len(binnings) == 3
