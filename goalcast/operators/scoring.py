@@ -1,6 +1,6 @@
 """Scoring with a saved model. The forests are broadcast once, and rows are scored where they lie."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalcast.columns import GOALS, INPUTS, MODEL_FEATURES, SIDES
+from goalcast.functions.blobs import packed, unpacked
 from goalcast.functions.football import has_score
 from goalcast.functions.numbers import all_finite, root_mean_square
 from goalcast.functions.splits import DEFAULT_SEED, draw
 from goalcast.operators.tree_walk import (
     NODE_BYTES,
     feature_effects,
+    flatten,
+    link,
     lists,
     matrix,
-    pack,
     swapped_scores,
     tree_predictions,
 )
@@ -35,6 +37,18 @@ DONOR_GROUP_ROWS = 2_000
 EFFECTS = {"division_effect": "division", "home_team_effect": "home_", "away_team_effect": "away_"}
 
 
+def _flattened(nodes: DataFrame, division_count: int) -> DataFrame:
+    """The nodes as a few compact `arrays` per `side`, made by the tasks that read them."""
+
+    def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for side in SIDES:
+                if len(own := pa.table(batch.filter(pc.equal(batch["side"], side)))):
+                    yield pa.record_batch({"side": [side], "arrays": [packed(flatten(own, division_count))]})
+
+    return nodes.mapInArrow(compact, "side string, arrays binary")
+
+
 class Scorer:
     """Column expressions that apply a saved model.
 
@@ -53,11 +67,11 @@ class Scorer:
         size = NODE_BYTES * node_count + len(self.divisions) * division_splits
         if size > MAX_MODEL_BYTES:
             raise ValueError(f"the model takes {size} bytes, which is too many to broadcast; use larger leaves")
-        table = nodes.toArrow()
-        by_side = {side: table.filter(pc.field("side") == side) for side in SIDES}
-        if not all(map(len, by_side.values())):
+        parts = _flattened(nodes, max(len(self.divisions), 1)).collect()
+        by_side = {side: [part.arrays for part in parts if part.side == side] for side in SIDES}
+        if not all(by_side.values()):
             raise ValueError("scoring needs both a home and an away forest")
-        forests = {side: pack(rows, max(len(self.divisions), 1)) for side, rows in by_side.items()}
+        forests = {side: link(map(unpacked, own)) for side, own in by_side.items()}
         self._forests = nodes.sparkSession.sparkContext.broadcast(forests)
 
     def release(self) -> None:

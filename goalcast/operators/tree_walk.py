@@ -1,7 +1,7 @@
 """Sending a batch of rows down the trees of a forest that is given as a node table. This runs inside tasks."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,31 +18,42 @@ NODE_BYTES = 30
 
 def pack(nodes: pa.Table, division_count: int) -> SimpleNamespace:
     """One side's nodes as flat arrays, with node numbers replaced by positions in those arrays."""
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).combine_chunks()
-    tree = nodes["tree_no"].to_numpy() << 32
-    ids = tree + nodes["node_no"].to_numpy()
-    children = [np.searchsorted(ids, tree + nodes[child].to_numpy()) for child in ("right_child", "left_child")]
-    is_split = nodes["left_child"].to_numpy() >= 0
-    by_division = is_split & (nodes["num_categories"].to_numpy() != -1)
-
-    owner = pc.list_parent_indices(nodes["left_values"]).to_numpy()
-    values = pc.list_flatten(nodes["left_values"]).to_numpy()
-    threshold = np.zeros(len(ids))
+    return link([flatten(nodes, division_count)])
+
+
+def flatten(nodes: pa.Table, division_count: int) -> tuple[np.ndarray, ...]:
+    """The part of `pack` that needs no other nodes. It takes any of a side's nodes, in any order."""
+    numbers = [nodes[name].to_numpy() for name in ("tree_no", "node_no", "right_child", "left_child")]
+    by_division = (numbers[-1] >= 0) & (nodes["num_categories"].to_numpy() != -1)
+
+    left_values = nodes["left_values"].combine_chunks()
+    owner = pc.list_parent_indices(left_values).to_numpy()
+    values = pc.list_flatten(left_values).to_numpy(zero_copy_only=False)
+    threshold = np.zeros(len(nodes))
     threshold[owner] = values
-    rule_no = np.cumsum(by_division) * by_division
-    left_divisions = np.zeros((rule_no.max() + 1, division_count), dtype=bool)
+    left_divisions = np.zeros((by_division.sum(), division_count), dtype=bool)
     listed = by_division[owner] & (values >= 0) & (values < division_count)
-    left_divisions[rule_no[owner[listed]], values[listed].astype(int)] = True
-
+    left_divisions[np.cumsum(by_division)[owner[listed]] - 1, values[listed].astype(int)] = True
+    feature = nodes["feature_index"].to_numpy().astype(np.int8)
+    return *numbers, nodes["prediction"].to_numpy(), feature, threshold, by_division, left_divisions
+
+
+def link(parts: Iterable[tuple[np.ndarray, ...]]) -> SimpleNamespace:
+    """The rest of `pack`: put all of a side's flattened nodes in order, and point each split at its children."""
+    tree, node, right, left, prediction, feature, threshold, by_division, rules = map(np.concatenate, zip(*parts))
+    order = np.argsort((tree << 32) + node, kind="stable")
+    tree, node = tree[order] << 32, node[order]
+    ids = tree + node
+    children = [np.searchsorted(ids, tree + child[order]).astype(np.int32) for child in (right, left)]
     return SimpleNamespace(
-        roots=np.flatnonzero(nodes["node_no"].to_numpy() == 0),
-        prediction=nodes["prediction"].to_numpy(),
-        feature=nodes["feature_index"].to_numpy().astype(np.int8),
-        children=np.column_stack(children).ravel().astype(np.int32),
-        is_split=is_split,
-        threshold=threshold,
-        rule_no=rule_no.astype(np.int32),
-        left_divisions=left_divisions,
+        roots=np.flatnonzero(node == 0),
+        prediction=prediction[order],
+        feature=feature[order],
+        children=np.column_stack(children).ravel(),
+        is_split=(left >= 0)[order],
+        threshold=threshold[order],
+        rule_no=(np.cumsum(by_division, dtype=np.int32) * by_division)[order],
+        left_divisions=np.insert(rules, 0, False, axis=0),
     )
 
 

@@ -12,12 +12,14 @@ from goalcast.columns import FEATURES, ODDS
 from goalcast.functions.blobs import unpacked
 from goalcast.operators import experiments, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
+from goalcast.operators.scoring import Scorer
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
 from goalcast.plans import forecast, train
 from goalcast.queries import training
 from goalcast.sources import scratch
+from goalcast.sources.model_store import SavedModel
 from tests.odd_rows import round_robins
 from tests.support import frame, write_rows
 
@@ -216,3 +218,14 @@ def test_a_backtest_bins_the_earlier_seasons_once_for_both_sides(matches, binnin
 def test_feature_selection_bins_once_per_step_and_once_for_the_refit(matches, binnings):
     steps = experiments.select_features(matches, QUICK, FEATURES[:5]).collect()
     assert [step.feature_count for step in steps] == [5, 4] and len(binnings) == 3
+
+
+def test_a_scorer_gets_compact_arrays_from_tasks_however_the_nodes_are_spread(spark, lopsided_tree, monkeypatch):
+    nodes = lopsided_tree.union(lopsided_tree.replace("home", "away")).repartition(4)
+    labels = spark.createDataFrame([("division", "A", 0)], "vocabulary string, label string, label_index int")
+    fetched = recorded(monkeypatch, type(nodes), "toArrow")
+    scorer = Scorer(SavedModel(nodes, labels))
+    assert not fetched
+    rows = spark.createDataFrame([([0.0] + [value] * 18,) for value in (0.0, 1.0)], "features array<double>")
+    scores = rows.select(scorer.score_and_spread(rows.features)).collect()
+    assert [(score.home[0], score.away[0]) for (score,) in scores] == [(2.0, 2.0), (4.0, 4.0)]
