@@ -9,6 +9,7 @@ from goalcast.operators.forests import ForestSettings, Trial, run_trials
 from goalcast.operators.scoring import Scorer
 from goalcast.operators.training_set import TrainingSet
 from goalcast.plans.train import read_usable, save_model
+from goalcast.session import all_at_once
 from goalcast.sources.model_store import SavedModel, load_model
 from goalcast.sources.tables import small_table
 from goalcast.sources.versions import publishing
@@ -33,8 +34,8 @@ def promote_model(
     if not all(data.rows.agg(F.count_if(train), F.count_if(trial)).first()):
         return small_table(spark, [], _REPORT)
 
-    new = run_trials({side: Trial(side, data.recipe(), data.rows, train, trial, keep_forest=True) for side in SIDES})
-    before = _errors(live, data.rows.where(trial))
+    trials = {side: Trial(side, data.recipe(), data.rows, train, trial, keep_forest=True) for side in SIDES}
+    new, before = all_at_once(spark, lambda: run_trials(trials), lambda: _errors(live, data.rows.where(trial)))
     replaced = all(new[side].rmse < before[side] for side in SIDES)
     if replaced:
         with publishing(spark, model) as folder:

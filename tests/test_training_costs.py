@@ -16,7 +16,7 @@ from goalcast.operators.scoring import Scorer
 from goalcast.operators.training_set import TrainingSet
 from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
-from goalcast.plans import forecast, train
+from goalcast.plans import forecast, promote, train
 from goalcast.queries import training
 from goalcast.sources import scratch
 from goalcast.sources.model_store import SavedModel
@@ -229,3 +229,25 @@ def test_a_scorer_gets_compact_arrays_from_tasks_however_the_nodes_are_spread(sp
     rows = spark.createDataFrame([([0.0] + [value] * 18,) for value in (0.0, 1.0)], "features array<double>")
     scores = rows.select(scorer.score_and_spread(rows.features)).collect()
     assert [(score.home[0], score.away[0]) for (score,) in scores] == [(2.0, 2.0), (4.0, 4.0)]
+
+
+def test_the_live_model_is_tried_while_its_challenger_is_fitted(
+    spark, archive, lopsided_tree, binnings, monkeypatch, tmp_path
+):
+    lopsided_tree.union(lopsided_tree.replace("home", "away")).write.parquet(str(tmp_path / "stored_trees.parquet"))
+    write_rows(tmp_path / "stored_labels.parquet", "stored_labels", [{"vocabulary": "division", "label_list": ["A"]}])
+    tried, errors = threading.Event(), promote._errors
+
+    def try_model(*arguments):
+        tried.set()
+        return errors(*arguments)
+
+    def fit(trials):
+        assert tried.wait(60)
+        return run_trials(trials)
+
+    monkeypatch.setattr(promote, "_errors", try_model)
+    monkeypatch.setattr(promote, "run_trials", fit)
+    report = promote.promote_model(spark, archive, str(tmp_path), QUICK).collect()
+    assert len(binnings) == 1 and len(report) == 2
+    assert all(row.replaced and row.live_rmse == pytest.approx(row.new_rmse, rel=1e-12) for row in report)
