@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from goalcast.columns import FEATURES, ODDS
+from goalcast.columns import FEATURES, HEADERS, ODDS
 from goalcast.functions.blobs import unpacked
 from goalcast.operators import experiments, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
@@ -18,8 +18,10 @@ from goalcast.operators.tree_splits import Rules, amounts_of
 from goalcast.operators.trees import node_table, tree_summary
 from goalcast.plans import forecast, promote, train
 from goalcast.queries import training
-from goalcast.sources import scratch
+from goalcast.sources import scratch, versions
 from goalcast.sources.model_store import SavedModel
+from goalcast.streaming.retraining import start_retraining
+from goalcast.streaming.runner import drain
 from tests.odd_rows import round_robins
 from tests.support import frame, write_rows
 
@@ -251,3 +253,15 @@ def test_the_live_model_is_tried_while_its_challenger_is_fitted(
     report = promote.promote_model(spark, archive, str(tmp_path), QUICK).collect()
     assert len(binnings) == 1 and len(report) == 2
     assert all(row.replaced and row.live_rmse == pytest.approx(row.new_rmse, rel=1e-12) for row in report)
+
+
+def test_retraining_bins_a_delivery_once_for_both_sides(spark, binnings, tmp_path):
+    """The league file is made up: every column but the first few holds the record's number modulo 3."""
+    words = {"division": "A", "match_date": "01/09/2019", "home_team": "North", "away_team": "South", "ftr": "D"}
+    records = [",".join(words.get(name, str(n % 3)) for name in HEADERS) for n in range(200)]
+    delivery = {"file_path": "201920/A.csv", "csv_text": "\n".join([",".join(HEADERS.values()), *records])}
+    files = write_rows(tmp_path / "files.parquet", "league_files", [delivery])
+    records, model, checkpoint = (str(tmp_path / name) for name in ("records", "model", "checkpoint"))
+    drain(start_retraining(spark, files, records, model, checkpoint, settings=QUICK))
+    metrics = spark.read.parquet(f"{versions.current(spark, model).folder}/metrics").collect()
+    assert len(binnings) == 1 and [row.usable_rows for row in metrics] == [200, 200]
