@@ -265,3 +265,13 @@ def test_retraining_bins_a_delivery_once_for_both_sides(spark, binnings, tmp_pat
     drain(start_retraining(spark, files, records, model, checkpoint, settings=QUICK))
     metrics = spark.read.parquet(f"{versions.current(spark, model).folder}/metrics").collect()
     assert len(binnings) == 1 and [row.usable_rows for row in metrics] == [200, 200]
+
+
+def test_a_classifier_counts_each_class_by_bin_in_the_wanted_nodes_only():
+    rng, rules = np.random.default_rng(2), Rules([np.arange(3) + 0.5], 4, -1, 1, 3, 1, 18, 10, 1)
+    codes, labels, at = rng.integers(0, 4, (40_000, 1)), rng.integers(0, 3, 40_000), rng.integers(0, 3, 40_000)
+    wanted, amounts = np.array([True, False, True]), amounts_of(rules, labels, np.ones(40_000))
+    totals, by_bin = tree_growth.level_sums(rules, 0, np.arange(4, 7), wanted, codes, np.arange(40_000), amounts, at)
+    counts, _ = np.histogramdd((labels, at, codes[:, 0]), (3, 3, 4))
+    assert np.array_equal(by_bin[1:, :, 0], counts[:, wanted]) and np.array_equal(by_bin[0], by_bin[1:].sum(axis=0))
+    assert np.array_equal(totals[:, 1:-1], counts.sum(axis=2).T)
