@@ -16,7 +16,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalcast.functions.blobs import packed, unpacked
@@ -81,7 +81,7 @@ def bin_examples(
 ) -> BinnedRows:
     """The first half of `grow_trees`, for several label columns at once. Bins and draws depend on none of them."""
     _check_size(parameters)
-    examples = examples.coalesce(math.ceil(count / BLOCK_ROWS))
+    examples = examples.coalesce(_tasks(examples.sparkSession, count, count, BLOCK_ROWS))
     bins, seed = parameters["maxBins"], parameters["seed"]
     thresholds = _thresholds(examples, count, bins, seed)
     thresholds = [np.arange(arity - 1) + 0.5 if n == category else edges for n, edges in enumerate(thresholds)]
@@ -113,7 +113,7 @@ def grow_binned(binned: BinnedRows, label: str) -> DataFrame:
         nodes = pa.concat_tables(map(unpacked, parts["nodes"].to_pylist()))
         return _tree_row(rules, parts["tree_no"][0].as_py(), nodes)
 
-    trees = parts.repartitionById(_tasks(len(crowns), len(crowns) * count), "tree_no").groupBy("tree_no")
+    trees = parts.repartitionById(_tasks(spark, len(crowns), len(crowns) * count), "tree_no").groupBy("tree_no")
     return stored(trees.applyInArrow(finish, _TREE_FIELDS))
 
 
@@ -153,8 +153,11 @@ def _tree_row(rules: Rules, tree_no: int, nodes: pa.Table) -> pa.Table:
     return pa.table({"tree_no": pa.array([tree_no], pa.int32()), **values})
 
 
-def _tasks(groups: int, rows: float) -> int:
-    return max(1, min(groups, math.ceil(rows / (5 * BLOCK_ROWS))))
+def _tasks(spark: SparkSession, groups: int, rows: float, task_rows: int = 5 * BLOCK_ROWS) -> int:
+    """Tasks of about `task_rows` rows, or of down to a quarter of that if cores would otherwise stay idle."""
+    cores = spark.sparkContext.defaultParallelism
+    in_full_waves = cores * math.ceil(rows / task_rows / cores)
+    return max(1, min(groups, in_full_waves, math.ceil(4 * rows / task_rows)))
 
 
 def _thresholds(examples: DataFrame, count: int, bins: int, seed: int) -> list[np.ndarray]:
@@ -284,7 +287,7 @@ def _subtrees(
         return as_row(tree_no, nodes)
 
     pieces = blocks.mapInArrow(deal, "subtree int, rows binary")
-    dealt = pieces.repartitionById(_tasks(len(roots), sum(sizes.values())), "subtree")
+    dealt = pieces.repartitionById(_tasks(blocks.sparkSession, len(roots), sum(sizes.values())), "subtree")
     return dealt.groupBy("subtree").applyInArrow(grow, fields)
 
 

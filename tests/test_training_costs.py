@@ -10,7 +10,7 @@ import pytest
 
 from goalcast.columns import FEATURES, HEADERS, ODDS
 from goalcast.functions.blobs import unpacked
-from goalcast.operators import experiments, tree_growth
+from goalcast.operators import experiments, forests, tree_growth
 from goalcast.operators.forests import MLLIB_LIMIT_SETTING, ForestSettings, fit_goal_forests, run_trials
 from goalcast.operators.scoring import Scorer
 from goalcast.operators.training_set import TrainingSet
@@ -275,3 +275,15 @@ def test_a_classifier_counts_each_class_by_bin_in_the_wanted_nodes_only():
     counts, _ = np.histogramdd((labels, at, codes[:, 0]), (3, 3, 4))
     assert np.array_equal(by_bin[1:, :, 0], counts[:, wanted]) and np.array_equal(by_bin[0], by_bin[1:].sum(axis=0))
     assert np.array_equal(totals[:, 1:-1], counts.sum(axis=2).T)
+
+
+def test_a_backtest_scores_both_sides_of_a_season_in_one_pass(matches, binnings, monkeypatch):
+    passes = recorded(monkeypatch, forests, "score_together")
+    report = {(row.season, row.side): row for row in experiments.season_backtest(matches, QUICK).collect()}
+    assert len(passes) == 2
+    data = TrainingSet(matches, QUICK)
+    (forest,) = fit_goal_forests(data.rows.where("season < 201819"), data.recipe(), ["away"])
+    rows = forest.predict(data.rows, "expected").toPandas()
+    tested, mean = rows[rows.season == 201819], rows[rows.season < 201819].ftag.mean()
+    errors = [np.sqrt(np.square(tested.ftag - guess).mean()) for guess in (mean, tested.expected)]
+    assert report[201819, "away"][-2:] == pytest.approx(errors, rel=1e-12)
