@@ -287,3 +287,24 @@ def test_a_backtest_scores_both_sides_of_a_season_in_one_pass(matches, binnings,
     tested, mean = rows[rows.season == 201819], rows[rows.season < 201819].ftag.mean()
     errors = [np.sqrt(np.square(tested.ftag - guess).mean()) for guess in (mean, tested.expected)]
     assert report[201819, "away"][-2:] == pytest.approx(errors, rel=1e-12)
+
+
+def test_feature_selection_fits_the_next_step_while_it_judges_the_last(matches, binnings, monkeypatch):
+    fitted_again, predicted, bin_examples = threading.Event(), forests._predicted, forests.bin_examples
+
+    def bin_rows(*arguments):
+        if binnings:
+            fitted_again.set()
+        return bin_examples(*arguments)
+
+    def predict(*arguments):
+        assert fitted_again.wait(60)
+        return predicted(*arguments)
+
+    monkeypatch.setattr(forests, "bin_examples", bin_rows)
+    monkeypatch.setattr(forests, "_predicted", predict)
+    last = experiments.select_features(matches, QUICK, FEATURES[:5]).collect()[-1]
+    data = TrainingSet(matches, QUICK)
+    recipe = data.recipe(last.features.split(","))
+    alone = run_trials({side: data.fold_trials(side, recipe)["fold_0"] for side in ("home", "away")})
+    assert last.validation_rmse == pytest.approx((alone["home"].rmse + alone["away"].rmse) / 2, rel=1e-12)
