@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 # So many rows are added up at a time, which keeps their working arrays in the processor's cache.
-_CHUNK_ROWS = 1 << 14
+_CHUNK_ROWS = 1 << 13
 
 
 class Rules(NamedTuple):
@@ -68,9 +68,8 @@ def _tried_features(rules: Rules, tree_no: int, ids: np.ndarray) -> np.ndarray:
 
 
 def amounts_of(rules: Rules, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What each row adds to its node's totals. Gini impurity is the variance of one 0-or-1 target per class."""
-    targets = [labels == label for label in range(rules.classes)] or [labels.astype(float)]
-    return np.array([np.ones(len(labels)), *targets, sum(target * target for target in targets)]) * weights
+    """The rows' weights and labels, from which all sums are made. They stay narrow, as every level copies them."""
+    return np.array([weights, labels.astype(np.min_scalar_type(rules.classes)) if rules.classes else labels])
 
 
 def may_split(rules: Rules, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,9 +77,16 @@ def may_split(rules: Rules, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (sizes >= 2 * rules.min_leaf_rows) & (ids < 2**rules.max_depth)
 
 
-def _node_totals(amounts: np.ndarray, at: np.ndarray, nodes: int) -> np.ndarray:
-    """The totals of each of a level's nodes, for rows `at` positions among them."""
-    return np.column_stack([np.bincount(at, amount, nodes) for amount in amounts]).astype(float)
+def _node_totals(rules: Rules, amounts: np.ndarray, at: np.ndarray, nodes: int) -> np.ndarray:
+    """The totals of nodes, for rows `at` positions among them. Gini impurity is the variance of a 0 or 1 per class."""
+    weights, labels = amounts[0].astype(float), amounts[1]
+    if rules.classes:
+        counts = np.bincount(at * rules.classes + labels.astype(np.intp), weights, nodes * rules.classes)
+        counts = counts.reshape(nodes, rules.classes).astype(float)
+        return np.column_stack([counts.sum(axis=1), counts, counts.sum(axis=1)])
+    weighted = weights * labels
+    sums = [np.bincount(at, amount, nodes) for amount in (weights, weighted, weighted * labels)]
+    return np.column_stack(sums).astype(float)
 
 
 def level_sums(
@@ -97,26 +103,30 @@ def level_sums(
 
     The `rows` of `codes` have the given `amounts` and are `at` positions in `ids`.
     """
-    totals, tried = _node_totals(amounts, at, len(ids)), _tried_features(rules, tree_no, ids[wanted]).T.copy()
+    totals, tried = _node_totals(rules, amounts, at, len(ids)), _tried_features(rules, tree_no, ids[wanted]).T.copy()
     if not wanted.all():
         counted = np.flatnonzero(wanted.take(at))
         rows, amounts = rows.take(counted), amounts.take(counted, axis=1)
         at = (np.cumsum(wanted) - 1).take(at.take(counted))
-    # As the two parts of a complex number, two amounts are added up in one pass.
-    sums = np.zeros((len(amounts) // 2, rules.tried, tried.shape[1] * rules.bins), complex)
+    # One addition per row and feature: to its class's cell, or of weight and label as the parts of a complex number.
+    sums = np.zeros((*tried.shape, rules.classes or 1, rules.bins), float if rules.classes else complex)
     for first in range(0, len(rows), _CHUNK_ROWS):
         chunk = slice(first, first + _CHUNK_ROWS)
-        starts, first_cell = rows[chunk] * codes.shape[1], at[chunk] * rules.bins
-        pairs = np.empty((len(sums), len(starts)), complex)
-        pairs.real, pairs.imag = amounts[:-1:2, chunk], amounts[1::2, chunk]
-        for slot, features in enumerate(tried):
-            cells = first_cell + codes.take(starts + features.take(at[chunk]))
-            for of_pair, pair in zip(sums, pairs):
-                np.add.at(of_pair[slot], cells, pair)
-    sums = sums.reshape(len(sums), *tried.shape, rules.bins).swapaxes(1, 2)
-    by_bin = np.empty((2 * len(sums), *sums.shape[1:]))
-    by_bin[::2], by_bin[1::2] = sums.real, sums.imag
-    return totals, by_bin[: len(amounts) - 1]
+        (weights, labels), nodes, starts = amounts[:, chunk], at[chunk], rows[chunk] * codes.shape[1]
+        added = weights.astype(sums.dtype)
+        if rules.classes:
+            first_cell = (nodes * rules.classes + labels.astype(np.intp)) * rules.bins
+        else:
+            first_cell, added.imag = nodes * rules.bins, added.real * labels
+        for of_slot, features in zip(sums, tried):
+            places = features.take(nodes)
+            places += starts
+            np.add.at(of_slot.reshape(-1), np.add(first_cell, codes.take(places), out=places), added)
+    sums = sums.transpose(2, 1, 0, 3)
+    by_bin = np.empty((len(sums) + 1, *sums.shape[1:]))
+    by_bin[1:] = sums if rules.classes else sums.imag
+    by_bin[0] = by_bin[1:].sum(axis=0) if rules.classes else sums[0].real
+    return totals, by_bin
 
 
 def _category_subsets(rules: Rules) -> np.ndarray | None:
@@ -135,6 +145,19 @@ def _category_order(rules: Rules, by_bin: np.ndarray) -> np.ndarray:
     return np.argsort(np.where(by_bin[0] > 0, rank, np.inf), axis=1, kind="stable")
 
 
+def _gains(rules: Rules, left: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """What each cut with the `left` sums removes, times its node's squared rows; 0 if it leaves a side too few."""
+    (left_rows, *left_targets), (rows, *targets) = left, totals.T[:-1, :, None]
+    gaps, gap, expected = np.zeros(left_rows.shape), np.empty(left_rows.shape), np.empty(left_rows.shape)
+    for part, target in zip(left_targets, targets):
+        np.multiply(part, rows, out=gap)
+        gap -= np.multiply(left_rows, target, out=expected)
+        gaps += np.square(gap, out=gap)
+    sizes = np.multiply(left_rows, np.subtract(rows, left_rows, out=gap), out=gap)
+    gaps *= sizes >= rules.min_leaf_rows * (rows - rules.min_leaf_rows)
+    return np.divide(gaps, np.maximum(sizes, 1, out=sizes), out=gaps)
+
+
 def choose_splits(
     rules: Rules, tree_no: int, ids: np.ndarray, wanted: np.ndarray, totals: np.ndarray, by_bin: np.ndarray
 ) -> Level:
@@ -151,11 +174,8 @@ def choose_splits(
     else:
         left[:, tried == rules.category] = categories @ subsets.T
 
-    left_rows, *left_targets = left.reshape(len(left), len(is_open), rules.tried * rules.bins)
-    rows, *targets = totals[is_open].T[:-1, :, None]
-    sizes = left_rows * (rows - left_rows)
-    gaps = sum(np.square(part * rows - target * left_rows) for part, target in zip(left_targets, targets))
-    gains = gaps / np.where(sizes >= rules.min_leaf_rows * (rows - rules.min_leaf_rows), sizes, np.inf)
+    left = left.reshape(len(left), len(is_open), rules.tried * rules.bins)
+    left_rows, gains = left[0], _gains(rules, left, totals[is_open])
     best = gains.argmax(axis=1)
     found = np.flatnonzero(gains[np.arange(len(best)), best] > 0)
     best, parents = best[found], is_open[found]

@@ -308,3 +308,13 @@ def test_feature_selection_fits_the_next_step_while_it_judges_the_last(matches,
     recipe = data.recipe(last.features.split(","))
     alone = run_trials({side: data.fold_trials(side, recipe)["fold_0"] for side in ("home", "away")})
     assert last.validation_rmse == pytest.approx((alone["home"].rmse + alone["away"].rmse) / 2, rel=1e-12)
+
+
+def test_a_classifier_carries_two_bytes_per_row_through_its_levels():
+    rules = Rules([np.arange(3) + 0.5], 4, -1, 1, 3, 1, 18, 10, 1)
+    labels = np.arange(90) % 3
+    amounts = amounts_of(rules, labels, np.full(90, 5, np.uint8))
+    assert amounts.nbytes == 2 * len(labels)
+    levels = list(tree_growth._levels_below(rules, 0, 1, labels[:, None].astype(np.uint8), amounts))
+    leaves = np.concatenate([level.totals[level.feature < 0] for level in levels])
+    assert sorted(leaves.tolist()) == [[150, 0, 0, 150, 150], [150, 0, 150, 0, 150], [150, 150, 0, 0, 150]]
