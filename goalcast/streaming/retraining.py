@@ -6,6 +6,7 @@ two versions.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from goalcast.operators.requests import answers, check_requests
 from goalcast.operators.scoring import Scorer
 from goalcast.operators.vectors import usable
 from goalcast.plans.train import train_into, with_record_ids
+from goalcast.session import all_at_once
 from goalcast.sources import versions
 from goalcast.sources.model_store import read_model_folder
 from goalcast.sources.tables import small_table
@@ -38,6 +40,10 @@ def _all_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
 
+def _usable_matches(records: DataFrame) -> DataFrame:
+    return usable(with_record_ids(records.where(F.col("verdict") == "match")))
+
+
 def start_retraining(
     spark: SparkSession,
     files: str,
@@ -53,9 +59,14 @@ def start_retraining(
         _append_once(delivered_records(delivery), records, tag)
         if versions.has_tag(spark, model, tag):
             return
-        loaded = _all_appended(spark, records, RECORD_FIELDS).where(F.col("verdict") == "match")
-        matches = usable(with_record_ids(loaded))
-        if matches.where(~is_held_out(settings.seed)).join(delivery, "file_path", "left_semi").isEmpty():
+        matches = _usable_matches(_all_appended(spark, records, RECORD_FIELDS))
+        arrived = spark.read.schema(RECORD_FIELDS).parquet(f"{versions.tagged(spark, records, tag).folder}/rows")
+        trained_on = ~is_held_out(settings.seed) & F.col("file_path").isNotNull()
+        # One row of the delivery itself nearly always settles this, without a join of all records so far.
+        if (
+            _usable_matches(arrived).where(trained_on).isEmpty()
+            and matches.where(trained_on).join(delivery, "file_path", "left_semi").isEmpty()
+        ):
             logger.warning("a delivery held nothing new to train on, so the model stays as it is")
             return
         with versions.publishing(spark, model, tag) as folder:
@@ -69,14 +80,21 @@ class _CurrentModel:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._location = spark, location
-        self.version = versions.current(spark, location)
-        self.scorer = Scorer(read_model_folder(spark, self.version.folder))
+        self._version = versions.current(spark, location)
+        self._scorer = Scorer(read_model_folder(spark, self._version.folder))
 
-    def refresh(self) -> None:
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The answers of one version, with its number. A new one is loaded while the requests' checks are planned."""
         newest = versions.current(self._spark, self._location)
-        if newest != self.version:
-            self.scorer.release()
-            self.version, self.scorer = newest, Scorer(read_model_folder(self._spark, newest.folder))
+        if newest == self._version:
+            checked = check_requests(requests, self._scorer.divisions)
+        else:
+            self._scorer.release()
+            model = read_model_folder(self._spark, newest.folder)
+            check = partial(check_requests, requests, model.divisions)
+            self._scorer, checked = all_at_once(self._spark, partial(Scorer, model), check)
+            self._version = newest
+        return answers(checked, self._scorer).withColumn("model_version", F.lit(self._version.number))
 
 
 def start_serving(
@@ -92,9 +110,7 @@ def start_serving(
     current = _CurrentModel(spark, model)
 
     def answer(batch: DataFrame, tag: str) -> None:
-        current.refresh()
-        answered = answers(check_requests(batch, current.scorer.divisions), current.scorer)
-        _append_once(answered.withColumn("model_version", F.lit(current.version.number)), output, tag)
+        _append_once(current.answer(batch), output, tag)
 
     arriving = arriving_requests(spark, requests, pace, body_per_file).select("request_id", "body")
     return for_each_batch(arriving.dropDuplicates(["request_id"]), answer, checkpoint, pace)

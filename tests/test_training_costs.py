@@ -318,3 +318,21 @@ def test_a_classifier_carries_two_bytes_per_row_through_its_levels():
     levels = list(tree_growth._levels_below(rules, 0, 1, labels[:, None].astype(np.uint8), amounts))
     leaves = np.concatenate([level.totals[level.feature < 0] for level in levels])
     assert sorted(leaves.tolist()) == [[150, 0, 0, 150, 150], [150, 0, 150, 0, 150], [150, 150, 0, 0, 150]]
+
+
+def test_a_new_model_is_measured_while_its_reload_is_checked(matches, binnings, monkeypatch, tmp_path):
+    must_overlap(monkeypatch, train, "_check_reloaded", "small_table")
+    assert [row.usable_rows for row in train.train_into(str(tmp_path), matches, QUICK, folds=0).collect()] == [900, 900]
+
+
+@pytest.mark.parametrize(("divisions", "left_values"), [([[0], [1]], [0.0]), ([[1, 0], [2]], [1.0, 0.0])])
+def test_saved_splits_are_mapped_only_if_categories_are_not_indexes(spark, tmp_path, capsys, divisions, left_values):
+    rule = "struct(0 AS featureIndex, array(0D) AS leftCategoriesOrThreshold, 2 AS numCategories) AS split"
+    node = spark.sql(f"SELECT 0 AS treeID, struct(0 AS id, {rule}) AS nodeData")
+    node.write.parquet(f"{tmp_path}/forests/home/data")
+    (tmp_path / "vocabularies").mkdir()
+    train.save_forests(spark, {}, {"home": divisions}, str(tmp_path))
+    nodes = train.read_model_folder(spark, str(tmp_path)).nodes
+    nodes.explain()
+    assert ("lambda" in capsys.readouterr().out) == (len(left_values) > 1)
+    assert nodes.first().split_rule == (0, left_values, 2)
