@@ -67,6 +67,32 @@ def shuffled(configure, monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def scanned(spark, monkeypatch) -> list[str]:
+    """An entry per scan behind what a test writes, counts or collects: a path, or the columns of a cache."""
+    sources = []
+
+    def record(rows) -> None:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                sources.append(leaf.relation().location().rootPaths().head().toString())
+            elif leaf.nodeName() == "InMemoryRelation":
+                sources.append(" ".join(leaf.schema().fieldNames()))
+
+    def recorded(action):
+        def run(subject, *arguments, **options):
+            record(subject._df if isinstance(subject, DataFrameWriter) else subject)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    frame_type = type(spark.range(0))
+    for owner, name in [(DataFrameWriter, "parquet"), (frame_type, "collect"), (frame_type, "count")]:
+        monkeypatch.setattr(owner, name, recorded(getattr(owner, name)))
+    return sources
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """The smallest sample tables with hand-made odd rows added."""
