@@ -1,6 +1,6 @@
 """Raw results: telling played matches from bad rows, applying corrections, and each team's view of a match."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalcast.columns import GOALS, LEAGUE, MATCH, OPPONENT, SIDES, TEAM_SEASON, TEAMS
@@ -11,6 +11,9 @@ from goalcast.operators.sizing import Sieve
 from goalcast.sources.scratch import stored
 from goalcast.sources.tables import union_all
 
+# The white space by which spellings of one name may differ, besides the space itself.
+_BLANKS = "\t\r\n\u00a0"
+
 
 def classify_results(results: DataFrame) -> DataFrame:
     """Parse `match_date`, derive `ftr` from the goals and give each row a `status`.
@@ -86,18 +89,20 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("match_id").agg(latest.alias("latest")).select("latest.*")
 
 
-def team_name_variants(results: DataFrame) -> DataFrame:
+def team_name_variants(results: DataFrame, may_repeat: str | None = None) -> DataFrame:
     """Names that differ from a commoner one in the same league only by letter case or white space.
 
     Names are compared exactly everywhere else, so each variant takes matches out of its team's history.
+    If a column says which rows `may_repeat`, only those are shuffled to count their copies once.
     """
-    plain = F.lower(F.trim(F.regexp_replace("team", "[ \\t\\r\\n\u00a0]+", " ")))
-    spellings = stored(
-        appearances(played(results).distinct())
-        .groupBy(*TEAM_SEASON)
-        .agg(F.count("*").alias("match_count"))
-        .withColumn("plain", plain)
-    )
+    if may_repeat is None:
+        matches, count = played(results).distinct(), F.count("*")
+    else:
+        matches, unsure = played(results, may_repeat), F.col(may_repeat)
+        count = F.count_if(~unsure) + F.count_distinct(F.when(unsure, F.struct(*MATCH)))
+    counted = appearances(matches).groupBy(*TEAM_SEASON).agg(count.alias("match_count"))
+    plain = F.lower(F.trim(F.regexp_replace("team", f"[ {_BLANKS}]+", " ")))
+    spellings = stored(counted.withColumn("plain", plain))
     commonest = F.min_by("team", F.struct(-F.col("match_count"), "team"))
     usual = spellings.groupBy(*LEAGUE, "plain").agg(
         commonest.alias("usual_name"), F.max("match_count").alias("usual_count")
@@ -112,35 +117,66 @@ def repaired_entries(results: DataFrame) -> DataFrame:
     Rows with the same league, day and teams are entries of one match, of which the last received stands. The reason
     is `superseded` for the others, a status of `classify_results` for invalid rows, and else null.
 
-    Whole rows are shuffled only if they may hold a name variant, or may share their match with another row.
+    Whole rows are stored and shuffled only if they are invalid, may hold a name variant, or may share their match
+    with another row. The others come straight from `results`, which a filter for rows with a reason doesn't read.
     """
-    variants = stored(team_name_variants(results).select(*TEAM_SEASON, "usual_name"))
-    rows, well_spelled = Sieve(variants.select(*TEAM_SEASON)).split(results, *[(*LEAGUE, team) for team in TEAMS])
-    for column in TEAMS:
-        rows = rows.join(variants.toDF(*LEAGUE, column, f"usual_{column}"), [*LEAGUE, column], "left")
-    names = {column: F.coalesce(f"usual_{column}", column) for column in TEAMS}
-    respelled = F.coalesce(*[f"usual_{column}" for column in TEAMS]).isNotNull()
+    rows = results.withColumn("day", computed_once(parse_match_date("match_date")))
+    # The entries of a match have one key however they are spelled, so they can be found before names are replaced.
+    rows = rows.withColumn("key", F.xxhash64(*LEAGUE, "day", *map(_squeezed, TEAMS)))
+    repeated = Sieve(rows.groupBy("key").count().where("count > 1").select("key"))
+    rows = repeated.mark(rows, "shared", ["key"]).drop("key")
+    variants = stored(team_name_variants(rows, may_repeat="shared").select(*TEAM_SEASON, "usual_name"))
+    misspelled, teams = Sieve(variants.select(*TEAM_SEASON)), [(*LEAGUE, team) for team in TEAMS]
+    marked = misspelled.mark(rows, "misspelled", *teams)
+    is_sound = ~F.col("shared") & ~F.col("misspelled") & _fault().isNull()
+
+    doubtful = stored(marked.where(~is_sound).drop("misspelled"))
+    entries = _respelled(*misspelled.split(doubtful, *teams), variants).withColumn("reason", _fault())
+    as_entered = [F.lit(False).alias("respelled"), F.lit(1).cast("bigint").alias("entry_count")]
+    sound = marked.where(is_sound).select(*results.columns, *as_entered)
+    return union_all([stored(_judged(stored(entries.distinct()))), sound])
+
+
+def _squeezed(team: str) -> Column:
+    """A name in lower case without white space, which its variants share. A regular expression would be slower."""
+    name = F.col(team)
+    for blank in _BLANKS:
+        name = F.replace(name, F.lit(blank), F.lit(" "))
+    return F.replace(F.lower(name), F.lit(" "))
+
+
+def _fault() -> Column:
+    """Why a row with its parsed `day` is invalid; null if it isn't."""
     are_named = F.col("home_team").rlike(r"[^\s\p{Z}]") & F.col("away_team").rlike(r"[^\s\p{Z}]")
-    fault = (
+    return (
         F.when(F.col("day").isNull(), "bad_date")
         .when(~(has_two_teams() & are_named).eqNullSafe(True), "bad_teams")
         .when(~has_score().eqNullSafe(True), "bad_goals")
     )
-    rows = union_all([rows, well_spelled]).withColumns(names)
-    rows = rows.withColumn("day", computed_once(parse_match_date("match_date")))
-    rows = stored(rows.select(*results.columns, "day", respelled.alias("respelled"), fault.alias("reason")))
-    rows = rows.withColumn("key", F.xxhash64(*LEAGUE, "day", *TEAMS))
-    shared, single = Sieve(rows.groupBy("key").count().where("count > 1").select("key")).split(rows, ["key"])
-    single = single.withColumn("entry_count", F.when(F.col("reason").isNull(), F.lit(1).cast("bigint")))
-    return _judged(stored(shared.drop("key").distinct())).unionByName(single.drop("key", "day"))
+
+
+def _respelled(rows: DataFrame, well_spelled: DataFrame, variants: DataFrame) -> DataFrame:
+    """The `rows` with their `variants` replaced and the `well_spelled` as they are, with a `respelled` flag."""
+    usual = {column: f"usual_{column}" for column in TEAMS}
+    for column in TEAMS:
+        rows = rows.join(variants.toDF(*LEAGUE, column, usual[column]), [*LEAGUE, column], "left")
+    names = {column: F.coalesce(usual[column], column) for column in TEAMS}
+    respelled = {"respelled": F.coalesce(*usual.values()).isNotNull()}
+    return union_all([well_spelled, rows]).withColumns(names | respelled).drop(*usual.values())
 
 
 def _judged(rows: DataFrame) -> DataFrame:
-    """Give the last valid entry of each match its `entry_count`, and mark the others as superseded."""
+    """Give the last valid entry of each match its `entry_count`, and mark the others as superseded.
+
+    A row that isn't `shared` is the only entry of its match.
+    """
+    is_shared, is_valid = F.col("shared"), F.col("reason").isNull()
     standing = (
-        rows.where(F.col("reason").isNull())
-        .groupBy(*LEAGUE, "day", *TEAMS)
+        rows.where(is_shared & is_valid)
+        .groupBy(*LEAGUE, "day", *TEAMS, "shared")
         .agg(F.max(F.struct("received_at", "match_id")).alias("last"), F.count("*").alias("entry_count"))
     )
-    judged = rows.join(standing.select("last.match_id", "entry_count"), "match_id", "left").drop("day")
-    return judged.withColumn("reason", F.coalesce("reason", F.when(F.col("entry_count").isNull(), "superseded")))
+    judged = rows.join(standing.select("last.match_id", "shared", "entry_count"), ["match_id", "shared"], "left")
+    judged = judged.withColumn("entry_count", F.when(is_shared, F.col("entry_count")).when(is_valid, 1))
+    reason = F.coalesce("reason", F.when(F.col("entry_count").isNull(), "superseded"))
+    return judged.withColumn("reason", reason).drop("day", "shared")

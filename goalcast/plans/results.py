Send only doubtful rows through the steps of a repair

Symptom: repair_results copied every result into two intermediate tables and made nine passes over the data, although few rows need any repair.
Evidence: the profiler on the large input read 20,766,114 rows for 2,270,506 results. Its two costliest stages wrote those copies, and 118 of its 200 MB of shuffle only dropped repeated rows before spellings were counted.
Fix: Rows that may share a match are found first, by a key that ignores spelling. Only they and the misspelt and invalid rows are stored, deduplicated and judged; the others go from the input straight to the output. That leaves five passes, four of them over the input, which had three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 813 s, shuffle 2.21 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 2.34 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 4128 -> 3840 s, shuffle 15.77 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 37.92 -> 14.14 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 902 -> 841 s, shuffle 2.21 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 2.34 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 403 -> 202 MB.

@@ -7,7 +7,6 @@ from goalcast.columns import MATCH
 from goalcast.functions.dates import parse_match_date
 from goalcast.operators.results import classify_results, deciding_updates, repaired_entries
 from goalcast.sources.keyed_table import KeyedTable
-from goalcast.sources.scratch import stored
 from goalcast.sources.tables import RESULT_FIELDS, read_as, write_table
 from goalcast.sources.versions import publishing
 
@@ -31,7 +30,7 @@ def repair_results(spark: SparkSession, results: str, output: str) -> DataFrame:
     The output holds `results.parquet`, which every job reads like the raw results, and a `quarantine` of invalid
     rows and superseded entries. It replaces that of an earlier run.
     """
-    entries = stored(repaired_entries(read_as(spark, results, "match_results")))
+    entries = repaired_entries(read_as(spark, results, "match_results"))
     with publishing(spark, output) as folder:
         entries.where(F.col("reason").isNotNull()).drop("entry_count").write.parquet(f"{folder}/quarantine")
         repaired = write_table(entries.where(F.col("reason").isNull()).drop("reason"), f"{folder}/results.parquet")
