Stop rereading delivered texts and current paths in the folder sync

Symptom: sync_league_folder went back to each micro-batch's file texts for their names and times, and read the table of current paths twice to return the matches.
Fix: A file's time travels with its parsed lines, so the winning deliveries come from the header lines without a join. The current paths are gathered in one pass that also notes their batches, and the winners are read with a declared schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3153 -> 1397 s, shuffle 1.03 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 7.78 GB, longest task 51 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9827 -> 4502 s, shuffle 9.39 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 73.15 -> 48.69 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 285 -> 269 MB; with hot keys, at 1 GB of input CPU 1448 -> 1413 s, shuffle 1.03 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 7.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,7 +7,7 @@ folder is percent-encoded. A file outside one counts as delivered when it was la
 Each micro-batch stores the records of the deliveries that win, and then points their paths to them in one merge.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from goalcast.columns import FILE_COLUMNS, HEADERS
 from goalcast.sources import versions
 from goalcast.sources.keyed_table import KeyedTable
 from goalcast.sources.league_csv import folder_season, parse_lines, table_lines
-from goalcast.sources.scratch import cached
+from goalcast.sources.scratch import cached, stored
 from goalcast.sources.tables import small_table, write_table
 from goalcast.sources.text_files import stream_text_files, without_mark
 from goalcast.streaming.runner import Pace, for_each_batch
@@ -23,7 +23,8 @@ from goalcast.streaming.runner import Pace, for_each_batch
 DELIVERY_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
 _DELIVERY = r"(?s)\Adelivery=([0-9]{8}T[0-9.]+)(?:r(-?[0-9]+))?/(.*)"
-_CURRENT = "file_path string, delivered_at timestamp_ntz, revision_id bigint, source string, batch string"
+_WINNERS = "file_path string, delivered_at timestamp_ntz, revision_id bigint, source string"
+_CURRENT = f"{_WINNERS}, batch string"
 _RECORDS = ", ".join(["source string, record_no int", *(f"{column.name} {column.type}" for column in FILE_COLUMNS)])
 _QUARANTINE = "source string, record_no int, line string, reason string"
 
@@ -41,8 +42,10 @@ def start_league_sync(
 
 def read_synced_matches(spark: SparkSession, table: str) -> DataFrame:
     """The well-formed records of each path's current file. Batches that hold none of those aren't read."""
-    current = _current(spark, table).read()
-    live = {tag for (tag,) in current.select("batch").distinct().collect()}
+    # The paths lie in many small files, so one pass both gathers them and notes their batches.
+    paths, seen = _current(spark, table).read().drop("delivered_at").hint("rebalance"), Observation()
+    current = stored(paths.observe(seen, F.collect_set("batch").alias("live")))
+    live = set(seen.get["live"])
     batches = [version for version in versions.published(spark, f"{table}/batches") if version.tag in live]
     records = _read(spark, batches, "records", _RECORDS).join(current, "source")
     return records.select("file_path", "record_no", "revision_id", folder_season().alias("season"), *HEADERS)
@@ -85,19 +88,29 @@ def _apply(current: KeyedTable, table: str, files: DataFrame, tag: str) -> None:
         with versions.publishing(spark, batches, tag) as folder:
             _store(files, current, folder)
     if not current.has_merged(tag):
-        winners = spark.read.parquet(f"{versions.tagged(spark, batches, tag).folder}/winners")
+        winners = spark.read.schema(_WINNERS).parquet(f"{versions.tagged(spark, batches, tag).folder}/winners")
         current.merge(winners.withColumn("batch", F.lit(tag)), tag)
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """The typed lines, each with its file's `source` and `modified_at`. A well-formed record doesn't keep its text."""
+    without_empty_lines = F.regexp_replace(without_mark(F.col("text")), r"(?<![^\n])(?:\r?\n)++", "")
+    # Given a season, the parser only hands `file_path` on, so the file's time can travel with its name.
+    texts = files.select(
+        F.struct("source", "modified_at").alias("file_path"),
+        F.lit(None).cast("int").alias("season"),
+        without_empty_lines.alias("csv_text"),
+    )
+    record_no = (F.col("line_no") - 1).cast("int").alias("record_no")
+    raw_line = F.when(F.col("verdict") != "match", F.col("line")).alias("line")
+    return parse_lines(table_lines(texts)).select("file_path.*", record_no, *HEADERS, raw_line, "verdict")
+
+
 def _store(files: DataFrame, current: KeyedTable, folder: str) -> None:
     """Write a micro-batch's `winners`, their `records` and its `quarantine`."""
-    without_empty_lines = F.regexp_replace(without_mark(F.col("text")), r"(?<![^\n])(?:\r?\n)++", "")
-    texts = files.select(F.col("source").alias("file_path"), without_empty_lines.alias("csv_text"))
-    lines = parse_lines(table_lines(texts)).withColumnRenamed("file_path", "source")
-    with cached(lines.withColumn("record_no", (F.col("line_no") - 1).cast("int"))) as parsed:
-        deliveries = _deliveries(files)
-        complete = deliveries.join(parsed.where("verdict = 'header'"), "source", "left_semi")
-        known = current.read(near=deliveries).select("file_path", _stamp().alias("known"))
+    with cached(_parsed(files)) as parsed:
+        complete = _deliveries(parsed.where("verdict = 'header'"))
+        known = current.read(near=complete).select("file_path", _stamp().alias("known"))
         latest = complete.groupBy("file_path").agg(F.max(_stamp()).alias("latest")).join(known, "file_path", "left")
         winners = latest.where("known IS NULL OR latest > known").select("file_path", "latest.*")
         winners = write_table(winners, f"{folder}/winners")
